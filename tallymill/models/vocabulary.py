@@ -1,0 +1,21 @@
+"""The words that a text model has parameters for."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallymill.operators.windows import with_preceding
+from tallymill.sources.scratch import materialize
+
+
+def frequent_vocabulary(counts: DataFrame, min_count: int, min_share: float) -> DataFrame:
+    """The words with at least ``min_count`` and ``min_share`` of all occurrences, with a ``word_no`` from 0.
+
+    There are at most ``1 / min_share`` of them however much text there is, which bounds every model built
+    on them.
+    """
+    total = counts.agg(F.sum("cnt")).scalar()
+    frequent = counts.where((F.col("cnt") >= min_count) & (F.col("cnt") >= min_share * total))
+    numbered = with_preceding(frequent, [], [-F.col("cnt"), "word"], sums={"word_no": F.lit(1)})
+    return materialize(numbered.select("word", F.col("word_no").cast("int")))
