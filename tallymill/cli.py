@@ -74,7 +74,7 @@ def show(spark: SparkSession, table: str, rows: int = _ROWS_SHOWN) -> None:
 def history(spark: SparkSession, table: str) -> None:
     """Print one JSON line per change, with the files or batch it applied and the lines it set aside."""
     for entry in StoredTable(spark, table).history():
-        print(json.dumps({key: entry[key] for key in ("version", "change", "notes", "rejected")}))
+        print(json.dumps({key: getattr(entry, key) for key in ("version", "change", "notes", "rejected")}))
 
 
 def unused(spark: SparkSession, table: str) -> None:

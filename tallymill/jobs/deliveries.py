@@ -6,7 +6,7 @@ within its dataset, so one that is sent again, from any folder, is skipped.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,15 +15,16 @@ from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
 from tallymill.sources.storage import Entry, literal_path
 from tallymill.sources.stored import Change, StoredTable
+from tallymill.sources.text import scan_lines
 
 
-def start_table(rows: DataFrame, table: str) -> JobResult:
+def start_table(rows: DataFrame, table: str, keys: Sequence[str]) -> JobResult:
     """Write the rows that a table starts from. A table that has begun is never started over."""
     stored = StoredTable(rows.sparkSession, table)
     with stored.changing() as change:
         if change.stored is not None:
             raise OutputExists(f"The table at {table} has already begun")
-        change.replace(rows)
+        change.replace(rows, keys)
     return JobResult(stored.read())
 
 
@@ -32,17 +33,17 @@ def apply_delivery(
     paths: Names,
     table: str,
     dataset: str,
-    merge: Callable[[Change, list[str]], None],
+    merge: Callable[[DataFrame, Change], None],
     strict: bool = False,
 ) -> JobResult:
-    """Call ``merge`` with a change and the files at ``paths`` that the table has not had yet, if there are any."""
+    """Call ``merge`` with the lines of the files at ``paths`` that the table has not had yet, if there are any."""
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
         delivered = stored.storage.input_files(paths)
         new = _new_files(stored, dataset, delivered)
         if new:
             change.notes["files"] = {dataset: {file.name: file.size for file in new}}
-            merge(change, [literal_path(file.path) for file in new])
+            merge(scan_lines(spark, [literal_path(file.path) for file in new], with_position=True), change)
     counters = {"files_applied": len(new), "files_skipped": len(delivered) - len(new)}
     return JobResult(stored.read(), counters | change.quarantine.counters)
 
@@ -50,7 +51,7 @@ def apply_delivery(
 def _new_files(table: StoredTable, dataset: str, delivered: list[Entry]) -> list[Entry]:
     sizes: dict[str, int] = {}
     for entry in table.history():
-        sizes |= entry["notes"].get("files", {}).get(dataset, {})
+        sizes |= entry.notes.get("files", {}).get(dataset, {})
     new = []
     for file in delivered:
         if file.name not in sizes:

@@ -1,22 +1,24 @@
 """Three ways to give employee lines their department's name. They differ on missing and repeated keys.
 
-Each writes 'emp_no TAB first_name TAB gender TAB dept_name' lines. Departments that measure small are
-broadcast; otherwise the join is shuffled, and the employees of a very large department are spread out.
+Each reads the employee files once and writes 'emp_no TAB first_name TAB gender TAB dept_name' lines.
+Departments that measure small are broadcast; otherwise the join is shuffled, and the employees of a very
+large department are spread out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
 from tallymill.operators.joins import broadcast_lookup_join, repartition_join, repeated_keys, sort_merge_join
-from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES
+from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, REJECT
 from tallymill.sources.publish import publishing
-from tallymill.sources.quarantine import Quarantine
-from tallymill.sources.sinks import write_lines
+from tallymill.sources.quarantine import Quarantine, quarantining
+from tallymill.sources.text import scan_lines
 
-_EMPLOYEE = ["emp_no", "first_name", "gender", "dept_no"]
+_EMPLOYEE = ["emp_no", "first_name", "gender", "dept_no", REJECT]
 _OUTPUT = ["emp_no", "first_name", "gender", "dept_name"]
 
 
@@ -24,11 +26,10 @@ def look_up_departments(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
     """Write every employee line with the last name listed for its department, or 'Not Found'."""
-    with publishing(spark, output) as folder:
-        quarantine = Quarantine(spark, folder, strict)
+    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
         joined = broadcast_lookup_join(
-            quarantine.read(employees, EMPLOYEES).select(*_EMPLOYEE),
-            quarantine.read(departments, DEPARTMENTS, with_position=True).drop("file_name"),
+            EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE),
+            read_departments(spark, departments, quarantine),
             "dept_no",
             dimension_order=["position"],
         )
@@ -39,13 +40,12 @@ def join_unique_employees(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
     """Write each employee's last line within each department; an unknown department has an empty name."""
-    with publishing(spark, output) as folder:
-        quarantine = Quarantine(spark, folder, strict)
+    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
         joined = repartition_join(
-            quarantine.read(employees, EMPLOYEES, with_position=True).select("position", *_EMPLOYEE),
-            quarantine.read(departments, DEPARTMENTS, with_position=True).drop("file_name"),
+            EMPLOYEES.parse(scan_lines(spark, employees, with_position=True)).select("position", *_EMPLOYEE),
+            read_departments(spark, departments, quarantine),
             "dept_no",
-            fact_id="emp_no",
+            fact_id=["emp_no", REJECT],
             fact_order=["position"],
             dimension_order=["position"],
             broadcast_if_small=True,
@@ -57,14 +57,19 @@ def join_listed_departments(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
     """Write the employee lines whose department is listed exactly once, and report the repeated departments."""
-    with publishing(spark, output) as folder:
-        quarantine = Quarantine(spark, folder, strict)
-        listings = quarantine.read(departments, DEPARTMENTS).drop("file_name")
+    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
+        listings = read_departments(spark, departments, quarantine).drop("position")
         quarantine.set_aside(repeated_keys(listings, "dept_no"), "repeated_departments")
-        staff = quarantine.read(employees, EMPLOYEES).select(*_EMPLOYEE)
-        return _write(sort_merge_join(staff, listings, "dept_no", broadcast_if_small=True), folder, quarantine)
+        staff = EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE)
+        joined = sort_merge_join(staff, listings, "dept_no", how="left", broadcast_if_small=True)
+        return _write(joined.where(F.col("dept_name").isNotNull() | F.col(REJECT).isNotNull()), folder, quarantine)
+
+
+def read_departments(spark: SparkSession, paths: Names, quarantine: Quarantine) -> DataFrame:
+    """The records of department files, each with the ``position`` of its line."""
+    return quarantine.screen(scan_lines(spark, paths, with_position=True), DEPARTMENTS).drop("file_name")
 
 
 def _write(joined: DataFrame, folder: str, quarantine: Quarantine) -> JobResult:
-    write_lines(joined, folder, _OUTPUT)
-    return JobResult(joined.select(*_OUTPUT), quarantine.counters)
+    quarantine.sift_lines(joined, EMPLOYEES.name, folder, _OUTPUT)
+    return JobResult(joined.where(F.isnull(REJECT)).select(*_OUTPUT), quarantine.counters)

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
-from tallymill.sources.formats import EMPLOYEES, MOVIES, RATINGS, RecordFormat
+from tallymill.sources.formats import EMPLOYEES, MOVIES, RATINGS, REJECT, RecordFormat
 from tallymill.sources.publish import publish_table
 from tallymill.sources.sinks import sink_key_value
 from tallymill.sources.stored import StoredTable
@@ -44,7 +44,8 @@ def load_records(
     """Load files of any declared format. Readers see the earlier load until this one is complete."""
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
-        change.replace(change.quarantine.read(source, record_format).select(*record_format.columns))
+        parsed = record_format.parse(scan_lines(spark, source))
+        change.load(parsed.select(*record_format.columns, REJECT), record_format.name)
     return JobResult(stored.read(), change.quarantine.counters)
 
 

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.errors import BadInput
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
+from tallymill.operators.aggregates import average_by_key
 from tallymill.operators.joins import join_average
 from tallymill.operators.ratings import TIE_RULES
-from tallymill.sources.formats import MOVIES, VOTES
+from tallymill.sources.formats import MOVIES, REJECT, VOTES
 from tallymill.sources.publish import publishing, refuse_existing, run_stage
-from tallymill.sources.quarantine import Quarantine
+from tallymill.sources.quarantine import quarantining
 from tallymill.sources.sinks import sink_key_value, write_lines
+from tallymill.sources.text import scan_lines
 
 _LINE = ["title", "avg_rating"]
 # Titles are not unique, so the averages folder also keeps the movie ids, where text readers do not look.
@@ -54,12 +56,14 @@ def rank_movies(
 
 def _averages_stage(spark: SparkSession, movies: Names, ratings: Names, output: str, strict: bool) -> JobResult:
     def write(folder: str) -> dict[str, int]:
-        quarantine = Quarantine(spark, folder, strict)
-        listed = quarantine.read(movies, MOVIES, with_position=True).select("movie_id", "position", "title")
-        votes = quarantine.read(ratings, VOTES)
-        averages = join_average(listed, votes, "movie_id", "rating", "avg_rating", dimension_order=["position"])
-        averages.write.parquet(f"{folder}/{_RECORDS}")
-        write_lines(_read_records(spark, folder), folder, _LINE)
+        with quarantining(spark, folder, strict) as quarantine:
+            listed = quarantine.screen(scan_lines(spark, movies, with_position=True), MOVIES)
+            votes = VOTES.parse(scan_lines(spark, ratings))
+            means = quarantine.sift(average_by_key(votes, ["movie_id", REJECT], "rating", "mean"), VOTES.name)
+            titles = listed.select("movie_id", "position", "title")
+            averages = join_average(titles, means, "movie_id", "mean", "avg_rating", dimension_order=["position"])
+            averages.write.parquet(f"{folder}/{_RECORDS}")
+            write_lines(_read_records(spark, folder), folder, _LINE)
         return quarantine.counters
 
     counters = run_stage(spark, [movies, ratings], output, write)

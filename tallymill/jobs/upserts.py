@@ -1,7 +1,7 @@
 """Stored tables that follow deliveries of files.
 
-Every ``merge_*`` job reads only new files and writes only the rows they change. A delivery is applied whole
-or not at all, applying it again changes nothing, and the order of deliveries does not matter.
+Every ``merge_*`` job reads only new files, once, and writes only the rows they change. A delivery is applied
+whole or not at all, applying it again changes nothing, and the order of deliveries does not matter.
 """
 
 from __future__ import annotations
@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names
 from tallymill.jobs.deliveries import apply_delivery, start_table
+from tallymill.jobs.employee_joins import read_departments
 from tallymill.jobs.result import JobResult
 from tallymill.operators.aggregates import last_by_key, sum_by_key
 from tallymill.operators.joins import broadcast_lookup_join
 from tallymill.operators.merging import added_to_stored, newer_than_stored
-from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings, rating_totals, valid_ratings
+from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings, rating_totals, valid_ratings, with_mean
 from tallymill.operators.text import word_count
-from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, WORD_COUNTS
+from tallymill.sources.formats import EMPLOYEES, MOVIES, RATINGS, REJECT, WORD_COUNTS, RecordFormat
 from tallymill.sources.publish import digest_files
 from tallymill.sources.stored import Change
 from tallymill.sources.tables import SCHEMAS
-from tallymill.sources.text import scan_lines
 
 _MASTER_FIELDS = ["emp_no", "first_name", "last_name", "gender", "dept_no"]
 
@@ -29,8 +29,9 @@ _MASTER_FIELDS = ["emp_no", "first_name", "last_name", "gender", "dept_no"]
 def merge_count_files(spark: SparkSession, counts: Names, table: str, strict: bool = False) -> JobResult:
     """Add earlier word-count files to a table of totals, under ``old_cnt`` and ``cnt``."""
 
-    def merge(change: Change, files: list[str]) -> None:
-        _add_word_counts(change, sum_by_key(change.quarantine.read(files, WORD_COUNTS), "word", "cnt", "cnt"), "old_cnt")
+    def merge(lines: DataFrame, change: Change) -> None:
+        totals = sum_by_key(WORD_COUNTS.parse(lines), ["word", REJECT], "cnt", "cnt")
+        _add_word_counts(change.quarantine.sift(totals, WORD_COUNTS.name), change, origin="old_cnt")
 
     return apply_delivery(spark, counts, table, WORD_COUNTS.name, merge, strict)
 
@@ -38,8 +39,8 @@ def merge_count_files(spark: SparkSession, counts: Names, table: str, strict: bo
 def merge_text_files(spark: SparkSession, text: Names, table: str) -> JobResult:
     """Add the words of newly arrived text to a table of totals, under ``new_cnt`` and ``cnt``."""
 
-    def merge(change: Change, files: list[str]) -> None:
-        _add_word_counts(change, word_count(scan_lines(spark, files), "line"), "new_cnt")
+    def merge(lines: DataFrame, change: Change) -> None:
+        _add_word_counts(word_count(lines, "line"), change, origin="new_cnt")
 
     return apply_delivery(spark, text, table, "text", merge)
 
@@ -47,7 +48,7 @@ def merge_text_files(spark: SparkSession, text: Names, table: str) -> JobResult:
 def start_current_ratings(spark: SparkSession, rating_log: str, table: str) -> JobResult:
     """Start a table of each user's current rating of each movie from a Parquet rating log."""
     current = current_ratings(_read_rating_log(spark, rating_log)).drop("n_versions")
-    return start_table(current.withColumn("outcome", F.lit("unchanged")), table)
+    return start_table(current.withColumn("outcome", F.lit("unchanged")), table, USER_AND_MOVIE)
 
 
 def merge_current_ratings(spark: SparkSession, ratings: Names, table: str, strict: bool = False) -> JobResult:
@@ -56,9 +57,9 @@ def merge_current_ratings(spark: SparkSession, ratings: Names, table: str, stric
     ``outcome`` tells whether a row was 'inserted', 'updated' or left 'unchanged' since the table began.
     """
 
-    def merge(change: Change, files: list[str]) -> None:
-        delivered = current_ratings(change.quarantine.read(files, RATINGS)).drop("n_versions")
-        delivered = delivered.withColumn("outcome", F.lit("inserted"))
+    def merge(lines: DataFrame, change: Change) -> None:
+        latest = current_ratings(RATINGS.parse(lines), REJECT).drop("n_versions")
+        delivered = change.quarantine.sift(latest, RATINGS.name).withColumn("outcome", F.lit("inserted"))
         winners = newer_than_stored(delivered, change.stored, USER_AND_MOVIE, ["rated_at", "rating"])
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
         change.upsert(winners.withColumn("outcome", outcome).drop("stored"), USER_AND_MOVIE)
@@ -68,16 +69,19 @@ def merge_current_ratings(spark: SparkSession, ratings: Names, table: str, stric
 
 def start_catalog(spark: SparkSession, catalog: str, table: str) -> JobResult:
     """Start a movie catalog from Parquet data. Each entry keeps its starting values as ``original``."""
-    movies = spark.read.schema(SCHEMAS["movies"]).parquet(catalog)
-    tracking = {"outcome": F.lit("unchanged"), "last_file": F.lit(None).cast("string"), "original": F.struct("title", "genres")}
-    return start_table(movies.withColumns(tracking), table)
+    tracking = {
+        "outcome": F.lit("unchanged"),
+        "last_file": F.lit(None).cast("string"),
+        "original": F.struct("title", "genres"),
+    }
+    return start_table(spark.read.schema(SCHEMAS["movies"]).parquet(catalog).withColumns(tracking), table, ["movie_id"])
 
 
 def merge_catalog(spark: SparkSession, movies: Names, table: str, strict: bool = False) -> JobResult:
     """Merge movie files into the catalog, marking entries as 'inserted', 'updated' or 'unchanged' since it began."""
 
-    def merge(change: Change, files: list[str]) -> None:
-        delivered = _last_lines(change.quarantine.read(files, MOVIES, with_position=True), MOVIES.columns)
+    def merge(lines: DataFrame, change: Change) -> None:
+        delivered = _last_records(lines, change, MOVIES, MOVIES.columns)
         delivered = delivered.withColumn("original", F.lit(None).cast("struct<title: string, genres: string>"))
         original = F.col("stored.original")
         outcome = (
@@ -99,8 +103,8 @@ def merge_employees(
     If the department files changed since the last delivery, the other employees' names are renewed too.
     """
 
-    def merge(change: Change, files: list[str]) -> None:
-        delivered = _last_lines(change.quarantine.read(files, EMPLOYEES, with_position=True), _MASTER_FIELDS)
+    def merge(lines: DataFrame, change: Change) -> None:
+        delivered = _last_records(lines, change, EMPLOYEES, _MASTER_FIELDS)
         changed = newer_than_stored(delivered, change.stored, "emp_no", ["last_file"]).drop("stored")
         changed = changed.withColumn("stored_name", F.lit(None).cast("string"))
 
@@ -109,7 +113,7 @@ def merge_employees(
             others = change.stored.join(changed.select("emp_no"), "emp_no", "left_anti")
             changed = changed.unionByName(others.withColumnRenamed("dept_name", "stored_name"))
 
-        names = change.quarantine.read(departments, DEPARTMENTS, with_position=True).drop("file_name")
+        names = read_departments(spark, departments, change.quarantine)
         named = broadcast_lookup_join(changed, names, "dept_no", dimension_order=["position"])
         named = named.where(~F.col("dept_name").eqNullSafe(F.col("stored_name")))
         change.upsert(named.select(*_MASTER_FIELDS, "dept_name", "last_file"), ["emp_no"])
@@ -120,33 +124,33 @@ def merge_employees(
 def start_movie_totals(spark: SparkSession, rating_log: str, table: str) -> JobResult:
     """Start a table of each movie's count, sum and mean of ratings from a Parquet rating log."""
     totals = rating_totals(_read_rating_log(spark, rating_log), "movie_id")
-    return start_table(_with_mean(totals.withColumn("n_added", F.lit(0).cast("long"))), table)
+    return start_table(with_mean(totals.withColumn("n_added", F.lit(0).cast("long"))), table, ["movie_id"])
 
 
 def merge_movie_totals(spark: SparkSession, ratings: Names, table: str, strict: bool = False) -> JobResult:
     """Add rating files to the movie totals and their means, without reading any earlier rating again."""
 
-    def merge(change: Change, files: list[str]) -> None:
-        added = rating_totals(change.quarantine.read(files, RATINGS), "movie_id").withColumn("n_added", F.col("n_ratings"))
-        change.upsert(_with_mean(added_to_stored(added, change.stored, "movie_id")), ["movie_id"])
+    def merge(lines: DataFrame, change: Change) -> None:
+        added = change.quarantine.sift(rating_totals(RATINGS.parse(lines), "movie_id", REJECT), RATINGS.name)
+        totals = added_to_stored(added.withColumn("n_added", F.col("n_ratings")), change.stored, "movie_id")
+        change.upsert(with_mean(totals), ["movie_id"])
 
     return apply_delivery(spark, ratings, table, RATINGS.name, merge, strict)
 
 
-def _add_word_counts(change: Change, counts: DataFrame, origin: str) -> None:
-    by_origin = [(F.col("cnt") if name == origin else F.lit(0)).cast("long").alias(name) for name in ("old_cnt", "new_cnt")]
-    change.upsert(added_to_stored(counts.select("word", *by_origin, "cnt"), change.stored, "word"), ["word"])
+def _add_word_counts(counts: DataFrame, change: Change, origin: str) -> None:
+    zero = F.lit(0).cast("long")
+    added = counts.select("word", zero.alias("old_cnt"), zero.alias("new_cnt"), "cnt").withColumn(origin, F.col("cnt"))
+    change.upsert(added_to_stored(added, change.stored, "word"), ["word"])
 
 
-def _last_lines(records: DataFrame, columns: list[str]) -> DataFrame:
+def _last_records(lines: DataFrame, change: Change, record_format: RecordFormat, columns: list[str]) -> DataFrame:
     """The last record per value of the first column, with the name of its file as ``last_file``."""
-    last = last_by_key(records.select("position", *columns), columns[0], ["position"])
-    return last.select(*columns, F.col("position.file_name").alias("last_file"))
+    parsed = record_format.parse(lines).select("position", *columns, REJECT)
+    last = last_by_key(parsed, [columns[0], REJECT], ["position"])
+    last = last.select(*columns, F.col("position.file_name").alias("last_file"), REJECT)
+    return change.quarantine.sift(last, record_format.name)
 
 
 def _read_rating_log(spark: SparkSession, path: str) -> DataFrame:
     return valid_ratings(spark.read.schema(SCHEMAS["ratings"]).parquet(path))
-
-
-def _with_mean(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings"))

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
 from tallymill.operators.ordering import sort_by_count
 from tallymill.operators.text import special_character_counters, word_count
-from tallymill.sources.formats import WORD_COUNTS
+from tallymill.sources.formats import REJECT, WORD_COUNTS
 from tallymill.sources.publish import publishing, refuse_existing, run_stage
-from tallymill.sources.quarantine import Quarantine
+from tallymill.sources.quarantine import quarantining
 from tallymill.sources.sinks import write_lines
-from tallymill.sources.text import scan_delimited, scan_lines
+from tallymill.sources.text import scan_delimited, scan_key_value, scan_lines
 
 
 def count_words(spark: SparkSession, text: Names, output: str) -> JobResult:
@@ -35,10 +36,10 @@ def sort_word_counts(
     spark: SparkSession, counts: Names, output: str, strict: bool = False, many_files: bool = False
 ) -> JobResult:
     """Write 'count TAB word' lines, smallest count first, as one file or as many that are in name order."""
-    with publishing(spark, output) as folder:
-        quarantine = Quarantine(spark, folder, strict)
-        ordered = _write_ordered(quarantine.read(counts, WORD_COUNTS), folder, many_files)
-    return JobResult(ordered, quarantine.counters)
+    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
+        parsed = WORD_COUNTS.parse(scan_lines(spark, counts)).select(*WORD_COUNTS.columns, REJECT)
+        _write_ordered(quarantine.sift(parsed, WORD_COUNTS.name), folder, many_files)
+    return JobResult(_read_ordered(spark, output), quarantine.counters)
 
 
 def count_then_sort_words(
@@ -48,8 +49,8 @@ def count_then_sort_words(
     refuse_existing(spark, output)
     counters = run_stage(spark, [text], counts, lambda folder: _write_counts(spark, text, folder))
     with publishing(spark, output) as folder:
-        ordered = _write_ordered(scan_delimited(spark, counts, WORD_COUNTS), folder, many_files)
-    return JobResult(ordered, counters)
+        _write_ordered(scan_delimited(spark, counts, WORD_COUNTS), folder, many_files)
+    return JobResult(_read_ordered(spark, output), counters)
 
 
 def _write_counts(spark: SparkSession, text: Names, folder: str) -> None:
@@ -57,7 +58,11 @@ def _write_counts(spark: SparkSession, text: Names, folder: str) -> None:
     write_lines(counts.sortWithinPartitions("word"), folder, WORD_COUNTS.columns)
 
 
-def _write_ordered(counts: DataFrame, folder: str, many_files: bool) -> DataFrame:
+def _write_ordered(counts: DataFrame, folder: str, many_files: bool) -> None:
     ordered = sort_by_count(counts, "cnt", "word")
     write_lines(ordered, folder, ordered.columns, single_file=not many_files)
-    return ordered
+
+
+def _read_ordered(spark: SparkSession, output: str) -> DataFrame:
+    pairs = scan_key_value(spark, output)
+    return pairs.select(F.col("key_text").cast("long").alias("cnt"), F.col("value_text").alias("word"))

@@ -13,13 +13,11 @@ from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import join_dimension
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.ratings import USER_AND_MOVIE
-from tallymill.operators.skew import SALT, HotKeys
+from tallymill.operators.skew import SALT, HotKeys, repeat_rows
 from tallymill.operators.windows import number_rows
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize
 
-_PLACES_PER_ROW = 1024
-
 
 def recommend(
     ratings: DataFrame,
@@ -49,7 +47,7 @@ def recommend(
 
     depth = F.col("n_rated") + k + spare
     rankings = rankings.where(F.col("place") <= users.agg(F.max(depth)).scalar()).join(traits, "movie_id")
-    candidates = join_dimension(_places_up_to(users, depth), rankings, ["audience", "place"])
+    candidates = join_dimension(repeat_rows(users, depth, "place"), rankings, ["audience", "place"])
     scored = candidates.select(*USER_AND_MOVIE, _dot("taste", "traits", rank).alias("score"))
     unrated = scored.join(ratings, USER_AND_MOVIE, "left_anti")
     return top_k_per_group(unrated, "user_id", [F.desc("score"), "movie_id"], k)
@@ -96,13 +94,5 @@ def _audiences(users: DataFrame, rank: int, n_audiences: int, seed: int) -> tupl
     return model.transform(users).drop("features"), F.lit([centre.tolist() for centre in model.clusterCenters()])
 
 
-def _places_up_to(users: DataFrame, depth: Column) -> DataFrame:
-    """One row per user and ``place`` from 1 to ``depth``, made in two steps so that no array grows long."""
-    pages = users.withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))))
-    pages = pages.repartition(shuffle_partitions(users.sparkSession), "user_id", "page")
-    last = F.least(depth, F.col("page") + _PLACES_PER_ROW - 1)
-    return pages.withColumn("place", F.explode(F.sequence("page", last)))
-
-
 def _dot(left: str, right: str, rank: int) -> Column:
     return sum(F.col(left)[place] * F.col(right)[place] for place in range(rank))

@@ -69,30 +69,31 @@ def repartition_join(
     facts: DataFrame,
     dimension: DataFrame,
     on: Names,
-    fact_id: str,
+    fact_id: Names,
     default: str = "",
     fact_order: Sequence[ColumnOrName] = (),
     dimension_order: Sequence[str] = (),
     broadcast_if_small: bool = False,
 ) -> DataFrame:
     """The last fact for each ``fact_id`` within a key, looked up in a dimension of any size by a hash join."""
-    unique_facts = last_by_key(facts, [*as_list(on), fact_id], fact_order)
+    unique_facts = last_by_key(facts, [*as_list(fact_id), *as_list(on)], fact_order)
     lookup = _one_per_key(dimension, on, dimension_order)
     join = join_dimension if broadcast_if_small else salted_join
     return join(unique_facts, lookup, on, "left", "shuffle_hash").fillna(default, _values(lookup, on))
 
 
 def sort_merge_join(
-    facts: DataFrame, dimension: DataFrame, on: Names, broadcast_if_small: bool = False
+    facts: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", broadcast_if_small: bool = False
 ) -> DataFrame:
     """The facts whose key is in the dimension exactly once, by a merge join that holds no side in memory.
 
-    No fact is multiplied. ``repeated_keys`` lists the keys that were left out as ambiguous.
+    No fact is multiplied. ``repeated_keys`` lists the keys that count as missing because they are ambiguous.
+    A left join keeps the other facts too, with nulls.
     """
     only_row = [F.any_value(name).alias(name) for name in _values(dimension, on)]
     listed = dimension.groupBy(*as_list(on)).agg(F.count("*").alias("_n_rows"), *only_row)
     join = join_dimension if broadcast_if_small else salted_join
-    return join(facts, listed.where(F.col("_n_rows") == 1).drop("_n_rows"), on, "inner", "merge")
+    return join(facts, listed.where(F.col("_n_rows") == 1).drop("_n_rows"), on, how, "merge")
 
 
 def repeated_keys(dimension: DataFrame, on: Names) -> DataFrame:

@@ -9,21 +9,18 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_list, sort_key
 from tallymill.functions.numbers import narrow, or_zero, widen
-from tallymill.operators.joins import narrow_to_keys
-from tallymill.sources.scratch import materialize
 
 
 def with_stored(delivered: DataFrame, stored: DataFrame | None, keys: Names) -> DataFrame:
     """Add a struct ``stored`` with the table's values for each row's key, null for a new key.
 
-    Both sides have one row per key. For a small delivery the table is scanned but not shuffled.
+    Both sides have one row per key. A table that is bucketed by ``keys`` is scanned but not shuffled.
     """
     keys = as_list(keys)
     if stored is None:
         return delivered.withColumn("stored", F.lit(None).cast(delivered.drop(*keys).schema))
-    delivered = materialize(delivered)
     values = F.struct(*stored.drop(*keys).columns).alias("stored")
-    return delivered.join(narrow_to_keys(stored, delivered.select(*keys)).select(*keys, values), keys, "left")
+    return delivered.join(stored.select(*keys, values), keys, "left")
 
 
 def newer_than_stored(

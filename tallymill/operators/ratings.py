@@ -26,13 +26,13 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where(complete & on_scale("rating"))
 
 
-def current_ratings(valid: DataFrame) -> DataFrame:
+def current_ratings(valid: DataFrame, *more_keys: str) -> DataFrame:
     """Each user's latest rating of each movie (of equal times the higher) and the pair's ``n_versions``.
 
     Time and half stars are packed into one integer, which lets Spark aggregate by hashing, without a sort.
     """
     latest = F.max(F.shiftleft("rated_at", _RATING_BITS) + (F.col("rating") * 2).cast("long"))
-    return valid.groupBy(*USER_AND_MOVIE).agg(
+    return valid.groupBy(*USER_AND_MOVIE, *more_keys).agg(
         (latest.bitwiseAND((1 << _RATING_BITS) - 1) / 2).alias("rating"),
         F.shiftright(latest, _RATING_BITS).alias("rated_at"),
         F.count("*").alias("n_versions"),
@@ -54,6 +54,11 @@ def count_and_mean() -> list[Column]:
     return [or_zero("n_ratings").alias("n_ratings"), ratio("rating_sum", "n_ratings").alias("avg_rating")]
 
 
+def with_mean(totals: DataFrame, count: str = "n_ratings") -> DataFrame:
+    """Add ``avg_rating`` to stored totals, which keep their ``rating_sum`` for the next update."""
+    return totals.withColumn("avg_rating", F.col("rating_sum") / F.col(count))
+
+
 def with_genres(rows: DataFrame, movies: DataFrame, how: str = "inner") -> DataFrame:
     """Add the array ``genres`` of each row's movie. An inner join keeps only listed movies that have one."""
     genres = movies.select("movie_id", genre_list("genres").alias("genres"))

@@ -17,6 +17,7 @@ SALT = "_salt"
 
 _HITS_OF_SMALLEST_HOT_KEY = 100
 _BYTES_PER_FIELD = 8
+_SMALLEST_PAGE = 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -34,6 +35,14 @@ def row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
+    """Every row ``times`` (at least 1) times, with a ``number`` from 1. Many tasks share a row's many repeats."""
+    page_size = F.greatest(F.ceil(F.sqrt(times)), F.lit(_SMALLEST_PAGE))
+    pages = rows.withColumn(number, F.explode(F.sequence(F.lit(1), times, page_size)))
+    pages = pages.repartition(shuffle_partitions(rows.sparkSession), *pages.columns)
+    return pages.withColumn(number, F.explode(F.sequence(number, F.least(times, F.col(number) + page_size - 1))))
+
+
 class HotKeys:
     """The values of ``keys`` that each hold over half of an average task's share of ``rows``.
 

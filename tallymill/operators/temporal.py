@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_list
 from tallymill.functions.dates import time_bucket
-from tallymill.operators.joins import narrow_to_keys, salted_join
+from tallymill.operators.joins import narrow_to_keys
 from tallymill.operators.windows import with_preceding
 
+SPAN = "span"
+
 
 def as_of_join(events: DataFrame, states: DataFrame, on: Names, event_time: str, state_time: str) -> DataFrame:
     """Every event with the latest state of its key that is not after it, or nulls if there is none.
@@ -31,39 +33,47 @@ def as_of_join(events: DataFrame, states: DataFrame, on: Names, event_time: str,
     return carried.where(is_event).select(*events.columns, *[f"_latest.{name}" for name in state_columns])
 
 
-def interval_join(
-    many: DataFrame, few: DataFrame, on: Names, many_time: str, few_time: str, within: int
-) -> DataFrame:
+def with_span(rows: DataFrame, time: str, within: int) -> DataFrame:
+    """Add the ``span`` of time that ``interval_join`` joins on, so that a table can be bucketed by it."""
+    return rows.withColumn(SPAN, _span_of(F.col(time), within))
+
+
+def interval_join(many: DataFrame, few: DataFrame, on: Names, many_time: str, few_time: str, within: int) -> DataFrame:
     """The pairs of rows with equal keys whose times differ by at most ``within``.
 
     Time is part of the join key: each row of ``few`` is sent to the one or two spans that it can reach, so
-    a busy key's rows are only compared with their neighbours in time.
+    a busy key's rows are spread over tasks and compared only with their neighbours in time.
     """
-    width, time = max(2 * within, 1), F.col(few_time)
-    reach = F.sequence(time_bucket(time - within, width), time_bucket(time + within, width))
-    pairs = salted_join(
-        many.withColumn("_span", time_bucket(many_time, width)),
-        few.withColumn("_span", F.explode(reach)),
-        [*as_list(on), "_span"],
-    )
-    return pairs.where(F.abs(F.col(many_time) - time) <= within).drop("_span")
+    time = F.col(few_time)
+    reach = F.sequence(_span_of(time - within, within), _span_of(time + within, within))
+    many = many if SPAN in many.columns else with_span(many, many_time, within)
+    pairs = many.join(few.withColumn(SPAN, F.explode(reach)), [SPAN, *as_list(on)])
+    return pairs.where(F.abs(F.col(many_time) - time) <= within).drop(SPAN)
 
 
-def merge_sessions(spans: DataFrame, key: str, gap: int, sums: Sequence[str]) -> DataFrame:
+def merge_sessions(
+    spans: DataFrame, key: str, gap: int, sums: Sequence[str], earlier: DataFrame | None = None
+) -> DataFrame:
     """Merge a key's spans (``start_at`` to ``end_at``) that lie at most ``gap`` apart, adding up ``sums``.
 
-    Spans may be single events or earlier sessions. Those that start within one stretch of ``gap`` are merged
-    before the shuffle, so the rows that a key brings to its task are bounded by the calendar.
+    Spans that start within one stretch of ``gap`` are merged before the shuffle, so the rows that a key
+    brings to its task are bounded by the calendar. ``earlier`` sessions are that far apart already.
     """
     merged = [
         F.min("start_at").alias("start_at"),
         F.max("end_at").alias("end_at"),
         *[F.sum(name).alias(name) for name in sums],
     ]
-    stretches = spans.groupBy(key, time_bucket("start_at", gap + 1).alias("_stretch")).agg(*merged)
+    stretches = spans.groupBy(key, time_bucket("start_at", gap + 1).alias("_stretch")).agg(*merged).drop("_stretch")
+    if earlier is not None:
+        stretches = stretches.unionByName(earlier.select(*stretches.columns))
     in_time = Window.partitionBy(key).orderBy("start_at")
     silence = F.col("start_at") - F.max("end_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     numbered = stretches.withColumn("_opens", silence > gap).withColumn(
         "_session", F.count_if("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy(key, "_session").agg(*merged).drop("_session")
+
+
+def _span_of(time: Column, within: int) -> Column:
+    return time_bucket(time, max(2 * within, 1))

@@ -29,7 +29,7 @@ WITH {_STATUSES} SELECT dataset, file_name, status, count(*) AS n_lines FROM sta
 REJECTED_LINES = f"""
 WITH {_STATUSES}
 SELECT dataset, file_name, line_no, line, status FROM statuses
-WHERE status IN ('bad_shape', 'bad_value') AND line IS DISTINCT FROM header
+WHERE (status IN ('bad_shape', 'bad_value') OR status = 'blank' AND header IS NULL) AND line IS DISTINCT FROM header
   AND NOT (dataset = 'movie_lines' AND split_part(line, ',', 1) = '"movieId"')"""
 
 RAW_RATING_FIELDS = f"""

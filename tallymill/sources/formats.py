@@ -24,6 +24,8 @@ from tallymill.functions.fields import (
 )
 from tallymill.functions.movies import WRITTEN_RATING
 
+REJECT = "reject"
+
 
 class Extra(Enum):
     """What a format does with text after its last field's separator."""
@@ -52,8 +54,9 @@ class Field:
 class RecordFormat:
     """A layout with one record per line. Its methods take DataFrames that have a ``line`` column.
 
-    ``header`` is the first field of header lines, which may occur anywhere in a file. ``quoted`` turns on
-    RFC 4180 quoting; an unclosed quote spoils only its own line.
+    ``header`` is the first field of header lines, which may occur anywhere in a file. A format with headers
+    drops them and blank lines; in one without, every line must be a record. ``quoted`` turns on RFC 4180
+    quoting; an unclosed quote spoils only its own line.
     """
 
     name: str
@@ -70,36 +73,49 @@ class RecordFormat:
 
     def status(self) -> Column:
         """The first that applies to a line of 'blank', 'header', 'bad_shape', 'bad_value' and 'ok'."""
-        line = F.col("line")
-        is_header = line.startswith(self.header + self.sep) if self.header else F.lit(False)
-        return (
-            F.when(line == "", "blank")
-            .when(is_header, "header")
-            .when(self._is_valid(), "ok")
-            .when(line.rlike(self._line_pattern(check_values=False)), "bad_value")
-            .otherwise("bad_shape")
-        )
+        is_header = F.col("line").startswith(self.header + self.sep) if self.header else F.lit(False)
+        return F.when(is_header, "header").when(self._is_valid(), "ok").otherwise(self._fault())
 
     def records(self, lines: DataFrame) -> DataFrame:
         """The good lines, with ``line`` replaced by the typed fields. Other columns stay."""
+        return self._with_fields(lines.where(self._holds_data() & self._is_valid()))
+
+    def rejects(self, lines: DataFrame) -> DataFrame:
+        """The bad lines, each with its ``status``."""
+        return lines.where(self._holds_data() & ~self._is_valid()).withColumn("status", self._fault())
+
+    def parse(self, lines: DataFrame) -> DataFrame:
+        """Records and rejects together, so that one pass over the lines yields both.
+
+        A bad line has null fields, and its row of ``rejects`` in the struct ``reject``, which is null for
+        records. No two of those are equal, so a grouping with ``reject`` among its keys lets them all through.
+        """
+        serial = F.monotonically_increasing_id().alias("serial")
+        reject = F.struct(*lines.drop("position").columns, self._fault().alias("status"), serial)
+        checked = lines.where(self._holds_data()).withColumn(REJECT, F.when(~self._is_valid(), reject))
+        return self._with_fields(checked.withColumn("line", F.when(F.isnull(REJECT), F.col("line"))))
+
+    def _with_fields(self, lines: DataFrame) -> DataFrame:
         typed = [
             (field.convert(text) if field.convert else text).alias(field.name)
             for field, text in zip(self.fields, self._texts())
         ]
-        return lines.where(self._holds_data() & self._is_valid()).select("*", *typed).drop("line")
-
-    def rejects(self, lines: DataFrame) -> DataFrame:
-        """The lines that are neither good, blank nor headers, each with its ``status``."""
-        return lines.where(self._holds_data() & ~self._is_valid()).withColumn("status", self.status())
+        return lines.select("*", *typed).drop("line")
 
     def _holds_data(self) -> Column:
+        if not self.header:
+            return F.lit(True)
         line = F.col("line")
         holds_data = line != ""
-        if self.header:
-            for marker in [self.header, f'"{self.header}"'] if self.quoted else [self.header]:
-                holds_data &= (line != marker) & ~line.startswith(marker + self.sep)
+        for marker in [self.header, f'"{self.header}"'] if self.quoted else [self.header]:
+            holds_data &= (line != marker) & ~line.startswith(marker + self.sep)
         return holds_data
 
+    def _fault(self) -> Column:
+        line = F.col("line")
+        well_shaped = line.rlike(self._line_pattern(check_values=False))
+        return F.when(line == "", "blank").when(well_shaped, "bad_value").otherwise("bad_shape")
+
     def _is_valid(self) -> Column:
         valid = F.col("line").rlike(self._line_pattern(check_values=True))
         for place, field in enumerate(self.fields):
@@ -114,7 +130,7 @@ class RecordFormat:
         if check_values:
             patterns = [field.pattern or default for field, default in zip(self.fields, patterns)]
         sep = separator_pattern(self.sep)
-        return r"\A" + sep.join(patterns) + (rf"(?:{sep}|\z)" if self.extra is Extra.IGNORED else r"\z")
+        return r"\A(?!\z)" + sep.join(patterns) + (rf"(?:{sep}|\z)" if self.extra is Extra.IGNORED else r"\z")
 
     def _texts(self) -> list[Column]:
         places = range(len(self.fields))
@@ -126,6 +142,11 @@ class RecordFormat:
         return [F.get(pieces, place) for place in places]
 
 
+def unpack_rejects(rows: DataFrame) -> DataFrame:
+    """The bad lines that ``RecordFormat.parse`` packed, in the columns that ``RecordFormat.rejects`` gives."""
+    return rows.select(f"{REJECT}.*").drop("serial")
+
+
 WORD_COUNTS = RecordFormat(
     "counts",
     (Field("word"), Field("cnt", check=lambda text: whole_number(text).isNotNull(), convert=whole_number)),

@@ -29,24 +29,19 @@ def refuse_existing(spark: SparkSession, output: str) -> None:
 
 @contextmanager
 def publishing(spark: SparkSession, output: str) -> Iterator[str]:
-    """Give a folder to write into, which becomes ``output`` if the block ends without an error."""
+    """Give a free path to write a folder at, which becomes ``output`` if the block ends without an error."""
     refuse_existing(spark, output)
     storage = Storage(spark)
-    pending = OwnFolder(storage, storage.parent(output), "_pending")
-    try:
-        folder = f"{pending.path}/output"
-        storage.make_folder(folder)
-        yield folder
-        storage.rename(folder, output)
-    finally:
-        pending.discard()
+    with OwnFolder(storage, storage.parent(output), "_pending") as pending:
+        yield f"{pending.path}/output"
+        storage.rename(f"{pending.path}/output", output)
 
 
 def publish_table(rows: DataFrame, output: str) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back from it."""
     spark = rows.sparkSession
     with publishing(spark, output) as folder:
-        rows.write.mode("append").parquet(folder)
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(output)
 
 

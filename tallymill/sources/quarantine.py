@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymill.errors import BadInput
-from tallymill.functions.columns import Names
-from tallymill.sources.formats import RecordFormat
-from tallymill.sources.text import scan_lines
+from tallymill.functions.fields import join_fields
+from tallymill.sources.formats import REJECT, RecordFormat, unpack_rejects
+from tallymill.sources.storage import SUCCESS_MARKER, OwnFolder, Storage
 
 logger = logging.getLogger(__name__)
 
@@ -17,24 +20,65 @@ logger = logging.getLogger(__name__)
 REJECTED = "_rejected"
 
 
+@contextmanager
+def quarantining(spark: SparkSession, folder: str, strict: bool = False) -> Iterator[Quarantine]:
+    """Give a quarantine whose rejects move to ``<folder>/_rejected/<kind>`` if the block ends without an error."""
+    storage = Storage(spark)
+    with OwnFolder(storage, storage.parent(folder), "_quarantine") as work:
+        quarantine = Quarantine(spark, work.path, strict)
+        yield quarantine
+        if quarantine.counts:
+            storage.rename(f"{work.path}/{REJECTED}", f"{folder}/{REJECTED}")
+
+
+def read_rejected(spark: SparkSession, output: str, kind: str) -> DataFrame | None:
+    """What the job that wrote ``output`` set aside of one kind of input, such as 'ratings', if anything."""
+    path = f"{output}/{REJECTED}/{kind}"
+    return spark.read.parquet(path) if Storage(spark).exists(path) else None
+
+
 class Quarantine:
-    """Keeps the bad input of one run as Parquet under ``<folder>/_rejected/<kind>``, and counts it."""
+    """Keeps the bad input of one run as Parquet, and counts it.
+
+    A large input is read once: its rejects travel through the job beside its records (see
+    ``RecordFormat.parse``), and ``sift`` parts the two when they are first written.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, work_folder: str, strict: bool):
         self._spark = spark
-        self._folder = folder
+        self._storage = Storage(spark)
+        self._folder = work_folder
         self._strict = strict
         self.counts: dict[str, int] = {}
 
-    def read(self, paths: Names, record_format: RecordFormat, with_position: bool = False) -> DataFrame:
-        """The records of delimited files, once their bad lines are dealt with."""
-        return self.screen(scan_lines(self._spark, paths, with_position), record_format)
+    @property
+    def counters(self) -> dict[str, int]:
+        """The counts under the names by which jobs report them."""
+        return {f"rejected_{kind}": count for kind, count in self.counts.items()}
 
     def screen(self, lines: DataFrame, record_format: RecordFormat) -> DataFrame:
-        """The records on ``lines``, once the bad lines are dealt with."""
+        """The records on ``lines``, after a pass of its own for the bad ones. This suits small lookup files."""
         self.set_aside(record_format.rejects(lines).drop("position"), record_format.name)
         return record_format.records(lines)
 
+    def sift(self, parsed: DataFrame, kind: str, into: str | None = None) -> DataFrame:
+        """Compute ``parsed`` once, set its rejects aside, and save and return its other rows.
+
+        They last as long as the quarantine does, unless ``into`` names a new folder for them.
+        """
+        into = into or f"{self._folder}/good-{kind}"
+        reader = self._spark.read.schema(parsed.schema)
+        if bad_folder := self._write_apart(parsed, F.col("*"), "parquet", kind, into):
+            self.set_aside(unpack_rejects(reader.parquet(bad_folder)), kind)
+        return reader.parquet(into).drop(REJECT)
+
+    def sift_lines(self, parsed: DataFrame, kind: str, into: str, columns: Sequence[str]) -> None:
+        """``sift`` for a job's last step: the good rows' ``columns`` become tab-separated lines in a new folder."""
+        line = F.coalesce(F.to_json(REJECT), join_fields(columns))
+        if bad_folder := self._write_apart(parsed, line.alias("value"), "text", kind, into):
+            reject = F.from_json("value", parsed.schema[REJECT].dataType)
+            self.set_aside(unpack_rejects(self._spark.read.text(bad_folder).select(reject.alias(REJECT))), kind)
+
     def set_aside(self, rows: DataFrame, kind: str) -> None:
         """Keep ``rows`` for inspection, or in strict mode fail on the first of them."""
         if self._strict:
@@ -47,12 +91,11 @@ class Quarantine:
             self.counts[kind] = count
             logger.warning("Set aside %d bad rows among the %s", count, kind)
 
-    @property
-    def counters(self) -> dict[str, int]:
-        """The counts under the names by which jobs report them."""
-        return {f"rejected_{kind}": count for kind, count in self.counts.items()}
-
-
-def read_rejected(spark: SparkSession, output: str, kind: str) -> DataFrame:
-    """What the job that wrote ``output`` set aside of one kind of input, such as 'ratings'."""
-    return spark.read.parquet(f"{output}/{REJECTED}/{kind}")
+    def _write_apart(self, parsed: DataFrame, content: Column, file_format: str, kind: str, into: str) -> str | None:
+        """Write the good rows' ``content`` to ``into``, and return the folder with the rejects' if there are any."""
+        both = f"{self._folder}/sifted-{kind}"
+        parsed.select(content, F.isnull(REJECT).alias("good")).write.partitionBy("good").save(both, file_format)
+        good_folder, bad_folder = f"{both}/good=true", f"{both}/good=false"
+        self._storage.make_empty_file(f"{good_folder}/{SUCCESS_MARKER}")
+        self._storage.rename(good_folder, into)
+        return bad_folder if self._storage.exists(bad_folder) else None

@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.fields import join_fields
 from tallymill.sources.publish import publishing
-from tallymill.sources.storage import Entry, OwnFolder, Storage
+from tallymill.sources.storage import SUCCESS_MARKER, Entry, OwnFolder, Storage
 
 SINGLE_FILE = "part-00000.txt"
-SUCCESS_MARKER = "_SUCCESS"
 
 
 def sink_key_value(
@@ -43,11 +42,10 @@ def write_lines(
         writer.text(folder)
         return
     storage = Storage(rows.sparkSession)
-    parts = OwnFolder(storage, folder, "parts")
-    writer.text(parts.path)
-    filled = sorted((part for part in storage.children(parts.path) if part.size), key=_part_order)
-    _join_parts(rows.sparkSession, storage, filled, storage.qualify(f"{folder}/{SINGLE_FILE}"))
-    parts.discard()
+    with OwnFolder(storage, folder, "parts") as parts:
+        writer.text(parts.path)
+        filled = sorted((part for part in storage.children(parts.path) if part.size), key=_part_order)
+        _join_parts(rows.sparkSession, storage, filled, storage.qualify(f"{folder}/{SINGLE_FILE}"))
     storage.make_empty_file(f"{folder}/{SUCCESS_MARKER}")
 
 

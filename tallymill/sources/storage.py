@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from tallymill.errors import BadInput, JobError, OutputExists
 from tallymill.functions.columns import Names, as_list
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -70,7 +72,7 @@ class Storage:
         self._system(path).mkdirs(self._path(path))
 
     def make_empty_file(self, path: str) -> None:
-        """Create a file without content."""
+        """Create a file without content, and its missing parents."""
         self._system(path).create(self._path(path), False).close()
 
     def rename(self, source: str, target: str) -> None:
@@ -126,7 +128,10 @@ class Storage:
 
 
 class OwnFolder:
-    """A new folder with a unique name. It is the only kind of path that the library ever removes."""
+    """A new folder with a unique name. It is the only kind of path that the library ever removes.
+
+    Used in a ``with`` block, it is removed when the block ends.
+    """
 
     def __init__(self, storage: Storage, parent: str, prefix: str):
         self._storage = storage
@@ -134,6 +139,12 @@ class OwnFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         storage.make_folder(self.path)
 
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.discard()
+
     def discard(self) -> None:
         """Remove the folder and what this run wrote into it."""
         self._storage._system(self.path).delete(self._storage._path(self.path), True)

@@ -2,197 +2,242 @@
 
 ``<table>/data`` holds one folder of rows per change, and ``<table>/log`` one small numbered file per change
 that lists the folders in use. A change counts from the moment its log file has its name, so a stopped run
-leaves the table as it was. An update writes only the changed rows, which hide older rows with their key.
+leaves the table as it was.
+
+An update writes only the changed rows, which hide older rows with their key. All folders of a keyed table
+are bucketed alike, so neither reading the table nor joining a delivery with it shuffles the stored rows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymill.errors import BadInput, ConcurrentWrite, OutputExists
-from tallymill.sources.quarantine import REJECTED, Quarantine
+from tallymill.session import shuffle_partitions
+from tallymill.sources.buckets import read_buckets, write_buckets
+from tallymill.sources.quarantine import REJECTED, Quarantine, quarantining
 from tallymill.sources.storage import OwnFolder, Storage
 
 MAX_UPDATES = 8
 REWRITE_SHARE = 0.5
 
+_WRITTEN_BY = "_version"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are stored. With ``by_upsert``, newer folders hide the rows of their keys in older ones."""
+
+    schema: str
+    keys: list[str]
+    n_buckets: int
+    by_upsert: bool
+
+
+@dataclass(frozen=True)
+class LogEntry:
+    """One committed change. ``notes`` holds what its job recorded, and ``rejected`` counts its bad input."""
+
+    version: int
+    change: str
+    layout: Layout
+    folders: list[str]
+    notes: dict[str, Any]
+    rejected: dict[str, int]
+
 
 class StoredTable:
     """The table at ``path``. One job writes to it at a time; any number may read."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.storage = Storage(spark)
-
-    def latest(self) -> dict[str, Any] | None:
-        """The newest log entry, or None before the first change."""
-        log = self.storage.children(f"{self.path}/log")
-        return self.storage.read_note(log[-1].path) if log else None
-
-    def history(self) -> list[dict[str, Any]]:
-        """All log entries, oldest first. ``notes`` holds what the job that made a change recorded."""
-        return [self.storage.read_note(file.path) for file in self.storage.children(f"{self.path}/log")]
+        self.path = self.storage.qualify(path)
 
     def read(self) -> DataFrame:
         """The current rows. The DataFrame keeps showing them when the table changes later."""
         entry = self._required_entry()
-        return self.read_folders(entry, entry["folders"])
+        return self.read_folders(entry.layout, entry.folders)
 
     def last_update(self) -> DataFrame:
         """Only the rows that the newest change wrote."""
         entry = self._required_entry()
-        return self.read_folders(entry, entry["folders"][-1:])
+        return self.read_folders(entry.layout, entry.folders[-1:])
+
+    @contextmanager
+    def changing(self, strict: bool = False) -> Iterator[Change]:
+        """Give a change to fill in, which takes effect if the block writes rows and ends without an error."""
+        folder = OwnFolder(self.storage, self.data_path(), "change")
+        try:
+            with quarantining(self.spark, folder.path, strict) as quarantine:
+                change = Change(self, folder, quarantine)
+                yield change
+        except BaseException:
+            folder.discard()
+            raise
+        change.commit()
 
-    def read_folders(self, entry: dict[str, Any], folders: Sequence[str]) -> DataFrame:
-        """The rows in some of an entry's folders that no later one among them hides."""
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        paths = [self.data_path(folder) for folder in folders]
-        if not entry["keys"] or len(paths) == 1:
-            return reader.parquet(*paths)
-        return _newest_by_key([reader.parquet(path) for path in paths], entry["keys"])
+    def latest(self) -> LogEntry | None:
+        """The newest log entry, or None before the first change. A long log is searched, never listed."""
+        beyond = 1
+        while self.storage.exists(self.log_path(beyond)):
+            beyond *= 2
+        version = bisect(range(1, beyond), False, key=lambda number: not self.storage.exists(self.log_path(number)))
+        return self._entry(version) if version else None
 
-    def data_path(self, folder: str) -> str:
-        """The full path of a folder that a log entry names."""
-        return f"{self.path}/data/{folder}"
+    def history(self) -> list[LogEntry]:
+        """All log entries, oldest first."""
+        newest = self.latest()
+        return [*map(self._entry, range(1, newest.version)), newest] if newest else []
 
     def rejected(self, kind: str) -> DataFrame | None:
         """The bad input of one kind that all changes so far set aside, or None if there was none."""
-        changes = [entry["change"] for entry in self.history() if kind in entry["rejected"]]
-        paths = [self.data_path(f"{change}/{REJECTED}/{kind}") for change in changes]
+        changes = [entry.change for entry in self.history() if kind in entry.rejected]
+        paths = [self.data_path(change, REJECTED, kind) for change in changes]
         return self.spark.read.parquet(*paths) if paths else None
 
     def unused_paths(self) -> list[str]:
         """Rows that the table no longer needs. They can be removed while no job is running on the table."""
         entry = self.latest()
-        used = set(entry["folders"]) if entry else set()
+        used = set(entry.folders) if entry else set()
         return [
             folder.path
-            for change in self.storage.children(f"{self.path}/data")
+            for change in self.storage.children(self.data_path())
             for folder in self.storage.children(change.path)
             if f"{change.name}/{folder.name}" not in used
         ]
 
-    @contextmanager
-    def changing(self, strict: bool = False) -> Iterator[Change]:
-        """Give a change to fill in, which takes effect if the block writes rows and ends without an error."""
-        change = Change(self, strict)
-        try:
-            yield change
-        except BaseException:
-            change.abandon()
-            raise
-        change.commit()
-
-    def _required_entry(self) -> dict[str, Any]:
+    def read_folders(self, layout: Layout, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders that no later one among them hides."""
+        pattern = self.data_path("{" + ",".join(folders) + "}")
+        if not layout.keys:
+            return self.spark.read.schema(layout.schema).parquet(*map(self.data_path, folders))
+        schema = StructType.fromDDL(layout.schema).add(_WRITTEN_BY, "integer")
+        rows = read_buckets(self.spark, pattern, schema, layout.keys, layout.n_buckets)
+        if layout.by_upsert and len(folders) > 1:
+            newest = F.max(_WRITTEN_BY).over(Window.partitionBy(*layout.keys))
+            rows = rows.withColumn(_WRITTEN_BY, F.col(_WRITTEN_BY) == newest).where(_WRITTEN_BY)
+        return rows.drop(_WRITTEN_BY)
+
+    def data_path(self, *steps: str) -> str:
+        """A path under the table's data folder."""
+        return "/".join([self.path, "data", *steps])
+
+    def log_path(self, version: int) -> str:
+        """The file of one log entry."""
+        return f"{self.path}/log/{version:012d}.json"
+
+    def _entry(self, version: int) -> LogEntry:
+        fields = self.storage.read_note(self.log_path(version))
+        return LogEntry(**fields | {"layout": Layout(**fields["layout"])})
+
+    def _required_entry(self) -> LogEntry:
         if entry := self.latest():
             return entry
         raise BadInput(f"There is no stored table at {self.path}")
 
 
 class Change:
-    """One step of a table: the result of one ``replace``, ``append`` or ``upsert``, its rejects and notes."""
+    """One step of a table: the rows of one ``replace``, ``load``, ``append`` or ``upsert``, with rejects and notes."""
 
-    def __init__(self, table: StoredTable, strict: bool):
+    def __init__(self, table: StoredTable, folder: OwnFolder, quarantine: Quarantine):
+        self.quarantine = quarantine
+        self.notes: dict[str, Any] = {}
         self._table = table
+        self._folder = folder
         self._before = table.latest()
-        self._folder = OwnFolder(table.storage, f"{table.path}/data", "change")
-        self._written: dict[str, Any] | None = None
-        self.quarantine = Quarantine(table.spark, self._folder.path, strict)
-        self.notes: dict[str, Any] = {}
+        self._version = self._before.version + 1 if self._before else 1
+        self._new_rows = f"{folder.name}/rows"
+        self._written: tuple[Layout, list[str]] | None = None
 
-    @property
+    @cached_property
     def stored(self) -> DataFrame | None:
         """The table's rows before this change, or None if this change starts it."""
-        return self._table.read_folders(self._before, self._before["folders"]) if self._before else None
+        return self._table.read_folders(self._before.layout, self._before.folders) if self._before else None
 
     @property
     def earlier_notes(self) -> dict[str, Any]:
         """The notes of the change before this one."""
-        return self._before["notes"] if self._before else {}
+        return self._before.notes if self._before else {}
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(rows, kept=[], keys=[])
+    def replace(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Make ``rows`` the whole table. Later upserts must use the ``keys`` given here."""
+        layout = self._layout_for(rows, keys, by_upsert=bool(keys))
+        self._write(rows, layout, self._new_rows, self._version)
+        self._written = layout, [self._new_rows]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to a table that is not updated by key."""
-        self._write(rows, self._folders_to_extend(rows, keys=[]), keys=[])
+    def load(self, parsed: DataFrame, kind: str) -> None:
+        """Make the records among ``parsed`` rows the whole table and set the rejects aside, in one write."""
+        rows = self.quarantine.sift(parsed, kind, into=self._table.data_path(self._new_rows))
+        self._written = self._layout_for(rows, keys=(), by_upsert=False), [self._new_rows]
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let ``rows`` replace all stored rows with the same ``keys``, and insert those with new keys.
+    def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+        """Add ``rows``. ``keys`` are the columns that the table will be joined on, if any."""
+        self._extend(rows, self._layout_for(rows, keys, by_upsert=False))
 
-        Files are sorted by key, so a filter on the first key skips most of what they hold.
-        """
-        keys = list(keys)
-        kept = self._folders_to_extend(rows, keys)
-        self._write(rows.sortWithinPartitions(*keys), self._fold(kept) if len(kept) > MAX_UPDATES else kept, keys)
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Let ``rows`` replace all stored rows with the same ``keys``, and insert those with new keys."""
+        self._extend(rows, self._layout_for(rows, keys, by_upsert=True))
 
     def commit(self) -> None:
         """Give the change its number in the log. A change without rows is dropped."""
         if self._written is None:
-            self.abandon()
+            self._folder.discard()
             return
-        table, version = self._table, self._before["version"] + 1 if self._before else 1
-        draft = f"{self._folder.path}/entry.json"
-        details = {"change": self._folder.name, "notes": self.notes, "rejected": self.quarantine.counts}
-        table.storage.write_note(draft, {"version": version, **self._written, **details})
-        table.storage.make_folder(f"{table.path}/log")
+        storage, draft = self._table.storage, f"{self._folder.path}/entry.json"
+        entry = LogEntry(self._version, self._folder.name, *self._written, self.notes, self.quarantine.counts)
+        storage.write_note(draft, asdict(entry))
+        storage.make_folder(storage.parent(self._table.log_path(self._version)))
         try:
-            table.storage.rename(draft, f"{table.path}/log/{version:012d}.json")
+            storage.rename(draft, self._table.log_path(self._version))
         except OutputExists as error:
-            self.abandon()
-            raise ConcurrentWrite(f"Another job changed {table.path} first") from error
-
-    def abandon(self) -> None:
-        """Remove what this change wrote."""
-        self._folder.discard()
-
-    def _folders_to_extend(self, rows: DataFrame, keys: list[str]) -> list[str]:
-        if self._before is None:
-            return []
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self._before["schema"])}
-        other_keys = len(self._before["folders"]) > 1 and self._before["keys"] != keys
-        if stored != dict(rows.dtypes) or other_keys:
-            raise BadInput(f"The table at {self._table.path} has other columns or keys than this job writes")
-        return self._before["folders"]
-
-    def _fold(self, folders: list[str]) -> list[str]:
-        """Merge piled-up updates into one folder, which keeps reads quick.
-
-        The oldest and largest folder is rewritten only once the updates reach ``REWRITE_SHARE`` of its size.
+            self._folder.discard()
+            raise ConcurrentWrite(f"Another job changed {self._table.path} first") from error
+
+    def _layout_for(self, rows: DataFrame, keys: Sequence[str], by_upsert: bool) -> Layout:
+        return Layout(rows.schema.toNullable().toDDL(), list(keys), shuffle_partitions(self._table.spark), by_upsert)
+
+    def _extend(self, rows: DataFrame, layout: Layout) -> None:
+        kept = []
+        if before := self._before:
+            if _shape(before.layout) != _shape(layout):
+                raise BadInput(f"The table at {self._table.path} has other columns or keys than this job writes")
+            layout, kept = self._fold(layout) if len(before.folders) > MAX_UPDATES else (before.layout, before.folders)
+        self._write(rows, layout, self._new_rows, self._version)
+        self._written = layout, [*kept, self._new_rows]
+
+    def _fold(self, fresh_layout: Layout) -> tuple[Layout, list[str]]:
+        """Merge the newest folders into one, which keeps reads quick.
+
+        An older folder is rewritten only once those after it reach ``REWRITE_SHARE`` of its size. When that
+        happens to the oldest, the table also takes the session's number of buckets, which so grows with it.
         """
-        table, folded = self._table, f"{self._folder.name}/folded"
-        oldest, *updates = (table.storage.size(table.data_path(folder)) for folder in folders)
-        n_kept = 0 if sum(updates) >= REWRITE_SHARE * oldest else 1
-        rows = table.read_folders(self._before, folders[n_kept:]).hint("rebalance")
-        rows.sortWithinPartitions(*self._before["keys"]).write.parquet(table.data_path(folded))
-        return [*folders[:n_kept], folded]
-
-    def _write(self, rows: DataFrame, kept: list[str], keys: list[str]) -> None:
-        folder = f"{self._folder.name}/rows"
-        rows.write.parquet(self._table.data_path(folder))
-        self._written = {"schema": rows.schema.jsonValue(), "keys": keys, "folders": [*kept, folder]}
-
-
-def _newest_by_key(layers: list[DataFrame], keys: list[str]) -> DataFrame:
-    """For each key, its rows in the last layer that has any.
-
-    The first and largest layer is only checked against the keys of the others, so Spark does not shuffle
-    it while those are few.
-    """
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-    newest = (
-        reduce(DataFrame.unionByName, numbered[1:])
-        .groupBy(*[F.col(key).alias(f"_new_{key}") for key in keys])
-        .agg(F.max("_layer").alias("_new_layer"))
-    )
-    hidden = [F.col("_layer") < F.col("_new_layer"), *[F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]]
-    return reduce(DataFrame.unionByName, numbered).join(newest, hidden, "left_anti").drop("_layer")
+        table, folders, folded = self._table, self._before.folders, f"{self._folder.name}/folded"
+        sizes = [table.storage.size(table.data_path(folder)) for folder in folders]
+        n_kept = 0
+        while n_kept < len(folders) - 2 and sum(sizes[n_kept + 1 :]) < REWRITE_SHARE * sizes[n_kept]:
+            n_kept += 1
+        layout = self._before.layout if n_kept else fresh_layout
+        self._write(table.read_folders(self._before.layout, folders[n_kept:]), layout, folded, self._before.version)
+        return layout, [*folders[:n_kept], folded]
+
+    def _write(self, rows: DataFrame, layout: Layout, folder: str, version: int) -> None:
+        if layout.keys:
+            rows = rows.withColumn(_WRITTEN_BY, F.lit(version)).repartition(layout.n_buckets, *layout.keys)
+            write_buckets(rows, self._table.data_path(folder), layout.keys, layout.n_buckets)
+        else:
+            rows.write.parquet(self._table.data_path(folder))
+
+
+def _shape(layout: Layout) -> tuple[set[str], list[str], bool]:
+    """What must stay the same from one change of a table to the next."""
+    return {field.simpleString() for field in StructType.fromDDL(layout.schema)}, layout.keys, layout.by_upsert

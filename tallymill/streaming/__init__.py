@@ -5,5 +5,6 @@ in the output folder, under the names its docstring gives. Without an ``interval
 works through what has arrived and stops; started again on the same folder, it goes on where it left off.
 
 No stream sets a watermark, because a row counts however late it is. State that has one entry per word or
-movie lives in Spark's state store. State that is as large as the input lives in Parquet tables instead.
+movie lives in Spark's state store. State that is as large as the input lives in bucketed tables instead,
+which a batch scans but never shuffles.
 """

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.joins import join_dimension, narrow_to_keys
-from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings
+from tallymill.operators.aggregates import count_by_key
+from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings, with_mean
 from tallymill.operators.records import tagged_union
-from tallymill.operators.temporal import interval_join, merge_sessions
-from tallymill.sources.stored import Change, StoredTable
-from tallymill.streaming.history import by_month, near_in_time
-from tallymill.streaming.runner import keep_tables
+from tallymill.operators.skew import repeat_rows
+from tallymill.operators.temporal import SPAN, interval_join, merge_sessions, with_span
+from tallymill.sources.stored import Change
+from tallymill.streaming.history import near_in_time, with_month
+from tallymill.streaming.runner import BATCH, keep_tables, read_output
 
 
 def keep_rating_sessions(
@@ -31,11 +32,11 @@ def keep_rating_sessions(
     )
 
     def merge_into_sessions(batch: DataFrame, change: Change) -> None:
-        if change.stored is not None:
-            earlier = join_dimension(change.stored, batch.select("user_id").distinct(), "user_id", "left_semi")
-            batch = batch.unionByName(earlier.select(*batch.columns))
-        sessions = merge_sessions(batch, "user_id", gap_seconds, sums=["n_ratings", "rating_sum"])
-        change.upsert(sessions.withColumn("avg_rating", F.col("rating_sum") / F.col("n_ratings")), ["user_id"])
+        earlier = change.stored
+        if earlier is not None:
+            earlier = earlier.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        sessions = merge_sessions(batch, "user_id", gap_seconds, ["n_ratings", "rating_sum"], earlier)
+        change.upsert(with_mean(sessions), ["user_id"])
 
     return keep_tables(spans, output, {"sessions": merge_into_sessions}, interval)
 
@@ -46,27 +47,29 @@ def keep_tag_rating_pairs(
     """Append to 'pairs' every tag and rating that one user gave one movie within ``within_seconds``.
 
     A pair is written by the batch that brings its later half. Either half may be late without limit, so
-    both streams are remembered in the table 'seen'.
+    both streams are remembered in the table 'seen', where copies are one row with a count.
     """
     sides = {"tag": movie_tags.dropna(subset=[*USER_AND_MOVIE, "tagged_at"]), "rating": valid_ratings(ratings)}
-    seen, time = StoredTable(ratings.sparkSession, f"{output}/seen"), F.coalesce("tagged_at", "rated_at")
+    details = ["tag_text", "tagged_at", "rating", "rated_at"]
 
-    def pairs_of(tags: DataFrame, rated: DataFrame) -> DataFrame:
-        tags, rated = (
-            rows.where(F.col("side") == side).select(*sides[side].columns) for side, rows in zip(sides, (tags, rated))
+    def remember(batch: DataFrame, change: Change) -> None:
+        events = count_by_key(batch, batch.columns, "n_copies").select(
+            *USER_AND_MOVIE,
+            F.coalesce("tagged_at", "rated_at").alias("time"),
+            F.lit(change.notes[BATCH]).cast("long").alias(BATCH),
+            F.struct("side", "n_copies", *details).alias("event"),
         )
-        pairs = interval_join(rated, tags, USER_AND_MOVIE, "rated_at", "tagged_at", within_seconds)
-        return pairs.select(*tags.columns, "rating", "rated_at")
-
-    def append_pairs(batch: DataFrame, change: Change) -> None:
-        if seen.latest() is None:
-            change.append(pairs_of(batch, batch))
-            return
-        earlier = near_in_time(seen.read(), batch, time, within_seconds).drop("month")
-        earlier = narrow_to_keys(earlier, batch.select(*USER_AND_MOVIE))
-        change.append(pairs_of(batch, batch.unionByName(earlier)).union(pairs_of(earlier, batch)))
+        change.append(with_month(with_span(events, "time", within_seconds), "time"), [SPAN, *USER_AND_MOVIE])
 
-    def remember(batch: DataFrame, change: Change) -> None:
-        change.append(by_month(batch, time))
+    def append_pairs(_: DataFrame, change: Change) -> None:
+        seen, is_new = read_output(ratings.sparkSession, output, "seen"), F.col(BATCH) == change.notes[BATCH]
+        new = seen.where(is_new).select(*USER_AND_MOVIE, F.col("time").alias("new_time"), F.col("event").alias("new"))
+        nearby = near_in_time(seen, new, "new_time", within_seconds)
+        met = interval_join(nearby, new, USER_AND_MOVIE, "time", "new_time", within_seconds)
+        # Two new events meet from both sides, and only the tag's side counts.
+        met = met.where((F.col("new.side") != F.col("event.side")) & (~is_new | (F.col("new.side") == "tag")))
+        pairs = repeat_rows(met, F.col("new.n_copies") * F.col("event.n_copies"), "copy_no")
+        values = [F.coalesce(f"new.{name}", f"event.{name}").alias(name) for name in details]
+        change.append(pairs.select(*USER_AND_MOVIE, *values))
 
-    return keep_tables(tagged_union(sides, "side"), output, {"pairs": append_pairs, "seen": remember}, interval)
+    return keep_tables(tagged_union(sides, "side"), output, {"seen": remember, "pairs": append_pairs}, interval)

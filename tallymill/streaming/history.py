@@ -1,24 +1,22 @@
-"""Tables of everything a stream has seen, laid out so that a batch reads only the months it touches."""
+"""Tables of everything a stream has seen, of which a batch reads only the months it touches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.dates import month_start
 
 
-def by_month(rows: DataFrame, time: ColumnOrName) -> DataFrame:
-    """Add ``month`` and order each file by it, so that Parquet statistics rule out the other months."""
-    return rows.withColumn("month", month_start(time)).sortWithinPartitions("month")
+def with_month(rows: DataFrame, time: str) -> DataFrame:
+    """Add ``month``. In a table whose first key follows time, Parquet statistics then rule out other months."""
+    return rows.withColumn("month", month_start(time))
 
 
-def near_in_time(history: DataFrame, batch: DataFrame, time: ColumnOrName, within: int = 0) -> DataFrame:
-    """The rows of a ``by_month`` table in the months that come ``within`` seconds of a time in ``batch``."""
-    time = as_column(time)
-    reach = batch.select(month_start(time - within).alias("first"), month_start(time + within).alias("last")).distinct()
+def near_in_time(history: DataFrame, batch: DataFrame, time: str, within: int = 0) -> DataFrame:
+    """The rows of ``history`` in the months that come ``within`` seconds of a ``time`` in ``batch``."""
+    reach = batch.select(month_start(F.col(time) - within), month_start(F.col(time) + within)).toDF("first", "last")
     month = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
     # The calendar bounds this list; it has to be literal for the scan to skip anything.
-    months = reach.select(month).agg(F.collect_set("month")).first()[0]
+    months = reach.distinct().select(month).agg(F.collect_set("month")).first()[0]
     return history.where(F.col("month").isin(months))

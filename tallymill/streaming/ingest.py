@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.joins import broadcast_lookup_join, narrow_to_keys
-from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, RATINGS
+from tallymill.operators.joins import broadcast_lookup_join
+from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, RATINGS, REJECT
 from tallymill.sources.stored import Change
 from tallymill.sources.tables import positioned
-from tallymill.streaming.history import by_month, near_in_time
+from tallymill.streaming.history import near_in_time, with_month
 from tallymill.streaming.runner import keep_tables
 
 
@@ -22,8 +22,8 @@ def keep_named_employees(
     def append_named(lines: DataFrame, change: Change) -> None:
         if change.stored is None:
             change.quarantine.screen(department_lines, DEPARTMENTS)
-        employees = change.quarantine.screen(lines, EMPLOYEES)
-        employees = employees.select("file_name", "line_no", "emp_no", "first_name", "gender", "dept_no")
+        parsed = EMPLOYEES.parse(lines).drop("birth_date", "last_name", "hire_date")
+        employees = change.quarantine.sift(parsed, EMPLOYEES.name)
         named = broadcast_lookup_join(employees, departments, "dept_no", dimension_order=["position"])
         change.append(named.drop("dept_no"))
 
@@ -32,13 +32,12 @@ def keep_named_employees(
 
 def keep_distinct_ratings(rating_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append parsed rating lines to 'ratings', dropping those that were sent before, however long ago."""
+    keys = ["rated_at", "user_id", "movie_id", "rating"]
 
     def append_new(lines: DataFrame, change: Change) -> None:
-        ratings = change.quarantine.screen(lines, RATINGS).select(*RATINGS.columns)
-        new = ratings.distinct()
+        new = change.quarantine.sift(RATINGS.parse(lines).select(*RATINGS.columns, REJECT).distinct(), RATINGS.name)
         if change.stored is not None:
-            seen = narrow_to_keys(near_in_time(change.stored, ratings, "rated_at"), ratings)
-            new = new.join(seen, RATINGS.columns, "left_anti")
-        change.append(by_month(new, "rated_at"))
+            new = new.join(near_in_time(change.stored, new, "rated_at"), keys, "left_anti")
+        change.append(with_month(new.select(*RATINGS.columns), "rated_at"), keys)
 
     return keep_tables(rating_lines, output, {"ratings": append_new}, interval)

@@ -8,11 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.functions.dates import week_start
 from tallymill.functions.numbers import or_zero
+from tallymill.operators.aggregates import last_by_key
 from tallymill.operators.merging import added_to_stored, newer_than_stored
 from tallymill.operators.ordering import top_k, top_k_per_group
-from tallymill.operators.ratings import USER_AND_MOVIE, count_and_mean, current_ratings, rating_totals, valid_ratings
+from tallymill.operators.ratings import (
+    USER_AND_MOVIE,
+    count_and_mean,
+    current_ratings,
+    rating_totals,
+    valid_ratings,
+    with_mean,
+)
 from tallymill.sources.stored import Change, StoredTable
-from tallymill.streaming.runner import keep_tables, read_output
+from tallymill.streaming.runner import keep_tables
 
 
 def keep_top_rated(
@@ -29,19 +37,24 @@ def keep_top_rated(
 
 
 def keep_weekly_charts(ratings: DataFrame, output: str, k: int = 30, interval: str | None = None) -> StreamingQuery:
-    """Keep each week's ``k`` most-rated movies in 'charts', ranking anew only the weeks that a batch touches."""
+    """Keep each week's ``k`` most-rated movies in 'charts', ranking anew only the weeks that a batch touches.
 
-    def store_totals(changed_totals: DataFrame, change: Change) -> None:
-        change.upsert(changed_totals, ["week_start", "movie_id"])
+    Counts never fall, so a week's new leaders are among its old ones and the movies that the batch rated.
+    """
+
+    def leaders(entrants: DataFrame) -> DataFrame:
+        return top_k_per_group(entrants, "week_start", [F.desc("n_ratings"), "movie_id"], k)
 
     def rank_touched_weeks(changed_totals: DataFrame, change: Change) -> None:
-        weeks = changed_totals.agg(F.collect_set("week_start")).first()[0]
-        totals = read_output(ratings.sparkSession, output, "totals").where(F.col("week_start").isin(weeks))
-        entrants = totals.select("week_start", "movie_id", *count_and_mean())
-        change.upsert(top_k_per_group(entrants, "week_start", [F.desc("n_ratings"), "movie_id"], k), ["week_start"])
+        charts = leaders(changed_totals.select("week_start", "movie_id", *count_and_mean()))
+        if change.stored is not None:
+            defenders = change.stored.join(changed_totals.select("week_start").distinct(), "week_start", "left_semi")
+            entrants = charts.unionByName(defenders).drop("pos")
+            charts = leaders(last_by_key(entrants, ["week_start", "movie_id"], ["n_ratings"]))
+        change.upsert(charts, ["week_start"])
 
     weekly = rating_totals(valid_ratings(ratings), week_start("rated_at").alias("week_start"), "movie_id")
-    return keep_tables(weekly, output, {"totals": store_totals, "charts": rank_touched_weeks}, interval, mode="update")
+    return keep_tables(weekly, output, {"charts": rank_touched_weeks}, interval, mode="update")
 
 
 def keep_current_averages(ratings: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -62,7 +75,6 @@ def keep_current_averages(ratings: DataFrame, output: str, interval: str | None
             F.count_if(F.col("replaced").isNull()).alias("n_users"),
             F.sum(F.col("rating") - or_zero("replaced")).alias("rating_sum"),
         )
-        totals = added_to_stored(differences, change.stored, "movie_id")
-        change.upsert(totals.withColumn("avg_rating", F.col("rating_sum") / F.col("n_users")), ["movie_id"])
+        change.upsert(with_mean(added_to_stored(differences, change.stored, "movie_id"), "n_users"), ["movie_id"])
 
     return keep_tables(valid_ratings(ratings), output, {"votes": store_votes, "averages": move_averages}, interval)

@@ -9,9 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.errors import JobError
 from tallymill.session import default_settings
+from tallymill.sources.scratch import LoopState
 from tallymill.sources.stored import Change, StoredTable
 from tallymill.sources.tables import SCHEMAS
 
+BATCH = "batch"
+
 # RocksDB keeps state off the heap, and the changelog makes a batch save only the keys it touched.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,16 +49,14 @@ def keep_tables(
     batch applied, and its own and later tables without it. ``mode`` is the stream's output mode.
     """
     tables = {name: StoredTable(rows.sparkSession, f"{output}/{name}") for name in steps}
+    aggregated = LoopState(rows.sparkSession, "batch")
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
-            # State advances only when the whole batch is computed, even if every step is then skipped.
-            batch.count()
-            for name, step in steps.items():
-                _apply_once(tables[name], step, batch, batch_no)
-        finally:
-            batch.unpersist()
+        if mode != "append":
+            # An aggregation's state must be computed once and in full, whatever the steps read of it.
+            batch = aggregated.save(batch)
+        for name, step in steps.items():
+            _apply_once(tables[name], step, batch, batch_no)
 
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
@@ -65,9 +66,9 @@ def keep_tables(
 
 def _apply_once(table: StoredTable, step: Step, batch: DataFrame, batch_no: int) -> None:
     with table.changing() as change:
-        applied = change.earlier_notes.get("batch", -1)
+        applied = change.earlier_notes.get(BATCH, -1)
         if applied == batch_no - 1:
-            change.notes["batch"] = batch_no
+            change.notes[BATCH] = batch_no
             step(batch, change)
         elif applied != batch_no:
             raise JobError(f"{table.path} is at batch {applied}, which does not fit its checkpoint's batch {batch_no}")

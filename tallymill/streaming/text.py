@@ -6,20 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.text import flag_special_tokens, token_class_counts, word_count
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.text import flag_special_tokens, tokenize
 from tallymill.sources.stored import Change
-from tallymill.streaming.runner import keep_tables, read_output
+from tallymill.streaming.runner import BATCH, keep_tables
 
 
 def keep_word_counts(text_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
-    """Keep each word's count in 'counts', and add both running special-character totals to 'counters'."""
-
-    def store_counts(changed_counts: DataFrame, change: Change) -> None:
-        change.upsert(flag_special_tokens(changed_counts), ["word"])
-
-    def report_counters(_: DataFrame, change: Change) -> None:
-        totals = token_class_counts(read_output(text_lines.sparkSession, output, "counts"))
-        change.append(totals.select(F.lit(change.notes["batch"]).cast("long").alias("batch_no"), "*"))
-
-    steps = {"counts": store_counts, "counters": report_counters}
-    return keep_tables(word_count(text_lines, "line"), output, steps, interval, mode="update")
+    """Keep each word's count in 'counts', and add both running special-character totals to 'counters'.
+
+    The totals are two more keys of the same aggregation, so a batch touches only its own words.
+    """
+    counts = (
+        flag_special_tokens(tokenize(text_lines, "line"))
+        .groupingSets([["word", "has_special"], ["has_special"]], "word", "has_special")
+        .agg(F.count("*").alias("cnt"))
+    )
+    is_total = F.isnull("word")
+
+    def store_counts(changed: DataFrame, change: Change) -> None:
+        change.upsert(changed.where(~is_total).select("word", "cnt", "has_special"), ["word"])
+
+    def report_counters(changed: DataFrame, change: Change) -> None:
+        totals = changed.where(is_total).select(
+            F.when(F.col("has_special"), F.col("cnt")).alias("with_special"),
+            F.when(~F.col("has_special"), F.col("cnt")).alias("without_special"),
+        )
+        if change.stored is not None:
+            totals = totals.unionByName(change.stored.drop("batch_no"))
+        newest = [or_zero(F.max(name)).alias(name) for name in totals.columns]
+        change.append(totals.agg(F.lit(change.notes[BATCH]).cast("long").alias("batch_no"), *newest))
+
+    return keep_tables(counts, output, {"counts": store_counts, "counters": report_counters}, interval, mode="update")

@@ -8,8 +8,9 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, VOTES, WORD_COUNTS
+from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, REJECT, VOTES, WORD_COUNTS, unpack_rejects
 from tallymill.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -62,11 +63,28 @@ def test_headers_are_neither_records_nor_rejects(spark):
     assert MOVIES.rejects(lines).isEmpty()
 
 
-def test_every_line_is_accounted_for(spark, small_tables):
-    for table, record_format in [("rating_lines", RATINGS), ("movie_lines", MOVIES), ("count_lines", WORD_COUNTS)]:
-        lines = read_table(spark, small_tables, table)
-        n_dropped = lines.where(record_format.status().isin("blank", "header")).count()
-        assert record_format.records(lines).count() + record_format.rejects(lines).count() + n_dropped == lines.count()
+@pytest.mark.parametrize(
+    ("table", "record_format", "dropped"),
+    [
+        ("rating_lines", RATINGS, ["blank", "header"]),
+        ("movie_lines", MOVIES, ["blank", "header"]),
+        ("count_lines", WORD_COUNTS, []),
+        ("employee_lines", EMPLOYEES, []),
+    ],
+)
+def test_every_line_is_accounted_for(spark, small_tables, table, record_format, dropped):
+    lines = read_table(spark, small_tables, table)
+    n_dropped = lines.where(record_format.status().isin(dropped)).count()
+    assert record_format.records(lines).count() + record_format.rejects(lines).count() + n_dropped == lines.count()
+
+
+@pytest.mark.parametrize("record_format", STATUSES, ids=lambda record_format: record_format.name)
+def test_one_pass_yields_the_records_and_every_copy_of_a_bad_line(spark, record_format):
+    lines = lines_of(spark, [*STATUSES[record_format]] * 2)
+    parsed = record_format.parse(lines)
+    assert_same_rows(parsed.where(F.isnull(REJECT)).drop(REJECT), rows_of(record_format.records(lines)))
+    rejects = unpack_rejects(parsed.distinct().where(F.isnotnull(REJECT)))
+    assert_same_rows(rejects, rows_of(record_format.rejects(lines)))
 
 
 _TEXT = st.text(st.sampled_from('a ,"\\\t é🎬'), max_size=6)

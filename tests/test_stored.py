@@ -30,7 +30,7 @@ def test_replace_and_append(spark, table):
         with table.changing() as change:
             getattr(change, method)(frame(spark, rows))
     assert_same_rows(table.read(), [("b", 2), ("b", 2)])
-    assert [entry["version"] for entry in table.history()] == [1, 2, 3]
+    assert [entry.version for entry in table.history()] == [1, 2, 3]
     assert len(table.unused_paths()) == 1
 
 
@@ -46,18 +46,19 @@ def test_an_upsert_replaces_every_row_of_its_keys(table):
 @pytest.mark.parametrize(("n_first_rows", "first_folder_stays"), [(3, False), (20_000, True)])
 def test_piled_up_updates_are_folded(spark, table, monkeypatch, n_first_rows, first_folder_stays):
     monkeypatch.setattr(stored, "MAX_UPDATES", 2)
+    first_rows = spark.range(n_first_rows).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value"))
     with table.changing() as change:
-        change.replace(spark.range(n_first_rows).select(F.col("id").cast("string").alias("key"), F.col("id").alias("value")))
-    first_folder = table.latest()["folders"][0]
+        change.replace(first_rows, ["key"])
+    first_folder = table.latest().folders[0]
     expected = {str(number): number for number in range(n_first_rows)}
     for step in range(6):
         rows = {"0": -step, f"new {step % 4}": step}
         upsert(table, list(rows.items()))
         expected |= rows
-        assert len(table.latest()["folders"]) <= 3
+        assert len(table.latest().folders) <= 3
     assert_same_rows(table.read(), expected.items())
     assert_same_rows(table.last_update(), rows.items())
-    assert (first_folder in table.latest()["folders"]) == first_folder_stays
+    assert (first_folder in table.latest().folders) == first_folder_stays
 
 
 def test_a_stopped_change_leaves_no_trace(spark, table):
