@@ -115,6 +115,7 @@ REPORTS = (
     predictions.predict_ratings,
     predictions.rating_prediction_error,
     predictions.recommend_movies,
+    predictions.recommendation_quality,
     predictions.user_taste_clusters,
     predictions.predict_genre_from_tags,
     predictions.text_topics,

@@ -11,7 +11,6 @@ from tallymill.functions.movies import RATING_SCALE
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.bipartite import Bipartite, solve_for_items
 from tallymill.operators.joins import join_dimension
-from tallymill.sources.scratch import materialize
 
 _MIDDLE_OF_SCALE = sum(RATING_SCALE) / len(RATING_SCALE)
 
@@ -30,20 +29,18 @@ class BiasModel:
 
     @classmethod
     def fit(cls, ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> BiasModel:
-        """Learn from one rating per user and movie. Every offset is within ``tolerance`` of the optimum.
+        """Learn from saved ratings, one per user and movie. Every offset is within ``tolerance`` of the optimum.
 
         The best user offsets follow directly from the movie offsets, so they are substituted out and only
         a system of one equation per movie is solved.
         """
-        ratings = materialize(ratings.select("user_id", "movie_id", "rating"))
+        ratings = ratings.select("user_id", "movie_id", "rating")
         mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(_MIDDLE_OF_SCALE))).first()[0]
         shrunk_count = F.count("*") + penalty
-        users = ratings.groupBy("user_id").agg(
-            (F.sum(F.col("rating") - mean) / shrunk_count).alias("leniency"), (penalty / shrunk_count).alias("doubt")
-        )
+        leniency = F.sum(F.col("rating") - mean) / shrunk_count
         with Bipartite(ratings, "user_id", "movie_id") as graph:
             equations = (
-                graph.along_edges(users)
+                graph.along_edges(graph.per_group(leniency.alias("leniency"), (penalty / shrunk_count).alias("doubt")))
                 .groupBy("movie_id")
                 .agg(
                     F.count("*").alias("n_users"),

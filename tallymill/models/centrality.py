@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.bipartite import Bipartite, solve_for_items
 from tallymill.sources.scratch import materialize
 
@@ -23,7 +22,7 @@ def item_pagerank(
     edges = materialize(edges.select(group, item))
     with Bipartite(edges, group, item) as graph:
         equations = (
-            graph.along_edges(count_by_key(edges, group, "group_size"))
+            graph.along_edges(graph.per_group(F.count("*").alias("group_size")))
             .groupBy(item)
             .agg(
                 F.count("*").alias("diagonal"),

@@ -1,98 +1,136 @@
-"""Recommendations from latent tastes, without scoring every movie for every user."""
+"""Recommendations from popularity and taste. Each list is the exact best by score, over the whole catalog.
+
+Movies are ranked by their likes. A movie's score for a user is ``reach ** match / place``, where ``place``
+is that rank and ``match``, from 0 to 1, is the cosine of the user's taste and the movie's traits. So no movie
+further down than ``reach`` times the place of another can beat it, and finding the best takes work in
+proportion to the ratings and not to users times movies.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import ratio
-from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension
+from tallymill.functions.numbers import or_zero
+from tallymill.models.embedding import embed_items, to_unit_length
+from tallymill.operators.bipartite import Bipartite
+from tallymill.operators.joins import join_dimension, salted_join
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.operators.ratings import USER_AND_MOVIE
-from tallymill.operators.skew import SALT, HotKeys, repeat_rows
+from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE
+from tallymill.operators.skew import repeat_rows
 from tallymill.operators.windows import number_rows
-from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize
 
-
-def recommend(
-    ratings: DataFrame,
-    k: int = 10,
-    min_ratings: int = 5,
-    rank: int = 8,
-    n_audiences: int = 16,
-    spare: int = 20,
-    seed: int = 0,
-) -> DataFrame:
-    """``k`` unrated movies (``pos``, ``movie_id``, ``score``) for each user with at least ``min_ratings``.
-
-    Users with similar tastes form an audience, and each audience ranks all movies once. A user is scored
-    against the top of that ranking, read so far down that ``k + spare`` unrated movies remain however many
-    the user has rated. So the work grows with the ratings and not with users times movies.
-    """
-    ratings = materialize(ratings.select(*USER_AND_MOVIE, "rating"))
-    users = materialize(count_by_key(ratings, "user_id", "n_rated").where(F.col("n_rated") >= min_ratings))
-    if users.isEmpty():
-        return ratings.sparkSession.createDataFrame([], "user_id string, pos bigint, movie_id string, score double")
-
-    tastes, traits = _factorize(ratings, rank, seed)
-    users, centres = _audiences(users.join(tastes, "user_id"), rank, n_audiences, seed)
-    appeal = traits.select("movie_id", "traits", F.posexplode(centres).alias("audience", "centre"))
-    appeal = appeal.select("audience", "movie_id", _dot("centre", "traits", rank).alias("appeal"))
-    rankings = number_rows(appeal, "audience", [-F.col("appeal"), "movie_id"], "place").drop("appeal")
-
-    depth = F.col("n_rated") + k + spare
-    rankings = rankings.where(F.col("place") <= users.agg(F.max(depth)).scalar()).join(traits, "movie_id")
-    candidates = join_dimension(repeat_rows(users, depth, "place"), rankings, ["audience", "place"])
-    scored = candidates.select(*USER_AND_MOVIE, _dot("taste", "traits", rank).alias("score"))
-    unrated = scored.join(ratings, USER_AND_MOVIE, "left_anti")
-    return top_k_per_group(unrated, "user_id", [F.desc("score"), "movie_id"], k)
-
-
-def _factorize(ratings: DataFrame, rank: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Each user's ``taste`` and each movie's ``traits``, by implicit-feedback alternating least squares.
-
-    That method solves for one id in one task. A hot user or movie therefore takes part as several stand-ins
-    that share its ratings, and its vector is the sum of theirs.
-    """
-    numbered, numbers = ratings, {}
-    for node in USER_AND_MOVIE:
-        numbered = materialize(HotKeys(ratings, node).scatter(numbered))
-        stand_ins = numbered.select(node, SALT).distinct()
-        numbers[node] = materialize(number_rows(stand_ins, [], [node, SALT], "id"))
-        numbered = join_dimension(numbered, numbers[node], [node, SALT]).drop(node, SALT).withColumnRenamed("id", node)
-
-    n_blocks = min(shuffle_partitions(ratings.sparkSession), ratings.sparkSession.sparkContext.defaultParallelism)
-    model = ALS(
-        userCol="user_id",
-        itemCol="movie_id",
-        rank=rank,
-        maxIter=6,
-        implicitPrefs=True,
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        seed=seed,
-    ).fit(numbered)
-
-    def summed(factors: DataFrame, node: str, name: str) -> DataFrame:
-        vector = F.array(*[F.sum(F.col("features")[place]) for place in range(rank)])
-        return materialize(factors.join(numbers[node], "id").groupBy(node).agg(vector.alias(name)))
-
-    return summed(model.userFactors, "user_id", "taste"), summed(model.itemFactors, "movie_id", "traits")
-
-
-def _audiences(users: DataFrame, rank: int, n_audiences: int, seed: int) -> tuple[DataFrame, Column]:
-    """Users with the ``audience`` nearest to the direction of their taste, and the audiences' centres."""
-    length = F.sqrt(_dot("taste", "taste", rank))
-    direction = array_to_vector(F.array(*[ratio(F.col("taste")[place], length) for place in range(rank)]))
-    users = materialize(users.withColumn("features", direction))
-    model = KMeans(k=n_audiences, initMode="random", maxIter=5, predictionCol="audience", seed=seed).fit(users)
-    return model.transform(users).drop("features"), F.lit([centre.tolist() for centre in model.clusterCenters()])
-
-
-def _dot(left: str, right: str, rank: int) -> Column:
-    return sum(F.col(left)[place] * F.col(right)[place] for place in range(rank))
+N_LEADING_MOVIES = 4096
+
+_USERS_PER_BLOCK = 256
+_LISTS = "user_id string, pos bigint, movie_id string, score double"
+
+
+@dataclass(frozen=True)
+class Recommender:
+    """``users`` holds ``n_rated`` and a ``taste``, and ``movies`` a ``place`` and ``traits`` of ``rank`` numbers."""
+
+    ratings: DataFrame
+    users: DataFrame
+    movies: DataFrame
+    rank: int
+
+    @classmethod
+    def fit(cls, ratings: DataFrame, rank: int = 12, seed: int = 0) -> Recommender:
+        """Learn from saved ratings, one per user and movie. A taste is the direction of the rated movies' traits."""
+        axes = [f"axis_{number}" for number in range(rank)]
+        with Bipartite(ratings.select(*USER_AND_MOVIE), "user_id", "movie_id", n_values=rank) as graph:
+            traits = embed_items(graph, axes, seed=seed)
+            sums = [F.count("*").alias("n_rated"), *[F.sum(axis).alias(axis) for axis in axes]]
+            tastes = to_unit_length(graph.along_edges(traits).groupBy("user_id").agg(*sums), axes)
+            users = materialize(tastes.select("user_id", "n_rated", F.array(*axes).alias("taste")))
+
+        likes = ratings.groupBy("movie_id").agg(F.count_if(F.col("rating") >= LIKED_FROM).alias("n_likes"))
+        movies = traits.select("movie_id", F.array(*axes).alias("traits")).join(likes, "movie_id")
+        return cls(ratings, users, number_rows(movies, [], [-F.col("n_likes"), "movie_id"], "place"), rank)
+
+    def recommend(self, k: int = 10, min_ratings: int = 5, reach: float = 50.0) -> DataFrame:
+        """The ``k`` best unrated movies (``pos``, ``movie_id``, ``score``) of each user with ``min_ratings``.
+
+        Every user is scored against the leading movies. Only a user for whom a movie further down could
+        still make the list is scored against those too, and only as far down as that holds.
+        """
+        leading = self.movies.where(F.col("place") <= N_LEADING_MOVIES)
+        table = leading.toArrow().sort_by("place").to_pandas()
+        if table.empty:
+            return self.ratings.sparkSession.createDataFrame([], _LISTS)
+
+        rated = join_dimension(self.ratings, leading.select("movie_id", "place"), "movie_id")
+        users = self.users.where(F.col("n_rated") >= min_ratings).join(
+            rated.groupBy("user_id").agg(F.collect_list("place").alias("rated_places")), "user_id", "left"
+        )
+        deepest = F.least(
+            reach * (F.col("n_rated") + k), reach / F.get("scores", k - 1), F.lit(self.movies.count())
+        ).cast("long")
+        lists = materialize(_best_leading(users, table, k, reach).withColumn("n_further", deepest - len(table)))
+
+        settled, unsettled = lists.where(F.col("n_further") <= 0), lists.where(F.col("n_further") > 0)
+        if unsettled.isEmpty():
+            return _entries(settled)
+        candidates = _entries(unsettled).drop("pos").unionByName(self._further_down(unsettled, reach))
+        return _entries(settled).unionByName(top_k_per_group(candidates, "user_id", [F.desc("score"), "movie_id"], k))
+
+    def _further_down(self, users: DataFrame, reach: float) -> DataFrame:
+        """The scores of each user's unrated movies among the ``n_further`` that follow the leading ones."""
+        places = repeat_rows(users.select("user_id", "taste", "n_further"), F.col("n_further"), "place")
+        pairs = salted_join(places.withColumn("place", F.col("place") + N_LEADING_MOVIES), self.movies, "place")
+        cosine = sum(F.col("taste")[axis] * F.col("traits")[axis] for axis in range(self.rank))
+        score = F.pow(reach, F.greatest(cosine, F.lit(0.0))) / F.col("place")
+        return pairs.select(*USER_AND_MOVIE, score.alias("score")).join(self.ratings, USER_AND_MOVIE, "left_anti")
+
+
+def hits_and_variety(lists: DataFrame, held_out: DataFrame) -> DataFrame:
+    """One row on recommended lists: their users, distinct movies, and hits (movies the user went on to like)."""
+    liked = held_out.where(F.col("rating") >= LIKED_FROM)
+    movies = lists.join(liked, USER_AND_MOVIE, "left").groupBy("movie_id")
+    return movies.agg(F.count_if(F.col("pos") == 1).alias("n_users"), F.count("rating").alias("n_hits")).agg(
+        or_zero(F.sum("n_users")).alias("n_users"),
+        F.count("*").alias("n_movies"),
+        or_zero(F.sum("n_hits")).alias("n_hits"),
+    )
+
+
+def _best_leading(users: DataFrame, leading: pd.DataFrame, k: int, reach: float) -> DataFrame:
+    """Add the ``movie_ids`` and ``scores`` of each user's best ``k`` among the leading movies, best first."""
+    shared = users.sparkSession.sparkContext.broadcast((leading["movie_id"].to_numpy(), np.stack(leading["traits"])))
+    k = min(k, len(leading))
+
+    def best_of(block: pd.DataFrame) -> pd.DataFrame:
+        movie_ids, traits = shared.value
+        matches = (np.stack(block["taste"]) @ traits.T).clip(min=0)
+        log_scores = matches * np.log(reach) - np.log(np.arange(1, len(traits) + 1))
+        for row, places in zip(log_scores, block["rated_places"]):
+            if places is not None:
+                row[places - 1] = -np.inf
+        best = np.argpartition(log_scores, -k, axis=1)[:, -k:]
+        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(log_scores, best, axis=1)), axis=1)
+        scores = np.exp(np.take_along_axis(log_scores, best, axis=1))
+        return block.drop(columns="rated_places").assign(
+            movie_ids=[ids[row > 0] for ids, row in zip(movie_ids[best], scores)],
+            scores=[row[row > 0] for row in scores],
+        )
+
+    def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), _USERS_PER_BLOCK):
+                yield best_of(batch.iloc[start : start + _USERS_PER_BLOCK])
+
+    kept = users.drop("rated_places").schema.toDDL()
+    return users.mapInPandas(in_blocks, f"{kept}, movie_ids array<string>, scores array<double>")
+
+
+def _entries(lists: DataFrame) -> DataFrame:
+    entries = lists.select("user_id", "scores", F.posexplode("movie_ids").alias("index", "movie_id"))
+    pos = (F.col("index") + 1).cast("long")
+    return entries.select("user_id", pos.alias("pos"), "movie_id", F.get("scores", "index").alias("score"))

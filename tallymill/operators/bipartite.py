@@ -12,24 +12,24 @@ from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import join_dimension
 from tallymill.operators.skew import SALT, HotKeys, fits_broadcast
 from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import LoopState
+from tallymill.sources.scratch import LoopState, materialize
 
 
 class Bipartite:
     """Edges between ``group`` and ``item`` nodes, laid out once for many joins with values of either kind.
 
-    A kind of node that measures small is broadcast to the edges. For a larger one the edges are cached,
-    salted and partitioned by that node, so each step shuffles node values but never the edges. Pass saved
-    edges, from which a lost part of the cache is rebuilt, and use the graph in a ``with`` block.
+    The edges are cached, partitioned by group and salted where a group is hot. Item values, of up to
+    ``n_values`` numbers each, are broadcast if they measure small, and else meet a second copy that is
+    partitioned by item. So a step shuffles node values but never the edges. Pass saved edges, from which a
+    lost part of the cache is rebuilt, and use the graph in a ``with`` block.
     """
 
-    def __init__(self, edges: DataFrame, group: str, item: str):
+    def __init__(self, edges: DataFrame, group: str, item: str, n_values: int = 2):
         self.edges, self.group, self.item = edges, group, item
-        self._hot = {node: HotKeys(edges, node) for node in (group, item)}
-        self._small = {
-            node: fits_broadcast(edges.select(node, F.lit(0.0), F.lit(1.0)).distinct()) for node in (group, item)
-        }
-        self._by_node = {node: self._partitioned(node).persist() for node in (group, item)}
+        self.items = materialize(count_by_key(edges, item, "n_edges"))
+        few_items = fits_broadcast(self.items.select(item, *[F.lit(number) for number in range(n_values)]))
+        self._hot = {node: HotKeys(edges, node) for node in ([group] if few_items else [group, item])}
+        self._by_node = {node: self._partitioned(node).persist() for node in self._hot}
 
     def __enter__(self) -> Bipartite:
         for edges in self._by_node.values():
@@ -40,12 +40,15 @@ class Bipartite:
         for edges in self._by_node.values():
             edges.unpersist()
 
+    def per_group(self, *aggregates: Column) -> DataFrame:
+        """Aggregates over the edges of each group."""
+        return self._by_node[self.group].groupBy(self.group).agg(*aggregates)
+
     def along_edges(self, values: DataFrame) -> DataFrame:
-        """The edges of the nodes in ``values``, which holds a node column first and at most two numbers."""
+        """The edges of the nodes in ``values``, whose first column names the node, each with its node's values."""
         node = values.columns[0]
-        if self._small[node]:
-            far_end = self.item if node == self.group else self.group
-            return self._by_node[far_end].join(F.broadcast(values), node)
+        if node not in self._by_node:
+            return self._by_node[self.group].join(F.broadcast(values), node)
         if self._hot[node]:
             return self._by_node[node].join(self._hot[node].replicate(values).hint("shuffle_hash"), [node, SALT])
         return self._by_node[node].join(values.hint("shuffle_hash"), node)
@@ -118,7 +121,7 @@ def dense_core(graph: Bipartite, min_edges: int) -> DataFrame:
         return degrees.where(F.col("degree") >= min_edges).select(far_end)
 
     loop = LoopState(graph.edges.sparkSession, "core")
-    items = count_by_key(graph.edges, graph.item, "degree").where(F.col("degree") >= min_edges).select(graph.item)
+    items = graph.items.where(F.col("n_edges") >= min_edges).select(graph.item)
     n_items = None
     while True:
         items = loop.save(well_connected(well_connected(items, graph.group), graph.item))

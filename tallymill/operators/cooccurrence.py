@@ -13,6 +13,9 @@ from tallymill.operators.ordering import top_k
 from tallymill.session import shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
 
+# Each unexpanded group takes one column of a lookup table.
+_MAX_UNEXPANDED = 16
+
 
 def frequent_pairs(
     members: DataFrame, group: ColumnOrName, item: ColumnOrName, min_groups: int, weight: str | None = None
@@ -37,14 +40,17 @@ def frequent_pairs(
 
     tile = tile_size(members.sparkSession)
     large = materialize(count_by_key(members, "group", "size").where(F.col("size") > tile))
-    if large.isEmpty():
-        return _tiled_product(members.withColumn("n_tiles", F.lit(1))).where(F.col("n_common") >= min_groups)
+    if not (n_large := large.count()):
+        return _tiled_product(members.withColumn("n_tiles", F.lit(1)), min_groups)
 
-    largest = top_k(large, "size", "group", min_groups - 1).select("group", "pos")
+    n_unexpanded = min(n_large, min_groups - 1, _MAX_UNEXPANDED)
+    largest = top_k(large, "size", "group", n_unexpanded).select("group", "pos")
     layout = large.join(largest, "group", "left").select("group", "pos", F.ceil(F.col("size") / tile).alias("n_tiles"))
     members = join_dimension(members, layout, "group", "left").fillna({"n_tiles": 1})
-    pairs = _tiled_product(members.where(F.col("pos").isNull()))
-    return _add_largest_groups(pairs, members.where(F.col("pos").isNotNull())).where(F.col("n_common") >= min_groups)
+    pairs = _tiled_product(members.where(F.col("pos").isNull()), min_groups - n_unexpanded)
+    if n_unexpanded:
+        pairs = _add_largest_groups(materialize(pairs), members.where(F.col("pos").isNotNull()), n_unexpanded)
+    return pairs.where(F.col("n_common") >= min_groups)
 
 
 def frequent_triples(members: DataFrame, group: str, item: str, pairs: DataFrame, min_groups: int) -> DataFrame:
@@ -72,10 +78,10 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(directions), *pairs.drop("item", "other").columns)
 
 
-def with_item_values(pairs: DataFrame, values: DataFrame, prefix: str) -> DataFrame:
+def with_item_values(pairs: DataFrame, values: DataFrame, prefix: str, how: str = "inner") -> DataFrame:
     """Look both items of each pair up in ``values`` (item, value), as ``<prefix>_item`` and ``<prefix>_other``."""
     for side in ("item", "other"):
-        pairs = join_dimension(pairs, values.toDF(side, f"{prefix}_{side}"), side)
+        pairs = join_dimension(pairs, values.toDF(side, f"{prefix}_{side}"), side, how)
     return pairs
 
 
@@ -96,7 +102,7 @@ def association_rules(members: DataFrame, group: str, item: str, min_groups: int
     return rules.select("if_items", "then_item", "n_common", "confidence", lift.alias("lift"))
 
 
-def _tiled_product(members: DataFrame) -> DataFrame:
+def _tiled_product(members: DataFrame, min_groups: int) -> DataFrame:
     """Sum, per pair of items, over the groups that hold both. Each pair of a group's tiles is a join key."""
     own_tile = F.pmod(F.xxhash64("item"), F.col("n_tiles"))
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1))
@@ -115,19 +121,18 @@ def _tiled_product(members: DataFrame) -> DataFrame:
         .where(F.col("item") < F.col("other"))
         .groupBy("item", "other")
         .agg(F.count("*").alias("n_common"), F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
+        .where(F.col("n_common") >= min_groups)
     )
 
 
-def _add_largest_groups(pairs: DataFrame, members: DataFrame) -> DataFrame:
+def _add_largest_groups(pairs: DataFrame, members: DataFrame, n_groups: int) -> DataFrame:
     """Add to each pair what the few unexpanded groups, numbered by ``pos``, contribute to it."""
-    weights = members.groupBy("item").agg(F.map_from_entries(F.collect_list(F.struct("pos", "weight"))))
-    pairs = materialize(pairs)
-    for side in ("item", "other"):
-        pairs = join_dimension(pairs, weights.toDF(side, f"in_{side}"), side, "left")
-    products = F.array_compact(F.map_values(F.map_zip_with("in_item", "in_other", lambda _, left, right: left * right)))
-    return pairs.select(
+    by_group = [F.max(F.when(F.col("pos") == place + 1, F.col("weight"))) for place in range(n_groups)]
+    weights = members.groupBy("item").agg(F.array(*by_group))
+    products = [F.col("weights_item")[place] * F.col("weights_other")[place] for place in range(n_groups)]
+    return with_item_values(pairs, weights, "weights", "left").select(
         "item",
         "other",
-        (F.col("n_common") + or_zero(F.array_size(products))).alias("n_common"),
-        (F.col("dot") + or_zero(F.aggregate(products, F.lit(0.0), lambda total, term: total + term))).alias("dot"),
+        (F.col("n_common") + sum(product.isNotNull().cast("long") for product in products)).alias("n_common"),
+        (F.col("dot") + sum(map(or_zero, products))).alias("dot"),
     )

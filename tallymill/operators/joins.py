@@ -17,11 +17,12 @@ NOT_FOUND = "Not Found"
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", strategy: str | None = None
+    facts: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts the dimension if it measures small, and else salts.
 
-    The dimension is computed once and saved, so the rows that were measured are the rows that are sent.
+    The dimension is computed once and saved, so the rows that were measured are the rows that are sent. A
+    large one is joined by ``strategy``, even where Spark's estimate from its compressed source is small.
     """
     dimension = materialize(dimension)
     if fits_broadcast(dimension):

@@ -44,7 +44,8 @@ def frequent_items(rows: DataFrame, item: str, min_share: float) -> DataFrame:
             F.count("*").alias("n_total"),
         )
     )
-    overall = summaries.agg(
+    # Spark cannot combine zero summaries. A grouping, unlike a global aggregate, is never asked to.
+    overall = summaries.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("summary"), F.lit(n_tracked)).alias("summary"),
         F.sum("n_total").alias("n_total"),
     )

@@ -11,15 +11,15 @@ from tallymill.models.centrality import item_pagerank
 from tallymill.operators.bipartite import Bipartite, dense_core
 from tallymill.operators.components import group_by_shared_ids
 from tallymill.operators.joins import join_dimension
-from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings, likes, rating_totals
-from tallymill.plans.ratings import read_valid_ratings
+from tallymill.operators.ratings import likes, rating_totals
+from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 
 
 def bias_adjusted_movie_scores(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
     """Each movie's score once the leniency of the users who happened to rate it is taken out."""
-    model = BiasModel.fit(current_ratings(read_valid_ratings(spark, data_dir)), penalty)
+    model = BiasModel.fit(save_current_ratings(spark, data_dir), penalty)
     return model.movies.select("movie_id", "n_users", (F.col("movie_offset") + model.mean).alias("score"))
 
 
@@ -31,8 +31,7 @@ def movie_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_ratings: int = 10) -> DataFrame:
     """Movie averages over the largest set of current ratings in which every user and movie has ``min_ratings``."""
-    ratings = materialize(current_ratings(read_valid_ratings(spark, data_dir)).select(*USER_AND_MOVIE, "rating"))
-    with Bipartite(ratings, "user_id", "movie_id") as graph:
+    with Bipartite(save_current_ratings(spark, data_dir), "user_id", "movie_id") as graph:
         core = dense_core(graph, min_ratings)
     return core.groupBy("movie_id").agg(F.count("*").alias("n_users"), F.avg("rating").alias("avg_rating"))
 

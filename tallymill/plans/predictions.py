@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.movies import genre_list
 from tallymill.models.biases import BiasModel, prediction_errors
-from tallymill.models.recommender import recommend
+from tallymill.models.recommender import Recommender, hits_and_variety
 from tallymill.models.segments import assign_segments, genre_profiles
 from tallymill.models.text_classifier import WordClassifier
 from tallymill.models.topics import learn_topics
@@ -44,7 +44,15 @@ def rating_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_movies(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 5) -> DataFrame:
     """``k`` unseen movies for each user with at least ``min_ratings`` training ratings, best first."""
     training, _ = _split_ratings(spark, data_dir)
-    return recommend(training, k, min_ratings)
+    return Recommender.fit(training).recommend(k, min_ratings)
+
+
+def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 5) -> DataFrame:
+    """Held-out hits and variety of the recommendations, beside those of lists that go by popularity alone."""
+    training, held_out = _split_ratings(spark, data_dir)
+    model = Recommender.fit(training)
+    lists = {"taste": model.recommend(k, min_ratings), "popularity": model.recommend(k, min_ratings, reach=1.0)}
+    return tagged_union({method: hits_and_variety(rows, held_out) for method, rows in lists.items()}, "method")
 
 
 def user_taste_clusters(spark: SparkSession, data_dir: str, n_segments: int = 8, min_movies: int = 5) -> DataFrame:

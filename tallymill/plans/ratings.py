@@ -21,6 +21,7 @@ from tallymill.operators.ratings import (
 )
 from tallymill.operators.records import tagged_union
 from tallymill.operators.windows import collect_in_order, ordered_blocks
+from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table
 
 _IN_TIME_ORDER = ["rated_at", "movie_id", "rating"]
@@ -31,6 +32,11 @@ def read_valid_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def save_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current ``rating`` of each movie, saved for work that reads them many times."""
+    return materialize(current_ratings(read_valid_ratings(spark, data_dir)).select(*USER_AND_MOVIE, "rating"))
+
+
 def tagged_union_movie_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog rows (tag 'M') and rating rows (tag 'R') in one dataset keyed by movie, with nothing left out."""
     movies = read_table(spark, data_dir, "movies").select("movie_id", "title")

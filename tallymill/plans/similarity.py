@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from tallymill.operators.cooccurrence import association_rules, both_ways, frequent_pairs, with_item_values
 from tallymill.operators.joins import join_dimension
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE, current_ratings, likes
+from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE, likes
 from tallymill.operators.similar_sets import similar_sets
-from tallymill.plans.ratings import read_valid_ratings
+from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize
 
 
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the cosine of their ratings, among those with ``min_common`` shared raters."""
-    ratings = _saved_current_ratings(spark, data_dir)
+    ratings = save_current_ratings(spark, data_dir)
     pairs = materialize(frequent_pairs(ratings, "user_id", "movie_id", min_common, weight="rating"))
     lengths = ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))))
     similarity = F.col("dot") / (F.col("length_item") * F.col("length_other"))
@@ -29,7 +29,7 @@ def co_liked_recommendations(
     spark: SparkSession, data_dir: str, k: int = 10, n_neighbours: int = 20, min_common: int = 2
 ) -> DataFrame:
     """``k`` unrated movies for each user, from the movies most often liked along with those the user likes."""
-    ratings = _saved_current_ratings(spark, data_dir)
+    ratings = save_current_ratings(spark, data_dir)
     liked = ratings.where(F.col("rating") >= LIKED_FROM)
     pairs = both_ways(frequent_pairs(liked, "user_id", "movie_id", min_common).drop("dot"))
     neighbours = top_k_per_group(pairs, "item", [F.desc("n_common"), "other"], n_neighbours).drop("pos")
@@ -55,7 +55,3 @@ def similar_users(spark: SparkSession, data_dir: str, min_jaccard: float = 0.6,
     """Pairs of users who rated nearly the same movies, such as second accounts."""
     pairs = similar_sets(read_valid_ratings(spark, data_dir), "user_id", "movie_id", min_jaccard, min_movies)
     return pairs.withColumnsRenamed({"first": "user_a", "second": "user_b"})
-
-
-def _saved_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(current_ratings(read_valid_ratings(spark, data_dir)).select(*USER_AND_MOVIE, "rating"))

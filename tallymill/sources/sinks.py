@@ -9,12 +9,14 @@ from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.errors import JobError
 from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.fields import join_fields
 from tallymill.sources.publish import publishing
 from tallymill.sources.storage import SUCCESS_MARKER, Entry, OwnFolder, Storage
 
 SINGLE_FILE = "part-00000.txt"
+MAX_STREAMED_BYTES = 256 << 20
 
 
 def sink_key_value(
@@ -56,7 +58,10 @@ def _part_order(part: Entry) -> tuple[int, int]:
 
 
 def _join_parts(spark: SparkSession, storage: Storage, parts: list[Entry], target: str) -> None:
-    """Join files in the cheapest way that their file system offers. Object stores take only one stream."""
+    """Join files in the cheapest way that their file system offers.
+
+    An object store takes a file only as one stream, which is no way to write a large one.
+    """
     paths = [part.path for part in parts]
     if not parts:
         storage.make_empty_file(target)
@@ -67,8 +72,10 @@ def _join_parts(spark: SparkSession, storage: Storage, parts: list[Entry], targe
         storage.rename(paths[0], target)
     elif target.startswith("file:"):
         _copy_side_by_side(spark, parts, target.removeprefix("file:"))
-    else:
+    elif sum(part.size for part in parts) <= MAX_STREAMED_BYTES:
         storage.copy_in_order(paths, target)
+    else:
+        raise JobError("This file system cannot build so large a file in parallel; ask for many ordered files instead")
 
 
 def _copy_side_by_side(spark: SparkSession, parts: list[Entry], target: str) -> None:

@@ -156,7 +156,9 @@ def _movies(dice: random.Random) -> list[tuple]:
 def _ratings(dice: random.Random) -> list[tuple]:
     def rated(user_id: str, movie_id: str) -> tuple:
         burst = NEW_YEAR_2021 + 86_400 * dice.choice([-366, -1, 0, 3, 400, 800])
-        return user_id, movie_id, dice.choice(RATING_SCALE + (4.0, 5.0) * 12), burst + 900 * dice.randrange(-4, 5)
+        # Ratings of some movies fall on times that models hold out, and those of the others do not.
+        second = sum(movie_id.encode()) % 5
+        return user_id, movie_id, dice.choice(RATING_SCALE + (4.0, 5.0) * 12), burst + 900 * dice.randrange(-4, 5) + second
 
     rows = [rated(f"u{user}", movie_id) for user in range(45) for movie_id in dice.sample(_MOVIE_IDS[:14], 3 + user % 10)]
     rows += [rated("busy", movie_id) for movie_id in _MOVIE_IDS + [f"x{number}" for number in range(200)]]

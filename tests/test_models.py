@@ -11,7 +11,9 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from tallymill.models import recommender
 from tallymill.plans import predictions
+from tallymill.plans.ratings import save_current_ratings
 from tallymill.plans.shared_sql import CURRENT, GENRES
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.made_up import line_rows, write_tables
@@ -79,7 +81,7 @@ def test_recommendations_hit_and_vary(spark, medium_tables):
         return hits, len({movie_id for movie_ids in lists.values() for movie_id in movie_ids})
 
     (hits, variety), (baseline_hits, baseline_variety) = hits_and_variety(ours), hits_and_variety(baseline)
-    assert hits >= 0.8 * baseline_hits
+    assert hits >= 1.5 * baseline_hits
     assert variety >= 2 * baseline_variety
 
 
@@ -87,6 +89,30 @@ def test_a_user_who_rated_nearly_everything_still_gets_a_full_list(spark, odd_ta
     assert "busy" in checked_recommendations(spark, odd_tables)
 
 
+@pytest.mark.parametrize("n_leading", [2, 60, 4096])
+def test_lists_are_the_exact_best_however_few_movies_lead(spark, odd_tables, monkeypatch, n_leading):
+    monkeypatch.setattr(recommender, "N_LEADING_MOVIES", n_leading)
+    model = recommender.Recommender.fit(save_current_ratings(spark, odd_tables), rank=3)
+    rated, movies = {row[:2] for row in rows_of(model.ratings)}, model.movies.collect()
+    expected = []
+    for user in model.users.collect():
+        scores = {
+            movie.movie_id: 9 ** max(0.0, float(np.dot(user.taste, movie.traits))) / movie.place
+            for movie in movies
+            if (user.user_id, movie.movie_id) not in rated
+        }
+        best = Counter(scores).most_common(4)
+        expected += [(user.user_id, pos, *entry) for pos, entry in enumerate(best, start=1)]
+    assert_same_rows(model.recommend(k=4, min_ratings=1, reach=9.0), expected)
+
+
+def test_quality_counts_only_liked_held_out_movies(spark, tmp_path):
+    training = [("a", "1", 4.0, 1), ("b", "1", 4.0, 1), ("c", "2", 4.0, 1)]
+    tables = write_tables(tmp_path, ratings=[*training, ("a", "2", 4.0, 5), ("b", "2", 3.5, 5), ("c", "9", 5.0, 5)])
+    quality = predictions.recommendation_quality(spark, tables, min_ratings=1)
+    assert_same_rows(quality, [("taste", 3, 2, 1), ("popularity", 3, 2, 1)])
+
+
 def genre_profiles(tables: str) -> dict[str, tuple[int, Counter]]:
     sql = f"""
         WITH {CURRENT}, {GENRES}
