@@ -71,11 +71,14 @@ REPORTS = (
     staff.department_headcount,
     staff.hires_by_department_year,
     staff.employee_department_history,
+    staff.department_transfers,
     audits.input_validation_report,
     audits.rejected_lines,
     audits.raw_rating_fields,
     audits.department_key_audit,
     audits.movie_key_audit,
+    audits.shared_title_audit,
+    audits.hot_key_report,
     audits.late_rating_report,
     exports.export_catalog_lines,
     exports.export_tag_lines,

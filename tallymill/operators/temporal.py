@@ -33,22 +33,23 @@ def as_of_join(events: DataFrame, states: DataFrame, on: Names, event_time: str,
     return carried.where(is_event).select(*events.columns, *[f"_latest.{name}" for name in state_columns])
 
 
-def with_span(rows: DataFrame, time: str, within: int) -> DataFrame:
-    """Add the ``span`` of time that ``interval_join`` joins on, so that a table can be bucketed by it."""
-    return rows.withColumn(SPAN, _span_of(F.col(time), within))
+def with_spans(rows: DataFrame, time: str, within: int, reach: int | Column = 0) -> DataFrame:
+    """Each row once for every ``span`` of an ``interval_join`` that lies within ``reach`` of its time."""
+    first, last = (time_bucket(F.col(time) + side * reach, max(2 * within, 1)) for side in (-1, 1))
+    return rows.withColumn(SPAN, F.explode(F.sequence(first, last)))
 
 
 def interval_join(many: DataFrame, few: DataFrame, on: Names, many_time: str, few_time: str, within: int) -> DataFrame:
     """The pairs of rows with equal keys whose times differ by at most ``within``.
 
     Time is part of the join key: each row of ``few`` is sent to the one or two spans that it can reach, so
-    a busy key's rows are spread over tasks and compared only with their neighbours in time.
+    a busy key's rows are spread over tasks and compared only with their neighbours in time. Inputs that
+    were stored with these spans, and bucketed by span and key, are joined as they lie.
     """
-    time = F.col(few_time)
-    reach = F.sequence(_span_of(time - within, within), _span_of(time + within, within))
-    many = many if SPAN in many.columns else with_span(many, many_time, within)
-    pairs = many.join(few.withColumn(SPAN, F.explode(reach)), [SPAN, *as_list(on)])
-    return pairs.where(F.abs(F.col(many_time) - time) <= within).drop(SPAN)
+    if SPAN not in many.columns:
+        many, few = with_spans(many, many_time, within), with_spans(few, few_time, within, reach=within)
+    pairs = many.join(few, [SPAN, *as_list(on)])
+    return pairs.where(F.abs(F.col(many_time) - F.col(few_time)) <= within).drop(SPAN)
 
 
 def merge_sessions(
@@ -73,7 +74,3 @@ def merge_sessions(
         "_session", F.count_if("_opens").over(in_time.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy(key, "_session").agg(*merged).drop("_session")
-
-
-def _span_of(time: Column, within: int) -> Column:
-    return time_bucket(time, max(2 * within, 1))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import SECONDS_PER_DAY
 from tallymill.functions.numbers import ratio
-from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension
+from tallymill.operators.aggregates import count_by_key, sum_by_key
+from tallymill.operators.joins import join_dimension, repeated_keys
 from tallymill.operators.records import drop_header_rows, project_fields, tagged_union
 from tallymill.operators.windows import with_preceding
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, WORD_COUNTS
@@ -82,6 +82,28 @@ def movie_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumns(issues).unpivot("movie_id", list(issues), "issue", "n_rows").dropna(subset="n_rows")
 
 
+def shared_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that share their title with others, and that a file of titles and averages cannot tell apart."""
+    movies = read_table(spark, data_dir, "movies").select("title", "movie_id").fillna({"title": ""})
+    return join_dimension(movies, repeated_keys(movies, "title").toDF("title", "n_movies"), "title")
+
+
+def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """The join and grouping keys that hold at least ``min_share`` of a table's rows, null keys included."""
+    keys = {
+        "ratings": read_table(spark, data_dir, "ratings").select("user_id", "movie_id"),
+        "movie_tags": read_table(spark, data_dir, "movie_tags").select("user_id", "movie_id"),
+        "movie_links": read_table(spark, data_dir, "movie_links").select("archive_id", F.col("index_id").cast("string")),
+        "employee_lines": read_records(spark, data_dir, "employee_lines", EMPLOYEES).select("emp_no", "dept_no"),
+    }
+    cells = {table: rows.unpivot([], rows.columns, "key_column", "key_value") for table, rows in keys.items()}
+    column = ["dataset", "key_column"]
+    counts = materialize(count_by_key(tagged_union(cells, "dataset"), [*column, "key_value"], "n_rows"))
+    shares = join_dimension(counts, sum_by_key(counts, column, "n_rows", "n_all"), column)
+    shares = shares.select(*counts.columns, ratio("n_rows", "n_all").alias("row_share"))
+    return shares.where(F.col("row_share") >= min_share)
+
+
 def late_rating_report(spark: SparkSession, data_dir: str, grace_days: int = 45) -> DataFrame:
     """Per rating file, the lines more than ``grace_days`` older than the newest rating of all earlier files."""
     ratings = read_records(spark, data_dir, "rating_lines", RATINGS).select("file_name", "rated_at")

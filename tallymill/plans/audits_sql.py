@@ -59,6 +59,27 @@ FROM movies ANTI JOIN ratings USING (movie_id) ANTI JOIN movie_tags USING (movie
 UNION ALL
 SELECT movie_id, 'no_link', 0 FROM movies ANTI JOIN movie_links USING (movie_id)"""
 
+SHARED_TITLE_AUDIT = """
+SELECT *, count(*) OVER (PARTITION BY title) AS n_movies
+FROM (SELECT coalesce(title, '') AS title, movie_id FROM movies) QUALIFY n_movies > 1"""
+
+_KEY_COLUMNS = [
+    ("ratings", "ratings", ["user_id", "movie_id"]),
+    ("movie_tags", "movie_tags", ["user_id", "movie_id"]),
+    ("movie_links", "movie_links", ["archive_id", "index_id"]),
+    ("employee_lines", "employees", ["emp_no", "dept_no"]),
+]
+_KEY_CELLS = " UNION ALL ".join(
+    f"SELECT '{dataset}' AS dataset, '{key}' AS key_column, {key}::VARCHAR AS key_value FROM {table}"
+    for dataset, table, keys in _KEY_COLUMNS
+    for key in keys
+)
+
+HOT_KEY_REPORT = f"""
+WITH {EMPLOYEES}
+SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY dataset, key_column) AS row_share
+FROM (SELECT *, count(*) AS n_rows FROM ({_KEY_CELLS}) GROUP BY ALL) QUALIFY row_share >= 0.01"""
+
 LATE_RATING_REPORT = f"""
 WITH {DELIVERED_RATINGS},
 marks AS (

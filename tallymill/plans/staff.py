@@ -10,7 +10,7 @@ from tallymill.operators.aggregates import count_by_key, last_by_key
 from tallymill.operators.joins import NOT_FOUND, broadcast_lookup_join, repartition_join, sort_merge_join
 from tallymill.operators.ordering import secondary_sort
 from tallymill.operators.records import project_fields, tagged_union
-from tallymill.operators.windows import collapse_runs, number_rows
+from tallymill.operators.windows import collapse_runs, number_rows, with_preceding
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES
 from tallymill.sources.publish import publish_table
 from tallymill.sources.scratch import materialize, scratch_path
@@ -106,6 +106,18 @@ def employee_department_history(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often employees moved from one department to another, and the first and last files to show it."""
+    lines = _employees(spark, data_dir, "emp_no", "position", "dept_no")
+    steps = with_preceding(lines, "emp_no", ["position"], maxima={"previous": F.struct("position", "dept_no")})
+    moves = steps.where(F.col("dept_no") != F.col("previous.dept_no"))
+    return moves.groupBy(F.col("previous.dept_no").alias("from_dept"), F.col("dept_no").alias("to_dept")).agg(
+        F.count("*").alias("n_moves"),
+        F.min("position.file_name").alias("first_file"),
+        F.max("position.file_name").alias("last_file"),
+    )
+
+
 def _employees(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_records(spark, data_dir, "employee_lines", EMPLOYEES).select(*columns)
 

@@ -61,3 +61,9 @@ numbered AS (
 SELECT emp_no, stay_no, dept_no, min(file_name) AS from_file,
        lead(min(file_name)) OVER (PARTITION BY emp_no ORDER BY stay_no) AS to_file, count(*) AS n_lines
 FROM numbered GROUP BY emp_no, stay_no, dept_no"""
+
+DEPARTMENT_TRANSFERS = f"""
+WITH {EMPLOYEES}
+SELECT from_dept, dept_no AS to_dept, count(*) AS n_moves, min(file_name) AS first_file, max(file_name) AS last_file
+FROM (SELECT *, lag(dept_no) OVER (PARTITION BY emp_no ORDER BY file_name, line_no) AS from_dept FROM employees)
+WHERE from_dept <> dept_no GROUP BY ALL"""

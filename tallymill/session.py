@@ -35,9 +35,16 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     _set_missing(spark, _SQL_DEFAULTS)
+    if on_one_machine(spark):
+        _set_missing(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return spark
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own Spark process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, use ``defaults`` for the settings that the session leaves unset."""

@@ -5,13 +5,13 @@ What lies there outlives any executor, so a job that loses one goes on from its
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.errors import JobError
+from tallymill.session import on_one_machine
 from tallymill.sources.storage import OwnFolder, Storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not on_one_machine(spark):
             raise JobError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tallymill-"))
     return configured or context.getCheckpointDir()

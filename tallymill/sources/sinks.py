@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 from collections.abc import Sequence
 from itertools import accumulate
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.errors import JobError
 from tallymill.functions.columns import ColumnOrName
 from tallymill.functions.fields import join_fields
+from tallymill.session import split_bytes
 from tallymill.sources.publish import publishing
 from tallymill.sources.storage import SUCCESS_MARKER, Entry, OwnFolder, Storage
 
 SINGLE_FILE = "part-00000.txt"
-MAX_STREAMED_BYTES = 256 << 20
 
 
 def sink_key_value(
@@ -46,38 +47,36 @@ def write_lines(
     storage = Storage(rows.sparkSession)
     with OwnFolder(storage, folder, "parts") as parts:
         writer.text(parts.path)
-        filled = sorted((part for part in storage.children(parts.path) if part.size), key=_part_order)
-        _join_parts(rows.sparkSession, storage, filled, storage.qualify(f"{folder}/{SINGLE_FILE}"))
+        join_parts(storage, storage.children(parts.path), f"{folder}/{SINGLE_FILE}")
     storage.make_empty_file(f"{folder}/{SUCCESS_MARKER}")
 
 
-def _part_order(part: Entry) -> tuple[int, int]:
-    """The task number and file number in a name such as 'part-00012-<job id>-c003.txt'."""
-    pieces = part.name.removesuffix(".txt").split("-")
-    return int(pieces[1]), int(pieces[-1].removeprefix("c"))
-
+def join_parts(storage: Storage, parts: Sequence[Entry], target: str) -> None:
+    """Make one file of the parts that a sorted write left, in the cheapest way that their file system offers.
 
-def _join_parts(spark: SparkSession, storage: Storage, parts: list[Entry], target: str) -> None:
-    """Join files in the cheapest way that their file system offers.
-
-    An object store takes a file only as one stream, which is no way to write a large one.
+    Parts of less than one split in all are simply streamed. An object store offers nothing else.
     """
+    parts = sorted((part for part in parts if part.size), key=_part_order)
     paths = [part.path for part in parts]
-    if not parts:
-        storage.make_empty_file(target)
-    elif len(parts) == 1:
+    if len(parts) == 1:
         storage.rename(paths[0], target)
+    elif sum(part.size for part in parts) <= split_bytes(storage.spark):
+        storage.copy_in_order(paths, target)
     elif storage.can_link_blocks(target):
         storage.link_blocks(paths[0], paths[1:])
         storage.rename(paths[0], target)
-    elif target.startswith("file:"):
-        _copy_side_by_side(spark, parts, target.removeprefix("file:"))
-    elif sum(part.size for part in parts) <= MAX_STREAMED_BYTES:
-        storage.copy_in_order(paths, target)
+    elif paths[0].startswith("file:"):
+        _copy_side_by_side(storage.spark, parts, storage.qualify(target).removeprefix("file:"))
     else:
         raise JobError("This file system cannot build so large a file in parallel; ask for many ordered files instead")
 
 
+def _part_order(part: Entry) -> tuple[int, int]:
+    """The task number and file number in a name such as 'part-00012-<job id>-c003.txt'."""
+    task_no, file_no = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\.txt", part.name).groups()
+    return int(task_no), int(file_no)
+
+
 def _copy_side_by_side(spark: SparkSession, parts: list[Entry], target: str) -> None:
     """On a mounted file system, let one task per part fill that part's own byte range of the target.
 

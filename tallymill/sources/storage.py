@@ -30,6 +30,7 @@ class Storage:
     """The file systems of a session, reached with the session's own Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession):
+        self.spark = spark
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()

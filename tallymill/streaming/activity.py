@@ -10,7 +10,7 @@ from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings, with_mean
 from tallymill.operators.records import tagged_union
 from tallymill.operators.skew import repeat_rows
-from tallymill.operators.temporal import SPAN, interval_join, merge_sessions, with_span
+from tallymill.operators.temporal import SPAN, interval_join, merge_sessions, with_spans
 from tallymill.sources.stored import Change
 from tallymill.streaming.history import near_in_time, with_month
 from tallymill.streaming.runner import BATCH, keep_tables, read_output
@@ -50,26 +50,24 @@ def keep_tag_rating_pairs(
     both streams are remembered in the table 'seen', where copies are one row with a count.
     """
     sides = {"tag": movie_tags.dropna(subset=[*USER_AND_MOVIE, "tagged_at"]), "rating": valid_ratings(ratings)}
-    details = ["tag_text", "tagged_at", "rating", "rated_at"]
+    keys, is_tag = [SPAN, *USER_AND_MOVIE], F.col("side") == "tag"
 
     def remember(batch: DataFrame, change: Change) -> None:
-        events = count_by_key(batch, batch.columns, "n_copies").select(
-            *USER_AND_MOVIE,
-            F.coalesce("tagged_at", "rated_at").alias("time"),
-            F.lit(change.notes[BATCH]).cast("long").alias(BATCH),
-            F.struct("side", "n_copies", *details).alias("event"),
+        events = count_by_key(batch, batch.columns, "n_copies").withColumns(
+            {"time": F.coalesce("tagged_at", "rated_at"), BATCH: F.lit(change.notes[BATCH]).cast("long")}
         )
-        change.append(with_month(with_span(events, "time", within_seconds), "time"), [SPAN, *USER_AND_MOVIE])
+        events = with_spans(events, "time", within_seconds, reach=F.when(is_tag, within_seconds).otherwise(0))
+        change.append(with_month(events, "time"), keys)
 
     def append_pairs(_: DataFrame, change: Change) -> None:
         seen, is_new = read_output(ratings.sparkSession, output, "seen"), F.col(BATCH) == change.notes[BATCH]
-        new = seen.where(is_new).select(*USER_AND_MOVIE, F.col("time").alias("new_time"), F.col("event").alias("new"))
-        nearby = near_in_time(seen, new, "new_time", within_seconds)
-        met = interval_join(nearby, new, USER_AND_MOVIE, "time", "new_time", within_seconds)
-        # Two new events meet from both sides, and only the tag's side counts.
-        met = met.where((F.col("new.side") != F.col("event.side")) & (~is_new | (F.col("new.side") == "tag")))
-        pairs = repeat_rows(met, F.col("new.n_copies") * F.col("event.n_copies"), "copy_no")
-        values = [F.coalesce(f"new.{name}", f"event.{name}").alias(name) for name in details]
-        change.append(pairs.select(*USER_AND_MOVIE, *values))
+        nearby = near_in_time(seen, seen.where(is_new), "time", within_seconds)
+        tags = nearby.where(is_tag).select(
+            *keys, "tag_text", "tagged_at", F.col("n_copies").alias("n_tags"), is_new.alias("new_tag")
+        )
+        rated = nearby.where(~is_tag).drop("tag_text", "tagged_at")
+        pairs = interval_join(rated, tags, USER_AND_MOVIE, "rated_at", "tagged_at", within_seconds)
+        pairs = repeat_rows(pairs.where(is_new | F.col("new_tag")), F.col("n_copies") * F.col("n_tags"), "copy_no")
+        change.append(pairs.select(*movie_tags.columns, "rating", "rated_at"))
 
     return keep_tables(tagged_union(sides, "side"), output, {"seen": remember, "pairs": append_pairs}, interval)

@@ -85,10 +85,10 @@ def test_input_files_follow_folders_globs_and_escaped_names(spark, tmp_path):
         storage.input_files(f"{folder}/missing")
 
 
-@pytest.mark.parametrize("single_file", [True, False])
-def test_ordered_lines_are_written_by_many_tasks(spark, tmp_path, single_file):
+@pytest.mark.parametrize(("single_file", "splitting"), [(True, {}), (True, TINY_SPLITS), (False, {})])
+def test_ordered_lines_are_written_by_many_tasks(spark, tmp_path, single_file, splitting):
     rows = spark.range(500).select((F.col("id") * 37 % 500).alias("n"), F.lit(None).alias("gap"), F.lit('"é"').alias("text"))
-    with settings(spark, MANY_PARTS | {"spark.sql.files.maxRecordsPerFile": "50"}):
+    with settings(spark, MANY_PARTS | splitting | {"spark.sql.files.maxRecordsPerFile": "50"}):
         sink_key_value(rows, str(tmp_path / "o ut"), rows.columns, single_file=single_file, order_by=["n"])
     assert read_lines(tmp_path / "o ut") == [f'{number}\t\t"é"' for number in range(500)]
     assert (len(read_files(tmp_path / "o ut")) == 1) == single_file
