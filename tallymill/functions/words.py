@@ -10,7 +10,8 @@ from tallymill.functions.columns import ColumnOrName, as_column
 # The characters that separate words: space, tab, line feed, carriage return and form feed.
 SEPARATOR = r"[ \t\n\r\f]"
 # A character that makes a word special: anything but an ASCII letter or digit.
-SPECIAL_CHARACTER = "[^a-zA-Z0-9]"
+# This is [^a-zA-Z0-9] under its POSIX name, which Java matches many times faster.
+SPECIAL_CHARACTER = r"\P{Alnum}"
 
 
 def words(text: ColumnOrName) -> Column:

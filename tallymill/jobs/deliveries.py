@@ -36,12 +36,15 @@ def apply_delivery(
     merge: Callable[[DataFrame, Change], None],
     strict: bool = False,
 ) -> JobResult:
-    """Call ``merge`` with the lines of the files at ``paths`` that the table has not had yet, if there are any."""
+    """Call ``merge`` with the lines of the files at ``paths`` that the table has not had yet.
+
+    Without such files nothing changes, except that a table which has not begun is started empty.
+    """
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
         delivered = stored.storage.input_files(paths)
         new = _new_files(stored, dataset, delivered)
-        if new:
+        if new or change.stored is None:
             change.notes["files"] = {dataset: {file.name: file.size for file in new}}
             merge(scan_lines(spark, [literal_path(file.path) for file in new], with_position=True), change)
     counters = {"files_applied": len(new), "files_skipped": len(delivered) - len(new)}

@@ -13,7 +13,7 @@ from tallymill.operators.aggregates import average_by_key
 from tallymill.operators.joins import join_average
 from tallymill.operators.ratings import TIE_RULES
 from tallymill.sources.formats import MOVIES, REJECT, VOTES
-from tallymill.sources.publish import publishing, refuse_existing, run_stage
+from tallymill.sources.publish import refuse_existing, run_stage
 from tallymill.sources.quarantine import quarantining
 from tallymill.sources.sinks import sink_key_value, write_lines
 from tallymill.sources.text import scan_lines

@@ -55,7 +55,7 @@ class Recommender:
         movies = traits.select("movie_id", F.array(*axes).alias("traits")).join(likes, "movie_id")
         return cls(ratings, users, number_rows(movies, [], [-F.col("n_likes"), "movie_id"], "place"), rank)
 
-    def recommend(self, k: int = 10, min_ratings: int = 5, reach: float = 50.0) -> DataFrame:
+    def recommend(self, k: int = 10, min_ratings: int = 5, reach: float = 200.0) -> DataFrame:
         """The ``k`` best unrated movies (``pos``, ``movie_id``, ``score``) of each user with ``min_ratings``.
 
         Every user is scored against the leading movies. Only a user for whom a movie further down could

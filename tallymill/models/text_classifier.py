@@ -26,7 +26,8 @@ class WordClassifier:
     @classmethod
     def fit(cls, counts: DataFrame, labelled: DataFrame, smoothing: float = 0.1) -> WordClassifier:
         """Learn from the examples in ``labelled`` (``key``, ``label``). An example may have several labels."""
-        seen = materialize(join_dimension(counts, labelled, "key").groupBy("word", "label").agg(F.sum("cnt").alias("cnt")))
+        examples = join_dimension(counts, labelled, "key")
+        seen = materialize(examples.groupBy("word", "label").agg(F.sum("cnt").alias("cnt")))
         vocabulary_size = seen.agg(F.count_distinct("word")).scalar()
         unseen_chance = ratio(F.lit(smoothing), or_zero("n_words") + smoothing * vocabulary_size, default=1.0)
         labels = (

@@ -63,7 +63,7 @@ def learn_topics(
     rate = min(1.0, _TEXTS_PER_STEP / n_texts)
     model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(vectors)
 
-    leading = model.describeTopics(n_words).select("topic", "termWeights", F.posexplode("termIndices").alias("place", "word_no"))
+    leading = model.describeTopics(n_words).select("*", F.posexplode("termIndices").alias("place", "word_no"))
     words = leading.join(vocabulary, "word_no").select(
         "topic", (F.col("place").cast("long") + 1).alias("pos"), "word", F.get("termWeights", "place").alias("weight")
     )
@@ -77,5 +77,7 @@ def _mix_rows(texts: DataFrame, mix: Column) -> DataFrame:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """An ML vector built inside the JVM. Spark has no function for it, but reads one from its JSON form."""
-    fields = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    fields = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
     return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import JobError
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.cooccurrence import both_ways, with_item_values
-from tallymill.operators.joins import join_dimension
+from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.text import adjacent_words
 from tallymill.session import shuffle_partitions
@@ -67,8 +67,8 @@ def nearest_words(vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> Dat
                 scores = units[own] @ units.T
                 scores[:, absent] = scores[np.arange(len(own)), own] = -np.inf
                 best = np.argpartition(-scores, n_best - 1, axis=1)[:, :n_best]
-                similarity = np.take_along_axis(scores, best, axis=1).clip(-1, 1)
-                yield pd.DataFrame({"item": own.repeat(n_best), "other": best.ravel(), "similarity": similarity.ravel()})
+                similarity = np.take_along_axis(scores, best, axis=1).clip(-1, 1).ravel()
+                yield pd.DataFrame({"item": own.repeat(n_best), "other": best.ravel(), "similarity": similarity})
 
     pairs = vectors.select("word_no").mapInPandas(best_of, "item int, other int, similarity double")
     named = with_item_values(pairs, vocabulary.select("word_no", "word"), "word")
@@ -78,9 +78,9 @@ def nearest_words(vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> Dat
 
 def _associations(texts: DataFrame, text: str, vocabulary: DataFrame, window: int) -> DataFrame:
     """The symmetric matrix of positive pointwise mutual information, as one sparse row per ``word_no``."""
-    pairs = adjacent_words(texts, text, window)
+    pairs, numbers = adjacent_words(texts, text, window), Dimension.measure(vocabulary.select("word", "word_no"))
     for word, number in (("first_word", "item"), ("second_word", "other")):
-        pairs = join_dimension(pairs, vocabulary.select("word", "word_no").toDF(word, number), word)
+        pairs = join_dimension(pairs, numbers.renamed(word, number), word)
     one_way = count_by_key(pairs, ["item", "other"], "cnt")
     counts = materialize(both_ways(one_way).groupBy("item", "other").agg(F.sum("cnt").cast("double").alias("cnt")))
     cells = with_item_values(counts, counts.groupBy("item").agg(F.sum("cnt")), "n")
@@ -103,7 +103,8 @@ def _project(associations: DataFrame, directions: np.ndarray) -> DataFrame:
 
     def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vectors = [weights @ shared.value[contexts] for contexts, weights in zip(batch["contexts"], batch["weights"])]
+            sparse_rows = zip(batch["contexts"], batch["weights"])
+            vectors = [weights @ shared.value[contexts] for contexts, weights in sparse_rows]
             yield pd.DataFrame({"word_no": batch["word_no"], "vector": vectors})
 
     return associations.mapInPandas(multiply, "word_no int, vector array<float>")

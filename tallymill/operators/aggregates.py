@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, Names, as_list, sort_key
+from tallymill.functions.columns import ColumnOrName, Names, as_list
 from tallymill.functions.numbers import narrow, widen
 
 
@@ -29,11 +29,9 @@ def count_by_key(rows: DataFrame, keys: Names, name: str) -> DataFrame:
 def last_by_key(rows: DataFrame, keys: Names, order_by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per key: the last by ``order_by``, and among equals the one with the greatest other values."""
     keys = as_list(keys)
-    others = [name for name in rows.columns if name not in keys]
-    if not others:
+    named = [column for column in order_by if isinstance(column, str)]
+    others = [name for name in rows.columns if name not in keys + named]
+    if not named and not others:
         return rows.distinct()
-    ordering = [column if isinstance(column, str) else None for column in order_by]
-    ranked = [*ordering, *(name for name in others if name not in ordering)]
-    last = F.max(sort_key([*order_by, *ranked[len(order_by) :]]))
-    picked = [last[f"_{ranked.index(name)}"].alias(name) for name in others]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+    last = rows.groupBy(*keys).agg(F.max(F.struct(*order_by, *others)).alias("_last"))
+    return last.select(*[name if name in keys else F.col("_last")[name].alias(name) for name in rows.columns])

@@ -18,9 +18,9 @@ from tallymill.sources.scratch import LoopState, materialize
 class Bipartite:
     """Edges between ``group`` and ``item`` nodes, laid out once for many joins with values of either kind.
 
-    The edges are cached, partitioned by group and salted where a group is hot. Item values, of up to
+    The edges are cached, sorted by group and salted where a group is hot. Item values, of up to
     ``n_values`` numbers each, are broadcast if they measure small, and else meet a second copy that is
-    partitioned by item. So a step shuffles node values but never the edges. Pass saved edges, from which a
+    sorted by item. So a step shuffles node values but never the edges. Pass saved edges, from which a
     lost part of the cache is rebuilt, and use the graph in a ``with`` block.
     """
 
@@ -49,15 +49,14 @@ class Bipartite:
         node = values.columns[0]
         if node not in self._by_node:
             return self._by_node[self.group].join(F.broadcast(values), node)
-        if self._hot[node]:
-            return self._by_node[node].join(self._hot[node].replicate(values).hint("shuffle_hash"), [node, SALT])
-        return self._by_node[node].join(values.hint("shuffle_hash"), node)
+        if hot_keys := self._hot[node]:
+            return self._by_node[node].join(hot_keys.replicate(values).hint("merge"), [node, SALT])
+        return self._by_node[node].join(values.hint("merge"), node)
 
     def _partitioned(self, node: str) -> DataFrame:
-        n_partitions = shuffle_partitions(self.edges.sparkSession)
-        if self._hot[node]:
-            return self._hot[node].scatter(self.edges).repartition(n_partitions, node, SALT)
-        return self.edges.repartition(n_partitions, node)
+        hot_keys = self._hot[node]
+        edges, keys = (hot_keys.scatter(self.edges), [node, SALT]) if hot_keys else (self.edges, [node])
+        return edges.repartition(shuffle_partitions(edges.sparkSession), *keys).sortWithinPartitions(*keys)
 
 
 def solve_for_items(

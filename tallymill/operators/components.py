@@ -49,7 +49,8 @@ def _unsettled(edges: DataFrame) -> tuple[bool, bool]:
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("leads_down", "node"))
     nodes = ends.groupBy("node").agg(F.sum("leads_down").alias("n_down"), F.count("*").alias("n_edges"))
     n_down = F.col("n_down")
-    has_paths, has_forks = nodes.agg(F.bool_or((n_down > 0) & (n_down < F.col("n_edges"))), F.bool_or(n_down > 1)).first()
+    on_path = (n_down > 0) & (n_down < F.col("n_edges"))
+    has_paths, has_forks = nodes.agg(F.bool_or(on_path), F.bool_or(n_down > 1)).first()
     return bool(has_paths), bool(has_forks)
 
 

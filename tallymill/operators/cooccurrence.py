@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension, salted_join
+from tallymill.operators.joins import Dimension, join_dimension, salted_join
 from tallymill.operators.ordering import top_k
 from tallymill.session import shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
@@ -69,19 +69,21 @@ def frequent_triples(members: DataFrame, group: str, item: str, pairs: DataFrame
         members, ["group", "partner"], "left_semi"
     )
     together = frequent_pairs(materialize(held), F.struct("group", "lead"), F.struct("lead", "partner"), min_groups)
-    return together.select(F.sort_array(F.array("item.lead", "item.partner", "other.partner")).alias("items"), "n_common")
+    items = F.sort_array(F.array("item.lead", "item.partner", "other.partner"))
+    return together.select(items.alias("items"), "n_common")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
     """Every pair as (item, other) and as (other, item)."""
-    directions = F.array(F.struct("item", "other"), F.struct(F.col("other").alias("item"), F.col("item").alias("other")))
-    return pairs.select(F.inline(directions), *pairs.drop("item", "other").columns)
+    backwards = F.struct(F.col("other").alias("item"), F.col("item").alias("other"))
+    return pairs.select(F.inline(F.array(F.struct("item", "other"), backwards)), *pairs.drop("item", "other").columns)
 
 
 def with_item_values(pairs: DataFrame, values: DataFrame, prefix: str, how: str = "inner") -> DataFrame:
     """Look both items of each pair up in ``values`` (item, value), as ``<prefix>_item`` and ``<prefix>_other``."""
+    lookup = Dimension.measure(materialize(values))
     for side in ("item", "other"):
-        pairs = join_dimension(pairs, values.toDF(side, f"{prefix}_{side}"), side, how)
+        pairs = join_dimension(pairs, lookup.renamed(side, f"{prefix}_{side}"), side, how)
     return pairs
 
 
@@ -96,7 +98,8 @@ def association_rules(members: DataFrame, group: str, item: str, min_groups: int
     rules = rules.withColumn("if_items", F.array_remove("items", F.col("then_item")))
     conditions = singles.select(F.array(item), "n").union(pair_sets).toDF("if_items", "n_if")
     rules = join_dimension(rules, conditions, "if_items").withColumn("confidence", F.col("n_common") / F.col("n_if"))
-    rules = join_dimension(rules.where(F.col("confidence") >= min_confidence), singles.toDF("then_item", "n_then"), "then_item")
+    rules = rules.where(F.col("confidence") >= min_confidence)
+    rules = join_dimension(rules, singles.toDF("then_item", "n_then"), "then_item")
     n_groups = members.agg(F.count_distinct(group)).scalar()
     lift = F.col("confidence") / (F.col("n_then") / n_groups)
     return rules.select("if_items", "then_item", "n_common", "confidence", lift.alias("lift"))

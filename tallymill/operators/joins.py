@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,35 @@ from tallymill.sources.scratch import materialize
 NOT_FOUND = "Not Found"
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """Saved rows and whether they may be broadcast, for a dimension that is joined more than once."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def measure(cls, saved_rows: DataFrame) -> Dimension:
+        """Measure rows that are saved already, so that those measured are those that will be sent."""
+        return cls(saved_rows, fits_broadcast(saved_rows))
+
+    def renamed(self, *columns: str) -> Dimension:
+        """The same rows under other column names."""
+        return Dimension(self.rows.toDF(*columns), self.is_small)
+
+
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", strategy: str = "merge"
+    facts: DataFrame, dimension: DataFrame | Dimension, on: Names, how: str = "inner", strategy: str = "merge"
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts the dimension if it measures small, and else salts.
 
-    The dimension is computed once and saved, so the rows that were measured are the rows that are sent. A
-    large one is joined by ``strategy``, even where Spark's estimate from its compressed source is small.
+    A large one is joined by ``strategy``, even where Spark's estimate from its compressed source is small.
     """
-    dimension = materialize(dimension)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), as_list(on), how)
-    return salted_join(facts, dimension, on, how, strategy)
+    if not isinstance(dimension, Dimension):
+        dimension = Dimension.measure(materialize(dimension))
+    if dimension.is_small:
+        return facts.join(F.broadcast(dimension.rows), as_list(on), how)
+    return salted_join(facts, dimension.rows, on, how, strategy)
 
 
 def salted_join(

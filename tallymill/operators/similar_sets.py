@@ -54,7 +54,9 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     details = F.struct("size", "owner", "n_left", *_SIGNATURE)
     short_prefixes = prefixes.where(_at_least(F.col("n_left"), 2 * common_share, F.col("size")))
     met = salted_join(
-        prefixes.select("element", details.alias("large")), short_prefixes.select("element", details.alias("small")), "element"
+        prefixes.select("element", details.alias("large")),
+        short_prefixes.select("element", details.alias("small")),
+        "element",
     )
     small, large = F.col("small"), F.col("large")
     n_together = small["size"] + large["size"]

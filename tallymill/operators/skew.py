@@ -5,6 +5,10 @@ The answers only steer how work is spread over tasks. Results are the same which
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +20,7 @@ from tallymill.session import broadcast_limit, min_hot_rows, shuffle_partitions
 SALT = "_salt"
 
 _HITS_OF_SMALLEST_HOT_KEY = 100
+_PIECES_PER_TASK = 8
 _BYTES_PER_FIELD = 8
 _SMALLEST_PAGE = 1024
 
@@ -52,41 +57,39 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, keys: Names):
         spark = rows.sparkSession
-        self.n_pieces = 2 * shuffle_partitions(spark)
+        # The cast lets the other side of a join hold its keys in another type.
         self._fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in as_list(keys)])
-
         fraction = min(1.0, _HITS_OF_SMALLEST_HOT_KEY / min_hot_rows(spark))
-        largest = dict(
-            rows.select(self._fingerprint.alias("fingerprint"))
-            .sample(fraction, seed=1)
-            .rollup("fingerprint")
-            .count()
-            .where(F.col("count") >= fraction * min_hot_rows(spark))
-            .orderBy(F.desc("count"))
-            .take(self.n_pieces + 1)
-        )
-        n_sampled = largest.pop(None, 0)
-        self._hot = [fingerprint for fingerprint, hits in largest.items() if hits * self.n_pieces > n_sampled]
-
-    def __len__(self) -> int:
-        return len(self._hot)
+        hits = rows.select(self._fingerprint.alias("key")).sample(fraction, seed=1).groupBy("key").count()
+        task_shares = F.col("count") * shuffle_partitions(spark) / hits.agg(F.sum("count")).scalar()
+        hot = hits.where((F.col("count") >= fraction * min_hot_rows(spark)) & (task_shares > 0.5))
+
+        self._by_pieces: dict[int, list[int]] = defaultdict(list)
+        for fingerprint, n_shares in hot.select("key", task_shares).collect():
+            self._by_pieces[2 ** math.ceil(math.log2(n_shares * _PIECES_PER_TASK))].append(fingerprint)
+
+    def __bool__(self) -> bool:
+        return bool(self._by_pieces)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys; never null."""
-        return self._fingerprint.isin(self._hot) if self._hot else F.lit(False)
+        return self._n_pieces > 1
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Add a salt that deals the rows of each hot key out to ``n_pieces`` groups.
+        """Add a salt that cuts each hot key into pieces, the more the hotter it is.
 
         The salt comes from a row's values and, to part exact copies, from its partition. Unlike a random
         number it stays the same when a lost task is run again on rows that arrive in another order.
         """
         hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
-        piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(self.n_pieces))
-        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._n_pieces))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
-        """Repeat the rows of each hot key once for every salt that ``scatter`` can give."""
-        last_piece = F.when(self.is_hot, self.n_pieces - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        """Repeat the rows of each hot key once for every salt that ``scatter`` can give it."""
+        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._n_pieces - 1)))
+
+    @cached_property
+    def _n_pieces(self) -> Column:
+        tiers = [F.when(self._fingerprint.isin(keys), n_pieces) for n_pieces, keys in self._by_pieces.items()]
+        return F.coalesce(*tiers, F.lit(1))

@@ -102,7 +102,7 @@ def collapse_runs(rows: DataFrame, key: str, position: str, value: str) -> DataF
     closing = rows.select(key).distinct().withColumn("_closing", F.lit(True))
     order = ["_closing", position]
     steps = with_preceding(
-        rows.unionByName(closing, allowMissingColumns=True),
+        materialize(rows.unionByName(closing, allowMissingColumns=True)),
         key,
         order,
         sums={"_n_before": F.lit(1)},
@@ -138,6 +138,7 @@ def _slice_hot_groups(
         if not hot_keys:
             return rows, None
         ordinary, rows = rows.where(~hot_keys.is_hot), rows.where(hot_keys.is_hot)
+    # A row's present partition ends the range key, which lets even exact copies fall into several slices.
     sliced = (
         rows.withColumns({"_group": sort_key(group_by or [F.lit(0)]), "_slice": F.spark_partition_id()})
         .repartitionByRange(2 * shuffle_partitions(rows.sparkSession), *group_by, *map(as_column, order_by), "_slice")

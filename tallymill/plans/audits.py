@@ -35,7 +35,7 @@ def input_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that a load would set aside, with its place and the reason, to send back to the supplier."""
-    rejects = {table: record_format.rejects(read_table(spark, data_dir, table)) for table, record_format in _FORMATS.items()}
+    rejects = {table: _FORMATS[table].rejects(read_table(spark, data_dir, table)) for table in _FORMATS}
     return tagged_union(rejects, "dataset")
 
 
@@ -54,7 +54,8 @@ def department_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("n_employee_lines"), F.count_distinct("emp_no").alias("n_employees")
         )
     )
-    listings = count_by_key(read_records(spark, data_dir, "department_lines", DEPARTMENTS), "dept_no", "n_department_lines")
+    departments = read_records(spark, data_dir, "department_lines", DEPARTMENTS)
+    listings = count_by_key(departments, "dept_no", "n_department_lines")
     status = (
         F.when(F.col("n_department_lines") == 0, "missing")
         .when(F.col("n_department_lines") > 1, "repeated")
@@ -90,10 +91,11 @@ def shared_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hot_key_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The join and grouping keys that hold at least ``min_share`` of a table's rows, null keys included."""
+    index_id = F.col("index_id").cast("string")
     keys = {
         "ratings": read_table(spark, data_dir, "ratings").select("user_id", "movie_id"),
         "movie_tags": read_table(spark, data_dir, "movie_tags").select("user_id", "movie_id"),
-        "movie_links": read_table(spark, data_dir, "movie_links").select("archive_id", F.col("index_id").cast("string")),
+        "movie_links": read_table(spark, data_dir, "movie_links").select("archive_id", index_id),
         "employee_lines": read_records(spark, data_dir, "employee_lines", EMPLOYEES).select("emp_no", "dept_no"),
     }
     cells = {table: rows.unpivot([], rows.columns, "key_column", "key_value") for table, rows in keys.items()}

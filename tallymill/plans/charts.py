@@ -47,8 +47,8 @@ def top_rated_per_genre(spark: SparkSession, data_dir: str, k: int = 30, min_rat
 def top_rated_per_year(spark: SparkSession, data_dir: str, k: int = 30, min_ratings: int = 10) -> DataFrame:
     """Each year's ``k`` best movies, with their place in the full ranking of the year before."""
     year = F.year(utc_date("rated_at")).alias("rating_year")
-    totals = rating_totals(read_valid_ratings(spark, data_dir), year, "movie_id").where(F.col("n_ratings") >= min_ratings)
-    entrants = read_table(spark, data_dir, "movies").join(totals, "movie_id")
+    totals = rating_totals(read_valid_ratings(spark, data_dir), year, "movie_id")
+    entrants = read_table(spark, data_dir, "movies").join(totals.where(F.col("n_ratings") >= min_ratings), "movie_id")
     entrants = materialize(entrants.select("rating_year", "movie_id", "title", *count_and_mean()))
     ranked = number_rows(entrants, "rating_year", [-F.col("avg_rating"), "movie_id"])
     year_before = Window.partitionBy("movie_id").orderBy("rating_year").rangeBetween(-1, -1)

@@ -69,7 +69,9 @@ def audiences_by_period(monthly: DataFrame) -> DataFrame:
 def approx_rating_percentiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of movie averages, ratings per movie and ratings per user, to choose cut-offs and see skew."""
     ratings = read_valid_ratings(spark, data_dir)
-    movies = ratings.groupBy("movie_id").agg(F.avg("rating").alias("movie_average"), F.count("*").alias("ratings_per_movie"))
+    movies = ratings.groupBy("movie_id").agg(
+        F.avg("rating").alias("movie_average"), F.count("*").alias("ratings_per_movie")
+    )
     users = count_by_key(ratings, "user_id", "ratings_per_user")
     values = movies.unpivot([], movies.columns[1:], "measure", "value").union(
         users.unpivot([], users.columns[1:], "measure", "value")

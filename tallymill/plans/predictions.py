@@ -65,14 +65,14 @@ def user_taste_clusters(spark: SparkSession, data_dir: str, n_segments: int = 8,
 def predict_genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre, from tags alone, for tagged movies that have none and for held-out ones (ids ending in 0 or 5)."""
     tags = read_table(spark, data_dir, "movie_tags").select(F.col("movie_id").alias("key"), "tag_text").dropna()
-    movies = read_table(spark, data_dir, "movies").select(F.col("movie_id").alias("key"), genre_list("genres").alias("labels"))
+    movies = read_table(spark, data_dir, "movies").select("movie_id", genre_list("genres")).toDF("key", "labels")
     has_genre = F.size("labels") > 0
     held_out = has_genre & F.right("key", F.lit(1)).isin("0", "5")
     tagged = materialize(movies.join(tags.select("key").distinct(), "key").withColumn("held_out", held_out))
 
     counts = materialize(word_count(tags, "tag_text", by=["key"]))
-    model = WordClassifier.fit(counts, tagged.where(~F.col("held_out")).select("key", F.explode("labels").alias("label")))
-    predicted = model.predict(counts, tagged.where(F.col("held_out") | ~has_genre))
+    training = tagged.where(~F.col("held_out")).select("key", F.explode("labels").alias("label"))
+    predicted = WordClassifier.fit(counts, training).predict(counts, tagged.where(F.col("held_out") | ~has_genre))
     return predicted.select(F.col("key").alias("movie_id"), "held_out", F.col("label").alias("predicted_genre"))
 
 
@@ -81,9 +81,9 @@ def text_topics(spark: SparkSession, data_dir: str, n_topics: int = 12, n_words:
 
     ``label`` is the word or the file name. ``pos`` ranks the words within a topic, or the topics within a file.
     """
-    counts = word_count(read_texts(spark, data_dir, "text_lines").withColumnRenamed("file_name", "key"), "line", by=["key"])
+    lines = read_texts(spark, data_dir, "text_lines").withColumnRenamed("file_name", "key")
     files = read_table(spark, data_dir, "text_lines").select(F.col("file_name").alias("key")).distinct()
-    topics = learn_topics(counts, files, n_topics, n_words)
+    topics = learn_topics(word_count(lines, "line", by=["key"]), files, n_topics, n_words)
     mixes = top_k_per_group(topics.mixes, "key", [F.desc("weight"), "topic"], n_topics)
     parts = {"word": topics.words.withColumnRenamed("word", "label"), "file": mixes.withColumnRenamed("key", "label")}
     return tagged_union(parts, "kind")

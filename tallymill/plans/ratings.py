@@ -105,7 +105,8 @@ def movie_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_running_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's ratings and mean in every month in which it was rated, and up to the end of that month."""
-    months = rating_totals(read_valid_ratings(spark, data_dir), "movie_id", month_start("rated_at").alias("month_start"))
+    month = month_start("rated_at").alias("month_start")
+    months = rating_totals(read_valid_ratings(spark, data_dir), "movie_id", month)
     so_far = Window.partitionBy("movie_id").orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     n_so_far, sum_so_far = F.sum("n_ratings").over(so_far), F.sum("rating_sum").over(so_far)
     return months.select(

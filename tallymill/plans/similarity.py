@@ -19,8 +19,8 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common:
     ratings = save_current_ratings(spark, data_dir)
     pairs = materialize(frequent_pairs(ratings, "user_id", "movie_id", min_common, weight="rating"))
     lengths = ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))))
-    similarity = F.col("dot") / (F.col("length_item") * F.col("length_other"))
-    scored = with_item_values(pairs, lengths, "length").select("item", "other", "n_common", similarity.alias("similarity"))
+    similarity = (F.col("dot") / (F.col("length_item") * F.col("length_other"))).alias("similarity")
+    scored = with_item_values(pairs, lengths, "length").select("item", "other", "n_common", similarity)
     neighbours = both_ways(scored).withColumnsRenamed({"item": "movie_id", "other": "other_id"})
     return top_k_per_group(neighbours, "movie_id", [F.round("similarity", 9).desc(), "other_id"], k)
 

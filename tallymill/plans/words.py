@@ -132,7 +132,7 @@ def inverted_word_index(
     """Write, and return, each word's documents and its counts in them, in blocks ordered by document id."""
     postings = materialize(word_count(read_texts(spark, data_dir, "documents"), "text", by=["doc_id"]))
     blocks = ordered_blocks(postings, "word", ["doc_id", "cnt"], block_size)
-    index = blocks.select("word", "block_no", F.col("items.doc_id").alias("doc_ids"), F.col("items.cnt").alias("counts"))
+    index = blocks.withColumns({"doc_ids": F.col("items.doc_id"), "counts": F.col("items.cnt")}).drop("items")
     return publish_table(index, output or scratch_path(spark, "word-index"))
 
 

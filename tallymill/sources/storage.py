@@ -6,6 +6,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,7 @@ class Storage:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._systems: dict[tuple[str, str], Any] = {}
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is at ``path``."""
@@ -125,7 +127,10 @@ class Storage:
             output.close()
 
     def _system(self, path: str):
-        return self._path(path).getFileSystem(self._settings)
+        scheme_and_host = urlsplit(path)[:2]
+        if scheme_and_host not in self._systems:
+            self._systems[scheme_and_host] = self._path(path).getFileSystem(self._settings)
+        return self._systems[scheme_and_host]
 
 
 class OwnFolder:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.operators.joins import broadcast_lookup_join
+from tallymill.operators.aggregates import last_by_key
+from tallymill.operators.joins import NOT_FOUND, Dimension, join_dimension
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, RATINGS, REJECT
+from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import Change
 from tallymill.sources.tables import positioned
 from tallymill.streaming.history import near_in_time, with_month
@@ -17,14 +19,15 @@ def keep_named_employees(
     employee_lines: DataFrame, department_lines: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append employee lines to 'employees' with the name that the fixed department lines give, or 'Not Found'."""
-    departments = DEPARTMENTS.records(positioned(department_lines)).drop("file_name")
+    departments = last_by_key(DEPARTMENTS.records(positioned(department_lines)), "dept_no", ["position"])
+    names = Dimension.measure(materialize(departments.select(*DEPARTMENTS.columns)))
 
     def append_named(lines: DataFrame, change: Change) -> None:
         if change.stored is None:
             change.quarantine.screen(department_lines, DEPARTMENTS)
         parsed = EMPLOYEES.parse(lines).drop("birth_date", "last_name", "hire_date")
         employees = change.quarantine.sift(parsed, EMPLOYEES.name)
-        named = broadcast_lookup_join(employees, departments, "dept_no", dimension_order=["position"])
+        named = join_dimension(employees, names, "dept_no", "left").fillna({"dept_name": NOT_FOUND})
         change.append(named.drop("dept_no"))
 
     return keep_tables(employee_lines, output, {"employees": append_named}, interval)

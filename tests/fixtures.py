@@ -71,7 +71,7 @@ def small_tables() -> str:
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    """Sample tables with enough rows to judge estimates and models by."""
+    """Sample tables with enough rows to score estimates and models on."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -95,7 +95,14 @@ def _texts(dice: random.Random) -> list[str]:
     vocabulary = ["the"] * 12 + ["The", "cat", "CAT", "dog,", "owl", "a_b", "café", "1e3", '"q"', "back\\", "🎬", "ｗ"]
     vocabulary += [f"w{number}" for number in range(12)]
     texts = [" ".join(dice.choices(vocabulary, k=dice.randrange(14))) for _ in range(100)]
-    odd = ["", "  lead\tand\ftrail ", "one\x0bword no\xa0break", "line separator\x85 end ", "nul\x00 null", "x" * 9000]
+    odd = [
+        "",
+        "  lead\tand\ftrail ",
+        "one\x0bword no\xa0break",
+        "line\u2028separator\x85 end\u2028",
+        "nul\x00 null",
+        "x" * 9000,
+    ]
     return texts + odd + ["ПРИВЕТ мир 안녕"] * 6
 
 
@@ -103,7 +110,18 @@ def _count_files(dice: random.Random) -> dict[str, list[str]]:
     plain = [f"{dice.choice(['the', 'cat', 'CAT', 'gone', 'w1'])}\t{dice.randrange(1, 4)}" for _ in range(40)]
     good = ["\t5", '"q"\t+7', "pad\t  12 ", "minus\t-3", "zero\t-0", f"lead\t{'0' * 30}9", f"max\t{2**63 - 1}"]
     good += [f"min\t{-(2**63)}", f"big\t{2**62}", "two words\t1", "🎬\t1", "ｗ\t1"]
-    bad = ["", "no tab", "two\t1\t2", "end\t1\t", "point\t3.0", "none\t", f"over\t{2**63}", "wide\t３", "vt\t1\x0b", "sep\t1 "]
+    bad = [
+        "",
+        "no tab",
+        "two\t1\t2",
+        "end\t1\t",
+        "point\t3.0",
+        "none\t",
+        f"over\t{2**63}",
+        "wide\t３",
+        "vt\t1\x0b",
+        "sep\t1\u2028",
+    ]
     return {"counts-1.tsv": plain[:20] + good, "counts-2.tsv": plain[20:] + bad}
 
 
@@ -115,7 +133,8 @@ def _employee_files(dice: random.Random) -> dict[str, list[str]]:
         emp_no = dice.choice(["7", str(dice.randrange(70)), str(dice.randrange(70))])
         name = dice.choice(["Ada", "Bo", "", '"Cy"', "Di\tEl"])
         dept_no = dice.choice(["d1"] * 6 + ["d2", "d3", "d4", "d7", "d9", "D1", " d1", "", "d2,extra"])
-        return f"{emp_no},{dice.choice(dates)},{name},Kim,{dice.choice(['F', 'M', 'f', ''])},{dice.choice(dates)},{dept_no}"
+        born, gender, hired = dice.choice(dates), dice.choice(["F", "M", "f", ""]), dice.choice(dates)
+        return f"{emp_no},{born},{name},Kim,{gender},{hired},{dept_no}"
 
     files = {f"employees-{number}.csv": [line() for _ in range(50)] for number in range(4)}
     files["employees-4.csv"] = ["", "8,short", "9,a,b,c,d,e", ",,,,,,", "07,,Zed,,M,,d1"]
@@ -142,7 +161,7 @@ def _rating_files(dice: random.Random) -> dict[str, list[str]]:
     files["ratings-0.csv"] = ["userId,movieId,rating,timestamp", "userId", "userId,21,4.0,5", ""]
     files["ratings-3.csv"] = ["u1,21,NaN,1", "u1,21,5.5,1", "u1,21,0,1", "u1,21, 4,1", "u1,21,4.50,1", "u1,21"]
     files["ratings-5.csv"] += ["u1,22,4", "u1,22,3,1,x", ",22,2,1", "u1,,2,1", "u1,22,1,1609459200000", "u1,22,1,-5"]
-    files["ratings-5.csv"] += ["u1,22,4,007", "u1,22,4.0,7", "u1,22,4,7 ", *files["ratings-1.csv"][:5]]
+    files["ratings-5.csv"] += ["u1,22,4,007", "u1,22,4.0,7", "u1,22,4,7\u2028", *files["ratings-1.csv"][:5]]
     return files
 
 
@@ -157,10 +176,12 @@ def _ratings(dice: random.Random) -> list[tuple]:
     def rated(user_id: str, movie_id: str) -> tuple:
         burst = NEW_YEAR_2021 + 86_400 * dice.choice([-366, -1, 0, 3, 400, 800])
         # Ratings of some movies fall on times that models hold out, and those of the others do not.
-        second = sum(movie_id.encode()) % 5
-        return user_id, movie_id, dice.choice(RATING_SCALE + (4.0, 5.0) * 12), burst + 900 * dice.randrange(-4, 5) + second
+        burst += sum(movie_id.encode()) % 5
+        return user_id, movie_id, dice.choice(RATING_SCALE + (4.0, 5.0) * 12), burst + 900 * dice.randrange(-4, 5)
 
-    rows = [rated(f"u{user}", movie_id) for user in range(45) for movie_id in dice.sample(_MOVIE_IDS[:14], 3 + user % 10)]
+    rows = [
+        rated(f"u{user}", movie_id) for user in range(45) for movie_id in dice.sample(_MOVIE_IDS[:14], 3 + user % 10)
+    ]
     rows += [rated("busy", movie_id) for movie_id in _MOVIE_IDS + [f"x{number}" for number in range(200)]]
     rows += [rated(f"fan{user}", "1") for user in range(200)]
     rows += [("u1", "1", 4.0, NEW_YEAR_2021)] * 250 + [rated("u1", "1") for _ in range(40)]
@@ -171,14 +192,17 @@ def _ratings(dice: random.Random) -> list[tuple]:
 
 def _tags(dice: random.Random, ratings: list[tuple]) -> list[tuple]:
     texts = ["epic", "Epic ", " very  LONG ", "very long", "fun fun", "a", "b", "c", "", "\t", None]
+    delays = [-3601, -3600, -1, 0, 3600]
     rows = [
-        (user_id, movie_id, dice.choice(texts), rated_at and max(0, rated_at + dice.choice([-3601, -3600, -1, 0, 3600])))
+        (user_id, movie_id, dice.choice(texts), rated_at and max(0, rated_at + dice.choice(delays)))
         for user_id, movie_id, _, rated_at in dice.sample(ratings, 120)
     ]
-    return rows + rows[:5] + [(None, "1", "epic", 1), ("u1", None, "epic", 1), ("u1", "1", "epic", None), ("u1", "?", "a", 1)]
+    unmatched = [(None, "1", "epic", 1), ("u1", None, "epic", 1), ("u1", "1", "epic", None), ("u1", "?", "a", 1)]
+    return rows + rows[:5] + unmatched
 
 
 def _links() -> list[tuple]:
     chain = [(str(17 * place % 41), f"a{place // 2}", (place + 1) // 2) for place in range(1, 20)]
     crowd = [(f"x{number}", f"own{number}", 500) for number in range(14)]
-    return chain + crowd + [("s1", "", None), ("s2", "", None), ("s3", None, None), ("s4", "500", 501), ("s5", "own3", None)]
+    others = [("s1", "", None), ("s2", "", None), ("s3", None, None), ("s4", "500", 501), ("s5", "own3", None)]
+    return chain + crowd + others

@@ -29,13 +29,20 @@ def test_every_command_explains_itself(capsys):
 def test_a_job_runs_as_its_own_process(tmp_path):
     command = [sys.executable, "-m", "tallymill", "job", "count-words-with-counters"]
     paths = [write_files(tmp_path / "text", {"a": ["Cat cat!"]}), str(tmp_path / "counts")]
-    done = subprocess.run(command + paths, cwd=Path(tallymill.__file__).parents[1], capture_output=True, timeout=300, check=True)
+    done = subprocess.run(
+        command + paths, cwd=Path(tallymill.__file__).parents[1], capture_output=True, timeout=300, check=True
+    )
     assert json.loads(done.stdout) == {"WITH_SPECIAL_CHARACTER": 1, "WITHOUT_SPECIAL_CHARACTER": 1}
     assert read_lines(tmp_path / "counts") == ["cat\t1", "cat!\t1"]
 
 
 def test_failures_give_status_one(spark, tmp_path):
-    command = ["job", "sort-word-counts", write_files(tmp_path / "counts", {"a": ["cat\t1", "cat"]}), str(tmp_path / "out")]
+    command = [
+        "job",
+        "sort-word-counts",
+        write_files(tmp_path / "counts", {"a": ["cat\t1", "cat"]}),
+        str(tmp_path / "out"),
+    ]
     assert main([*command, "--strict"]) == 1
     assert main(command) == 0
     assert main(command) == 1

@@ -70,7 +70,9 @@ def test_percentiles(spark, tables):
         GROUP BY measure"""
     ordered = dict(sql_rows(tables, exact))
     reported = rows_of(estimates.approx_rating_percentiles(spark, tables))
-    assert sorted(row[:2] for row in reported) == [(name, pct) for name in sorted(ordered) for pct in estimates.PERCENTILES]
+    assert sorted(row[:2] for row in reported) == [
+        (name, pct) for name in sorted(ordered) for pct in estimates.PERCENTILES
+    ]
     for measure, pct, n_values, estimate in reported:
         assert n_values == len(ordered[measure])
         places = [place for place, value in enumerate(ordered[measure], start=1) if value == estimate]

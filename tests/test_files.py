@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import uuid
 from itertools import accumulate
 from pathlib import Path
 from types import SimpleNamespace
@@ -57,7 +58,9 @@ def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, splitting
 
 def test_offsets_count_carriage_returns_and_a_last_line_without_an_end(spark, tmp_path):
     (tmp_path / "dos").write_bytes(b"ab\r\n\r\nc")
-    assert_same_rows(scan_lines_with_offsets(spark, str(tmp_path)), [("dos", 1, 0, "ab"), ("dos", 2, 4, ""), ("dos", 3, 6, "c")])
+    assert_same_rows(
+        scan_lines_with_offsets(spark, str(tmp_path)), [("dos", 1, 0, "ab"), ("dos", 2, 4, ""), ("dos", 3, 6, "c")]
+    )
 
 
 def test_compressed_files_are_read_too(spark, tmp_path):
@@ -71,7 +74,10 @@ def test_key_value_files_with_another_separator(spark, tmp_path):
 
 
 def test_manifest_lists_visible_files(spark, tmp_path):
-    folders = [write_files(tmp_path / "my set", {"x": ["é", ""], "_SUCCESS": ["no"]}), write_files(tmp_path / "b", {"x": [""]})]
+    folders = [
+        write_files(tmp_path / "my set", {"x": ["é", ""], "_SUCCESS": ["no"]}),
+        write_files(tmp_path / "b", {"x": [""]}),
+    ]
     assert_same_rows(file_manifest(spark, folders), [("my set", "x", 4, 2), ("b", "x", 1, 1)])
 
 
@@ -87,7 +93,9 @@ def test_input_files_follow_folders_globs_and_escaped_names(spark, tmp_path):
 
 @pytest.mark.parametrize(("single_file", "splitting"), [(True, {}), (True, TINY_SPLITS), (False, {})])
 def test_ordered_lines_are_written_by_many_tasks(spark, tmp_path, single_file, splitting):
-    rows = spark.range(500).select((F.col("id") * 37 % 500).alias("n"), F.lit(None).alias("gap"), F.lit('"é"').alias("text"))
+    rows = spark.range(500).select(
+        (F.col("id") * 37 % 500).alias("n"), F.lit(None).alias("gap"), F.lit('"é"').alias("text")
+    )
     with settings(spark, MANY_PARTS | splitting | {"spark.sql.files.maxRecordsPerFile": "50"}):
         sink_key_value(rows, str(tmp_path / "o ut"), rows.columns, single_file=single_file, order_by=["n"])
     assert read_lines(tmp_path / "o ut") == [f'{number}\t\t"é"' for number in range(500)]
@@ -108,7 +116,9 @@ def test_parts_can_be_joined_as_one_stream(spark, tmp_path):
 
 
 def test_a_failed_write_leaves_nothing(spark, tmp_path):
-    rows = spark.range(0, 8, 1, 4).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("n"))
+    rows = spark.range(0, 8, 1, 4).select(
+        F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("lost")).alias("n")
+    )
     with pytest.raises(Exception, match="lost"):
         sink_key_value(rows, str(tmp_path / "out"), ["n"])
     assert not (tmp_path / "out").exists()
@@ -122,12 +132,13 @@ def test_an_output_that_appears_meanwhile_is_left_alone(spark, tmp_path):
 
 
 def test_a_loop_keeps_only_its_newest_step(spark):
-    loop = LoopState(spark, "doubling")
+    label = f"doubling-{uuid.uuid4().hex}"
+    loop = LoopState(spark, label)
     rows = spark.range(3)
     for _ in range(3):
         rows = loop.save(rows.select((F.col("id") * 2).alias("id")))
     assert_same_rows(rows, [(0,), (8,), (16,)])
-    assert sum(entry.name.startswith("doubling") for entry in Storage(spark).children(shared_folder(spark))) == 1
+    assert sum(entry.name.startswith(label) for entry in Storage(spark).children(shared_folder(spark))) == 1
 
 
 def _session_on(master: str, configured: str | None):

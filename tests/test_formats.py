@@ -10,7 +10,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, REJECT, VOTES, WORD_COUNTS, unpack_rejects
+from tallymill.sources.formats import (
+    DEPARTMENTS,
+    EMPLOYEES,
+    MOVIES,
+    RATINGS,
+    REJECT,
+    VOTES,
+    WORD_COUNTS,
+    unpack_rejects,
+)
 from tallymill.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of
 
@@ -21,7 +30,14 @@ def lines_of(spark, lines):
 
 # The malformed lines in this module are made up for the tests.
 STATUSES = {
-    WORD_COUNTS: {"a\t1": "ok", "\t-1 ": "ok", "": "blank", "a 1": "bad_shape", "a\t1\t2": "bad_value", "a\t": "bad_value"},
+    WORD_COUNTS: {
+        "a\t1": "ok",
+        "\t-1 ": "ok",
+        "": "blank",
+        "a 1": "bad_shape",
+        "a\t1\t2": "bad_value",
+        "a\t": "bad_value",
+    },
     EMPLOYEES: {",,,,,,": "ok", "1,2,3,4,5,6,7,8": "ok", "1,2,3,4,5,6": "bad_shape", " ": "bad_shape"},
     DEPARTMENTS: {"d1,": "ok", "d1": "bad_shape"},
     MOVIES: {
@@ -87,7 +103,7 @@ def test_one_pass_yields_the_records_and_every_copy_of_a_bad_line(spark, record_
     assert_same_rows(rejects, rows_of(record_format.rejects(lines)))
 
 
-_TEXT = st.text(st.sampled_from('a ,"\\\t é🎬'), max_size=6)
+_TEXT = st.text(st.sampled_from('a ,"\\\t\u2028é🎬'), max_size=6)
 
 
 @settings(max_examples=15, deadline=None, database=None, derandomize=True)

@@ -45,7 +45,9 @@ def test_clean_phrase(spark):
 
 def test_whole_numbers(spark):
     good = {"7": 7, " +7 ": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    check(spark, fields.whole_number, good | dict.fromkeys(["", "3.0", "1e3", "7\t", "7 ", "+ 7", "３", str(2**63)]))
+    check(
+        spark, fields.whole_number, good | dict.fromkeys(["", "3.0", "1e3", "7\t", "7\u2028", "+ 7", "３", str(2**63)])
+    )
 
 
 def test_dates_must_be_real_and_written_in_full(spark):

@@ -24,8 +24,24 @@ EMPLOYEES = [
     "2,1975-06-30,Bo,Lee,M,2001-09-15,d2",
     "3,1990-11-11,Cy,Park,M,2015-02-30,d999",
 ]
-MOVIES = ["movieId,title,genres", "1,Kite (1995),Saga", '2,"Harbor, The (2001)",Saga', "9,Nine,", "10,Ten,", "4,Unseen,"]
-RATINGS = ["userId,movieId,rating,timestamp", "1,1,4.0,5", "7,1,4.5,5", "8,2,4,5", "18,2,3.0,5", "1,9,5,5", "1,10,5,5", "1,25,2,5"]
+MOVIES = [
+    "movieId,title,genres",
+    "1,Kite (1995),Saga",
+    '2,"Harbor, The (2001)",Saga',
+    "9,Nine,",
+    "10,Ten,",
+    "4,Unseen,",
+]
+RATINGS = [
+    "userId,movieId,rating,timestamp",
+    "1,1,4.0,5",
+    "7,1,4.5,5",
+    "8,2,4,5",
+    "18,2,3.0,5",
+    "1,9,5,5",
+    "1,10,5,5",
+    "1,25,2,5",
+]
 
 
 @pytest.fixture
@@ -90,7 +106,10 @@ def test_unfinished_or_stale_counts_are_neither_used_nor_removed(spark, files, t
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
-        (employee_joins.look_up_departments, ["1 Ada F Design", "2 Bo M Accounts", "2 Bob M Accounts", "3 Cy M Not Found"]),
+        (
+            employee_joins.look_up_departments,
+            ["1 Ada F Design", "2 Bo M Accounts", "2 Bob M Accounts", "3 Cy M Not Found"],
+        ),
         (employee_joins.join_unique_employees, ["1 Ada F Design", "2 Bo M Accounts", "3 Cy M "]),
         (employee_joins.join_listed_departments, ["2 Bo M Accounts", "2 Bob M Accounts"]),
     ],
@@ -125,7 +144,9 @@ def test_ranking_from_csv_files(spark, files, tmp_path, output, ties, expected):
     assert sorted(read_lines(tmp_path / "averages")) == averages
 
 
-def test_ranking_reuses_finished_averages_unless_strict_mode_would_have_failed(spark, files, tmp_path, output, monkeypatch):
+def test_ranking_reuses_finished_averages_unless_strict_mode_would_have_failed(
+    spark, files, tmp_path, output, monkeypatch
+):
     paths = files("movies", MOVIES), files("ratings", [*RATINGS, "1,2,good,0"]), str(tmp_path / "averages")
     movie_rankings.average_movies(spark, *paths)
     monkeypatch.setattr(movie_rankings, "join_average", stop)

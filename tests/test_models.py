@@ -139,7 +139,9 @@ def test_segments_are_tight_and_all_used(spark, medium_tables):
 
 def test_segments_of_odd_rows(spark, odd_tables, as_if_huge):
     rows = rows_of(predictions.user_taste_clusters(spark, odd_tables))
-    assert_same_rows([row[:2] for row in rows], [(user_id, n) for user_id, (n, _) in genre_profiles(odd_tables).items()])
+    assert_same_rows(
+        [row[:2] for row in rows], [(user_id, n) for user_id, (n, _) in genre_profiles(odd_tables).items()]
+    )
     assert {row[2] for row in rows} <= set(range(8))
 
 
@@ -151,7 +153,9 @@ def test_genres_from_tags_beat_the_commonest_genre(spark, medium_tables):
     genres = dict(sql_rows(medium_tables, sql))
     held_out = {movie_id for movie_id, listed in genres.items() if listed and movie_id[-1] in "05"}
     rows = rows_of(predictions.predict_genre_from_tags(spark, medium_tables))
-    wanted = [(movie_id, movie_id in held_out) for movie_id, listed in genres.items() if not listed or movie_id in held_out]
+    wanted = [
+        (movie_id, movie_id in held_out) for movie_id, listed in genres.items() if not listed or movie_id in held_out
+    ]
     assert_same_rows([row[:2] for row in rows], wanted)
 
     training = Counter(genre for movie_id in genres.keys() - held_out for genre in genres[movie_id] or [])
@@ -168,7 +172,9 @@ def test_genres_of_held_out_movies_are_not_learnt(spark, tmp_path, training, exp
     movies = [*training, ("10", "", "Secret"), ("15", "", "Secret"), ("7", "", None), ("8", "", None)]
     tags = {"1": "epic", "2": " ", "3": "silly", "10": "SILLY hush", "15": "hush", "7": "", "8": None, "99": "epic"}
     tables = write_tables(tmp_path, movies=movies, movie_tags=[(None, *tag, None) for tag in tags.items()])
-    assert_same_rows(predictions.predict_genre_from_tags(spark, tables), zip(["10", "15", "7"], [True, True, False], expected))
+    assert_same_rows(
+        predictions.predict_genre_from_tags(spark, tables), zip(["10", "15", "7"], [True, True, False], expected)
+    )
 
 
 @pytest.fixture(scope="module")

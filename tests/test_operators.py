@@ -38,7 +38,9 @@ def test_sums_pass_32_bits_and_survive_large_terms_that_cancel(spark):
 
 
 def test_last_by_key(spark):
-    rows = spark.createDataFrame([("z", "a", 1), ("x", "a", 2), ("y", "a", 2), (None, None, 0)], "v string, key string, n int")
+    rows = spark.createDataFrame(
+        [("z", "a", 1), ("x", "a", 2), ("y", "a", 2), (None, None, 0)], "v string, key string, n int"
+    )
     assert_same_rows(aggregates.last_by_key(rows, "key", ["n"]), [("y", "a", 2), (None, None, 0)])
     assert_same_rows(aggregates.last_by_key(rows, "key", [-F.col("n")]), [("z", "a", 1), (None, None, 0)])
     assert_same_rows(aggregates.last_by_key(rows, "key"), [("z", "a", 1), (None, None, 0)])
@@ -47,8 +49,9 @@ def test_last_by_key(spark):
 
 @pytest.mark.parametrize("count", ["3.0", ""])
 def test_swapping_fails_on_text_that_is_no_whole_number(spark, count):
+    pairs = spark.createDataFrame([("cat", count)], "word string, cnt string")
     with pytest.raises(PySparkException, match="Not a 64-bit integer"):
-        records.swap_key_value(spark.createDataFrame([("cat", count)], "word string, cnt string"), "word", "cnt").collect()
+        records.swap_key_value(pairs, "word", "cnt").collect()
 
 
 def test_the_three_joins_agree_on_clean_keys(spark, either_scale):
@@ -63,14 +66,18 @@ def test_the_three_joins_agree_on_clean_keys(spark, either_scale):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, as_if_huge, how):
-    facts = spark.createDataFrame([(key, 1) for key in ["hot"] * 20 + [None] * 20 + ["lost"] * 20 + ["cold"]], "key string, n int")
+    facts = spark.createDataFrame(
+        [(key, 1) for key in ["hot"] * 20 + [None] * 20 + ["lost"] * 20 + ["cold"]], "key string, n int"
+    )
     dimension = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold", 3), (None, 4)], "key string, value int")
     assert_same_rows(joins.salted_join(facts, dimension, "key", how), rows_of(facts.join(dimension, "key", how)))
 
 
 def test_averages_of_unrated_and_unlisted_items(spark):
     items = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", "Unseen")], "id string, title string")
-    ratings = spark.createDataFrame([("1", 4.0), ("1", 4.5), ("2", 4.0), ("2", 3.0), ("01", 2.0)], "id string, stars double")
+    ratings = spark.createDataFrame(
+        [("1", 4.0), ("1", 4.5), ("2", 4.0), ("2", 3.0), ("01", 2.0)], "id string, stars double"
+    )
     listed = [("1", "A", 4.25), ("2", "A", 3.5), ("3", "Unseen", 0.0)]
     assert_same_rows(joins.join_average(items, ratings, "id", "stars"), listed)
     assert_same_rows(joins.join_average(items, ratings, "id", "stars", keep_orphans=True), [*listed, ("01", None, 2.0)])
@@ -130,7 +137,9 @@ def test_copies_get_different_numbers(spark, as_if_huge):
 def test_ordered_blocks_and_whole_groups(spark, events, either_scale):
     rows = event_frame(spark, events)
     whole = [(key, [time for time, _ in pairs]) for key, pairs in in_order(events)]
-    blocks = [(key, start // 7 + 1, times[start : start + 7]) for key, times in whole for start in range(0, len(times), 7)]
+    blocks = [
+        (key, start // 7 + 1, times[start : start + 7]) for key, times in whole for start in range(0, len(times), 7)
+    ]
     assert_same_rows(windows.collect_in_order(rows, "key", ["time"]).select("key", "items.time"), whole)
     assert_same_rows(windows.ordered_blocks(rows, "key", ["time"], 7).select("key", "block_no", "items.time"), blocks)
 
@@ -145,7 +154,9 @@ def test_runs_of_equal_values(spark, events, either_scale):
 
 
 def test_as_of_join(spark, either_scale):
-    states = spark.createDataFrame([("k", 10, 1), ("k", 10, 2), ("k", 20, 0), ("k", None, 9), (None, 0, 9)], "key string, since int, state int")
+    states = spark.createDataFrame(
+        [("k", 10, 1), ("k", 10, 2), ("k", 20, 0), ("k", None, 9), (None, 0, 9)], "key string, since int, state int"
+    )
     asked = [("k", 9), ("k", 10), ("k", 10), ("k", 19), ("k", 99), ("k", None), (None, 5), ("other", 50)]
     found = [(None, None), (10, 2), (10, 2), (10, 2), (20, 0), (None, None), (None, None), (None, None)]
     joined = temporal.as_of_join(spark.createDataFrame(asked, "key string, at int"), states, "key", "at", "since")
@@ -156,7 +167,9 @@ def test_as_of_join(spark, either_scale):
 def test_interval_join(spark, events, as_if_huge, within):
     rows = event_frame(spark, events).drop("value")
     pairs = temporal.interval_join(rows, rows.toDF("key", "other_time"), "key", "time", "other_time", within)
-    expected = [(a[0], a[1], b[1]) for a in events for b in events if a[0] and a[0] == b[0] and abs(a[1] - b[1]) <= within]
+    expected = [
+        (a[0], a[1], b[1]) for a in events for b in events if a[0] and a[0] == b[0] and abs(a[1] - b[1]) <= within
+    ]
     assert_same_rows(pairs, expected)
 
 
@@ -172,7 +185,9 @@ def baskets() -> dict[int, dict[int, float]]:
     """Weighted items per group: six very large groups, many small ones, and some near copies."""
     dice = random.Random(2)
     sizes = [45, 44, 40, 30, 30, 20] + [dice.randrange(1, 9) for _ in range(60)]
-    groups = [{item: dice.choice([0.5, 2.0, 3.0]) for item in dice.sample(range(max(size + 5, 12)), size)} for size in sizes]
+    groups = [
+        {item: dice.choice([0.5, 2.0, 3.0]) for item in dice.sample(range(max(size + 5, 12)), size)} for size in sizes
+    ]
     return dict(enumerate(groups + groups[-3:]))
 
 

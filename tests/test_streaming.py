@@ -85,7 +85,11 @@ def test_employee_lines_are_appended_once_and_bad_ones_set_aside(feed):
     start().awaitTermination()
     feed.arrive(employee_lines=lines("b", "short", "2,,Bo,,M,,d9"))
     feed.run_with_a_stop(start)
-    expected = [("a", 1, "1", "Ada", "F", "Studio"), ("a", 2, "1", "Ada", "F", "Studio"), ("b", 2, "2", "Bo", "M", "Not Found")]
+    expected = [
+        ("a", 1, "1", "Ada", "F", "Studio"),
+        ("a", 2, "1", "Ada", "F", "Studio"),
+        ("b", 2, "2", "Bo", "M", "Not Found"),
+    ]
     assert_same_rows(feed.table("employees"), expected)
     rejected = StoredTable(feed.spark, f"{feed.output}/employees").rejected("employees")
     assert_same_rows(rejected, [("b", 1, "short", "bad_shape")])
@@ -101,7 +105,9 @@ def test_resent_ratings_are_dropped_however_old(feed):
     feed.run_with_a_stop(start)
     feed.arrive(rating_lines=lines("c", "nothing good"))
     start().awaitTermination()
-    assert_same_rows(feed.table("ratings").drop("month"), [("u", "1", 4.0, 5), ("u", "01", 4.0, 5), ("u", "1", 4.0, 1_700_000_000)])
+    assert_same_rows(
+        feed.table("ratings").drop("month"), [("u", "1", 4.0, 5), ("u", "01", 4.0, 5), ("u", "1", 4.0, 1_700_000_000)]
+    )
 
 
 def test_the_top_list_is_replaced_as_a_whole(feed):
@@ -163,7 +169,10 @@ def test_tags_and_ratings_meet_whichever_comes_first(feed):
     early_tag, late_tag = ("a", "1", None, old_year), ("b", "1", "late", new_year)
     feed.arrive(movie_tags=[early_tag, early_tag, (None, "1", "x", 0)], ratings=[("b", "1", 2.0, old_year)])
     start().awaitTermination()
-    feed.arrive(movie_tags=[late_tag], ratings=[("a", "1", 4.0, new_year), ("a", "1", 5.0, new_year + 1), ("b", "1", 1.0, new_year)])
+    feed.arrive(
+        movie_tags=[late_tag],
+        ratings=[("a", "1", 4.0, new_year), ("a", "1", 5.0, new_year + 1), ("b", "1", 1.0, new_year)],
+    )
     feed.run_with_a_stop(start)
     expected = [(*early_tag, 4.0, new_year)] * 2 + [(*late_tag, 2.0, old_year), (*late_tag, 1.0, new_year)]
     assert_same_rows(feed.table("pairs"), expected)

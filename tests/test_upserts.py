@@ -22,7 +22,8 @@ def table(tmp_path) -> str:
 def deliver(tmp_path):
     """A function that writes each list of lines as one delivery, with later ones under greater file names."""
     return lambda *deliveries: [
-        write_files(tmp_path / f"delivery{number}", {f"file [{number}].csv": lines}) for number, lines in enumerate(deliveries)
+        write_files(tmp_path / f"delivery{number}", {f"file [{number}].csv": lines})
+        for number, lines in enumerate(deliveries)
     ]
 
 
@@ -53,7 +54,12 @@ def test_catalog_outcomes_compare_with_the_starting_table(spark, tmp_path, table
     upserts.start_catalog(spark, str(tmp_path / "movies.parquet"), table)
     for delivery in deliver(["1,Changed,Saga", "4,New,"], ["1,Z,Saga", "1,A,Saga", "2,,", "4,Newer,"])[::order]:
         result = upserts.merge_catalog(spark, delivery, table)
-    expected = [("1", "A", "Saga", "unchanged"), ("2", "", "", "updated"), ("3", "C", None, "unchanged"), ("4", "Newer", "", "inserted")]
+    expected = [
+        ("1", "A", "Saga", "unchanged"),
+        ("2", "", "", "updated"),
+        ("3", "C", None, "unchanged"),
+        ("4", "Newer", "", "inserted"),
+    ]
     assert_same_rows(result.rows.select("movie_id", "title", "genres", "outcome"), expected)
 
 
@@ -75,9 +81,14 @@ def test_each_file_counts_once_however_deliveries_overlap(spark, tmp_path, table
     first, second = deliver(["a,1,4,1", "a,1,4,1", "bad"], ["a,7,2,1"])
     upserts.start_movie_totals(spark, rating_log, table)
     upserts.merge_movie_totals(spark, first, table)
-    assert upserts.merge_movie_totals(spark, [first, second], table).counters == {"files_applied": 1, "files_skipped": 1}
+    assert upserts.merge_movie_totals(spark, [first, second], table).counters == {
+        "files_applied": 1,
+        "files_skipped": 1,
+    }
     resent = write_files(tmp_path / "resent", {"file [1].csv": ["a,7,2,1"]})
-    totals = upserts.merge_movie_totals(spark, resent, table).rows.select("movie_id", "n_ratings", "n_added", "avg_rating")
+    totals = upserts.merge_movie_totals(spark, resent, table).rows.select(
+        "movie_id", "n_ratings", "n_added", "avg_rating"
+    )
     assert_same_rows(totals, [("1", 5, 2, 3.6), ("2", 1, 0, 1.0), ("7", 1, 1, 2.0)])
     assert StoredTable(spark, table).rejected("ratings").count() == 1
     assert StoredTable(spark, table).last_update().count() == 1
