@@ -78,7 +78,7 @@ def nearest_words(vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> Dat
 
 def _associations(texts: DataFrame, text: str, vocabulary: DataFrame, window: int) -> DataFrame:
     """The symmetric matrix of positive pointwise mutual information, as one sparse row per ``word_no``."""
-    pairs, numbers = adjacent_words(texts, text, window), Dimension.measure(vocabulary.select("word", "word_no"))
+    pairs, numbers = adjacent_words(texts, text, window), Dimension.of(vocabulary.select("word", "word_no"))
     for word, number in (("first_word", "item"), ("second_word", "other")):
         pairs = join_dimension(pairs, numbers.renamed(word, number), word)
     one_way = count_by_key(pairs, ["item", "other"], "cnt")

@@ -1,20 +1,34 @@
-"""Items that many groups have in common, such as movies that the same users rated. All counts are exact."""
+"""Pairs of items that many groups have in common, such as movies that the same users rated. Counts are exact.
+
+This is the product of a sparse matrix with its transpose, computed by stripes (Lin and Dyer, Data-Intensive
+Text Processing, 2010) so that a group's pairs never become rows. An item's stripe in a group is one packed
+array of its partners there. All stripes of an item meet in a task, which adds them up and hands on only the
+frequent pairs. Items are numbered from the rarest, and a pair is counted at its rarer item, so an item
+that nearly every group has gets no stripes at all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import Dimension, join_dimension, salted_join
+from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k
+from tallymill.operators.skew import SALT, HotKeys, repeat_rows
+from tallymill.operators.windows import ordered_blocks
 from tallymill.session import shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
 
-# Each unexpanded group takes one column of a lookup table.
-_MAX_UNEXPANDED = 16
+# Each group that is set apart takes one place in the arrays of a lookup table.
+_MAX_SET_APART = 16
+_TILE = ["group", "block_no"]
 
 
 def frequent_pairs(
@@ -25,52 +39,31 @@ def frequent_pairs(
     ``n_common`` counts those groups and ``dot`` sums the products of the two weights in them. ``members``
     has one row per group and item, and is read more than once.
 
-    This is the product of a sparse matrix with its transpose, kept from growing with the square of a
-    group in three ways. Items in too few groups are dropped first. The largest groups are never expanded:
-    fewer than ``min_groups`` of them cannot make a pair frequent, so they are only looked up for the pairs
-    that other groups bring. Any further large group is cut into tiles that go to different tasks.
+    Large groups are cut into tiles that go to different tasks. The very largest get no stripes: fewer than
+    ``min_groups`` of them cannot make a pair frequent, so they are only looked up for the pairs of the others.
     """
     members = members.select(
         as_column(group).alias("group"),
-        as_column(item).alias("item"),
-        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-    )
-    common_items = count_by_key(members, "item", "n").where(F.col("n") >= min_groups).select("item")
-    members = materialize(join_dimension(members, common_items, "item", "left_semi"))
-
-    tile = tile_size(members.sparkSession)
-    large = materialize(count_by_key(members, "group", "size").where(F.col("size") > tile))
-    if not (n_large := large.count()):
-        return _tiled_product(members.withColumn("n_tiles", F.lit(1)), min_groups)
-
-    n_unexpanded = min(n_large, min_groups - 1, _MAX_UNEXPANDED)
-    largest = top_k(large, "size", "group", n_unexpanded).select("group", "pos")
-    layout = large.join(largest, "group", "left").select("group", "pos", F.ceil(F.col("size") / tile).alias("n_tiles"))
-    members = join_dimension(members, layout, "group", "left").fillna({"n_tiles": 1})
-    pairs = _tiled_product(members.where(F.col("pos").isNull()), min_groups - n_unexpanded)
-    if n_unexpanded:
-        pairs = _add_largest_groups(materialize(pairs), members.where(F.col("pos").isNotNull()), n_unexpanded)
-    return pairs.where(F.col("n_common") >= min_groups)
-
-
-def frequent_triples(members: DataFrame, group: str, item: str, pairs: DataFrame, min_groups: int) -> DataFrame:
-    """The sorted arrays ``items`` of three that share ``n_common`` >= ``min_groups`` groups.
-
-    ``pairs`` are the frequent pairs, with each item's own number of groups as ``n_item`` and ``n_other``.
-    Every triple is found once, from its rarest item: it is two frequent pairs led by that item which occur
-    together often. An item that nearly every group has leads no pair, so it multiplies nothing.
-    """
-    by_rarity = F.sort_array(
-        F.array(*[F.struct(F.col(f"n_{side}").alias("n"), F.col(side).alias("id")) for side in ("item", "other")])
-    )["id"]
-    led = pairs.select(by_rarity[0].alias("lead"), by_rarity[1].alias("partner"))
-    members = members.select(F.col(group).alias("group"), F.col(item).alias("partner"))
-    held = salted_join(members.withColumnRenamed("partner", "lead"), led, "lead").join(
-        members, ["group", "partner"], "left_semi"
+        as_column(item).alias("name"),
+        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
-    together = frequent_pairs(materialize(held), F.struct("group", "lead"), F.struct("lead", "partner"), min_groups)
-    items = F.sort_array(F.array("item.lead", "item.partner", "other.partner"))
-    return together.select(items.alias("items"), "n_common")
+    common = count_by_key(members, "name", "n").where(F.col("n") >= min_groups).orderBy("n", "name")
+    numbers = Dimension.of(common.select(F.monotonically_increasing_id().alias("item"), "name"))
+    members = join_dimension(members, numbers, "name").drop("name")
+    tiles = materialize(ordered_blocks(members, "group", ["item", "weight"], tile_size(members.sparkSession)))
+
+    large = count_by_key(tiles.where(F.col("block_no") > 1), "group", "size")
+    apart = materialize(top_k(large, "size", "group", min(min_groups - 1, _MAX_SET_APART)).drop("size"))
+    if n_apart := apart.count():
+        tiles = tiles.join(F.broadcast(apart), "group", "left")
+        pairs = _sum_stripes(tiles.where(F.isnull("pos")).drop("pos"), min_groups - n_apart)
+        pairs = _add_groups(pairs, tiles.where(F.isnotnull("pos")), n_apart).where(F.col("n_common") >= min_groups)
+    else:
+        pairs = _sum_stripes(tiles, min_groups)
+
+    names = ["name_item", "name_other"]
+    named = with_item_values(pairs, numbers, "name")
+    return named.select(F.least(*names).alias("item"), F.greatest(*names).alias("other"), "n_common", "dot")
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
@@ -79,59 +72,79 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(F.struct("item", "other"), backwards)), *pairs.drop("item", "other").columns)
 
 
-def with_item_values(pairs: DataFrame, values: DataFrame, prefix: str, how: str = "inner") -> DataFrame:
+def with_item_values(pairs: DataFrame, values: DataFrame | Dimension, prefix: str, how: str = "inner") -> DataFrame:
     """Look both items of each pair up in ``values`` (item, value), as ``<prefix>_item`` and ``<prefix>_other``."""
-    lookup = Dimension.measure(materialize(values))
+    lookup = Dimension.of(values)
     for side in ("item", "other"):
         pairs = join_dimension(pairs, lookup.renamed(side, f"{prefix}_{side}"), side, how)
     return pairs
 
 
-def association_rules(members: DataFrame, group: str, item: str, min_groups: int, min_confidence: float) -> DataFrame:
-    """Rules from the one or two items ``if_items`` to ``then_item``, with ``n_common``, confidence and lift."""
-    singles = materialize(count_by_key(members, item, "n"))
-    pairs = materialize(frequent_pairs(members, group, item, min_groups))
-    triples = frequent_triples(members, group, item, with_item_values(pairs, singles, "n"), min_groups)
-    pair_sets = pairs.select(F.array("item", "other").alias("items"), "n_common")
-
-    rules = materialize(pair_sets.unionByName(triples)).withColumn("then_item", F.explode("items"))
-    rules = rules.withColumn("if_items", F.array_remove("items", F.col("then_item")))
-    conditions = singles.select(F.array(item), "n").union(pair_sets).toDF("if_items", "n_if")
-    rules = join_dimension(rules, conditions, "if_items").withColumn("confidence", F.col("n_common") / F.col("n_if"))
-    rules = rules.where(F.col("confidence") >= min_confidence)
-    rules = join_dimension(rules, singles.toDF("then_item", "n_then"), "then_item")
-    n_groups = members.agg(F.count_distinct(group)).scalar()
-    lift = F.col("confidence") / (F.col("n_then") / n_groups)
-    return rules.select("if_items", "then_item", "n_common", "confidence", lift.alias("lift"))
-
-
-def _tiled_product(members: DataFrame, min_groups: int) -> DataFrame:
-    """Sum, per pair of items, over the groups that hold both. Each pair of a group's tiles is a join key."""
-    own_tile = F.pmod(F.xxhash64("item"), F.col("n_tiles"))
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_tiles") - 1))
-    block = ["group", "row", "column"]
-
-    def side(item: str, weight: str, row: Column, column: Column) -> DataFrame:
-        cells = members.select(
-            "group", F.col("item").alias(item), F.col("weight").alias(weight), row.alias("row"), column.alias("column")
-        )
-        # A fixed number of partitions, because Spark would size them by this input and not by the join's output.
-        return cells.repartition(shuffle_partitions(members.sparkSession), *block)
-
-    return (
-        side("item", "weight", own_tile, every_tile)
-        .join(side("other", "other_weight", every_tile, own_tile).hint("merge"), block)
-        .where(F.col("item") < F.col("other"))
-        .groupBy("item", "other")
-        .agg(F.count("*").alias("n_common"), F.sum(F.col("weight") * F.col("other_weight")).alias("dot"))
-        .where(F.col("n_common") >= min_groups)
-    )
+def _stripes(tiles: DataFrame) -> DataFrame:
+    """Each ``lead`` (item, weight) with the rest of its tile as ``partners``, and again with each later tile."""
+    rest = F.slice("items", F.col("place") + 2, F.size("items"))
+    within = tiles.select("items", F.posexplode("items").alias("place", "lead")).select("lead", rest.alias("partners"))
+    within, later = within.where(F.size("partners") > 0), tiles.where(F.col("block_no") > 1)
+    if later.isEmpty():
+        return within
+    copies = repeat_rows(later, F.col("block_no") - 1, "earlier_no").select("group", "earlier_no", "items")
+    meetings = tiles.join(copies.toDF(*_TILE, "partners").hint("merge"), _TILE)
+    return within.union(meetings.select(F.explode("items").alias("lead"), "partners"))
+
 
+def _sum_stripes(tiles: DataFrame, min_groups: int) -> DataFrame:
+    """The saved pairs of item numbers that at least ``min_groups`` of the tiled groups hold.
 
-def _add_largest_groups(pairs: DataFrame, members: DataFrame, n_groups: int) -> DataFrame:
-    """Add to each pair what the few unexpanded groups, numbered by ``pos``, contribute to it."""
+    The stripes of a hot item are shared by many tasks, whose partial sums are all kept and added up after.
+    """
+    stripes = _stripes(tiles).select(
+        "lead.item", "lead.weight", F.col("partners.item").alias("others"), F.col("partners.weight").alias("weights")
+    )
+    hot_items = HotKeys(stripes, "item")
+    sums = (
+        hot_items.scatter(stripes)
+        .withColumn("least", F.when(hot_items.is_hot, 1).otherwise(min_groups))
+        .repartition(shuffle_partitions(tiles.sparkSession), "item", SALT)
+        .sortWithinPartitions("item")
+        .mapInArrow(_stripe_adder(), "item bigint, other bigint, n_common bigint, dot double")
+    )
+    if hot_items:
+        sums = sums.groupBy("item", "other").agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
+    return materialize(sums.where(F.col("n_common") >= min_groups))
+
+
+def _stripe_adder():
+    """The task's part: add up stripes that are sorted by item, holding only the last item's sums between batches."""
+
+    def frequent(sums: pa.Table) -> list[pa.RecordBatch]:
+        return sums.filter(pc.greater_equal(sums["n_common"], sums["least"])).drop_columns("least").to_batches()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for stripes in batches:
+            leads = stripes.select(["item", "weight", "least"]).take(pc.list_parent_indices(stripes["others"]))
+            terms = {
+                "item": leads["item"],
+                "other": stripes["others"].flatten(),
+                "least": leads["least"],
+                "n_common": pa.repeat(1, len(leads)),
+                "dot": pc.multiply(leads["weight"], stripes["weights"].flatten()),
+            }
+            cells = pa.concat_tables([*unfinished, pa.table(terms)]).group_by(["item", "other", "least"], False)
+            sums = cells.aggregate([("n_common", "sum"), ("dot", "sum")]).rename_columns(list(terms))
+            is_last = pc.equal(sums["item"], stripes["item"][-1])
+            unfinished = [sums.filter(is_last)]
+            yield from frequent(sums.filter(pc.invert(is_last)))
+        for sums in unfinished:
+            yield from frequent(sums)
+
+    return add_up
+
+
+def _add_groups(pairs: DataFrame, tiles: DataFrame, n_groups: int) -> DataFrame:
+    """Add to each pair what the few groups that were set apart, numbered by ``pos``, contribute to it."""
     by_group = [F.max(F.when(F.col("pos") == place + 1, F.col("weight"))) for place in range(n_groups)]
-    weights = members.groupBy("item").agg(F.array(*by_group))
+    weights = tiles.select("pos", F.inline("items")).groupBy("item").agg(F.array(*by_group))
     products = [F.col("weights_item")[place] * F.col("weights_other")[place] for place in range(n_groups)]
     return with_item_values(pairs, weights, "weights", "left").select(
         "item",

@@ -25,9 +25,12 @@ class Dimension:
     is_small: bool
 
     @classmethod
-    def measure(cls, saved_rows: DataFrame) -> Dimension:
-        """Measure rows that are saved already, so that those measured are those that will be sent."""
-        return cls(saved_rows, fits_broadcast(saved_rows))
+    def of(cls, rows: DataFrame | Dimension) -> Dimension:
+        """Save and measure ``rows`` unless that is done, so that those measured are those that will be sent."""
+        if isinstance(rows, Dimension):
+            return rows
+        saved = materialize(rows)
+        return cls(saved, fits_broadcast(saved))
 
     def renamed(self, *columns: str) -> Dimension:
         """The same rows under other column names."""
@@ -41,8 +44,7 @@ def join_dimension(
 
     A large one is joined by ``strategy``, even where Spark's estimate from its compressed source is small.
     """
-    if not isinstance(dimension, Dimension):
-        dimension = Dimension.measure(materialize(dimension))
+    dimension = Dimension.of(dimension)
     if dimension.is_small:
         return facts.join(F.broadcast(dimension.rows), as_list(on), how)
     return salted_join(facts, dimension.rows, on, how, strategy)

@@ -83,7 +83,8 @@ class HotKeys:
         number it stays the same when a lost task is run again on rows that arrive in another order.
         """
         hashable = [field.name for field in rows.schema if "map<" not in field.dataType.simpleString()]
-        return rows.withColumn(SALT, F.pmod(F.hash(F.spark_partition_id(), *hashable), self._n_pieces))
+        piece = F.pmod(F.hash(F.spark_partition_id(), *hashable), self._n_pieces)
+        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat the rows of each hot key once for every salt that ``scatter`` can give it."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.operators.cooccurrence import association_rules, both_ways, frequent_pairs, with_item_values
+from tallymill.operators.cooccurrence import both_ways, frequent_pairs, with_item_values
 from tallymill.operators.joins import join_dimension
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE, likes
+from tallymill.operators.rules import association_rules
 from tallymill.operators.similar_sets import similar_sets
 from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize

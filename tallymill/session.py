@@ -77,7 +77,7 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def tile_size(spark: SparkSession) -> int:
-    """The most members of one group that a task matches with each other when counting co-occurrences."""
+    """The most members of one group that are packed into one row when counting co-occurrences."""
     return int(spark.conf.get(TILE_SIZE, "512"))
 
 

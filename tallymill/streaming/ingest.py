@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.operators.aggregates import last_by_key
 from tallymill.operators.joins import NOT_FOUND, Dimension, join_dimension
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, RATINGS, REJECT
-from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import Change
 from tallymill.sources.tables import positioned
 from tallymill.streaming.history import near_in_time, with_month
@@ -20,7 +19,7 @@ def keep_named_employees(
 ) -> StreamingQuery:
     """Append employee lines to 'employees' with the name that the fixed department lines give, or 'Not Found'."""
     departments = last_by_key(DEPARTMENTS.records(positioned(department_lines)), "dept_no", ["position"])
-    names = Dimension.measure(materialize(departments.select(*DEPARTMENTS.columns)))
+    names = Dimension.of(departments.select(*DEPARTMENTS.columns))
 
     def append_named(lines: DataFrame, change: Change) -> None:
         if change.stored is None:

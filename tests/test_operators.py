@@ -203,10 +203,17 @@ def test_frequent_pairs_are_exact_with_large_groups(spark, baskets, as_if_huge,
         for pair in combinations(sorted(items), 2):
             counts[pair] += 1
             dots[pair] += items[pair[0]] * items[pair[1]]
-    pairs = frequent_pairs(basket_frame(spark, baskets), "basket", "product", min_groups, "weight")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        pairs = frequent_pairs(basket_frame(spark, baskets), "basket", "product", min_groups, "weight")
     assert_same_rows(pairs, [(*pair, count, dots[pair]) for pair, count in counts.items() if count >= min_groups])
 
 
+def test_the_partial_sums_of_hot_items_are_added_up(spark, as_if_huge):
+    baskets = {group: {0: 1.0, 1: 2.0, 2 + group: 1.0, 3 + group: 0.5} for group in range(40)}
+    pairs = frequent_pairs(basket_frame(spark, baskets), "basket", "product", 40, "weight")
+    assert_same_rows(pairs, [(0, 1, 40, 80.0)])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 1.0])
 def test_no_similar_pair_of_sets_is_missed(spark, baskets, threshold):
     expected = []
