@@ -62,6 +62,7 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--output", help="new folder for the report as Parquet (default: show its start)")
     for command in commands("stream", "keep tables current as files arrive", catalog.STREAMS, _run_stream).values():
         command.add_argument("--files-per-batch", type=int, help="default: all that have arrived")
+        command.add_argument("--raw", action="store_true", help="lines arrive as text files, not as Parquet")
     commands("table", "look at a stored table", (show, history, unused), _run_plain)
     return parser
 
@@ -135,10 +136,10 @@ def _run_report(spark: SparkSession, report: Callable, arguments: dict[str, Any]
 
 
 def _run_stream(spark: SparkSession, stream: Callable, arguments: dict[str, Any]) -> None:
-    files_per_batch = arguments.pop("files_per_batch")
+    files_per_batch, raw = arguments.pop("files_per_batch"), arguments.pop("raw")
     for table in arguments.keys() & SCHEMAS.keys():
         if table in _FIXED_INPUTS:
             arguments[table] = spark.read.schema(SCHEMAS[table]).parquet(arguments[table])
         else:
-            arguments[table] = read_stream(spark, arguments[table], table, files_per_batch)
+            arguments[table] = read_stream(spark, arguments[table], table, files_per_batch, raw)
     stream(**arguments).awaitTermination()

@@ -34,12 +34,13 @@ def embed_items(graph: Bipartite, axes: Sequence[str], n_steps: int = 3, seed: i
 
 def to_unit_length(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Scale each vector to length one. A zero vector stays as it is."""
-    measured = vectors.withColumn("_length", F.sqrt(_dot(axes, [F.col(axis) for axis in axes])))
-    return measured.withColumns({axis: ratio(axis, "_length") for axis in axes}).drop("_length")
+    measured = vectors.withColumn("_scale", ratio(F.lit(1), F.sqrt(_dot(axes, axes))))
+    return measured.withColumns({axis: _dot([axis], ["_scale"]) for axis in axes}).drop("_scale")
 
 
-def _dot(axes: Sequence[str], weights: Sequence[Column | float]) -> Column:
-    return sum(F.col(axis) * weight for axis, weight in zip(axes, weights))
+def _dot(axes: Sequence[str], weights: Sequence[str]) -> Column:
+    """A sum of products of SQL terms. As one text it takes one call to Spark, not several per term."""
+    return F.expr(" + ".join(f"{axis} * {weight}" for axis, weight in zip(axes, weights)))
 
 
 def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -56,5 +57,6 @@ def _whiten(vectors: DataFrame, axes: Sequence[str]) -> DataFrame:
     variances, directions = np.linalg.eigh(by_axis[:, 2:])
     kept = variances > _SMALLEST_VARIANCE
     basis = directions * kept / np.sqrt(np.where(kept, variances, 1.0))
-    new_axes = zip(axes, basis.T.tolist(), (by_axis[:, 1] @ basis).tolist())
-    return vectors.withColumns({axis: _dot(axes, weights) - centre for axis, weights, centre in new_axes})
+    centred = [f"({axis} - {mean:.17e})" for axis, mean in zip(axes, by_axis[:, 1])]
+    weights = [[f"{weight:.17e}" for weight in direction] for direction in basis.T]
+    return vectors.withColumns({axis: _dot(centred, direction) for axis, direction in zip(axes, weights)})

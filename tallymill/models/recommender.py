@@ -28,7 +28,7 @@ from tallymill.sources.scratch import materialize
 
 N_LEADING_MOVIES = 4096
 
-_USERS_PER_BLOCK = 256
+_USERS_PER_BLOCK = 64
 _LISTS = "user_id string, pos bigint, movie_id string, score double"
 
 
@@ -67,8 +67,10 @@ class Recommender:
             return self.ratings.sparkSession.createDataFrame([], _LISTS)
 
         rated = join_dimension(self.ratings, leading.select("movie_id", "place"), "movie_id")
-        users = self.users.where(F.col("n_rated") >= min_ratings).join(
-            rated.groupBy("user_id").agg(F.collect_list("place").alias("rated_places")), "user_id", "left"
+        users = (
+            self.users.where(F.col("n_rated") >= min_ratings)
+            .join(rated.groupBy("user_id").agg(F.collect_list("place").alias("rated_places")), "user_id", "left")
+            .withColumn("rated_places", F.coalesce("rated_places", F.array()))
         )
         deepest = F.least(
             reach * (F.col("n_rated") + k), reach / F.get("scores", k - 1), F.lit(self.movies.count())
@@ -106,28 +108,26 @@ def _best_leading(users: DataFrame, leading: pd.DataFrame, k: int, reach: float)
     shared = users.sparkSession.sparkContext.broadcast((leading["movie_id"].to_numpy(), np.stack(leading["traits"])))
     k = min(k, len(leading))
 
-    def best_of(block: pd.DataFrame) -> pd.DataFrame:
+    def best_of(tastes: np.ndarray, rated_places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         movie_ids, traits = shared.value
-        matches = (np.stack(block["taste"]) @ traits.T).clip(min=0)
-        log_scores = matches * np.log(reach) - np.log(np.arange(1, len(traits) + 1))
-        for row, places in zip(log_scores, block["rated_places"]):
-            if places is not None:
-                row[places - 1] = -np.inf
-        best = np.argpartition(log_scores, -k, axis=1)[:, -k:]
-        best = np.take_along_axis(best, np.argsort(-np.take_along_axis(log_scores, best, axis=1)), axis=1)
-        scores = np.exp(np.take_along_axis(log_scores, best, axis=1))
-        return block.drop(columns="rated_places").assign(
-            movie_ids=[ids[row > 0] for ids, row in zip(movie_ids[best], scores)],
-            scores=[row[row > 0] for row in scores],
-        )
-
-    def in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        log_scores = (np.stack(tastes) * np.log(reach)) @ traits.T
+        log_scores.clip(min=0, out=log_scores)
+        log_scores -= np.log(np.arange(1, len(traits) + 1))
+        for row, rated in zip(log_scores, rated_places):
+            row[rated - 1] = -np.inf
+            best = np.argpartition(row, -k)[-k:]
+            best = best[np.argsort(-row[best])][: len(row) - len(rated)]
+            yield movie_ids[best], np.exp(row[best])
+
+    def add_lists(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for start in range(0, len(batch), _USERS_PER_BLOCK):
-                yield best_of(batch.iloc[start : start + _USERS_PER_BLOCK])
+            tastes, rated_places = batch["taste"].to_numpy(), batch.pop("rated_places").to_numpy()
+            blocks = [slice(start, start + _USERS_PER_BLOCK) for start in range(0, len(batch), _USERS_PER_BLOCK)]
+            lists = [entry for block in blocks for entry in best_of(tastes[block], rated_places[block])]
+            yield batch.assign(movie_ids=[ids for ids, _ in lists], scores=[scores for _, scores in lists])
 
     kept = users.drop("rated_places").schema.toDDL()
-    return users.mapInPandas(in_blocks, f"{kept}, movie_ids array<string>, scores array<double>")
+    return users.mapInPandas(add_lists, f"{kept}, movie_ids array<string>, scores array<double>")
 
 
 def _entries(lists: DataFrame) -> DataFrame:

@@ -7,45 +7,30 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.functions.numbers import ratio
+from tallymill.functions.movies import genre_list
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension
-from tallymill.operators.windows import with_preceding
+from tallymill.operators.ordering import top_k
+from tallymill.operators.ratings import with_genres
 from tallymill.sources.scratch import materialize
 
-MAX_DIMENSIONS = 1024
+MAX_GENRES = 256
 
 
-def genre_profiles(rated: DataFrame, min_movies: int) -> DataFrame:
-    """``n_movies`` and ``profile``, the shares per genre, of the users with at least ``min_movies``.
+def genre_profiles(rated: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
+    """``n_movies`` with a genre and ``profile``, the shares per genre, of the users with at least ``min_movies``.
 
-    ``rated`` has one row per user and movie, with the movie's ``genres``. Each genre has a dimension of its
-    own; beyond ``MAX_DIMENSIONS`` genres the rarest share theirs, which bounds the size of a profile.
+    ``rated`` has one row per user and movie. The catalog's ``MAX_GENRES`` commonest genres each have a
+    dimension and any others share the last, which bounds the size of a profile.
     """
-    mentions = rated.select("user_id", F.posexplode("genres").alias("place", "genre"))
-    counts = materialize(
-        mentions.groupBy("user_id", "genre").agg(
-            F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_movies")
-        )
+    uses = count_by_key(movies.select(F.explode(genre_list("genres")).alias("genre")), "genre", "n_movies")
+    genres = [row.genre for row in top_k(uses, "n_movies", "genre", MAX_GENRES).collect()]
+    n_mentions = F.sum(F.size("genres"))
+    shares = F.array(*[F.count_if(F.array_contains("genres", genre)) / n_mentions for genre in genres])
+    users = with_genres(rated, movies).groupBy("user_id").agg(
+        F.count("*").alias("n_movies"), shares.cast("array<double>").alias("profile")
     )
-    by_use = [-F.col("n_users"), "genre"]
-    genres = with_preceding(count_by_key(counts, "genre", "n_users"), [], by_use, sums={"n_before": F.lit(1)})
-    n_dimensions = min(genres.count(), MAX_DIMENSIONS)
-    dimensions = genres.select("genre", (F.col("n_before") % MAX_DIMENSIONS).cast("int").alias("dimension"))
-
-    sums = [F.sum("n").alias("n"), F.sum("n_movies").alias("n_movies")]
-    users = (
-        join_dimension(counts, dimensions, "genre")
-        .groupBy("user_id", "dimension")
-        .agg(*sums)
-        .groupBy("user_id")
-        .agg(*sums, F.map_from_entries(F.collect_list(F.struct("dimension", "n"))).alias("by_dimension"))
-        .where(F.col("n_movies") >= min_movies)
-    )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(n_dimensions - 1)), lambda place: ratio(F.try_element_at("by_dimension", place), "n")
-    )
-    return users.select("user_id", "n_movies", profile.alias("profile"))
+    others = F.aggregate("profile", F.lit(1.0), lambda rest, share: rest - share)
+    return users.where(F.col("n_movies") >= min_movies).withColumn("profile", F.array_append("profile", others))
 
 
 def assign_segments(profiles: DataFrame, n_segments: int, seed: int = 0) -> DataFrame:

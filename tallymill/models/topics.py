@@ -16,7 +16,6 @@ from tallymill.operators.joins import join_dimension
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import materialize
 
-_TEXTS_PER_STEP = 20_000
 _TOPIC_WORDS = "topic int, pos bigint, word string, weight double"
 
 
@@ -60,8 +59,7 @@ def learn_topics(
         .groupBy("key")
         .agg(_sparse_vector(size, cells["word_no"], cells["cnt"]).alias("features"))
     )
-    rate = min(1.0, _TEXTS_PER_STEP / n_texts)
-    model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=rate, learningOffset=1.0, seed=seed).fit(vectors)
+    model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
 
     leading = model.describeTopics(n_words).select("*", F.posexplode("termIndices").alias("place", "word_no"))
     words = leading.join(vocabulary, "word_no").select(

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.operators.joins import join_dimension, salted_join
+from tallymill.session import min_hot_rows
 from tallymill.sources.scratch import LoopState
 
 
@@ -35,37 +36,40 @@ def smallest_reachable(edges: DataFrame, one_end: str, other_end: str) -> DataFr
     loop = LoopState(edges.sparkSession, "components")
     edges = loop.save(edges.select(*ends).where(F.col("high") != F.col("low")).distinct())
     while True:
-        has_paths, has_forks = _unsettled(edges)
-        if not has_paths and not has_forks:
+        shape = _shape_of(edges)
+        if not shape.has_paths and not shape.has_forks:
             return edges.toDF("node", "root")
-        if has_paths:
-            edges = loop.save(_skip_ahead(edges))
-        if has_forks:
-            edges = loop.save(_merge_forks(edges))
+        join = salted_join if shape.most_edges >= min_hot_rows(edges.sparkSession) else type(edges).join
+        if shape.has_paths:
+            edges = loop.save(_skip_ahead(edges, join))
+        if shape.has_forks:
+            edges = loop.save(_merge_forks(edges, join))
 
 
-def _unsettled(edges: DataFrame) -> tuple[bool, bool]:
-    """Whether some node has both a greater and a smaller neighbour, and whether some has two smaller ones."""
+def _shape_of(edges: DataFrame) -> Row:
+    """Whether some node has both a greater and a smaller neighbour (a path) or two smaller ones (a fork)."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("leads_down", "node"))
     nodes = ends.groupBy("node").agg(F.sum("leads_down").alias("n_down"), F.count("*").alias("n_edges"))
-    n_down = F.col("n_down")
-    on_path = (n_down > 0) & (n_down < F.col("n_edges"))
-    has_paths, has_forks = nodes.agg(F.bool_or(on_path), F.bool_or(n_down > 1)).first()
-    return bool(has_paths), bool(has_forks)
+    n_down, n_edges = F.col("n_down"), F.col("n_edges")
+    return nodes.agg(
+        F.bool_or((n_down > 0) & (n_down < n_edges)).alias("has_paths"),
+        F.bool_or(n_down > 1).alias("has_forks"),
+        F.max(n_edges).alias("most_edges"),
+    ).first()
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _skip_ahead(edges: DataFrame) -> DataFrame:
+def _skip_ahead(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Move the low end of every edge on to its own lowest neighbour."""
-    joined = salted_join(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
+    joined = join(edges, _lowest_neighbours(edges).toDF("low", "lowest"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _merge_forks(edges: DataFrame) -> DataFrame:
+def _merge_forks(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Keep each node's edge to its lowest neighbour, and link its other smaller neighbours to that one."""
-    joined = salted_join(edges, _lowest_neighbours(edges), "high")
+    joined = join(edges, _lowest_neighbours(edges), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

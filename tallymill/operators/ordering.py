@@ -28,11 +28,11 @@ def secondary_sort(rows: DataFrame, group_by: Names, order_by: Sequence[ColumnOr
 def top_k(rows: DataFrame, score: str, tie_break: str, k: int = 30) -> DataFrame:
     """The ``k`` best rows, led by their ``pos`` from 1. Of equal scores the smaller ``tie_break`` is first.
 
-    Every task keeps only its own ``k`` best, so nothing is sorted in full.
+    Every task keeps only its own ``k`` best, so nothing is sorted in full. Those are merged into one ordered
+    partition, in which row ids count up from 0.
     """
-    order = [F.desc(score), F.asc(tie_break)]
-    place = F.row_number().over(Window.orderBy(*order)).cast("long")
-    return rows.orderBy(*order).limit(k).select(place.alias("pos"), "*")
+    best = rows.orderBy(F.desc(score), F.asc(tie_break)).limit(k)
+    return best.select((F.monotonically_increasing_id() + 1).alias("pos"), "*")
 
 
 def top_k_distinct_scores(rows: DataFrame, score: str, survivor: str, k: int = 30) -> DataFrame:

@@ -11,9 +11,18 @@ from pyspark.sql import functions as F
 from tallymill.functions.fields import split_fields, whole_number
 
 
-def project_fields(rows: DataFrame, line: str, fields: Mapping[str, int], sep: str = ",") -> DataFrame:
-    """Replace the column ``line`` by fields picked by position, from 0. A line that is too short gives nulls."""
-    pieces = split_fields(line, sep, limit=max(fields.values()) + 2)
+def project_fields(
+    rows: DataFrame, line: str, fields: Mapping[str, int], sep: str = ",", strict: bool = False
+) -> DataFrame:
+    """Replace the column ``line`` by fields picked by position, from 0.
+
+    A line that is too short gives nulls, or fails the job if ``strict``.
+    """
+    n_needed = max(fields.values()) + 1
+    pieces = split_fields(line, sep, limit=n_needed + 1)
+    if strict:
+        too_short = F.raise_error(F.format_string("Too few fields: '%s'", line))
+        pieces = F.when(F.array_size(pieces) >= n_needed, pieces).otherwise(too_short)
     kept = [name for name in rows.columns if name != line]
     return rows.select(*kept, *[F.get(pieces, place).alias(name) for name, place in fields.items()])
 

@@ -16,7 +16,7 @@ from tallymill.models.topics import learn_topics
 from tallymill.models.vocabulary import frequent_vocabulary
 from tallymill.models.word_vectors import learn_word_vectors, nearest_words
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings, with_genres
+from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings
 from tallymill.operators.records import tagged_union
 from tallymill.operators.text import word_count
 from tallymill.plans.ratings import read_valid_ratings
@@ -58,7 +58,7 @@ def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, min_
 def user_taste_clusters(spark: SparkSession, data_dir: str, n_segments: int = 8, min_movies: int = 5) -> DataFrame:
     """Users divided into segments by the mix of genres among the movies they rated."""
     pairs = read_valid_ratings(spark, data_dir).select(*USER_AND_MOVIE).distinct()
-    profiles = genre_profiles(with_genres(pairs, read_table(spark, data_dir, "movies")), min_movies)
+    profiles = genre_profiles(pairs, read_table(spark, data_dir, "movies"), min_movies)
     return assign_segments(profiles, n_segments)
 
 

@@ -13,6 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallymill.session import default_settings
+
+# Otherwise Spark looks for a stream's log under the pattern itself, and warns with a stack trace at every read.
+_PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
+
 
 def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
     """Write to a new, absolute ``path``. Each task writes one file, sorted by key, for every bucket it holds."""
@@ -23,7 +28,7 @@ def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: in
 def read_buckets(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], n_buckets: int) -> DataFrame:
     """Read what ``write_buckets`` wrote with the same keys and count. ``path`` may match several folders."""
     layout = f"CLUSTERED BY ({', '.join(f'`{key}`' for key in keys)}) INTO {n_buckets} BUCKETS"
-    with _listing(spark) as name:
+    with _listing(spark) as name, default_settings(spark, _PLAIN_FILES):
         spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :path", {"path": path})
         return spark.table(name)
 

@@ -118,15 +118,15 @@ class StoredTable:
 
     def read_folders(self, layout: Layout, folders: Sequence[str]) -> DataFrame:
         """The rows in some of the table's folders that no later one among them hides."""
-        pattern = self.data_path("{" + ",".join(folders) + "}")
         if not layout.keys:
             return self.spark.read.schema(layout.schema).parquet(*map(self.data_path, folders))
+        pattern = self.data_path("{" + ",".join(folders) + "}")
         schema = StructType.fromDDL(layout.schema).add(_WRITTEN_BY, "integer")
         rows = read_buckets(self.spark, pattern, schema, layout.keys, layout.n_buckets)
         if layout.by_upsert and len(folders) > 1:
             newest = F.max(_WRITTEN_BY).over(Window.partitionBy(*layout.keys))
-            rows = rows.withColumn(_WRITTEN_BY, F.col(_WRITTEN_BY) == newest).where(_WRITTEN_BY)
-        return rows.drop(_WRITTEN_BY)
+            rows = rows.withColumn("_newest", newest).where(F.col(_WRITTEN_BY) == F.col("_newest"))
+        return rows.drop(_WRITTEN_BY, "_newest")
 
     def data_path(self, *steps: str) -> str:
         """A path under the table's data folder."""

@@ -9,15 +9,15 @@ from tallymill.session import split_bytes
 from tallymill.sources.formats import RecordFormat
 from tallymill.sources.storage import Storage
 
-_LINES = "file_name string, line_no bigint, line string"
+LINES = "file_name string, line_no bigint, line string"
 
 SCHEMAS = {
-    "text_lines": _LINES,
-    "count_lines": _LINES,
-    "employee_lines": _LINES,
-    "department_lines": _LINES,
-    "movie_lines": _LINES,
-    "rating_lines": _LINES,
+    "text_lines": LINES,
+    "count_lines": LINES,
+    "employee_lines": LINES,
+    "department_lines": LINES,
+    "movie_lines": LINES,
+    "rating_lines": LINES,
     "movies": "movie_id string, title string, genres string",
     "ratings": "user_id string, movie_id string, rating double, rated_at bigint",
     "movie_tags": "user_id string, movie_id string, tag_text string, tagged_at bigint",

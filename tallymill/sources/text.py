@@ -18,7 +18,7 @@ def scan_lines(spark: SparkSession, paths: Names, with_position: bool = False) -
     ``with_position`` adds a ``position`` that orders lines by file name and then by place in the file. It
     costs no shuffle, but is good only for comparing; see ``scan_lines_with_offsets`` for real line numbers.
     """
-    file_name = _decoded("_metadata.file_name").alias("file_name")
+    file_name = scanned_file_name()
     position = F.struct(file_name, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
     columns = [file_name, position.alias("position")] if with_position else [file_name]
     return spark.read.text(as_list(paths)).select(*columns, F.col("value").alias("line"))
@@ -88,6 +88,11 @@ def file_manifest(spark: SparkSession, folders: Names) -> DataFrame:
     )
 
 
+def scanned_file_name() -> Column:
+    """``file_name``, the name without folder of the file that a scanned row comes from."""
+    return _decoded("_metadata.file_name").alias("file_name")
+
+
 def _decoded(uri_part: Column | str) -> Column:
     """Spark reports file names as parts of a URI, where '%20' is a space but '+' is itself."""
     return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallymill.errors import JobError
+from tallymill.errors import BadInput, JobError
 from tallymill.session import default_settings
 from tallymill.sources.scratch import LoopState
 from tallymill.sources.stored import Change, StoredTable
-from tallymill.sources.tables import SCHEMAS
+from tallymill.sources.tables import LINES, SCHEMAS
+from tallymill.sources.text import scanned_file_name
 
 BATCH = "batch"
 
@@ -26,12 +28,22 @@ _STATE_SETTINGS = {
 Step = Callable[[DataFrame, Change], None]
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, with the declared schema of one of the input tables."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+def read_stream(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None, raw: bool = False
+) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, with the declared schema of one of the input tables.
+
+    With ``raw``, a line table arrives as the text files themselves. Their ``line_no`` is null.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    if not raw:
+        return reader.schema(SCHEMAS[table]).parquet(inbox)
+    if SCHEMAS[table] != LINES:
+        raise BadInput(f"{table} is no table of lines, so it cannot arrive as text files")
+    line_no = F.lit(None).cast("long").alias("line_no")
+    return reader.text(inbox).select(scanned_file_name(), line_no, F.col("value").alias("line"))
 
 
 def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:

@@ -12,7 +12,9 @@ import pytest
 import tallymill
 from tallymill import catalog
 from tallymill.cli import build_parser, main
+from tallymill.sources.stored import StoredTable
 from tallymill.streaming.runner import read_output
+from tests.compare import rows_of
 from tests.made_up import read_lines, write_files, write_table_file
 
 
@@ -73,3 +75,13 @@ def test_a_stream_and_its_table(spark, tmp_path, capsys):
     assert any("Kite" in line for line in printed["show"])
     assert [json.loads(line)["notes"]["batch"] for line in printed["history"]] == [0, 1]
     assert len(printed["unused"]) == 1
+
+
+def test_a_stream_of_raw_text_files(spark, tmp_path):
+    # The second line is made up to be bad.
+    inbox, output = write_files(tmp_path / "inbox", {"may 2024.csv": ["u,1,4,5", "u,1"]}), str(tmp_path / "out")
+    assert main(["stream", "keep-distinct-ratings", inbox, output, "--raw"]) == 0
+    table = StoredTable(spark, f"{output}/ratings")
+    assert rows_of(table.read().drop("month")) == [("u", "1", 4.0, 5)]
+    assert rows_of(table.rejected("ratings")) == [("may 2024.csv", None, "u,1", "bad_shape")]
+    assert main(["stream", "keep-weekly-charts", inbox, str(tmp_path / "other"), "--raw"]) == 1

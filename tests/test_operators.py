@@ -54,6 +54,20 @@ def test_swapping_fails_on_text_that_is_no_whole_number(spark, count):
         records.swap_key_value(pairs, "word", "cnt").collect()
 
 
+def test_a_short_line_gives_nulls_or_fails_in_strict_mode(spark):
+    lines, places = spark.createDataFrame([("a,,c,d",), ("e,f",)], "line string"), {"third": 2, "first": 0}
+    assert_same_rows(records.project_fields(lines, "line", places), [("c", "a"), (None, "e")])
+    with pytest.raises(PySparkException, match="Too few fields: 'e,f'"):
+        records.project_fields(lines, "line", places, strict=True).select("first").collect()
+
+
+def test_top_k_numbers_its_rows_however_the_plan_goes_on(spark):
+    rows = spark.range(0, 40, 1, 4).withColumn("score", F.col("id") % 20)
+    best = ordering.top_k(rows, "score", "id", 3)
+    assert_same_rows(best.union(best).where(F.col("id") > 18), [(1, 19, 19), (2, 39, 19)] * 2)
+    assert_same_rows(ordering.top_k(rows, "score", "id", 50).select("pos"), [(pos,) for pos in range(1, 41)])
+
+
 def test_the_three_joins_agree_on_clean_keys(spark, either_scale):
     rows = [(number % 3 if number % 2 else 0, number) for number in range(30)]
     facts = spark.createDataFrame(rows, "key bigint, id bigint")
