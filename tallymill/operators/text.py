@@ -45,6 +45,19 @@ def word_count(rows: DataFrame, text: str, by: Sequence[str] = ()) -> DataFrame:
     return count_by_key(tokenize(rows, text, keep=by), [*by, "word"], "cnt")
 
 
+def word_count_per_row(rows: DataFrame, text: str, keep: Sequence[str]) -> DataFrame:
+    """Each text's distinct words with their ``cnt`` in it. They are runs in its sorted words, so nothing shuffles."""
+    places = F.sequence(F.lit(0), F.array_size("words"))
+    borders = F.filter(places, lambda place: ~F.get("words", place).eqNullSafe(F.get("words", place - 1)))
+    runs = (
+        rows.select(*keep, F.sort_array(words(text)).alias("words"))
+        .withColumn("borders", borders)
+        .select("*", F.posexplode_outer("borders").alias("run", "start"))
+    )
+    length = (F.get("borders", F.col("run") + 1) - F.col("start")).cast("long")
+    return runs.select(*keep, F.get("words", "start").alias("word"), length.alias("cnt")).dropna(subset="word")
+
+
 def token_class_counts(counts: DataFrame) -> DataFrame:
     """One row with the occurrences ``with_special`` and ``without_special`` characters among word counts."""
     return counts.agg(*_class_totals())

@@ -18,6 +18,7 @@ from tallymill.operators.text import (
     token_class_counts,
     tokenize,
     word_count,
+    word_count_per_row,
     word_count_with_counters,
 )
 from tallymill.operators.windows import ordered_blocks, with_preceding
@@ -56,7 +57,7 @@ def classified_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many word occurrences in the documents do and do not have a special character."""
-    return token_class_counts(document_word_counts(spark, data_dir))
+    return token_class_counts(tokenize(read_texts(spark, data_dir, "documents"), "text").withColumn("cnt", F.lit(1)))
 
 
 def words_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def inverted_word_index(
     spark: SparkSession, data_dir: str, block_size: int = 256, output: str | None = None
 ) -> DataFrame:
     """Write, and return, each word's documents and its counts in them, in blocks ordered by document id."""
-    postings = materialize(word_count(read_texts(spark, data_dir, "documents"), "text", by=["doc_id"]))
+    postings = materialize(word_count_per_row(read_texts(spark, data_dir, "documents"), "text", keep=["doc_id"]))
     blocks = ordered_blocks(postings, "word", ["doc_id", "cnt"], block_size)
     index = blocks.withColumns({"doc_ids": F.col("items.doc_id"), "counts": F.col("items.cnt")}).drop("items")
     return publish_table(index, output or scratch_path(spark, "word-index"))

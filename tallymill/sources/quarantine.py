@@ -27,8 +27,9 @@ def quarantining(spark: SparkSession, folder: str, strict: bool = False) -> Iter
     with OwnFolder(storage, storage.parent(folder), "_quarantine") as work:
         quarantine = Quarantine(spark, work.path, strict)
         yield quarantine
-        if quarantine.counts:
-            storage.rename(f"{work.path}/{REJECTED}", f"{folder}/{REJECTED}")
+        for kind in quarantine.counts:
+            storage.make_folder(f"{folder}/{REJECTED}")
+            storage.rename(f"{work.path}/{REJECTED}/{kind}", f"{folder}/{REJECTED}/{kind}")
 
 
 def read_rejected(spark: SparkSession, output: str, kind: str) -> DataFrame | None:

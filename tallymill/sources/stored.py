@@ -171,22 +171,22 @@ class Change:
 
     def replace(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole table. Later upserts must use the ``keys`` given here."""
-        layout = self._layout_for(rows, keys, by_upsert=bool(keys))
-        self._write(rows, layout, self._new_rows, self._version)
-        self._written = layout, [self._new_rows]
-
-    def load(self, parsed: DataFrame, kind: str) -> None:
-        """Make the records among ``parsed`` rows the whole table and set the rejects aside, in one write."""
-        rows = self.quarantine.sift(parsed, kind, into=self._table.data_path(self._new_rows))
-        self._written = self._layout_for(rows, keys=(), by_upsert=False), [self._new_rows]
+        self._add(rows, self._layout_for(rows, keys, by_upsert=bool(keys)), kept=[])
 
     def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
         """Add ``rows``. ``keys`` are the columns that the table will be joined on, if any."""
-        self._extend(rows, self._layout_for(rows, keys, by_upsert=False))
+        self._add(rows, *self._extend(self._layout_for(rows, keys, by_upsert=False)))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` replace all stored rows with the same ``keys``, and insert those with new keys."""
-        self._extend(rows, self._layout_for(rows, keys, by_upsert=True))
+        self._add(rows, *self._extend(self._layout_for(rows, keys, by_upsert=True)))
+
+    def load(self, parsed: DataFrame, kind: str, append: bool = False) -> None:
+        """Replace or extend the table by the records among ``parsed`` rows, setting rejects aside in the same write."""
+        rows = self.quarantine.sift(parsed, kind, into=self._table.data_path(self._new_rows))
+        layout = self._layout_for(rows, keys=(), by_upsert=False)
+        layout, kept = self._extend(layout) if append else (layout, [])
+        self._written = layout, [*kept, self._new_rows]
 
     def commit(self) -> None:
         """Give the change its number in the log. A change without rows is dropped."""
@@ -206,15 +206,19 @@ class Change:
     def _layout_for(self, rows: DataFrame, keys: Sequence[str], by_upsert: bool) -> Layout:
         return Layout(rows.schema.toNullable().toDDL(), list(keys), shuffle_partitions(self._table.spark), by_upsert)
 
-    def _extend(self, rows: DataFrame, layout: Layout) -> None:
-        kept = []
-        if before := self._before:
-            if _shape(before.layout) != _shape(layout):
-                raise BadInput(f"The table at {self._table.path} has other columns or keys than this job writes")
-            layout, kept = self._fold(layout) if len(before.folders) > MAX_UPDATES else (before.layout, before.folders)
+    def _add(self, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
         self._write(rows, layout, self._new_rows, self._version)
         self._written = layout, [*kept, self._new_rows]
 
+    def _extend(self, fresh_layout: Layout) -> tuple[Layout, list[str]]:
+        """The layout that new rows must take, and the folders that they join."""
+        before = self._before
+        if before is None:
+            return fresh_layout, []
+        if _shape(before.layout) != _shape(fresh_layout):
+            raise BadInput(f"The table at {self._table.path} has other columns or keys than this job writes")
+        return self._fold(fresh_layout) if len(before.folders) > MAX_UPDATES else (before.layout, before.folders)
+
     def _fold(self, fresh_layout: Layout) -> tuple[Layout, list[str]]:
         """Merge the newest folders into one, which keeps reads quick.
 

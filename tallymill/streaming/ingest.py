@@ -24,10 +24,9 @@ def keep_named_employees(
     def append_named(lines: DataFrame, change: Change) -> None:
         if change.stored is None:
             change.quarantine.screen(department_lines, DEPARTMENTS)
-        parsed = EMPLOYEES.parse(lines).drop("birth_date", "last_name", "hire_date")
-        employees = change.quarantine.sift(parsed, EMPLOYEES.name)
+        employees = EMPLOYEES.parse(lines).drop("birth_date", "last_name", "hire_date")
         named = join_dimension(employees, names, "dept_no", "left").fillna({"dept_name": NOT_FOUND})
-        change.append(named.drop("dept_no"))
+        change.load(named.drop("dept_no"), EMPLOYEES.name, append=True)
 
     return keep_tables(employee_lines, output, {"employees": append_named}, interval)
 

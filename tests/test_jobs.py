@@ -121,6 +121,19 @@ def test_employee_joins_differ_on_missing_and_repeated_keys(spark, files, output
     assert result.counters["rejected_employees"] == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [employee_joins.look_up_departments, employee_joins.join_unique_employees, employee_joins.join_listed_departments],
+)
+def test_every_bad_employee_line_is_set_aside_as_it_was(spark, files, output, either_scale, job):
+    bad = ["", '"quoted\\ é\t{}', "twice", "twice"]
+    job(spark, files("employees", bad), files("departments", DEPARTMENTS), output)
+    expected = [("employees.txt", line, "bad_shape" if line else "blank") for line in bad]
+    assert_same_rows(read_rejected(spark, output, "employees"), expected)
+    assert read_rejected(spark, output, "departments") is None
+    assert read_lines(output) == [] and Path(output, "_SUCCESS").exists()
+
+
 def test_repeated_departments_are_reported_or_refused(spark, files, output):
     paths = files("employees", EMPLOYEES), files("departments", [*DEPARTMENTS, DEPARTMENTS[0]]), output
     with pytest.raises(BadInput, match="d5"):

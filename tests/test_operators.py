@@ -26,6 +26,12 @@ def test_word_counts_and_their_counters(spark):
     assert observation.get == {"with_special": 2, "without_special": 7}
 
 
+def test_words_are_counted_within_each_row(spark):
+    lines = spark.createDataFrame([(1, "b A a b c b"), (1, "a"), (2, " "), (3, None)], "id int, line string")
+    expected = [(1, "a", 2), (1, "b", 3), (1, "c", 1), (1, "a", 1)]
+    assert_same_rows(text.word_count_per_row(lines, "line", ["id"]), expected)
+
+
 def test_adjacent_words_stay_within_their_text(spark):
     lines = spark.createDataFrame([("a b c d",), ("e",), ("",), (None,)], "line string")
     assert_same_rows(text.adjacent_words(lines, "line", 2), map(tuple, ["ab", "ac", "bc", "bd", "cd"]))

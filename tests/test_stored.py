@@ -9,6 +9,7 @@ from tallymill.errors import BadInput, ConcurrentWrite
 from tallymill.sources import stored
 from tallymill.sources.stored import StoredTable
 from tests.compare import assert_same_rows
+from tests.fixtures import settings
 
 
 @pytest.fixture
@@ -61,6 +62,36 @@ def test_piled_up_updates_are_folded(spark, table, monkeypatch, n_first_rows, fi
     assert (first_folder in table.latest().folders) == first_folder_stays
 
 
+def test_a_table_keeps_its_buckets_until_it_is_rewritten(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_UPDATES", 1)
+    rows = [(str(number), number) for number in range(30)]
+    upsert(table, rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        for step, n_buckets in [(1, 4), (2, 7)]:
+            changed = [(key, -step) for key, _ in rows[:20]]
+            upsert(table, changed)
+            assert table.latest().layout.n_buckets == n_buckets
+            assert_same_rows(table.read(), changed + rows[20:])
+
+
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_folding_appended_rows_loses_no_copy(spark, table, monkeypatch, keys):
+    monkeypatch.setattr(stored, "MAX_UPDATES", 2)
+    for _ in range(5):
+        with table.changing() as change:
+            change.append(frame(spark, [("a", 1)]), keys)
+    assert len(table.latest().folders) <= 3
+    assert_same_rows(table.read(), [("a", 1)] * 5)
+
+
+def test_nothing_stays_in_the_session(spark, table):
+    before = spark.conf.getAll
+    upsert(table, [("a", 1)])
+    table.read()
+    assert spark.catalog.listTables() == []
+    assert spark.conf.getAll == before
+
+
 def test_a_stopped_change_leaves_no_trace(spark, table):
     upsert(table, [("a", 1)])
     with pytest.raises(KeyboardInterrupt), table.changing() as change:
@@ -82,6 +113,8 @@ def test_rows_of_another_shape_are_refused(spark, table):
     upsert(table, [("a", 1)])
     with pytest.raises(BadInput, match="other columns"), table.changing() as change:
         change.append(spark.range(1))
+    with pytest.raises(BadInput, match="or keys"), table.changing() as change:
+        change.upsert(frame(spark, [("a", 1)]), ["value"])
 
 
 def test_a_missing_table_cannot_be_read(table):
