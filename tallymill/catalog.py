@@ -12,6 +12,7 @@ from tallymill.plans import (
     similarity,
     staff,
     tags,
+    trends,
     words,
 )
 from tallymill.streaming import activity, ingest, movies, text
@@ -72,11 +73,13 @@ REPORTS = (
     staff.hires_by_department_year,
     staff.employee_department_history,
     staff.department_transfers,
+    staff.department_headcount_history,
     audits.input_validation_report,
     audits.rejected_lines,
     audits.raw_rating_fields,
     audits.department_key_audit,
     audits.movie_key_audit,
+    audits.key_repair_suggestions,
     audits.shared_title_audit,
     audits.hot_key_report,
     audits.late_rating_report,
@@ -98,6 +101,9 @@ REPORTS = (
     charts.top_rated_weighted,
     charts.top_rated_per_genre,
     charts.top_rated_per_year,
+    trends.user_retention_cohorts,
+    trends.rating_revisions,
+    trends.rating_surges,
     tags.tags_in_time_order,
     tags.top_tag_words_per_genre,
     tags.top_tags_per_movie,

@@ -24,3 +24,12 @@ def as_list(names: Names) -> list[str]:
 def sort_key(columns: Sequence[ColumnOrName]) -> Column:
     """One value that orders like ``columns`` do, each ascending with nulls first."""
     return F.struct(*[as_column(column).alias(f"_{place}") for place, column in enumerate(columns)])
+
+
+def parting_ties(order_by: Sequence[ColumnOrName]) -> list[Column]:
+    """``order_by`` for a full sort in which any number of rows may be equal.
+
+    Spark sends rows that compare equal to one task. Breaking ties by the partition that a row comes from lets
+    many tasks share them, and gives the same order when a lost task is run again.
+    """
+    return [*map(as_column, order_by), F.spark_partition_id()]

@@ -71,3 +71,8 @@ def iso_date(text: ColumnOrName) -> Column:
     """A real date from year 1 on, written exactly yyyy-MM-dd; otherwise null."""
     text = as_column(text)
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
+def loose_key(key: ColumnOrName) -> Column:
+    """A key without the usual slips in writing it: upper case, spaces around it and zeros before a number."""
+    return F.regexp_replace(F.lower(F.trim(key)), r"(?<![0-9])0+(?=[0-9])", "")

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension
-from tallymill.operators.skew import SALT, HotKeys, fits_broadcast
+from tallymill.operators.joins import Dimension, join_dimension
+from tallymill.operators.skew import SALT, HotKeys
 from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import LoopState, materialize
+from tallymill.sources.scratch import LoopState, save_and_measure
 
 
 class Bipartite:
@@ -26,9 +26,9 @@ class Bipartite:
 
     def __init__(self, edges: DataFrame, group: str, item: str, n_values: int = 2):
         self.edges, self.group, self.item = edges, group, item
-        self.items = materialize(count_by_key(edges, item, "n_edges"))
-        few_items = fits_broadcast(self.items.select(item, *[F.lit(number) for number in range(n_values)]))
-        self._hot = {node: HotKeys(edges, node) for node in ([group] if few_items else [group, item])}
+        items = Dimension.of(count_by_key(edges, item, "n_edges"))
+        self.items = items.rows
+        self._hot = {node: HotKeys(edges, node) for node in ([group] if items.is_small(n_values) else [group, item])}
         self._by_node = {node: self._partitioned(node).persist() for node in self._hot}
 
     def __enter__(self) -> Bipartite:
@@ -77,6 +77,11 @@ def solve_for_items(
     """
     loop = LoopState(equations.sparkSession, "solver")
     correction = F.col("residual") / F.col("diagonal")
+    measures = {
+        "error": F.max(F.abs("residual") / F.col("slack")),
+        "progress": F.sum(correction * F.col("residual")),
+        "curvature": F.sum(correction * F.col("effect")),
+    }
     zero = F.lit(0.0)
     state = equations.withColumns({"x": zero, "residual": F.col("target"), "heading": zero, "heading_effect": zero})
     previous_progress = previous_stride = None
@@ -84,15 +89,12 @@ def solve_for_items(
         at_groups = graph.along_edges(state.select(graph.item, correction.alias("value"))).groupBy(graph.group)
         weighted = at_groups.agg((group_weight(F.count("*")) * F.sum("value")).alias("value"))
         returned = graph.along_edges(weighted).groupBy(graph.item).agg(F.sum("value").alias("effect"))
-        state = loop.save(state.join(returned, graph.item).withColumn("effect", F.col("residual") - F.col("effect")))
-        error, progress, curvature = state.agg(
-            F.max(F.abs("residual") / F.col("slack")),
-            F.sum(correction * F.col("residual")),
-            F.sum(correction * F.col("effect")),
-        ).first()
-        if error is None or error <= tolerance:
+        state = state.join(returned, graph.item).withColumn("effect", F.col("residual") - F.col("effect"))
+        state, step = save_and_measure(state, loop.save, **measures)
+        if step.error is None or step.error <= tolerance:
             return state.select(*equations.columns, "x")
 
+        progress, curvature = step.progress, step.curvature
         momentum = progress / previous_progress if previous_progress else 0.0
         stride = progress / (curvature - (momentum * progress / previous_stride if momentum else 0.0))
         heading = correction + momentum * F.col("heading")
@@ -123,9 +125,10 @@ def dense_core(graph: Bipartite, min_edges: int) -> DataFrame:
     items = graph.items.where(F.col("n_edges") >= min_edges).select(graph.item)
     n_items = None
     while True:
-        items = loop.save(well_connected(well_connected(items, graph.group), graph.item))
-        n_before, n_items = n_items, items.count()
-        if n_items == n_before:
+        survivors = well_connected(well_connected(items, graph.group), graph.item)
+        items, step = save_and_measure(survivors, loop.save, n_items=F.count("*"))
+        if step.n_items == n_items:
             break
+        n_items = step.n_items
     edges = join_dimension(graph.edges, well_connected(items, graph.group), graph.group, "left_semi")
     return join_dimension(edges, items, graph.item, "left_semi")

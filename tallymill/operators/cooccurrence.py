@@ -53,9 +53,9 @@ def frequent_pairs(
     tiles = materialize(ordered_blocks(members, "group", ["item", "weight"], tile_size(members.sparkSession)))
 
     large = count_by_key(tiles.where(F.col("block_no") > 1), "group", "size")
-    apart = materialize(top_k(large, "size", "group", min(min_groups - 1, _MAX_SET_APART)).drop("size"))
-    if n_apart := apart.count():
-        tiles = tiles.join(F.broadcast(apart), "group", "left")
+    apart = Dimension.of(top_k(large, "size", "group", min(min_groups - 1, _MAX_SET_APART)).drop("size"))
+    if n_apart := apart.n_rows:
+        tiles = tiles.join(F.broadcast(apart.rows), "group", "left")
         pairs = _sum_stripes(tiles.where(F.isnull("pos")).drop("pos"), min_groups - n_apart)
         pairs = _add_groups(pairs, tiles.where(F.isnotnull("pos")), n_apart).where(F.col("n_common") >= min_groups)
     else:

@@ -1,17 +1,24 @@
-"""Joins of many facts to a dimension that has one row per key, however unevenly the facts use the keys."""
+"""Joins that stay spread over many tasks, however unevenly the rows use their keys.
+
+``join_dimension``, ``salted_join`` and ``many_to_many_join`` return what a plain join does and differ only in
+how they share out the work. The others add a rule for keys that are missing or listed more than once.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, Names, as_list
+from tallymill.functions.fields import loose_key
 from tallymill.operators.aggregates import average_by_key, count_by_key, last_by_key
-from tallymill.operators.skew import SALT, HotKeys, fits_broadcast
-from tallymill.sources.scratch import materialize
+from tallymill.operators.records import tagged_union
+from tallymill.operators.skew import BYTES_PER_FIELD, SALT, HotKeys, total_bytes
+from tallymill.session import broadcast_limit, shuffle_partitions, tile_size
+from tallymill.sources.scratch import materialize, save_and_measure
 
 # What a lookup gives for a key that the dimension lacks.
 NOT_FOUND = "Not Found"
@@ -19,56 +26,113 @@ NOT_FOUND = "Not Found"
 
 @dataclass(frozen=True)
 class Dimension:
-    """Saved rows and whether they may be broadcast, for a dimension that is joined more than once."""
+    """Saved rows with their number and uncompressed size, for a dimension that is joined more than once."""
 
     rows: DataFrame
-    is_small: bool
+    n_rows: int
+    n_bytes: int
 
     @classmethod
     def of(cls, rows: DataFrame | Dimension) -> Dimension:
         """Save and measure ``rows`` unless that is done, so that those measured are those that will be sent."""
         if isinstance(rows, Dimension):
             return rows
-        saved = materialize(rows)
-        return cls(saved, fits_broadcast(saved))
+        saved, size = save_and_measure(rows, materialize, n_rows=F.count("*"), n_bytes=total_bytes(rows))
+        return cls(saved, size.n_rows, size.n_bytes)
+
+    def is_small(self, n_more_numbers: int = 0) -> bool:
+        """Whether the rows are within the session's broadcast limit, even with ``n_more_numbers`` added to each."""
+        n_bytes = self.n_bytes + self.n_rows * n_more_numbers * BYTES_PER_FIELD
+        return n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def renamed(self, *columns: str) -> Dimension:
         """The same rows under other column names."""
-        return Dimension(self.rows.toDF(*columns), self.is_small)
+        return replace(self, rows=self.rows.toDF(*columns))
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame | Dimension, on: Names, how: str = "inner", strategy: str = "merge"
+    facts: DataFrame,
+    dimension: DataFrame | Dimension,
+    on: Names,
+    how: str = "inner",
+    strategy: str = "merge",
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that broadcasts the dimension if it measures small, and else salts.
 
     A large one is joined by ``strategy``, even where Spark's estimate from its compressed source is small.
     """
     dimension = Dimension.of(dimension)
-    if dimension.is_small:
+    if dimension.is_small():
         return facts.join(F.broadcast(dimension.rows), as_list(on), how)
-    return salted_join(facts, dimension.rows, on, how, strategy)
+    return salted_join(facts, dimension.rows, on, how, strategy, sampled)
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, on: Names, how: str = "inner", strategy: str | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Names,
+    how: str = "inner",
+    strategy: str | None = None,
+    sampled: DataFrame | None = None,
 ) -> DataFrame:
     """A join in which many tasks share the facts of a hot key. Only hot keys' dimension rows are repeated.
 
-    ``strategy`` is a join hint, 'shuffle_hash' or 'merge'; without one Spark chooses.
+    ``strategy`` is a join hint, 'shuffle_hash' or 'merge'; without one Spark chooses. Hot keys are looked for
+    in the facts, or in ``sampled`` if that holds the same keys and is cheaper to compute.
     """
     on = as_list(on)
-    if hot_keys := HotKeys(facts, on):
+    if hot_keys := HotKeys(facts if sampled is None else sampled, on):
         facts, dimension, on = hot_keys.scatter(facts), hot_keys.replicate(dimension), [*on, SALT]
     return facts.join(dimension.hint(strategy) if strategy else dimension, on, how).drop(SALT)
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Before a join with few keys, drop the rows that cannot match, so that those are never shuffled.
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides. Both are read twice, so pass saved rows.
 
-    With too many keys to broadcast, ``rows`` comes back as it is and the join that follows does the work.
+    A key's work is the product of its two counts, which neither a sample of rows nor Spark's own handling of
+    skew can see. So each side of a crowded key is cut into tiles, and every two tiles meet under a join key
+    of their own. The number of tasks is fixed, or Spark would merge those whose input is small.
+    """
+    on, spark = as_list(on), left.sparkSession
+    n_tiles = [F.ceil(F.count_if(F.col("_side") == side) / tile_size(spark)) for side in ("left", "right")]
+    tilings = (
+        tagged_union({"left": left.select(*on), "right": right.select(*on)}, "_side")
+        .groupBy(*on)
+        .agg(F.struct(n_tiles[0].alias("left"), n_tiles[1].alias("right")).alias("_n_tiles"))
+    )
+    crowded = Dimension.of(tilings.where(F.greatest("_n_tiles.left", "_n_tiles.right") > 1))
+    keys = [*on, "_left", "_right"] if crowded.n_rows else on
+
+    def spread(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        if crowded.n_rows:
+            n_own, n_others = (F.greatest(F.col("_n_tiles")[name], F.lit(1)) for name in (side, other_side))
+            rows = (
+                join_dimension(rows, crowded, on, "left")
+                .withColumn(f"_{side}", F.pmod(F.xxhash64(*rows.columns), n_own))
+                .withColumn(f"_{other_side}", F.explode(F.sequence(F.lit(0), n_others - 1)))
+                .drop("_n_tiles")
+            )
+        return rows.repartition(shuffle_partitions(spark), *keys)
+
+    joined = spread(left, "left", "right").join(spread(right, "right", "left").hint("merge"), keys)
+    return joined.drop("_left", "_right")
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, bucketed: bool = False) -> DataFrame:
+    """Before a join with few keys, drop the rows that cannot match, so that those are never shuffled or sorted.
+
+    The keys are measured, and broadcast if they are within the session's limit. Where ``rows`` are
+    ``bucketed`` by the keys, it is enough that each task's share of them is. With more keys than that,
+    ``rows`` comes back as it is and the join that follows does the work.
     """
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
+    limit, n_tasks = broadcast_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    n_bytes = keys.agg(total_bytes(keys)).first()[0]
+    if n_bytes <= limit:
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    if bucketed and n_bytes <= limit * n_tasks:
+        return rows.join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
+    return rows
 
 
 def broadcast_lookup_join(
@@ -100,7 +164,7 @@ def repartition_join(
     unique_facts = last_by_key(facts, [*as_list(fact_id), *as_list(on)], fact_order)
     lookup = _one_per_key(dimension, on, dimension_order)
     join = join_dimension if broadcast_if_small else salted_join
-    return join(unique_facts, lookup, on, "left", "shuffle_hash").fillna(default, _values(lookup, on))
+    return join(unique_facts, lookup, on, "left", "shuffle_hash", sampled=facts).fillna(default, _values(lookup, on))
 
 
 def sort_merge_join(
@@ -122,6 +186,21 @@ def repeated_keys(dimension: DataFrame, on: Names) -> DataFrame:
     return count_by_key(dimension, on, "n_rows").where(F.col("n_rows") > 1)
 
 
+def unmatched_keys(facts: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """Each ``key_value`` that facts use and the dimension lacks, with its ``n_rows`` and a ``suggested_key``.
+
+    The suggestion is the listed key that differs from it only as ``loose_key`` allows. It is null where there
+    is no such key, or more than one.
+    """
+    listed = dimension.select(F.col(on).alias("key_value"))
+    used = count_by_key(facts.select(F.col(on).alias("key_value")).dropna(), "key_value", "n_rows")
+    missing = materialize(used.join(listed.distinct(), "key_value", "left_anti"))
+    loose = loose_key("key_value").alias("_loose")
+    only_one = F.when(F.min("key_value") == F.max("key_value"), F.min("key_value")).alias("suggested_key")
+    suggestions = listed.groupBy(loose).agg(only_one)
+    return join_dimension(missing.select("*", loose), suggestions, "_loose", "left").drop("_loose")
+
+
 def join_average(
     dimension: DataFrame,
     facts: DataFrame,

@@ -9,18 +9,21 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names, as_list, sort_key
 from tallymill.functions.numbers import narrow, or_zero, widen
+from tallymill.operators.joins import narrow_to_keys
 
 
 def with_stored(delivered: DataFrame, stored: DataFrame | None, keys: Names) -> DataFrame:
     """Add a struct ``stored`` with the table's values for each row's key, null for a new key.
 
-    Both sides have one row per key. A table that is bucketed by ``keys`` is scanned but not shuffled.
+    Both sides have one row per key, and ``delivered`` is read more than once. The table, which is bucketed by
+    ``keys``, is scanned but not shuffled. Unless the delivery is huge, only the rows it touches are sorted.
     """
     keys = as_list(keys)
     if stored is None:
         return delivered.withColumn("stored", F.lit(None).cast(delivered.drop(*keys).schema))
     values = F.struct(*stored.drop(*keys).columns).alias("stored")
-    return delivered.join(stored.select(*keys, values), keys, "left")
+    touched = narrow_to_keys(stored, delivered.select(*keys), bucketed=True)
+    return delivered.join(touched.select(*keys, values).hint("merge"), keys, "left")
 
 
 def newer_than_stored(

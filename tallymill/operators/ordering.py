@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import ColumnOrName, Names, as_list
+from tallymill.functions.columns import ColumnOrName, Names, as_list, parting_ties
 from tallymill.operators.aggregates import last_by_key
 
 
 def sort_by_count(rows: DataFrame, count: str, label: str) -> DataFrame:
-    """(count, label) by count ascending, then by label. The sort runs in parallel over ranges of both."""
-    return rows.select(count, label).orderBy(count, label)
+    """(count, label) by count ascending, then by label. Many tasks share the sort, even that of equal rows."""
+    return rows.select(count, label).orderBy(parting_ties([count, label]))
 
 
 def secondary_sort(rows: DataFrame, group_by: Names, order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -22,7 +22,7 @@ def secondary_sort(rows: DataFrame, group_by: Names, order_by: Sequence[ColumnOr
     Partitions are ranges of group and order, so a large group runs on through neighbouring partitions
     instead of filling one. ``windows.ordered_blocks`` gives groups as ordered arrays.
     """
-    return rows.orderBy(*as_list(group_by), *order_by)
+    return rows.orderBy(parting_ties([*as_list(group_by), *order_by]))
 
 
 def top_k(rows: DataFrame, score: str, tie_break: str, k: int = 30) -> DataFrame:

@@ -1,4 +1,12 @@
-"""Pairs of nearly equal sets, found by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008)."""
+"""Pairs of nearly equal sets, found by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
+
+The search runs in four steps:
+
+1. Owners with the very same set are replaced by one of them, so a crowd of copies is searched once.
+2. Two similar sets must share one of their rarest elements, so only those elements propose pairs.
+3. Bounds from sizes and bit signatures rule out most proposals, and the rest are counted exactly.
+4. Every pair that is left is handed on to the owners that its two sets stood for.
+"""
 
 from __future__ import annotations
 
@@ -8,52 +16,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import join_dimension, salted_join
+from tallymill.operators.joins import Dimension, join_dimension, many_to_many_join
 from tallymill.operators.windows import with_preceding
 from tallymill.sources.scratch import materialize
 
 _SIGNATURE = [f"bits_{word}" for word in range(4)]
+_SUMMARY = ["size", *_SIGNATURE]
 
 
 def similar_sets(members: DataFrame, owner: str, element: str, min_jaccard: float, min_size: int = 1) -> DataFrame:
     """All pairs ``first`` < ``second`` of owners whose sets have a Jaccard similarity of at least ``min_jaccard``.
 
-    ``n_common`` and ``jaccard`` are exact and no pair is missed, yet few pairs are looked at: two similar
-    sets must share one of their rarest elements, so an element that most sets have proposes nothing.
-    Owners with fewer than ``min_size`` distinct elements take no part.
+    ``n_common`` and ``jaccard`` are exact and no pair is missed. Owners with fewer than ``min_size`` distinct
+    elements take no part.
     """
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
     members = materialize(members.select(F.col(owner).alias("owner"), F.col(element).alias("element")).distinct())
-    sets = members.groupBy("owner").agg(F.count("*").alias("size"), *_signature()).where(F.col("size") >= min_size)
-    members = materialize(join_dimension(members, sets, "owner"))
-
-    elements = members.select("owner", "element")
-    pair = ["first", "second", "n_together"]
-    of_first = salted_join(elements.toDF("first", "element"), materialize(_candidates(members, threshold)), "first")
-    shared = of_first.join(elements.toDF("second", "element"), ["second", "element"], "left_semi")
-    n_common, n_either = F.col("n_common"), F.col("n_together") - F.col("n_common")
-    return (
-        count_by_key(shared, pair, "n_common")
-        .where(_at_least(n_common, threshold, n_either))
-        .select("first", "second", "n_common", (n_common / n_either).alias("jaccard"))
+    owners = members.groupBy("owner").agg(F.count("*").alias("size"), *_signature(), _digest())
+    owners = materialize(owners.where(F.col("size") >= min_size))
+    sets = Dimension.of(
+        owners.groupBy("digest", *_SUMMARY).agg(F.min("owner").alias("owner"), F.count("*").alias("n_copies"))
     )
 
+    candidates = materialize(_candidates(_prefixes(members, sets, threshold), threshold))
+    copies = sets.rows.where(F.col("n_copies") > 1).select("digest", "digest", "size", F.lit(1.0))
+    return _among_owners(materialize(_verified(candidates, members, threshold).union(copies)), owners)
+
 
-def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that no cheap bound rules out, with the sum ``n_together`` of their sizes.
+def _prefixes(members: DataFrame, sets: Dimension, threshold: Fraction) -> DataFrame:
+    """The rarest elements of each distinct set: so many that a similar set must have one of them.
 
-    With each set ordered from its rarest element on, ``n_left`` counts an element and those after it. If it
-    is the first element that two sets share, they can have no more than that in common.
+    With a set ordered from its rarest element on, ``n_left`` counts an element and those after it.
     """
-    members = join_dimension(members, count_by_key(members, "element", "n_owners"), "element")
-    ordered = with_preceding(members, "owner", ["n_owners", "element"], sums={"n_rarer": F.lit(1)})
+    members = join_dimension(
+        join_dimension(members, sets, "owner"), count_by_key(members, "element", "n_owners"), "element", sampled=members
+    )
+    ordered = with_preceding(materialize(members), "owner", ["n_owners", "element"], sums={"n_rarer": F.lit(1)})
     ordered = ordered.withColumn("n_left", F.col("size") - F.col("n_rarer"))
-    prefixes = materialize(ordered.where(_at_least(F.col("n_left"), threshold, F.col("size"))))
+    return materialize(ordered.where(_at_least(F.col("n_left"), threshold, F.col("size"))))
+
 
+def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of a ``small`` and a ``large`` set that no cheap bound rules out.
+
+    If an element is the first that two sets share, they can have no more than its ``n_left`` in common.
+    """
     common_share = threshold / (1 + threshold)
-    details = F.struct("size", "owner", "n_left", *_SIGNATURE)
+    details = F.struct("owner", "digest", "n_left", *_SUMMARY)
     short_prefixes = prefixes.where(_at_least(F.col("n_left"), 2 * common_share, F.col("size")))
-    met = salted_join(
+    met = many_to_many_join(
         prefixes.select("element", details.alias("large")),
         short_prefixes.select("element", details.alias("small")),
         "element",
@@ -62,18 +73,44 @@ def _candidates(members: DataFrame, threshold: Fraction) -> DataFrame:
     n_together = small["size"] + large["size"]
     n_different_at_least = sum(F.bit_count(small[bits].bitwiseXOR(large[bits])) for bits in _SIGNATURE)
     plausible = (
-        (F.struct(small["size"], small["owner"]) < F.struct(large["size"], large["owner"]))
+        _at_least(n_together - n_different_at_least, 2 * common_share, n_together)
         & _at_least(F.least(small["n_left"], large["n_left"]), common_share, n_together)
-        & _at_least(n_together - n_different_at_least, 2 * common_share, n_together)
+        & (F.struct(small["size"], small["owner"]) < F.struct(large["size"], large["owner"]))
     )
-    owners = [small["owner"], large["owner"]]
+    pair = [F.col(side).dropFields("n_left", *_SIGNATURE).alias(side) for side in ("small", "large")]
+    return met.where(plausible).select(*pair).distinct()
+
+
+def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """The digests of the candidates that are similar enough, with their exact ``n_common`` and ``jaccard``."""
+    of_small = many_to_many_join(candidates.withColumn("owner", F.col("small.owner")), members, "owner")
+    shared = of_small.withColumn("owner", F.col("large.owner")).join(members, ["owner", "element"], "left_semi")
+    n_common = F.col("n_common")
+    n_either = F.col("small.size") + F.col("large.size") - n_common
     return (
-        met.where(plausible)
-        .select(F.least(*owners).alias("first"), F.greatest(*owners).alias("second"), n_together.alias("n_together"))
-        .distinct()
+        count_by_key(shared, ["small", "large"], "n_common")
+        .where(_at_least(n_common, threshold, n_either))
+        .select("small.digest", "large.digest", n_common, n_common / n_either)
+        .toDF("small", "large", "n_common", "jaccard")
+    )
+
+
+def _among_owners(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    """Turn pairs of sets into the pairs of their owners. A set paired with itself stands for its copies."""
+    owners = owners.select("digest", "owner")
+    pairs = materialize(many_to_many_join(pairs, owners.toDF("small", "one"), "small"))
+    pairs = many_to_many_join(pairs, owners.toDF("large", "other"), "large")
+    return pairs.where((F.col("small") != F.col("large")) | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"), "n_common", "jaccard"
     )
 
 
+def _digest() -> Column:
+    """Aggregate: 128 bits that identify a set, in whatever order its elements come."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "element")).alias(half) for half in ("high", "low")]
+    return F.struct(*halves).alias("digest")
+
+
 def _signature() -> list[Column]:
     """Aggregates in which every element flips one bit. Two sets differ in at least as many elements as bits."""
     word = F.pmod(F.hash("element"), F.lit(len(_SIGNATURE)))

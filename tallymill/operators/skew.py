@@ -1,4 +1,4 @@
-"""Measuring an input before choosing a plan for it: is it small enough to broadcast, and has it hot keys?
+"""Measuring an input before choosing a plan for it: how large is it in memory, and has it hot keys?
 
 The answers only steer how work is spread over tasks. Results are the same whichever way they fall.
 """
@@ -15,29 +15,23 @@ from pyspark.sql import types as T
 
 from tallymill.functions.columns import Names, as_list
 from tallymill.functions.numbers import or_zero
-from tallymill.session import broadcast_limit, min_hot_rows, shuffle_partitions
+from tallymill.session import min_hot_rows, shuffle_partitions
 
 SALT = "_salt"
+BYTES_PER_FIELD = 8
 
 _HITS_OF_SMALLEST_HOT_KEY = 100
 _PIECES_PER_TASK = 8
-_BYTES_PER_FIELD = 8
 _SMALLEST_PAGE = 1024
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the measured, uncompressed size of ``rows`` is within the session's broadcast limit."""
-    limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and rows.agg(or_zero(F.sum(row_bytes(rows)))).first()[0] <= limit
-
-
-def row_bytes(rows: DataFrame) -> Column:
-    """The bytes that each row takes in memory."""
-    size = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the bytes that ``rows`` take in memory."""
+    size = F.lit(BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)):
             size += or_zero(F.octet_length(F.col(field.name).cast("string")))
-    return size
+    return or_zero(F.sum(size))
 
 
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:

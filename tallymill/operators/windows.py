@@ -34,29 +34,8 @@ def with_preceding(
     A sum over no rows is 0 and a maximum null. The maximum of a struct that starts with the order columns
     gives the previous row's values. With an empty ``group_by`` all rows are one group.
     """
-    group_by, sums, maxima = as_list(group_by), sums or {}, maxima or {}
-    aggregates = {name: F.sum(value) for name, value in sums.items()}
-    aggregates |= {name: F.max(value) for name, value in maxima.items()}
-
-    def over_preceding(part: DataFrame, keys: list[str]) -> DataFrame:
-        window = _preceding(keys, order_by)
-        return part.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
-
-    ordinary, sliced = _slice_hot_groups(rows, group_by, order_by)
-    parts = [] if ordinary is None else [over_preceding(ordinary, group_by)]
-    if sliced is not None:
-        earlier_slices = _preceding(["_group"], ["_slice"])
-        summaries = sliced.groupBy(*_SLICE).agg(*[value.alias(name) for name, value in aggregates.items()])
-        carried = F.struct(
-            *[F.sum(name).over(earlier_slices).alias(name) for name in sums],
-            *[F.max(name).over(earlier_slices).alias(name) for name in maxima],
-        )
-        # One row per slice: at most four per shuffle partition, whatever the size of the input.
-        carry = F.broadcast(summaries.select(*_SLICE, carried.alias("_carry")))
-        combined = {name: or_zero(name) + or_zero(f"_carry.{name}") for name in sums}
-        combined |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
-        parts.append(over_preceding(sliced, _SLICE).join(carry, _SLICE).withColumns(combined).drop(*_SLICE, "_carry"))
-    return reduce(DataFrame.unionByName, parts).withColumns({name: or_zero(name) for name in sums})
+    parts = _parts_with_preceding(rows, as_list(group_by), order_by, sums or {}, maxima or {})
+    return reduce(DataFrame.unionByName, parts)
 
 
 def number_rows(rows: DataFrame, group_by: Names, order_by: Sequence[ColumnOrName], name: str = "pos") -> DataFrame:
@@ -70,9 +49,11 @@ def ordered_blocks(rows: DataFrame, group_by: Names, columns: Sequence[str], siz
     Blocks are numbered from 1, and only a group's last block may be shorter.
     """
     group_by = as_list(group_by)
-    counted = with_preceding(rows, group_by, columns, sums={"_before": F.lit(1)})
+    parts = _parts_with_preceding(rows, group_by, columns, sums={"_before": F.lit(1)}, maxima={})
     block_no = (F.floor(F.col("_before") / size) + 1).alias("block_no")
-    return counted.groupBy(*group_by, block_no).agg(_sorted_structs(columns).alias("items"))
+    # Packed before the parts are put together, ordinary groups need no second shuffle.
+    blocks = [part.groupBy(*group_by, block_no).agg(_sorted_structs(columns).alias("items")) for part in parts]
+    return reduce(DataFrame.unionByName, blocks)
 
 
 def collect_in_order(rows: DataFrame, group_by: Names, columns: Sequence[str]) -> DataFrame:
@@ -124,6 +105,38 @@ def collapse_runs(rows: DataFrame, key: str, position: str, value: str) -> DataF
     )
 
 
+def _parts_with_preceding(
+    rows: DataFrame,
+    group_by: list[str],
+    order_by: Sequence[ColumnOrName],
+    sums: Mapping[str, ColumnOrName],
+    maxima: Mapping[str, ColumnOrName],
+) -> list[DataFrame]:
+    """The result of ``with_preceding`` in up to two parts: for the ordinary groups and for the hot ones."""
+    aggregates = {name: F.sum(value) for name, value in sums.items()}
+    aggregates |= {name: F.max(value) for name, value in maxima.items()}
+
+    def over_preceding(part: DataFrame, keys: list[str]) -> DataFrame:
+        window = _preceding(keys, order_by)
+        return part.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
+
+    ordinary, sliced = _slice_hot_groups(rows, group_by, order_by)
+    parts = [] if ordinary is None else [over_preceding(ordinary, group_by)]
+    if sliced is not None:
+        earlier_slices = _preceding(["_group"], ["_slice"])
+        summaries = sliced.groupBy(*_SLICE).agg(*[value.alias(name) for name, value in aggregates.items()])
+        carried = F.struct(
+            *[F.sum(name).over(earlier_slices).alias(name) for name in sums],
+            *[F.max(name).over(earlier_slices).alias(name) for name in maxima],
+        )
+        # One row per slice: at most four per shuffle partition, whatever the size of the input.
+        carry = F.broadcast(summaries.select(*_SLICE, carried.alias("_carry")))
+        combined = {name: or_zero(name) + or_zero(f"_carry.{name}") for name in sums}
+        combined |= {name: F.greatest(name, f"_carry.{name}") for name in maxima}
+        parts.append(over_preceding(sliced, _SLICE).join(carry, _SLICE).withColumns(combined).drop(*_SLICE, "_carry"))
+    return [part.withColumns({name: or_zero(name) for name in sums}) for part in parts]
+
+
 def _slice_hot_groups(
     rows: DataFrame, group_by: list[str], order_by: Sequence[ColumnOrName]
 ) -> tuple[DataFrame | None, DataFrame | None]:

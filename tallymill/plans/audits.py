@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.dates import SECONDS_PER_DAY
 from tallymill.functions.numbers import ratio
 from tallymill.operators.aggregates import count_by_key, sum_by_key
-from tallymill.operators.joins import join_dimension, repeated_keys
+from tallymill.operators.joins import join_dimension, repeated_keys, unmatched_keys
 from tallymill.operators.records import drop_header_rows, project_fields, tagged_union
 from tallymill.operators.windows import with_preceding
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, WORD_COUNTS
@@ -83,6 +83,21 @@ def movie_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumns(issues).unpivot("movie_id", list(issues), "issue", "n_rows").dropna(subset="n_rows")
 
 
+def key_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department and movie keys that join to nothing, each with the listed key that was probably meant.
+
+    Joins match keys exactly, so '07' misses movie '7' and ' D5' misses department 'd5'. This lists what the
+    supplier should correct. ``suggested_key`` is null where no listed key, or more than one, is that close.
+    """
+    movies = read_table(spark, data_dir, "movies")
+    employees = read_records(spark, data_dir, "employee_lines", EMPLOYEES)
+    departments = read_records(spark, data_dir, "department_lines", DEPARTMENTS)
+    findings = {"employee_lines": unmatched_keys(employees, departments, "dept_no")}
+    for table in ("ratings", "movie_tags"):
+        findings[table] = unmatched_keys(read_table(spark, data_dir, table), movies, "movie_id")
+    return tagged_union(findings, "dataset")
+
+
 def shared_title_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movies that share their title with others, and that a file of titles and averages cannot tell apart."""
     movies = read_table(spark, data_dir, "movies").select("title", "movie_id").fillna({"title": ""})

@@ -89,3 +89,19 @@ marks AS (
 SELECT file_name, mark_at, count(*) AS n_good, count(*) FILTER (mark_at - rated_at > 3888000) AS n_late,
        max(mark_at - rated_at) FILTER (mark_at - rated_at > 3888000) AS max_late_seconds
 FROM delivered_ratings JOIN marks USING (file_name) GROUP BY ALL"""
+
+KEY_REPAIR_SUGGESTIONS = rf"""
+WITH {EMPLOYEES}, {DEPARTMENTS},
+keys AS (
+    SELECT *, regexp_replace(lower(trim(key_value, ' ')), '0*([0-9]+)', '\1', 'g') AS loose FROM (
+        SELECT 'department' AS kind, 'employee_lines' AS dataset, dept_no AS key_value FROM employees
+        UNION ALL SELECT 'department', NULL, dept_no FROM departments
+        UNION ALL SELECT 'movie', 'ratings', movie_id FROM ratings
+        UNION ALL SELECT 'movie', 'movie_tags', movie_id FROM movie_tags
+        UNION ALL SELECT 'movie', NULL, movie_id FROM movies)
+    WHERE key_value IS NOT NULL),
+listed AS (SELECT DISTINCT kind, key_value, loose FROM keys WHERE dataset IS NULL),
+meant AS (SELECT kind, loose, min(key_value) AS suggested_key FROM listed GROUP BY kind, loose HAVING count(*) = 1)
+SELECT dataset, key_value, count(*) AS n_rows, suggested_key
+FROM keys ANTI JOIN listed USING (kind, key_value) LEFT JOIN meant USING (kind, loose)
+GROUP BY dataset, key_value, suggested_key"""

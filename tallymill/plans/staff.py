@@ -118,6 +118,27 @@ def department_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def department_headcount_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, how many employees joined and left each department, and its headcount then.
+
+    Only an employee's last line in a file counts. A department has a row for the files that changed its staff.
+    """
+    lines = _employees(spark, data_dir, "emp_no", "file_name", "position", "dept_no")
+    states = materialize(last_by_key(lines, ["emp_no", "file_name"], ["position"]).drop("position"))
+    steps = with_preceding(states, "emp_no", ["file_name"], maxima={"previous": F.struct("file_name", "dept_no")})
+    moves = steps.select("file_name", F.col("dept_no").alias("joined"), F.col("previous.dept_no").alias("left"))
+    changes = materialize(
+        moves.where(~F.col("joined").eqNullSafe(F.col("left")))
+        .unpivot("file_name", ["joined", "left"], "way", "dept_no")
+        .dropna(subset="dept_no")
+        .groupBy("dept_no", "file_name")
+        .agg(*[F.count_if(F.col("way") == way).alias(f"n_{way}") for way in ("joined", "left")])
+    )
+    growth = F.col("n_joined") - F.col("n_left")
+    history = with_preceding(changes, "dept_no", ["file_name"], sums={"n_employees": growth})
+    return history.withColumn("n_employees", F.col("n_employees") + growth)
+
+
 def _employees(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_records(spark, data_dir, "employee_lines", EMPLOYEES).select(*columns)
 

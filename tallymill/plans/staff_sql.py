@@ -67,3 +67,15 @@ WITH {EMPLOYEES}
 SELECT from_dept, dept_no AS to_dept, count(*) AS n_moves, min(file_name) AS first_file, max(file_name) AS last_file
 FROM (SELECT *, lag(dept_no) OVER (PARTITION BY emp_no ORDER BY file_name, line_no) AS from_dept FROM employees)
 WHERE from_dept <> dept_no GROUP BY ALL"""
+
+DEPARTMENT_HEADCOUNT_HISTORY = f"""
+WITH {EMPLOYEES},
+files AS (SELECT file_name, row_number() OVER (ORDER BY file_name) AS file_no FROM employees GROUP BY file_name),
+snapshots AS (
+    SELECT file_no, emp_no, dept_no FROM files JOIN employees AS e ON e.file_name <= files.file_name
+    QUALIFY row_number() OVER (PARTITION BY file_no, emp_no ORDER BY e.file_name DESC, line_no DESC) = 1)
+SELECT dept_no, file_name, count(*) FILTER (was IS NULL) AS n_joined, count(*) FILTER (still IS NULL) AS n_left,
+       count(still) AS n_employees
+FROM (SELECT *, true AS still FROM snapshots)
+FULL JOIN (SELECT file_no + 1 AS file_no, emp_no, dept_no, true AS was FROM snapshots) USING (file_no, emp_no, dept_no)
+JOIN files USING (file_no) GROUP BY dept_no, file_name HAVING n_joined + n_left > 0"""

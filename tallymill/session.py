@@ -20,6 +20,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same plans again and again; the default of 100 classes has them compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -77,7 +79,7 @@ def min_hot_rows(spark: SparkSession) -> int:
 
 
 def tile_size(spark: SparkSession) -> int:
-    """The most members of one group that are packed into one row when counting co-occurrences."""
+    """The size of the pieces that a large group is cut into when its members are matched with each other."""
     return int(spark.conf.get(TILE_SIZE, "512"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,15 +75,22 @@ class RecordFormat:
     def status(self) -> Column:
         """The first that applies to a line of 'blank', 'header', 'bad_shape', 'bad_value' and 'ok'."""
         is_header = F.col("line").startswith(self.header + self.sep) if self.header else F.lit(False)
-        return F.when(is_header, "header").when(self._is_valid(), "ok").otherwise(self._fault())
+        return F.when(is_header, "header").when(self._is_valid, "ok").otherwise(self._fault)
 
-    def records(self, lines: DataFrame) -> DataFrame:
-        """The good lines, with ``line`` replaced by the typed fields. Other columns stay."""
-        return self._with_fields(lines.where(self._holds_data() & self._is_valid()))
+    def records(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """The good lines, with ``line`` replaced by the typed fields. Other columns stay.
+
+        With ``strict``, a bad line fails the action that reads it instead of being left out.
+        """
+        is_good = self._holds_data & self._is_valid
+        if strict:
+            refusal = F.raise_error(F.format_string("Bad line among the %s: '%s'", F.lit(self.name), "line"))
+            is_good = F.when(is_good, True).when(self._holds_data, refusal).otherwise(False)
+        return self._with_fields(lines.where(is_good))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The bad lines, each with its ``status``."""
-        return lines.where(self._holds_data() & ~self._is_valid()).withColumn("status", self._fault())
+        return lines.where(self._holds_data & ~self._is_valid).withColumn("status", self._fault)
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Records and rejects together, so that one pass over the lines yields both.
@@ -91,17 +99,21 @@ class RecordFormat:
         records. No two of those are equal, so a grouping with ``reject`` among its keys lets them all through.
         """
         serial = F.monotonically_increasing_id().alias("serial")
-        reject = F.struct(*lines.drop("position").columns, self._fault().alias("status"), serial)
-        checked = lines.where(self._holds_data()).withColumn(REJECT, F.when(~self._is_valid(), reject))
+        reject = F.struct(*lines.drop("position").columns, self._fault.alias("status"), serial)
+        checked = lines.where(self._holds_data).withColumn(REJECT, F.when(~self._is_valid, reject))
         return self._with_fields(checked.withColumn("line", F.when(F.isnull(REJECT), F.col("line"))))
 
     def _with_fields(self, lines: DataFrame) -> DataFrame:
-        typed = [
+        return lines.select("*", *self._typed_fields).drop("line")
+
+    @cached_property
+    def _typed_fields(self) -> list[Column]:
+        return [
             (field.convert(text) if field.convert else text).alias(field.name)
-            for field, text in zip(self.fields, self._texts())
+            for field, text in zip(self.fields, self._texts)
         ]
-        return lines.select("*", *typed).drop("line")
 
+    @cached_property
     def _holds_data(self) -> Column:
         if not self.header:
             return F.lit(True)
@@ -111,16 +123,18 @@ class RecordFormat:
             holds_data &= (line != marker) & ~line.startswith(marker + self.sep)
         return holds_data
 
+    @cached_property
     def _fault(self) -> Column:
         line = F.col("line")
         well_shaped = line.rlike(self._line_pattern(check_values=False))
         return F.when(line == "", "blank").when(well_shaped, "bad_value").otherwise("bad_shape")
 
+    @cached_property
     def _is_valid(self) -> Column:
         valid = F.col("line").rlike(self._line_pattern(check_values=True))
         for place, field in enumerate(self.fields):
             if field.check:
-                valid &= field.check(self._texts()[place])
+                valid &= field.check(self._texts[place])
         return valid
 
     def _line_pattern(self, check_values: bool) -> str:
@@ -132,6 +146,7 @@ class RecordFormat:
         sep = separator_pattern(self.sep)
         return r"\A(?!\z)" + sep.join(patterns) + (rf"(?:{sep}|\z)" if self.extra is Extra.IGNORED else r"\z")
 
+    @cached_property
     def _texts(self) -> list[Column]:
         places = range(len(self.fields))
         if self.quoted:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import BadInput
 from tallymill.functions.fields import join_fields
 from tallymill.sources.formats import REJECT, RecordFormat, unpack_rejects
+from tallymill.sources.scratch import save_and_measure
 from tallymill.sources.storage import SUCCESS_MARKER, OwnFolder, Storage
 
 logger = logging.getLogger(__name__)
@@ -87,10 +88,10 @@ class Quarantine:
                 raise BadInput(f"Strict mode does not accept this among the {kind}: {example.asDict()}")
             return
         path = f"{self._folder}/{REJECTED}/{kind}"
-        rows.write.parquet(path)
-        if count := self._spark.read.schema(rows.schema).parquet(path).count():
-            self.counts[kind] = count
-            logger.warning("Set aside %d bad rows among the %s", count, kind)
+        _, written = save_and_measure(rows, lambda rejects: rejects.write.parquet(path), n_rows=F.count("*"))
+        if written.n_rows:
+            self.counts[kind] = written.n_rows
+            logger.warning("Set aside %d bad rows among the %s", written.n_rows, kind)
 
     def _write_apart(self, parsed: DataFrame, content: Column, file_format: str, kind: str, into: str) -> str | None:
         """Write the good rows' ``content`` to ``into``, and return the folder with the rejects' if there are any."""

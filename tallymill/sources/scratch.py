@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from tallymill.errors import JobError
 from tallymill.session import on_one_machine
@@ -16,6 +18,8 @@ from tallymill.sources.storage import OwnFolder, Storage
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Saved = TypeVar("Saved")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without the setting."""
@@ -39,6 +43,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_and_measure(rows: DataFrame, save: Callable[[DataFrame], Saved], **measures: Column) -> tuple[Saved, Row]:
+    """What ``save`` returns for ``rows``, and the aggregates ``measures``, taken as the rows are written.
+
+    That spares a second pass. ``save`` must write the rows without shuffling them: the figures are then
+    gathered in the job's last stage, where Spark counts each task once, however often it was tried.
+    """
+    observation = Observation()
+    saved = save(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
+    return saved, Row(**observation.get)
+
+
 class LoopState:
     """The changing table of an iterative job, of which only the newest step is kept.
 

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.errors import JobError
-from tallymill.functions.columns import ColumnOrName
+from tallymill.functions.columns import ColumnOrName, parting_ties
 from tallymill.functions.fields import join_fields
 from tallymill.session import split_bytes
 from tallymill.sources.publish import publishing
@@ -29,8 +29,9 @@ def sink_key_value(
     order_by: Sequence[ColumnOrName] = (),
 ) -> None:
     """Publish ``columns`` as lines in a new folder. With ``order_by``, the files in name order are sorted."""
+    ordered = rows.orderBy(parting_ties(order_by)) if order_by else rows
     with publishing(rows.sparkSession, output) as folder:
-        write_lines(rows.orderBy(*order_by) if order_by else rows, folder, columns, sep, single_file)
+        write_lines(ordered, folder, columns, sep, single_file)
 
 
 def write_lines(

@@ -30,9 +30,12 @@ def scan_key_value(spark: SparkSession, paths: Names, sep: str = "\t") -> DataFr
     return scan_lines(spark, paths).select("file_name", key.alias("key_text"), value.alias("value_text"))
 
 
-def scan_delimited(spark: SparkSession, paths: Names, record_format: RecordFormat) -> DataFrame:
-    """The typed records on the good lines of delimited files. ``Quarantine`` accounts for the other lines."""
-    return record_format.records(scan_lines(spark, paths)).select(*record_format.columns)
+def scan_delimited(spark: SparkSession, paths: Names, record_format: RecordFormat, strict: bool = False) -> DataFrame:
+    """The typed records of delimited files. Bad lines are left out, or with ``strict`` fail the scan.
+
+    Jobs that must account for every line go through a ``Quarantine`` instead.
+    """
+    return record_format.records(scan_lines(spark, paths), strict).select(*record_format.columns)
 
 
 def scan_lines_with_offsets(spark: SparkSession, paths: Names) -> DataFrame:

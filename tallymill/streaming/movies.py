@@ -19,6 +19,7 @@ from tallymill.operators.ratings import (
     valid_ratings,
     with_mean,
 )
+from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import Change, StoredTable
 from tallymill.streaming.runner import keep_tables
 
@@ -66,7 +67,7 @@ def keep_current_averages(ratings: DataFrame, output: str, interval: str | None
     votes = StoredTable(ratings.sparkSession, f"{output}/votes")
 
     def store_votes(batch: DataFrame, change: Change) -> None:
-        latest = current_ratings(batch).drop("n_versions")
+        latest = materialize(current_ratings(batch).drop("n_versions"))
         winners = newer_than_stored(latest, change.stored, USER_AND_MOVIE, ["rated_at", "rating"])
         change.upsert(winners.select(*latest.columns, F.col("stored.rating").alias("replaced")), USER_AND_MOVIE)
 
@@ -75,6 +76,7 @@ def keep_current_averages(ratings: DataFrame, output: str, interval: str | None
             F.count_if(F.col("replaced").isNull()).alias("n_users"),
             F.sum(F.col("rating") - or_zero("replaced")).alias("rating_sum"),
         )
-        change.upsert(with_mean(added_to_stored(differences, change.stored, "movie_id"), "n_users"), ["movie_id"])
+        totals = added_to_stored(materialize(differences), change.stored, "movie_id")
+        change.upsert(with_mean(totals, "n_users"), ["movie_id"])
 
     return keep_tables(valid_ratings(ratings), output, {"votes": store_votes, "averages": move_averages}, interval)

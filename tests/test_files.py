@@ -9,10 +9,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallymill.errors import BadInput, JobError, OutputExists
-from tallymill.sources.formats import DEPARTMENTS
+from tallymill.sources.formats import DEPARTMENTS, RATINGS
 from tallymill.sources.publish import publishing
 from tallymill.sources.scratch import LoopState, shared_folder
 from tallymill.sources.sinks import sink_key_value
@@ -68,6 +69,15 @@ def test_compressed_files_are_read_too(spark, tmp_path):
     assert rows_of(scan_delimited(spark, str(tmp_path), DEPARTMENTS)) == [("d1", "Sales")]
 
 
+def test_a_strict_scan_skips_headers_but_fails_on_a_bad_line(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": ["userId,movieId,rating,timestamp", "", "1,2,3,4"]})
+    assert rows_of(scan_delimited(spark, folder, RATINGS, strict=True)) == [("1", "2", 3.0, 4)]
+    # This line is made up to be too short.
+    write_files(tmp_path, {"b": ["1,2"]})
+    with pytest.raises(PySparkException, match="Bad line among the ratings: '1,2'"):
+        scan_delimited(spark, folder, RATINGS, strict=True).count()
+
+
 def test_key_value_files_with_another_separator(spark, tmp_path):
     folder = write_files(tmp_path, {"f": ["a=b=c", "a\tb"]})
     assert_same_rows(scan_key_value(spark, folder, sep="="), [("f", "a", "b=c"), ("f", "a\tb", "")])

@@ -93,6 +93,23 @@ def test_salting_changes_no_result(spark, as_if_huge, how):
     assert_same_rows(joins.salted_join(facts, dimension, "key", how), rows_of(facts.join(dimension, "key", how)))
 
 
+def test_tiling_loses_and_doubles_no_pair(spark, either_scale):
+    def side(n_rows_by_key: dict, column: str):
+        rows = [(key, number % 15) for key, n_rows in n_rows_by_key.items() for number in range(n_rows)]
+        return spark.createDataFrame(rows, f"key string, {column} int")
+
+    left = side({"both": 20, "left": 20, "right": 2, "few": 2, "alone": 20, None: 9}, "a")
+    right = side({"both": 13, "left": 1, "right": 30, "few": 3, None: 9}, "b")
+    assert_same_rows(joins.many_to_many_join(left, right, "key"), rows_of(left.join(right, "key")))
+
+
+def test_a_missing_key_gets_a_suggestion_only_if_one_listed_key_is_close(spark):
+    listed = spark.createDataFrame([(key,) for key in ["d5", "d5", "7", "007", "100", "0"]], "key string")
+    used = spark.createDataFrame([(key,) for key in [" D05", " D05", "07", "7", "10", "00", None]], "key string")
+    expected = [(" D05", 2, "d5"), ("07", 1, None), ("10", 1, None), ("00", 1, "0")]
+    assert_same_rows(joins.unmatched_keys(used, listed, "key"), expected)
+
+
 def test_averages_of_unrated_and_unlisted_items(spark):
     items = spark.createDataFrame([("1", "A"), ("2", "A"), ("3", "Unseen")], "id string, title string")
     ratings = spark.createDataFrame(
@@ -244,6 +261,18 @@ def test_no_similar_pair_of_sets_is_missed(spark, baskets, threshold):
     assert_same_rows(similar_sets(basket_frame(spark, baskets), "basket", "product", threshold), expected)
 
 
+def test_copies_of_a_set_pair_with_each_other_and_with_the_copies_of_similar_sets(spark, either_scale):
+    kinds = [set(range(10)), set(range(1, 12)), set(range(20, 30))]
+    sets = {owner: kinds[owner % 3] for owner in range(45)} | {45: {1}, 46: {1}}
+    expected = [
+        (first, second, len(left & right), len(left & right) / len(left | right))
+        for (first, left), (second, right) in combinations(sets.items(), 2)
+        if len(left & right) >= 9
+    ]
+    members = basket_frame(spark, {owner: dict.fromkeys(items, 1.0) for owner, items in sets.items()})
+    assert_same_rows(similar_sets(members, "basket", "product", 0.6, min_size=2), expected)
+
+
 def test_components_follow_long_chains(spark):
     shuffled = random.Random(3).sample(range(1000, 1100), 100)
     chains = [list(range(100)), shuffled]

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_dimension, salted_join
+from tallymill.operators.joins import join_dimension, many_to_many_join, salted_join
 from tallymill.operators.merging import with_stored
+from tallymill.operators.ordering import secondary_sort, sort_by_count
 from tallymill.operators.skew import HotKeys, repeat_rows
 from tallymill.operators.windows import number_rows
 from tallymill.plans import charts, ratings, staff, words
 from tallymill.sources.stored import StoredTable
+from tests.compare import assert_same_rows
 from tests.fixtures import settings
 
 EIGHT_FULL_TASKS = {
@@ -96,6 +98,21 @@ def test_a_delivery_shuffles_only_itself(spark, tmp_path, as_if_huge):
     assert plan_of(with_stored(rows, table.read(), "id")).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("100", "ShuffledHashJoin")])
+def test_a_delivery_sorts_only_the_stored_rows_it_touches(spark, tmp_path, limit, join):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    for version in (1, 2):
+        with table.changing() as change:
+            change.upsert(spark.range(0, 40, version).withColumn("value", F.lit(version)), ["id"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        merged = with_stored(spark.range(30, 42), table.read(), "id")
+        plan = plan_of(merged)
+        assert re.search(rf"(?s)Window.*{join}[^\n]*LeftSemi.*FileScan", plan)
+        assert "Sort" not in plan[plan.index("LeftSemi") :]
+        expected = [(key, 2 - key % 2 if key < 40 else None) for key in range(30, 42)]
+        assert_same_rows(merged.select("id", "stored.value"), expected)
+
+
 def test_only_the_hot_key_is_found(skewed):
     hot_keys = HotKeys(skewed, "key")
     assert [row.key for row in skewed.where(hot_keys.is_hot).select("key").distinct().collect()] == [0]
@@ -109,6 +126,19 @@ def test_no_task_joins_all_of_a_hot_key(spark, skewed):
         assert share_of_fullest_task(salted_join(skewed, names, "key")) < 1 / 5
 
 
+def test_no_task_makes_all_pairs_of_a_crowded_key(spark):
+    crowd = spark.range(4000).withColumn("key", F.lit(0))
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        assert share_of_fullest_task(many_to_many_join(crowd, crowd.toDF("other", "key"), "key")) < 1 / 3
+
+
+def test_no_task_sorts_all_copies_of_a_row(spark, skewed):
+    copies = skewed.select("key", (F.col("key") % 5).alias("cnt"))
+    with settings(spark, EIGHT_FULL_TASKS):
+        for ordered in sort_by_count(copies, "cnt", "key"), secondary_sort(copies, "cnt", ["key"]):
+            assert share_of_fullest_task(ordered) < 1 / 4
+
+
 def test_no_task_numbers_all_of_a_hot_group(spark, skewed):
     with settings(spark, EIGHT_FULL_TASKS):
         assert share_of_fullest_task(number_rows(skewed, "key", ["id"]).where(F.col("pos") > 0)) < 1 / 5

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallymill.jobs import employee_joins, loads, movie_rankings, word_counts
 from tallymill.operators.joins import salted_join
 from tallymill.operators.windows import number_rows
-from tallymill.sources.scratch import materialize
+from tallymill.sources.scratch import materialize, save_and_measure
 from tallymill.sources.text import scan_lines
 from tests.compare import assert_same_rows
 from tests.made_up import read_lines, write_files
@@ -55,6 +55,11 @@ def test_retried_tasks_double_no_record_or_reject(spark, tmp_path, monkeypatch):
     assert result.counters == {"rejected_ratings": 2}
 
 
+def test_retried_tasks_raise_no_measure(spark):
+    saved, measures = save_and_measure(failing_once(spark.range(0, 10, 1, 2)), materialize, total=F.sum("id"))
+    assert (saved.count(), measures.total) == (10, 45)
+
+
 def test_saved_rows_need_neither_their_source_nor_any_executor(spark, tmp_path):
     source = write_files(tmp_path, {"a": ["x", "y", "x"]})
     saved = materialize(scan_lines(spark, source).groupBy("line").count())
