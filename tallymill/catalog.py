@@ -27,6 +27,8 @@ JOBS = (
     employee_joins.join_listed_departments,
     movie_rankings.average_movies,
     movie_rankings.rank_movies,
+    loads.check_files,
+    loads.tabulate_lines,
     loads.ingest_files,
     loads.load_movies,
     loads.load_ratings,

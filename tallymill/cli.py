@@ -92,10 +92,11 @@ def _add_command(names, function: Callable, run: Callable) -> argparse.ArgumentP
     for name, parameter in inspect.signature(function).parameters.items():
         hint, default, option = hints[name], parameter.default, "--" + name.replace("_", "-")
         several = "+" if typing.get_origin(hint) is Sequence else None
+        choices = typing.get_args(hint) if typing.get_origin(hint) is Literal else None
         if hint is SparkSession:
             continue
         if default is parameter.empty:
-            command.add_argument(name, nargs=several)
+            command.add_argument(name, nargs=several, choices=choices)
         elif hint is bool:
             command.add_argument(option, action="store_true")
         else:
@@ -105,7 +106,7 @@ def _add_command(names, function: Callable, run: Callable) -> argparse.ArgumentP
                 default=default,
                 nargs=several,
                 type=str if example is None else type(example),
-                choices=typing.get_args(hint) if typing.get_origin(hint) is Literal else None,
+                choices=choices,
                 help=None if default is None else "default: %(default)r",
             )
     return command

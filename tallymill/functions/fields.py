@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+WHOLE_NUMBER = " *[+-]?[0-9]+ *"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -61,10 +61,19 @@ def join_fields(columns: Sequence[ColumnOrName], sep: str = "\t") -> Column:
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def is_ambiguous_line(columns: Sequence[ColumnOrName], sep: str = "\t") -> Column:
+    """Whether text fields without line ends may come back changed from the line that ``join_fields`` makes.
+
+    A separator inside a field shifts those after it, and readers drop a byte-order mark that opens a file.
+    """
+    text = F.concat_ws("", *columns)
+    return text.contains(sep) | text.startswith("\ufeff")
+
+
 def whole_number(text: ColumnOrName) -> Column:
     """Optionally signed ASCII digits that fit 64 bits, with or without spaces around; otherwise null."""
     text = as_column(text)
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
+    return F.when(text.rlike(rf"\A{WHOLE_NUMBER}\z"), text.try_cast("long"))
 
 
 def iso_date(text: ColumnOrName) -> Column:

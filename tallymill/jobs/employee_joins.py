@@ -7,15 +7,20 @@ large department are spread out.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names
+from tallymill.functions.fields import is_ambiguous_line
 from tallymill.jobs.result import JobResult
 from tallymill.operators.joins import broadcast_lookup_join, repartition_join, repeated_keys, sort_merge_join
+from tallymill.operators.records import project_fields
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, REJECT
 from tallymill.sources.publish import publishing
 from tallymill.sources.quarantine import Quarantine, quarantining
+from tallymill.sources.scratch import save_and_measure
 from tallymill.sources.text import scan_lines
 
 _EMPLOYEE = ["emp_no", "first_name", "gender", "dept_no", REJECT]
@@ -25,23 +30,29 @@ _OUTPUT = ["emp_no", "first_name", "gender", "dept_name"]
 def look_up_departments(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
-    """Write every employee line with the last name listed for its department, or 'Not Found'."""
-    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
-        joined = broadcast_lookup_join(
-            EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE),
-            read_departments(spark, departments, quarantine),
-            "dept_no",
-            dimension_order=["position"],
-        )
-        return _write(joined, folder, quarantine)
+    """Write every employee line with the last name listed for its department, or 'Not Found'.
+
+    Use it when no line may be lost: repeated lines stay, and so do those of unknown departments.
+    """
+
+    def join(quarantine: Quarantine) -> DataFrame:
+        staff = EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE)
+        listings = read_departments(spark, departments, quarantine)
+        return broadcast_lookup_join(staff, listings, "dept_no", dimension_order=["position"])
+
+    return _publish(spark, join, output, strict)
 
 
 def join_unique_employees(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
-    """Write each employee's last line within each department; an unknown department has an empty name."""
-    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
-        joined = repartition_join(
+    """Write each employee's last line within each department; an unknown department has an empty name.
+
+    Use it for membership lists from deliveries that repeat people. Someone seen in two departments is in both.
+    """
+
+    def join(quarantine: Quarantine) -> DataFrame:
+        return repartition_join(
             EMPLOYEES.parse(scan_lines(spark, employees, with_position=True)).select("position", *_EMPLOYEE),
             read_departments(spark, departments, quarantine),
             "dept_no",
@@ -50,19 +61,26 @@ def join_unique_employees(
             dimension_order=["position"],
             broadcast_if_small=True,
         )
-        return _write(joined, folder, quarantine)
+
+    return _publish(spark, join, output, strict)
 
 
 def join_listed_departments(
     spark: SparkSession, employees: Names, departments: Names, output: str, strict: bool = False
 ) -> JobResult:
-    """Write the employee lines whose department is listed exactly once, and report the repeated departments."""
-    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
+    """Write the employee lines whose department is listed exactly once, and report the repeated departments.
+
+    Use it when a wrong name is worse than a missing line. Repeated keys go to ``_rejected/repeated_departments``.
+    """
+
+    def join(quarantine: Quarantine) -> DataFrame:
         listings = read_departments(spark, departments, quarantine).drop("position")
         quarantine.set_aside(repeated_keys(listings, "dept_no"), "repeated_departments")
         staff = EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE)
         joined = sort_merge_join(staff, listings, "dept_no", how="left", broadcast_if_small=True)
-        return _write(joined.where(F.col("dept_name").isNotNull() | F.col(REJECT).isNotNull()), folder, quarantine)
+        return joined.where(F.col("dept_name").isNotNull() | F.col(REJECT).isNotNull())
+
+    return _publish(spark, join, output, strict)
 
 
 def read_departments(spark: SparkSession, paths: Names, quarantine: Quarantine) -> DataFrame:
@@ -70,6 +88,22 @@ def read_departments(spark: SparkSession, paths: Names, quarantine: Quarantine)
     return quarantine.screen(scan_lines(spark, paths, with_position=True), DEPARTMENTS).drop("file_name")
 
 
-def _write(joined: DataFrame, folder: str, quarantine: Quarantine) -> JobResult:
-    quarantine.sift_lines(joined, EMPLOYEES.name, folder, _OUTPUT)
-    return JobResult(joined.where(F.isnull(REJECT)).select(*_OUTPUT), quarantine.counters)
+def _publish(spark: SparkSession, join: Callable[[Quarantine], DataFrame], output: str, strict: bool) -> JobResult:
+    """Write what ``join`` gives, and hand back the written rows.
+
+    The lines have no quoting, so one with a tab inside a field cannot be taken apart again. Such lines are
+    counted as ``ambiguous_lines``, and if there are any the result's rows come from the input instead.
+    """
+    with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
+        joined = join(quarantine)
+        _, written = save_and_measure(
+            joined,
+            lambda rows: quarantine.sift_lines(rows, EMPLOYEES.name, folder, _OUTPUT),
+            n_ambiguous=F.count_if(is_ambiguous_line(_OUTPUT)),
+        )
+    if written.n_ambiguous:
+        counters = quarantine.counters | {"ambiguous_lines": written.n_ambiguous}
+        return JobResult(joined.where(F.isnull(REJECT)).select(*_OUTPUT), counters)
+    places = {name: place for place, name in enumerate(_OUTPUT)}
+    rows = project_fields(scan_lines(spark, output).select("line"), "line", places, sep="\t")
+    return JobResult(rows, quarantine.counters)

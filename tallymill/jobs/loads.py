@@ -3,16 +3,41 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
-from tallymill.sources.formats import EMPLOYEES, MOVIES, RATINGS, REJECT, RecordFormat
+from tallymill.operators.aggregates import count_by_key, sum_by_key
+from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, REJECT, WORD_COUNTS, RecordFormat
 from tallymill.sources.publish import publish_table
 from tallymill.sources.sinks import sink_key_value
 from tallymill.sources.stored import StoredTable
-from tallymill.sources.text import file_manifest, scan_lines
+from tallymill.sources.text import file_manifest, scan_lines, scan_lines_with_offsets
+
+_FORMATS = {layout.name: layout for layout in (WORD_COUNTS, EMPLOYEES, DEPARTMENTS, MOVIES, RATINGS)}
+
+
+def check_files(
+    spark: SparkSession,
+    kind: Literal["counts", "employees", "departments", "movies", "ratings"],
+    source: Names,
+    output: str,
+) -> JobResult:
+    """Before a delivery is loaded, write how many lines of each file are fine and what is wrong with the others.
+
+    The counters sum up all files by status: 'ok', 'blank', 'header', 'bad_shape' or 'bad_value'.
+    """
+    lines = scan_lines(spark, source).withColumn("status", _FORMATS[kind].status())
+    report = publish_table(count_by_key(lines, ["file_name", "status"], "n_lines"), output)
+    return JobResult(report, dict(sum_by_key(report, "status", "n_lines").collect()))
+
+
+def tabulate_lines(spark: SparkSession, source: Names, output: str) -> JobResult:
+    """Write raw files as a Parquet table of numbered lines, which is the form in which reports read them."""
+    lines = scan_lines_with_offsets(spark, source).withColumnRenamed("line_pos", "line_no")
+    return JobResult(publish_table(lines.drop("byte_offset"), output))
 
 
 def ingest_files(spark: SparkSession, source: Names, table: str) -> JobResult:

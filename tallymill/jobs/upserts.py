@@ -15,7 +15,7 @@ from tallymill.jobs.employee_joins import read_departments
 from tallymill.jobs.result import JobResult
 from tallymill.operators.aggregates import last_by_key, sum_by_key
 from tallymill.operators.joins import broadcast_lookup_join
-from tallymill.operators.merging import added_to_stored, newer_than_stored
+from tallymill.operators.merging import added_to_stored, newer_than_stored, touched_rows
 from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings, rating_totals, valid_ratings, with_mean
 from tallymill.operators.text import word_count
 from tallymill.sources.formats import EMPLOYEES, MOVIES, RATINGS, REJECT, WORD_COUNTS, RecordFormat
@@ -60,7 +60,7 @@ def merge_current_ratings(spark: SparkSession, ratings: Names, table: str, stric
     def merge(lines: DataFrame, change: Change) -> None:
         latest = current_ratings(RATINGS.parse(lines), REJECT).drop("n_versions")
         delivered = change.quarantine.sift(latest, RATINGS.name).withColumn("outcome", F.lit("inserted"))
-        winners = newer_than_stored(delivered, change.stored, USER_AND_MOVIE, ["rated_at", "rating"])
+        winners = newer_than_stored(delivered, touched_rows(change, delivered), USER_AND_MOVIE, ["rated_at", "rating"])
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
         change.upsert(winners.withColumn("outcome", outcome).drop("stored"), USER_AND_MOVIE)
 
@@ -89,7 +89,7 @@ def merge_catalog(spark: SparkSession, movies: Names, table: str, strict: bool =
             .when(original == F.struct("title", "genres"), "unchanged")
             .otherwise("updated")
         )
-        winners = newer_than_stored(delivered, change.stored, "movie_id", ["last_file"])
+        winners = newer_than_stored(delivered, touched_rows(change, delivered), "movie_id", ["last_file"])
         change.upsert(winners.select(*MOVIES.columns, outcome.alias("outcome"), "last_file", original), ["movie_id"])
 
     return apply_delivery(spark, movies, table, MOVIES.name, merge, strict)
@@ -105,7 +105,7 @@ def merge_employees(
 
     def merge(lines: DataFrame, change: Change) -> None:
         delivered = _last_records(lines, change, EMPLOYEES, _MASTER_FIELDS)
-        changed = newer_than_stored(delivered, change.stored, "emp_no", ["last_file"]).drop("stored")
+        changed = newer_than_stored(delivered, touched_rows(change, delivered), "emp_no", ["last_file"]).drop("stored")
         changed = changed.withColumn("stored_name", F.lit(None).cast("string"))
 
         change.notes["departments"] = digest_files(spark, [departments])
@@ -132,8 +132,8 @@ def merge_movie_totals(spark: SparkSession, ratings: Names, table: str, strict:
 
     def merge(lines: DataFrame, change: Change) -> None:
         added = change.quarantine.sift(rating_totals(RATINGS.parse(lines), "movie_id", REJECT), RATINGS.name)
-        totals = added_to_stored(added.withColumn("n_added", F.col("n_ratings")), change.stored, "movie_id")
-        change.upsert(with_mean(totals), ["movie_id"])
+        added = added.withColumn("n_added", F.col("n_ratings"))
+        change.upsert(with_mean(added_to_stored(added, touched_rows(change, added), "movie_id")), ["movie_id"])
 
     return apply_delivery(spark, ratings, table, RATINGS.name, merge, strict)
 
@@ -141,7 +141,7 @@ def merge_movie_totals(spark: SparkSession, ratings: Names, table: str, strict:
 def _add_word_counts(counts: DataFrame, change: Change, origin: str) -> None:
     zero = F.lit(0).cast("long")
     added = counts.select("word", zero.alias("old_cnt"), zero.alias("new_cnt"), "cnt").withColumn(origin, F.col("cnt"))
-    change.upsert(added_to_stored(added, change.stored, "word"), ["word"])
+    change.upsert(added_to_stored(added, touched_rows(change, added), "word"), ["word"])
 
 
 def _last_records(lines: DataFrame, change: Change, record_format: RecordFormat, columns: list[str]) -> DataFrame:

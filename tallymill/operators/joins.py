@@ -122,17 +122,15 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
 def narrow_to_keys(rows: DataFrame, keys: DataFrame, bucketed: bool = False) -> DataFrame:
     """Before a join with few keys, drop the rows that cannot match, so that those are never shuffled or sorted.
 
-    The keys are measured, and broadcast if they are within the session's limit. Where ``rows`` are
-    ``bucketed`` by the keys, it is enough that each task's share of them is. With more keys than that,
-    ``rows`` comes back as it is and the join that follows does the work.
+    The keys are saved and measured. Where ``rows`` are ``bucketed`` by them, each task gets only its own
+    share; otherwise all are broadcast. If that would pass the session's broadcast limit, ``rows`` comes back
+    as it is and the join that follows does the work.
     """
-    limit, n_tasks = broadcast_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
-    n_bytes = keys.agg(total_bytes(keys)).first()[0]
-    if n_bytes <= limit:
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    if bucketed and n_bytes <= limit * n_tasks:
-        return rows.join(keys.hint("shuffle_hash"), keys.columns, "left_semi")
-    return rows
+    spark, wanted = rows.sparkSession, Dimension.of(keys)
+    n_shares, strategy = (shuffle_partitions(spark), "shuffle_hash") if bucketed else (1, "broadcast")
+    if wanted.n_bytes / n_shares > broadcast_limit(spark):
+        return rows
+    return rows.join(wanted.rows.hint(strategy), keys.columns, "left_semi")
 
 
 def broadcast_lookup_join(

@@ -10,20 +10,39 @@ from pyspark.sql import functions as F
 from tallymill.functions.columns import Names, as_list, sort_key
 from tallymill.functions.numbers import narrow, or_zero, widen
 from tallymill.operators.joins import narrow_to_keys
+from tallymill.sources.stored import Change
+
+
+def touched_rows(change: Change, delivered: DataFrame) -> DataFrame | None:
+    """The stored rows to compare a delivery with: those of its keys or, if the delivery is huge, all of them.
+
+    So an ordinary delivery costs one scan of the table, which is neither shuffled nor sorted.
+    """
+    return change.stored_part(lambda rows, keys: narrow_to_keys(rows, delivered.select(*keys), bucketed=True))
 
 
 def with_stored(delivered: DataFrame, stored: DataFrame | None, keys: Names) -> DataFrame:
     """Add a struct ``stored`` with the table's values for each row's key, null for a new key.
 
-    Both sides have one row per key, and ``delivered`` is read more than once. The table, which is bucketed by
-    ``keys``, is scanned but not shuffled. Unless the delivery is huge, only the rows it touches are sorted.
+    Both sides have one row per key. A table that is bucketed by ``keys`` is scanned but not shuffled, and
+    the hint keeps Spark from broadcasting it on the strength of its compressed size.
     """
     keys = as_list(keys)
     if stored is None:
         return delivered.withColumn("stored", F.lit(None).cast(delivered.drop(*keys).schema))
     values = F.struct(*stored.drop(*keys).columns).alias("stored")
-    touched = narrow_to_keys(stored, delivered.select(*keys), bucketed=True)
-    return delivered.join(touched.select(*keys, values).hint("merge"), keys, "left")
+    return delivered.join(stored.select(*keys, values).hint("merge"), keys, "left")
+
+
+def not_yet_stored(delivered: DataFrame, stored: DataFrame, keys: Names, number: str) -> DataFrame:
+    """The delivered rows for which the table has no row with the same ``keys`` and the same ``number``.
+
+    The number is compared by its difference, which keeps it out of the join key. Spark rewrites a key of
+    floating-point type, so it would no longer match the table's buckets and the table would be shuffled.
+    """
+    same_keys = [F.col(f"new.{key}") == F.col(f"known.{key}") for key in as_list(keys)]
+    same_number = F.col(f"new.{number}") - F.col(f"known.{number}") == 0
+    return delivered.alias("new").join(stored.alias("known").hint("merge"), [*same_keys, same_number], "left_anti")
 
 
 def newer_than_stored(

@@ -15,13 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.fields import (
+    WHOLE_NUMBER,
     field_pattern,
     iso_date,
     separator_pattern,
     split_fields,
     split_quoted_fields,
     unquote,
-    whole_number,
 )
 from tallymill.functions.movies import WRITTEN_RATING
 
@@ -162,9 +162,17 @@ def unpack_rejects(rows: DataFrame) -> DataFrame:
     return rows.select(f"{REJECT}.*").drop("serial")
 
 
+def _as_long(text: Column) -> Column:
+    """Digits as a number, or null if they do not fit 64 bits."""
+    return text.try_cast("long")
+
+
 WORD_COUNTS = RecordFormat(
     "counts",
-    (Field("word"), Field("cnt", check=lambda text: whole_number(text).isNotNull(), convert=whole_number)),
+    (
+        Field("word"),
+        Field("cnt", pattern=WHOLE_NUMBER, check=lambda text: _as_long(text).isNotNull(), convert=_as_long),
+    ),
     sep="\t",
     extra=Extra.PART_OF_LAST_FIELD,
 )
@@ -197,7 +205,7 @@ RATINGS = RecordFormat(
         Field("user_id", required=True),
         Field("movie_id", required=True),
         _RATING,
-        Field("rated_at", pattern="[0-9]{1,10}", convert=lambda text: text.try_cast("long")),
+        Field("rated_at", pattern="[0-9]{1,10}", convert=_as_long),
     ),
     header="userId",
 )

@@ -11,7 +11,7 @@ are bucketed alike, so neither reading the table nor joining a delivery with it
 from __future__ import annotations
 
 from bisect import bisect
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -32,6 +32,9 @@ REWRITE_SHARE = 0.5
 
 _WRITTEN_BY = "_version"
 
+# Takes stored rows and the names of their keys, and keeps or drops all rows of a key together.
+KeyFilter = Callable[[DataFrame, list[str]], DataFrame]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -116,13 +119,15 @@ class StoredTable:
             if f"{change.name}/{folder.name}" not in used
         ]
 
-    def read_folders(self, layout: Layout, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, layout: Layout, folders: Sequence[str], key_filter: KeyFilter | None = None) -> DataFrame:
         """The rows in some of the table's folders that no later one among them hides."""
         if not layout.keys:
             return self.spark.read.schema(layout.schema).parquet(*map(self.data_path, folders))
         pattern = self.data_path("{" + ",".join(folders) + "}")
         schema = StructType.fromDDL(layout.schema).add(_WRITTEN_BY, "integer")
         rows = read_buckets(self.spark, pattern, schema, layout.keys, layout.n_buckets)
+        if key_filter:
+            rows = key_filter(rows, layout.keys)
         if layout.by_upsert and len(folders) > 1:
             newest = F.max(_WRITTEN_BY).over(Window.partitionBy(*layout.keys))
             rows = rows.withColumn("_newest", newest).where(F.col(_WRITTEN_BY) == F.col("_newest"))
@@ -164,6 +169,11 @@ class Change:
         """The table's rows before this change, or None if this change starts it."""
         return self._table.read_folders(self._before.layout, self._before.folders) if self._before else None
 
+    def stored_part(self, key_filter: KeyFilter) -> DataFrame | None:
+        """``stored`` for only some keys. The others are dropped at the scan, before old versions are sorted out."""
+        before = self._before
+        return self._table.read_folders(before.layout, before.folders, key_filter) if before else None
+
     @property
     def earlier_notes(self) -> dict[str, Any]:
         """The notes of the change before this one."""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallymill.session import split_bytes
 from tallymill.sources.formats import RecordFormat
 from tallymill.sources.storage import Storage
+from tallymill.sources.stored import StoredTable
 
 LINES = "file_name string, line_no bigint, line string"
 
@@ -25,6 +27,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string",
 }
 
+_KEPT_BY_JOBS = ("movies", "ratings")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
@@ -32,7 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
+    """One of the tables in ``SCHEMAS``.
+
+    For movies and ratings, a stored table that a load or merge job keeps at ``<data_dir>/<name>`` comes first.
+    """
+    if name in _KEPT_BY_JOBS and (stored := StoredTable(spark, f"{data_dir}/{name}")).latest():
+        return stored.read().select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

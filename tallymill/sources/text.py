@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallymill.functions.columns import Names, as_list
+from tallymill.functions.columns import ColumnOrName, Names, as_column, as_list
 from tallymill.functions.fields import split_key_value
 from tallymill.sources.formats import RecordFormat
 
@@ -96,6 +96,11 @@ def scanned_file_name() -> Column:
     return _decoded("_metadata.file_name").alias("file_name")
 
 
-def _decoded(uri_part: Column | str) -> Column:
-    """Spark reports file names as parts of a URI, where '%20' is a space but '+' is itself."""
-    return F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+def _decoded(uri_part: ColumnOrName) -> Column:
+    """Spark reports file names as parts of a URI, where '%20' is a space but '+' is itself.
+
+    Decoding costs as much per row as reading it, so names without an escape are passed as they are.
+    """
+    uri_part = as_column(uri_part)
+    decoded = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_part.contains("%"), decoded).otherwise(uri_part)

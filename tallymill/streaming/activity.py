@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.aggregates import count_by_key
+from tallymill.operators.merging import touched_rows
 from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings, with_mean
 from tallymill.operators.records import tagged_union
 from tallymill.operators.skew import repeat_rows
@@ -32,9 +33,9 @@ def keep_rating_sessions(
     )
 
     def merge_into_sessions(batch: DataFrame, change: Change) -> None:
-        earlier = change.stored
-        if earlier is not None:
-            earlier = earlier.join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        users = batch.select("user_id").distinct()
+        if (earlier := touched_rows(change, users)) is not None:
+            earlier = earlier.join(users.hint("merge"), "user_id", "left_semi")
         sessions = merge_sessions(batch, "user_id", gap_seconds, ["n_ratings", "rating_sum"], earlier)
         change.upsert(with_mean(sessions), ["user_id"])
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.aggregates import last_by_key
 from tallymill.operators.joins import NOT_FOUND, Dimension, join_dimension
+from tallymill.operators.merging import not_yet_stored, touched_rows
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, RATINGS, REJECT
 from tallymill.sources.stored import Change
 from tallymill.sources.tables import positioned
@@ -33,12 +34,12 @@ def keep_named_employees(
 
 def keep_distinct_ratings(rating_lines: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Append parsed rating lines to 'ratings', dropping those that were sent before, however long ago."""
-    keys = ["rated_at", "user_id", "movie_id", "rating"]
+    keys = ["rated_at", "user_id", "movie_id"]
 
     def append_new(lines: DataFrame, change: Change) -> None:
         new = change.quarantine.sift(RATINGS.parse(lines).select(*RATINGS.columns, REJECT).distinct(), RATINGS.name)
-        if change.stored is not None:
-            new = new.join(near_in_time(change.stored, new, "rated_at"), keys, "left_anti")
+        if (known := touched_rows(change, new)) is not None:
+            new = not_yet_stored(new, near_in_time(known, new, "rated_at"), keys, "rating")
         change.append(with_month(new.select(*RATINGS.columns), "rated_at"), keys)
 
     return keep_tables(rating_lines, output, {"ratings": append_new}, interval)

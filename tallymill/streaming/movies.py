@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.dates import week_start
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.aggregates import last_by_key
-from tallymill.operators.merging import added_to_stored, newer_than_stored
+from tallymill.operators.merging import added_to_stored, newer_than_stored, touched_rows
 from tallymill.operators.ordering import top_k, top_k_per_group
 from tallymill.operators.ratings import (
     USER_AND_MOVIE,
@@ -68,7 +68,7 @@ def keep_current_averages(ratings: DataFrame, output: str, interval: str | None
 
     def store_votes(batch: DataFrame, change: Change) -> None:
         latest = materialize(current_ratings(batch).drop("n_versions"))
-        winners = newer_than_stored(latest, change.stored, USER_AND_MOVIE, ["rated_at", "rating"])
+        winners = newer_than_stored(latest, touched_rows(change, latest), USER_AND_MOVIE, ["rated_at", "rating"])
         change.upsert(winners.select(*latest.columns, F.col("stored.rating").alias("replaced")), USER_AND_MOVIE)
 
     def move_averages(_: DataFrame, change: Change) -> None:
@@ -76,7 +76,6 @@ def keep_current_averages(ratings: DataFrame, output: str, interval: str | None
             F.count_if(F.col("replaced").isNull()).alias("n_users"),
             F.sum(F.col("rating") - or_zero("replaced")).alias("rating_sum"),
         )
-        totals = added_to_stored(materialize(differences), change.stored, "movie_id")
-        change.upsert(with_mean(totals, "n_users"), ["movie_id"])
+        change.upsert(with_mean(added_to_stored(differences, change.stored, "movie_id"), "n_users"), ["movie_id"])
 
     return keep_tables(valid_ratings(ratings), output, {"votes": store_votes, "averages": move_averages}, interval)

@@ -60,6 +60,31 @@ def test_reports_take_their_parameters(spark, small_tables, tmp_path, capsys):
     assert "ratings_per_user" in capsys.readouterr().out
 
 
+def test_a_delivery_is_checked_before_it_is_loaded(spark, tmp_path, capsys):
+    # Two of these lines are made up to be bad.
+    files = {"a": ["userId,movieId,rating,timestamp", "u,1,4,5", "u,1"], "b": ["u,1,9,5", "u,2,1,5"]}
+    assert main(["job", "check-files", "ratings", write_files(tmp_path / "inbox", files), str(tmp_path / "out")]) == 0
+    assert json.loads(capsys.readouterr().out) == {"header": 1, "ok": 2, "bad_shape": 1, "bad_value": 1}
+    assert ("b", "bad_value", 1) in rows_of(spark.read.parquet(str(tmp_path / "out")))
+
+
+def test_reports_read_what_jobs_make_of_raw_files(spark, tmp_path):
+    deliveries = [
+        ("load-movies", "movies", ["1,Kite,Saga", "2,Harbor,"]),
+        ("merge-current-ratings", "ratings", ["u,1,2,5", "u,1,4,6"]),
+        ("tabulate-lines", "text_lines.parquet", ["", "Cat"]),
+    ]
+    for job, table, lines in deliveries:
+        assert main(["job", job, write_files(tmp_path / table, {"a": lines}), str(tmp_path / "tables" / table)]) == 0
+    expected = {
+        "top-rated-movies": [(1, "1", "Kite", 4.0), (2, "2", "Harbor", 0.0)],
+        "tokenize-text-files": [("a", 2, "cat")],
+    }
+    for report, rows in expected.items():
+        assert main(["report", report, str(tmp_path / "tables"), "--output", str(tmp_path / report)]) == 0
+        assert rows_of(spark.read.parquet(str(tmp_path / report))) == rows
+
+
 def test_a_stream_and_its_table(spark, tmp_path, capsys):
     for number in range(2):
         write_table_file(tmp_path / "inbox" / f"{number}.parquet", "ratings", [("u", "1", 4.0, number)])

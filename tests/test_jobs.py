@@ -134,6 +134,21 @@ def test_every_bad_employee_line_is_set_aside_as_it_was(spark, files, output, ei
     assert read_lines(output) == [] and Path(output, "_SUCCESS").exists()
 
 
+def test_joined_rows_are_read_from_the_output(spark, files, output):
+    employees = files("employees", EMPLOYEES[:1])
+    result = employee_joins.look_up_departments(spark, employees, files("departments", DEPARTMENTS), output)
+    files("employees", ["changed after the job"])
+    assert_same_rows(result.rows, [("1", "Ada", "F", "Workshop")])
+    assert result.counters == {}
+
+
+def test_lines_with_a_tab_inside_a_field_are_counted(spark, files, output):
+    employees = files("employees", [EMPLOYEES[0], "5,,Di\tEl,,F,,d2"])
+    result = employee_joins.look_up_departments(spark, employees, files("departments", DEPARTMENTS), output)
+    assert_same_rows(result.rows, [("1", "Ada", "F", "Workshop"), ("5", "Di\tEl", "F", "Accounts")])
+    assert result.counters == {"ambiguous_lines": 1}
+
+
 def test_repeated_departments_are_reported_or_refused(spark, files, output):
     paths = files("employees", EMPLOYEES), files("departments", [*DEPARTMENTS, DEPARTMENTS[0]]), output
     with pytest.raises(BadInput, match="d5"):

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.operators.joins import join_dimension, many_to_many_join, salted_join
-from tallymill.operators.merging import with_stored
+from tallymill.operators.merging import not_yet_stored, touched_rows, with_stored
 from tallymill.operators.ordering import secondary_sort, sort_by_count
 from tallymill.operators.skew import HotKeys, repeat_rows
 from tallymill.operators.windows import number_rows
 from tallymill.plans import charts, ratings, staff, words
+from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import StoredTable
 from tests.compare import assert_same_rows
 from tests.fixtures import settings
@@ -98,19 +99,28 @@ def test_a_delivery_shuffles_only_itself(spark, tmp_path, as_if_huge):
     assert plan_of(with_stored(rows, table.read(), "id")).count("Exchange") == 1
 
 
-@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHashJoin"), ("100", "ShuffledHashJoin")])
-def test_a_delivery_sorts_only_the_stored_rows_it_touches(spark, tmp_path, limit, join):
+def test_a_delivery_sorts_only_the_stored_rows_it_touches(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "table"))
     for version in (1, 2):
         with table.changing() as change:
             change.upsert(spark.range(0, 40, version).withColumn("value", F.lit(version)), ["id"])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        merged = with_stored(spark.range(30, 42), table.read(), "id")
-        plan = plan_of(merged)
-        assert re.search(rf"(?s)Window.*{join}[^\n]*LeftSemi.*FileScan", plan)
-        assert "Sort" not in plan[plan.index("LeftSemi") :]
-        expected = [(key, 2 - key % 2 if key < 40 else None) for key in range(30, 42)]
-        assert_same_rows(merged.select("id", "stored.value"), expected)
+    delivered = spark.range(30, 42)
+    with table.changing() as change:
+        merged = with_stored(delivered, touched_rows(change, delivered), "id")
+    plan = plan_of(merged)
+    assert re.search(r"(?s)Window.*ShuffledHashJoin[^\n]*LeftSemi.*FileScan", plan)
+    assert "Sort" not in plan[plan.index("LeftSemi") :]
+    expected = [(key, 2 - key % 2 if key < 40 else None) for key in range(30, 42)]
+    assert_same_rows(merged.select("id", "stored.value"), expected)
+
+
+def test_resent_rows_are_found_in_the_table_as_it_lies(spark, tmp_path, either_scale):
+    table = StoredTable(spark, str(tmp_path / "table"))
+    with table.changing() as change:
+        change.append(spark.range(9).withColumn("stars", F.lit(0.5)), ["id"])
+    new = not_yet_stored(spark.range(3).withColumn("stars", F.col("id") / 2), table.read(), "id", "stars")
+    assert "Bucketed: true" in plan_of(new)
+    assert_same_rows(new, [(0, 0.0), (2, 1.0)])
 
 
 def test_only_the_hot_key_is_found(skewed):
@@ -127,7 +137,7 @@ def test_no_task_joins_all_of_a_hot_key(spark, skewed):
 
 
 def test_no_task_makes_all_pairs_of_a_crowded_key(spark):
-    crowd = spark.range(4000).withColumn("key", F.lit(0))
+    crowd = materialize(spark.range(4000).withColumn("key", F.lit(0)))
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         assert share_of_fullest_task(many_to_many_join(crowd, crowd.toDF("other", "key"), "key")) < 1 / 3
 
