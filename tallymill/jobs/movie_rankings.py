@@ -25,7 +25,11 @@ _RECORD_SCHEMA = "movie_id string, title string, avg_rating double"
 
 
 def average_movies(spark: SparkSession, movies: Names, ratings: Names, output: str, strict: bool = False) -> JobResult:
-    """Write 'title TAB average' for every listed movie, with 0.0 for those that nobody rated."""
+    """Write 'title TAB average' for every listed movie, with 0.0 for those that nobody rated.
+
+    A movie's last line gives its title, and movies that share a title stay apart. Every rating line counts,
+    repeats included, except that ratings of unlisted movies are dropped.
+    """
     refuse_existing(spark, output)
     return _averages_stage(spark, movies, ratings, output, strict)
 

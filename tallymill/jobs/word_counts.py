@@ -17,7 +17,10 @@ from tallymill.sources.text import scan_delimited, scan_key_value, scan_lines
 
 
 def count_words(spark: SparkSession, text: Names, output: str) -> JobResult:
-    """Write 'word TAB count' lines for the words of text files, in word order within each file."""
+    """Write 'word TAB count' lines for the words of text files, in word order within each file.
+
+    Words are separated by space, tab, line end or form feed and are lower-cased. Punctuation stays attached.
+    """
     with publishing(spark, output) as folder:
         _write_counts(spark, text, folder)
     return JobResult(scan_delimited(spark, output, WORD_COUNTS))
@@ -35,7 +38,11 @@ def count_words_with_counters(spark: SparkSession, text: Names, output: str) ->
 def sort_word_counts(
     spark: SparkSession, counts: Names, output: str, strict: bool = False, many_files: bool = False
 ) -> JobResult:
-    """Write 'count TAB word' lines, smallest count first, as one file or as many that are in name order."""
+    """Write 'count TAB word' lines, smallest count first, as one file or as many that are in name order.
+
+    The input is 'word TAB count' lines from any number of counts. A word that comes again is not summed, and
+    equal counts are ordered by word, so the same lines always give the same file.
+    """
     with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
         parsed = WORD_COUNTS.parse(scan_lines(spark, counts)).select(*WORD_COUNTS.columns, REJECT)
         _write_ordered(quarantine.sift(parsed, WORD_COUNTS.name), folder, many_files)

@@ -18,26 +18,39 @@ from tallymill.sources.tables import read_table
 
 
 def bias_adjusted_movie_scores(spark: SparkSession, data_dir: str, penalty: float = 5.0) -> DataFrame:
-    """Each movie's score once the leniency of the users who happened to rate it is taken out."""
+    """Each movie's score once the leniency of the users who happened to rate it is taken out.
+
+    The score is the mean of all current ratings plus the movie's own offset. ``penalty`` pulls the offsets of
+    users and movies with few ratings towards zero.
+    """
     model = BiasModel.fit(save_current_ratings(spark, data_dir), penalty)
     return model.movies.select("movie_id", "n_users", (F.col("movie_offset") + model.mean).alias("score"))
 
 
 def movie_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> DataFrame:
-    """How central each movie is in the network of users and the movies they like."""
+    """How central each movie is in the network of users and the movies they like.
+
+    Unlike a plain count, it gives more weight to the like of a user who likes few other movies.
+    """
     scores = item_pagerank(likes(read_valid_ratings(spark, data_dir)), "user_id", "movie_id", damping)
     return scores.withColumnRenamed("n_edges", "n_likes")
 
 
 def dense_rating_core(spark: SparkSession, data_dir: str, min_ratings: int = 10) -> DataFrame:
-    """Movie averages over the largest set of current ratings in which every user and movie has ``min_ratings``."""
+    """Movie averages over the largest set of current ratings in which every user and movie has ``min_ratings``.
+
+    That leaves out one-off accounts and barely rated movies, whose averages say little.
+    """
     with Bipartite(save_current_ratings(spark, data_dir), "user_id", "movie_id") as graph:
         core = dense_core(graph, min_ratings)
     return core.groupBy("movie_id").agg(F.count("*").alias("n_users"), F.avg("rating").alias("avg_rating"))
 
 
 def duplicate_movie_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog entries that stand for one film, found through shared outside ids, with their pooled ratings."""
+    """The catalog entries that stand for one film, found through shared outside ids, with their pooled ratings.
+
+    Entries belong together if a chain of shared ids of any length joins them. A group is named by its smallest id.
+    """
     outside_ids = [F.nullif("archive_id", F.lit("")), "index_id"]
     members = materialize(group_by_shared_ids(read_table(spark, data_dir, "movie_links"), "movie_id", outside_ids))
     groups = (

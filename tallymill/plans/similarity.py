@@ -29,7 +29,11 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common:
 def co_liked_recommendations(
     spark: SparkSession, data_dir: str, k: int = 10, n_neighbours: int = 20, min_common: int = 2
 ) -> DataFrame:
-    """``k`` unrated movies for each user, from the movies most often liked along with those the user likes."""
+    """``k`` unrated movies for each user, from the movies most often liked along with those the user likes.
+
+    Every liked movie proposes its ``n_neighbours`` closest others. ``score`` sums, over a movie's proposers, the
+    users who like both.
+    """
     ratings = save_current_ratings(spark, data_dir)
     liked = ratings.where(F.col("rating") >= LIKED_FROM)
     pairs = both_ways(frequent_pairs(liked, "user_id", "movie_id", min_common).drop("dot"))
@@ -46,13 +50,19 @@ def co_liked_recommendations(
 def co_liked_movie_rules(
     spark: SparkSession, data_dir: str, min_users: int = 10, min_confidence: float = 0.25
 ) -> DataFrame:
-    """Rules of the form: users who like these one or two movies also like that one."""
+    """Rules of the form: users who like these one or two movies also like that one.
+
+    ``confidence`` is the share of those users who do, and ``lift`` how many times the share among all users that is.
+    """
     liked = materialize(likes(read_valid_ratings(spark, data_dir)))
     rules = association_rules(liked, "user_id", "movie_id", min_users, min_confidence)
     return rules.withColumnsRenamed({"if_items": "if_movies", "then_item": "then_movie", "n_common": "n_users"})
 
 
 def similar_users(spark: SparkSession, data_dir: str, min_jaccard: float = 0.6, min_movies: int = 10) -> DataFrame:
-    """Pairs of users who rated nearly the same movies, such as second accounts."""
+    """Pairs of users who rated nearly the same movies, such as second accounts.
+
+    ``jaccard`` is the number of movies that both rated, divided by the number that either rated.
+    """
     pairs = similar_sets(read_valid_ratings(spark, data_dir), "user_id", "movie_id", min_jaccard, min_movies)
     return pairs.withColumnsRenamed({"first": "user_a", "second": "user_b"})

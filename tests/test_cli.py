@@ -28,6 +28,12 @@ def test_every_command_explains_itself(capsys):
             assert function.__doc__.split()[0].strip("`") in capsys.readouterr().out
 
 
+def test_every_report_is_in_the_manual():
+    manual = (Path(tallymill.__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    listed = [line.split("`")[1] for line in manual.splitlines() if line.startswith("| `")]
+    assert listed == [report.__name__.replace("_", "-") for report in catalog.REPORTS]
+
+
 def test_a_job_runs_as_its_own_process(tmp_path):
     command = [sys.executable, "-m", "tallymill", "job", "count-words-with-counters"]
     paths = [write_files(tmp_path / "text", {"a": ["Cat cat!"]}), str(tmp_path / "counts")]
