@@ -1,0 +1,101 @@
+"""NumPy and Arrow helpers for ragged data: one flat array, cut into runs by ascending ``bounds``."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, by the output function of SplitMix64."""
+    mixed = values ^ (values >> np.uint64(30))
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
+
+
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """Where each of consecutive runs starts, and where the last one ends."""
+    bounds = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=bounds[1:])
+    return bounds
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """For every element, the number of its run."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``start, start + 1, ...`` for every start and length, end to end."""
+    bounds = bounds_of(lengths)
+    places = np.repeat(starts - bounds[:-1], lengths)
+    places += np.arange(bounds[-1])
+    return places
+
+
+def equal_runs(values: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal neighbours."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of runs that together hold at most ``size`` elements. A longer run is a portion of its own."""
+    first = 0
+    while first < len(bounds) - 1:
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
+        yield first, end
+        first = end
+
+
+def one_chunk(column: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """A table's column as one array."""
+    return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a column of lists of numbers. A null list is empty."""
+    lists = one_chunk(lists)
+    return lists.flatten().to_numpy(zero_copy_only=False), bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A column with one list per run."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of a string or binary column without nulls, read as ``dtype`` and not copied."""
+    column = one_chunk(column.cast(pa.large_binary()))
+    if not len(column):
+        return np.zeros(0, dtype), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, (offsets - offsets[0]) // values.itemsize
+
+
+def to_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of one run per row."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, data])
+
+
+def from_matrix(matrix: np.ndarray) -> pa.Array:
+    """A binary column with one row of ``matrix`` per row."""
+    return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def to_matrix(column: pa.Array | pa.ChunkedArray, dtype) -> np.ndarray:
+    """The matrix whose rows are the equally long values of a binary column."""
+    values, _ = from_binary(column, dtype)
+    return values.reshape(len(column), len(values) // max(1, len(column)))
