@@ -9,25 +9,30 @@ from __future__ import annotations
 import sys
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallymill.llm.arrays import ranges
+from tallymill.llm.arrays import ranges, to_binary
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# Arrow takes these four for white space; Unicode's White_Space property, which the pattern means, does not.
+_INFORMATION_SEPARATORS = [0x1C, 0x1D, 0x1E, 0x1F]
 
 
 class PieceCutter:
     """Finds the matches of ``SPLIT_PATTERN`` in UTF-8 bytes."""
 
     def __init__(self):
-        characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+        every_code = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+        data = np.frombuffer(every_code.encode(), np.uint8)
+        characters = to_binary(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).view(pa.string())
         self._class_of = np.full(len(characters), _OTHER, np.uint8)
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-            for run in regex.finditer(pattern, characters):
-                self._class_of[run.start() : run.end()] = kind
+        for kind, test in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_SPACE, pc.utf8_is_space)):
+            self._class_of[test(characters).to_numpy(zero_copy_only=False)] = kind
+        self._class_of[_INFORMATION_SEPARATORS] = _OTHER
 
     def cut(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         """The bounds of all pieces of the texts that lie end to end in ``data``."""
