@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallymill.llm.frames import text_of
 from tallymill.llm.license_rules import LICENSE_RULES, LicenseRule
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java tests a list of single characters by one table lookup, but ranges one after the other.
+_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(0x80) if not chr(code).isalnum()) + "]+"
 
 _RULES_BY_KEYWORD = "map<string, array<struct<rule: int, label: string, confidence: double, lead: string, re: string>>>"
 
@@ -29,7 +30,7 @@ def scan_licenses(
 ) -> DataFrame:
     """``docs`` with the licenses that their texts name. No signature may span more than ``reach`` words.
 
-    - ``n_words``: the number of matches of ``WORD`` after lower-casing A-Z.
+    - ``n_words``: words are runs of ASCII letters, digits and characters outside ASCII, with A-Z lower-cased.
     - ``detections``: every match of a rule, by start and priority, as (``rule``, ``label``, ``confidence``,
       ``start``, ``end``, ``suppressed``). ``rule`` is the place in ``rules``, where earlier ones have priority.
       Words count from 0 and the end is exclusive. A detection is suppressed if it lies inside a longer one, or
@@ -47,7 +48,8 @@ def scan_licenses(
 
     # As the output of a generator, the scan is not copied into the filters and columns that use it.
     holder = f"_{uuid.uuid4().hex}"
-    scanned = docs.withColumn(holder, F.explode_outer(F.transform(F.array(_words(text_of(text_col))), scan)))
+    all_words = F.regexp_extract_all(text_of(text_col), F.lit(_WORD), 0)
+    scanned = docs.withColumn(holder, F.explode_outer(F.transform(F.array(all_words), scan)))
     standing = F.filter(F.col(holder)["detections"], lambda detection: ~detection["suppressed"])
     outputs = {
         "n_words": F.col(holder)["n_words"],
@@ -63,12 +65,6 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _words(text: Column) -> Column:
-    is_ascii = F.octet_length(text) == F.length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0)
-
-
 def _detections_by_word(words: Column, rules: Sequence[LicenseRule], reach: int) -> Column:
     """One array of detections for each word at which any begins."""
     by_keyword = defaultdict(list)
@@ -87,9 +83,10 @@ def _detections_by_word(words: Column, rules: Sequence[LicenseRule], reach: int)
             gated = F.filter(rules_of[words[start]], lambda rule: passage.startswith(rule["lead"]))
             return F.filter(F.transform(gated, lambda rule: detect(passage, rule)), lambda found: found["end"] > start)
 
-        return _let(F.array_join(F.slice(words, start + 1, reach), " "), try_rules)
+        following = F.array_join(F.slice(words, start + 1, reach), " ")
+        return _let(F.translate(following, string.ascii_uppercase, string.ascii_lowercase), try_rules)
 
-    at_keywords = F.transform(words, lambda word, place: F.when(word.isin(list(by_keyword)), place))
+    at_keywords = F.transform(words, lambda word, place: F.when(F.lower(word).isin(list(by_keyword)), place))
     return F.filter(F.transform(F.array_compact(at_keywords), detections_at), lambda found: F.size(found) > 0)
 
 
