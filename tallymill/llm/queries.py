@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from tallymill.llm import license_rules, secret_rules
 from tallymill.llm.bpe import encode_texts
+from tallymill.llm.decontamination import find_contamination
+from tallymill.llm.frames import saved, text_of
+from tallymill.llm.lexicon import learn_lexicon
 from tallymill.llm.licenses import scan_licenses
+from tallymill.llm.near_duplicates import find_near_duplicates
 from tallymill.llm.packing import Layout, pack_documents, read_packed, write_packed
 from tallymill.llm.search import quantize, top_matches
 from tallymill.llm.secret_scan import find_secrets
+from tallymill.llm.sharding import assign_shards
+from tallymill.llm.suffix_tree import fit_suffix_tree, score_texts
 from tallymill.llm.tables import load_tokenizer, read_corpus_table, read_documents
+from tallymill.llm.toxicity import TOXIC_FROM, score_toxicity
 from tallymill.sources.scratch import scratch_path
 
 
@@ -55,6 +62,23 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return read_packed(spark, path)[0]
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. The labels of a third of them are held out, so that the scores can be judged."""
+    docs, labels = read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels")
+    lexicon = learn_lexicon(docs, labels.where(~_held_out(3)))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id",
+        _held_out(3).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that chains of 85 % similar sets of five-word shingles connect."""
+    return find_near_duplicates(read_documents(spark, data_dir), threshold=0.85, shingle_words=5)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest for the three general kinds."""
 
@@ -73,6 +97,58 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree, and under its root. A fifth is held out of training."""
+    docs = read_documents(spark, data_dir)
+    tree = fit_suffix_tree(docs.where(~_held_out(5)))
+    return score_texts(docs, tree).select(
+        "doc_id",
+        _held_out(5).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes, cut by language, source and length.
+
+    A document weighs its UTF-8 bytes and 8 for its id. Equal texts stay together unless that upsets the balance.
+    """
+    content = text_of("text").cast("binary")
+    described = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.length(content).cast("long") + 8).alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.xxhash64(content).alias("text_hash"),
+    )
+    sharded = assign_shards(saved(described, "sizes"), "size", ["lang", "source", "size"], "text_hash", n_shards=24)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a run of ten that a benchmark item has, and which items those are."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(read_documents(spark, data_dir), benchmark, window_words=10).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(_listed(F.col("item_ids").cast("array<string>")), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _held_out(n_folds: int) -> Column:
+    """Whether a document is in the second of ``n_folds`` folds by the CRC-32 of its id. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(1)
+
+
 def _listed(values: Column) -> Column:
     """The distinct strings of an array, sorted and joined by commas."""
     return F.array_join(F.sort_array(F.array_distinct(values)), ",")
