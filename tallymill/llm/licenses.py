@@ -80,7 +80,7 @@ def _detections_by_word(words: Column, rules: Sequence[LicenseRule], reach: int)
             return F.struct(*known, start.alias("start"), (start + n_matched).alias("end"))
 
         def try_rules(passage: Column) -> Column:
-            gated = F.filter(rules_of[words[start]], lambda rule: passage.startswith(rule["lead"]))
+            gated = F.filter(rules_of[F.lower(words[start])], lambda rule: passage.startswith(rule["lead"]))
             return F.filter(F.transform(gated, lambda rule: detect(passage, rule)), lambda found: found["end"] > start)
 
         following = F.array_join(F.slice(words, start + 1, reach), " ")
