@@ -9,18 +9,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from tallymill.sources.tables import SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
     return connection
 
 

@@ -1,5 +1,23 @@
 """Makes the shared fixtures known to pytest."""
 
-from tests.fixtures import as_if_huge, either_scale, empty_tables, medium_tables, odd_tables, small_tables, spark
+from tests.fixtures import (
+    as_if_huge,
+    either_scale,
+    empty_tables,
+    large_tables,
+    medium_tables,
+    odd_tables,
+    small_tables,
+    spark,
+)
 
-__all__ = ["as_if_huge", "either_scale", "empty_tables", "medium_tables", "odd_tables", "small_tables", "spark"]
+__all__ = [
+    "as_if_huge",
+    "either_scale",
+    "empty_tables",
+    "large_tables",
+    "medium_tables",
+    "odd_tables",
+    "small_tables",
+    "spark",
+]

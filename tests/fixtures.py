@@ -33,6 +33,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def sample_tables(name: str) -> str:
+    """One folder of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """A session that retries a failed task once, in a time zone far from UTC that no result may depend on."""
@@ -66,13 +73,19 @@ def either_scale(request: pytest.FixtureRequest, spark: SparkSession) -> Iterato
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     """The smallest sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
     """Sample tables with enough rows to score estimates and models on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    """The largest sample tables."""
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
