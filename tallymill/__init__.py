@@ -5,4 +5,11 @@ From the bottom up: ``functions`` holds column expressions, ``sources`` reads an
 ``jobs`` (file processing) and ``streaming`` (tables kept current) put them to work.
 """
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they need of this package with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
