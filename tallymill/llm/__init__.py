@@ -3,10 +3,3 @@
 Spark partitions and shuffles the work; inside a task, NumPy and Arrow handle a few megabytes at a time.
 ``queries`` applies each operator to the tables of a data folder.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

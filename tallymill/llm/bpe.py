@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import GOLDEN_RATIO, bounds_of, from_binary, from_lists, to_binary, to_lists
+from tallymill.functions.arrays import GOLDEN_RATIO, bounds_of, from_binary, from_lists, to_binary, to_lists
 from tallymill.llm.frames import annotate, text_of
 from tallymill.llm.pieces import PieceCutter
 

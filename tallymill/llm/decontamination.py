@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import bounds_of, owners, ranges, to_lists
+from tallymill.functions.arrays import bounds_of, owners, ranges, to_lists
 from tallymill.llm.bloom import KeyFilter, key_filter
 from tallymill.llm.frames import Workspace, annotate, bound_batches, in_portions, saved, text_of
 from tallymill.llm.words import ALPHANUMERIC, Words, shingles

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallymill.llm.arrays import bounds_of, equal_runs, portions
+from tallymill.functions.arrays import bounds_of, equal_runs, portions
 from tallymill.session import default_settings
 from tallymill.sources.scratch import scratch_path, shared_folder
 from tallymill.sources.storage import OwnFolder, Storage

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallymill.llm.arrays import bounds_of, from_binary
+from tallymill.functions.arrays import bounds_of, from_binary
 
 # A term that ends in this is a stem: it matches every word that begins with it.
 ANY_ENDING = "*"

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import equal_runs, owners, to_lists
+from tallymill.functions.arrays import equal_runs, owners, to_lists
 from tallymill.llm.frames import Workspace, annotate, text_of
 from tallymill.llm.levenshtein import ANY_ENDING, TermMatcher
 from tallymill.llm.toxicity import Lexicon, split_words

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import GOLDEN_RATIO, bounds_of, equal_runs, from_binary, mix, ranges, to_binary
+from tallymill.functions.arrays import GOLDEN_RATIO, bounds_of, equal_runs, from_binary, mix, ranges, to_binary
 from tallymill.llm.bloom import KeyFilter
 from tallymill.llm.frames import in_portions
 from tallymill.llm.words import BETWEEN_SPACES, Words

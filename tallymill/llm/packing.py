@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import bounds_of, from_binary, from_matrix, ranges, to_lists, to_matrix
+from tallymill.functions.arrays import bounds_of, from_binary, from_matrix, ranges, to_lists, to_matrix
 from tallymill.llm.bpe import ByteBpe
 from tallymill.llm.frames import annotate, bound_batches, in_portions, text_of
 from tallymill.sources.storage import Storage

@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import bounds_of, from_matrix, mix, owners, portions, ranges, to_matrix
+from tallymill.functions.arrays import bounds_of, from_matrix, mix, owners, portions, ranges, to_matrix
 from tallymill.llm.setsketch import REGISTER_TYPE, JointEstimate, sketch_sets
 from tallymill.llm.words import BETWEEN_SPACES, Words, shingles
 

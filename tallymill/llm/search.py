@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import equal_runs, from_lists, owners
+from tallymill.functions.arrays import equal_runs, from_lists, owners
 from tallymill.llm.frames import every_piece
 
 _SCORES_AT_ONCE = 1 << 17

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 
-from tallymill.llm.arrays import GOLDEN_RATIO, mix, owners
+from tallymill.functions.arrays import GOLDEN_RATIO, mix, owners
 
 N_REGISTERS = 256
 REGISTER_TYPE = np.dtype("<u2")

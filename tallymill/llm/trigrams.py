@@ -16,7 +16,7 @@ from re import _parser as syntax
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import from_binary
+from tallymill.functions.arrays import from_binary
 
 _MOST_SPELLINGS = 15
 

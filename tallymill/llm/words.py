@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tallymill.llm.arrays import GOLDEN_RATIO, bounds_of, mix, ranges, to_binary
+from tallymill.functions.arrays import GOLDEN_RATIO, bounds_of, mix, ranges, to_binary
 
 # For each byte, whether it belongs to a word. Both kinds of word take in every character outside ASCII.
 BETWEEN_SPACES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallymill.llm.arrays import mix
+from tallymill.functions.arrays import mix
 from tallymill.llm.bloom import key_filter
 from tallymill.llm.frames import BATCH_BYTES, Workspace, annotate, in_portions, map_groups, text_of
 from tallymill.llm.words import ALPHANUMERIC, BETWEEN_SPACES, Words, shingles

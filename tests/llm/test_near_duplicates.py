@@ -8,8 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from tallymill.functions.arrays import bounds_of, mix
 from tallymill.llm import near_duplicates
-from tallymill.llm.arrays import bounds_of, mix
 from tallymill.llm.frames import map_groups
 from tallymill.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from tallymill.llm.setsketch import JointEstimate, merge, registers_per_band, sketch_sets
