@@ -91,8 +91,7 @@ class Resemblance:
     def _may_link(self, sketches: tuple[np.ndarray, np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
         registers, sizes = sketches
         estimate = JointEstimate(registers.take(left, 0), registers.take(right, 0), sizes[left], sizes[right])
-        could_fit = self._links(np.minimum(sizes[left], sizes[right]), sizes[left] + sizes[right])
-        return could_fit & estimate.may_reach(self.threshold, self.miss_rate)
+        return estimate.may_reach(self.threshold, self.miss_rate)
 
     def _links(self, n_shared: np.ndarray, total_sizes: np.ndarray) -> np.ndarray:
         ratio = Fraction(self.threshold).limit_denominator(10**6)

@@ -20,6 +20,7 @@ REGISTER_TYPE = np.dtype("<u2")
 # With this base and rate, 16 bits cover sets of 1 to 10**18 elements.
 _BASE, _RATE = 1.001, 20.0
 _SETS_AT_ONCE = 64
+_ROUNDING = 1e-9
 
 
 def sketch_sets(elements: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -72,8 +73,10 @@ class JointEstimate:
 
     def may_reach(self, threshold: float, miss_rate: float) -> np.ndarray:
         """A likelihood-ratio test that rejects a pair as similar as ``threshold`` less often than ``miss_rate``."""
-        best = self.similarity()
-        return (best >= threshold) | (self.log_likelihood(threshold) - self.log_likelihood(best) >= math.log(miss_rate))
+        best, ratio = self.similarity(), self._left_share / self._right_share
+        is_near = self.log_likelihood(threshold) - self.log_likelihood(best) >= math.log(miss_rate)
+        sizes_allow = np.minimum(ratio, 1 / ratio) >= threshold - _ROUNDING
+        return sizes_allow & ((best >= threshold) | is_near)
 
 
 def _chance_of_lead(own_share: np.ndarray) -> np.ndarray:
