@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallymill.functions.movies import genre_list
-from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.ordering import top_k
+from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ratings import with_genres
+from tallymill.operators.windows import with_preceding
 from tallymill.sources.scratch import materialize
 
-MAX_GENRES = 256
+logger = logging.getLogger(__name__)
 
 
 def genre_profiles(rated: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
     """``n_movies`` with a genre and ``profile``, the shares per genre, of the users with at least ``min_movies``.
 
-    ``rated`` has one row per user and movie. The catalog's ``MAX_GENRES`` commonest genres each have a
-    dimension and any others share the last, which bounds the size of a profile.
+    ``rated`` has one row per user and movie. Every genre that anyone rated has a dimension. Profiles are
+    sparse vectors, so each is only as large as its user's own genres make it.
     """
-    uses = count_by_key(movies.select(F.explode(genre_list("genres")).alias("genre")), "genre", "n_movies")
-    genres = [row.genre for row in top_k(uses, "n_movies", "genre", MAX_GENRES).collect()]
-    n_mentions = F.sum(F.size("genres"))
-    shares = F.array(*[F.count_if(F.array_contains("genres", genre)) / n_mentions for genre in genres])
-    users = with_genres(rated, movies).groupBy("user_id").agg(
-        F.count("*").alias("n_movies"), shares.cast("array<double>").alias("profile")
-    )
-    others = F.aggregate("profile", F.lit(1.0), lambda rest, share: rest - share)
-    return users.where(F.col("n_movies") >= min_movies).withColumn("profile", F.array_append("profile", others))
+    mentions = with_genres(rated, movies).select("user_id", F.posexplode("genres").alias("place", "genre"))
+    tallies = F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_movies")
+    counts = materialize(mentions.groupBy("user_id", "genre").agg(*tallies))
+    genres = Dimension.of(with_preceding(counts.select("genre").distinct(), [], ["genre"], sums={"axis": F.lit(1)}))
 
+    cells = F.sort_array(F.collect_list(F.struct("axis", "n"))).alias("cells")
+    totals = [F.sum(name).alias(name) for name in ("n", "n_movies")]
+    users = join_dimension(counts, genres, "genre").groupBy("user_id").agg(cells, *totals)
+    profile = _sparse_vector(genres.n_rows, F.col("cells.axis"), F.transform("cells.n", lambda n: n / F.col("n")))
+    return users.where(F.col("n_movies") >= min_movies).select("user_id", "n_movies", profile.alias("profile"))
 
-def assign_segments(profiles: DataFrame, n_segments: int, seed: int = 0) -> DataFrame:
-    """Replace ``profile`` by the number of its k-means ``segment``, from 0."""
-    points = materialize(profiles.withColumn("features", array_to_vector(F.col("profile"))).drop("profile"))
+
+def assign_segments(profiles: DataFrame, n_segments: int, max_steps: int = 100, seed: int = 0) -> DataFrame:
+    """Replace ``profile`` by the number of its k-means ``segment``, from 0. Warns if the centres do not settle."""
+    points = materialize(profiles)
     if points.isEmpty():
-        return points.drop("features").withColumn("segment", F.lit(0))
-    model = KMeans(k=n_segments, maxIter=50, tol=1e-3, predictionCol="segment", seed=seed).fit(points)
-    return model.transform(points).drop("features")
+        return points.drop("profile").withColumn("segment", F.lit(0))
+    k_means = KMeans(k=n_segments, maxIter=max_steps, tol=1e-3, featuresCol="profile", predictionCol="segment")
+    model = k_means.setSeed(seed).fit(points)
+    if model.summary.numIter >= max_steps:
+        logger.warning("The segments were still moving after %d steps", max_steps)
+    return model.transform(points).drop("profile")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An ML vector built inside the JVM. Spark has no function for it, but reads one from its JSON form."""
+    fields = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -1,22 +1,30 @@
-"""Topics of a collection of texts, by latent Dirichlet allocation."""
+"""Topics of a collection of texts, by non-negative matrix factorization with alternating least squares.
+
+The texts' weights for the topics and the words' weights for them are two tables. Each is in turn solved for,
+row by row, with the other held fixed, so neither the vocabulary nor the number of texts is bounded.
+"""
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallymill.models.vocabulary import frequent_vocabulary
+from tallymill.models.matrices import gram_matrix, map_rows, random_vector, weighted_sums
+from tallymill.operators.bipartite import Bipartite
 from tallymill.operators.joins import join_dimension
-from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import materialize
+from tallymill.operators.ordering import top_k_per_group
+from tallymill.sources.scratch import LoopState, materialize
+
+logger = logging.getLogger(__name__)
 
-_TOPIC_WORDS = "topic int, pos bigint, word string, weight double"
+_SWEEPS = 30
+# A small penalty on large weights lets two topics share a theme, where otherwise one of them would die out.
+_RIDGE = 0.01
 
 
 @dataclass(frozen=True)
@@ -34,48 +42,72 @@ def learn_topics(
     n_words: int = 10,
     max_text_share: float = 0.5,
     min_count: int = 5,
-    min_share: float = 1e-5,
-    n_steps: int = 30,
+    tolerance: float = 0.01,
+    max_steps: int = 30,
     seed: int = 0,
 ) -> Topics:
     """Learn from ``counts`` (``key``, ``word``, ``cnt``) for the keys in ``texts``.
 
-    Words found in more than ``max_text_share`` of the texts tell nothing about a topic and are left out. A
-    text is one vector over the vocabulary, so a huge text costs no more than a long one. A text without any
-    of these words gets an even mix.
+    Every word that occurs ``min_count`` times takes part, unless it is in more than ``max_text_share`` of the
+    texts and so tells nothing about a topic. A text without any such word gets an even mix. Learning stops when
+    a step adds less than the share ``tolerance`` to what the topics explain, and warns if ``max_steps`` come first.
     """
-    counts, n_texts = materialize(counts), texts.count()
+    spark = counts.sparkSession
+    cells = _weighted_words(materialize(counts), max(1.0, max_text_share * texts.count()), min_count)
+    loops = {"word": LoopState(spark, "topic-words"), "key": LoopState(spark, "topic-mixes")}
+    with Bipartite(cells, "word", "key", n_values=n_topics + 2) as graph:
+
+        def solve(node: str, fixed: DataFrame, gram: np.ndarray) -> tuple[DataFrame, np.ndarray]:
+            targets = weighted_sums(graph.along_edges(fixed), node, n_topics)
+            solved = loops[node].save(map_rows(targets, partial(_least_squares, gram)))
+            return solved, gram_matrix(solved, n_topics)
+
+        start = F.transform(random_vector("key", n_topics, seed), lambda number: F.pow(number, 8))
+        mixes = graph.items.select("key", start.alias("vector"))
+        mix_gram, explained = gram_matrix(mixes, n_topics), 0.0
+        for _ in range(max_steps):
+            words, word_gram = solve("word", mixes, mix_gram)
+            mixes, mix_gram = solve("key", words, word_gram)
+            before, explained = explained, float((word_gram * mix_gram).sum())
+            if explained - before <= tolerance * explained:
+                break
+        else:
+            logger.warning("The topics were still changing after %d steps", max_steps)
+    return _as_shares(words, texts.join(mixes, "key", "left"), n_topics, n_words)
+
+
+def _weighted_words(counts: DataFrame, max_texts: float, min_count: int) -> DataFrame:
+    """The square roots of a text's word shares, so that every text has length one and no word drowns the others."""
     totals = counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.count("*").alias("n_texts"))
-    telling = totals.where(F.col("n_texts") <= max(1.0, max_text_share * n_texts))
-    vocabulary = frequent_vocabulary(telling, min_count, min_share)
-    even_mix = F.lit([1 / n_topics] * n_topics)
-    if not (size := vocabulary.count()):
-        return Topics(counts.sparkSession.createDataFrame([], _TOPIC_WORDS), _mix_rows(texts, even_mix))
-
-    cells = F.sort_array(F.collect_list(F.struct("word_no", "cnt")))
-    vectors = materialize(
-        join_dimension(counts, vocabulary, "word")
-        .repartition(shuffle_partitions(counts.sparkSession), "key")
-        .groupBy("key")
-        .agg(_sparse_vector(size, cells["word_no"], cells["cnt"]).alias("features"))
-    )
-    model = LDA(k=n_topics, maxIter=n_steps, subsamplingRate=1.0, learningOffset=1.0, seed=seed).fit(vectors)
-
-    leading = model.describeTopics(n_words).select("*", F.posexplode("termIndices").alias("place", "word_no"))
-    words = leading.join(vocabulary, "word_no").select(
-        "topic", (F.col("place").cast("long") + 1).alias("pos"), "word", F.get("termWeights", "place").alias("weight")
-    )
-    mixes = model.transform(vectors).select("key", vector_to_array(F.col("topicDistribution")).alias("mix"))
-    return Topics(words, _mix_rows(texts.join(mixes, "key", "left"), F.coalesce("mix", even_mix)))
-
-
-def _mix_rows(texts: DataFrame, mix: Column) -> DataFrame:
-    return texts.select("key", F.posexplode(mix).alias("topic", "weight"))
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An ML vector built inside the JVM. Spark has no function for it, but reads one from its JSON form."""
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    telling = totals.where((F.col("cnt") >= min_count) & (F.col("n_texts") <= max_texts))
+    counts = materialize(join_dimension(counts, telling.select("word"), "word", "left_semi"))
+    sized = join_dimension(counts, counts.groupBy("key").agg(F.sum("cnt").alias("size")), "key")
+    return materialize(sized.select("word", "key", F.sqrt(F.col("cnt") / F.col("size")).alias("weight")))
+
+
+def _least_squares(gram: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """For each row of ``targets``, the weights without a negative one that fit best, by coordinate descent."""
+    gram = gram + np.diag(_RIDGE * gram.diagonal())
+    weights = np.zeros_like(targets)
+    for _ in range(_SWEEPS):
+        for topic in np.flatnonzero(gram.diagonal()):
+            step = (targets[:, topic] - weights @ gram[topic]) / gram[topic, topic]
+            weights[:, topic] = np.maximum(weights[:, topic] + step, 0)
+    return weights
+
+
+def _as_shares(words: DataFrame, mixes: DataFrame, n_topics: int, n_words: int) -> Topics:
+    """Scale each topic's words, and then each text's topics, to add up to one."""
+    cells = words.select("word", F.posexplode("vector").alias("topic", "weight")).where(F.col("weight") > 0)
+    by_topic = dict(cells.groupBy("topic").sum("weight").collect())
+    totals = F.lit([by_topic.get(topic, 0.0) for topic in range(n_topics)])
+    shares = cells.withColumn("weight", F.col("weight") / F.get(totals, "topic"))
+
+    amounts = F.zip_with("vector", totals, lambda weight, total: weight * total)
+    mixes = mixes.select("key", amounts.alias("amounts"), F.aggregate(amounts, F.lit(0.0), F.try_add).alias("sum"))
+    mix = F.when(F.col("sum") > 0, F.transform("amounts", lambda amount: amount / F.col("sum")))
+    mix = mix.otherwise(F.lit([1 / n_topics] * n_topics))
+    return Topics(
+        top_k_per_group(shares, "topic", [F.desc("weight"), "word"], n_words),
+        mixes.select("key", F.posexplode(mix).alias("topic", "weight")),
     )
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -1,118 +1,121 @@
 """Word vectors from co-occurrence counts (Levy, Goldberg and Dagan, TACL 2015), and their nearest words.
 
-The text is reduced to counts of word pairs in one pass. From there on the work depends only on the
-vocabulary, whose size is bounded, so a dense matrix with one short row per word may be broadcast.
+Counts and vectors are tables throughout, so the vocabulary may be of any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.errors import JobError
+from tallymill.models.matrices import as_lists, as_matrix, gram_matrix, map_rows, random_vector, weighted_sums
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.cooccurrence import both_ways, with_item_values
 from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.operators.text import adjacent_words
-from tallymill.session import shuffle_partitions
-from tallymill.sources.scratch import materialize
+from tallymill.operators.skew import SALT, HotKeys
+from tallymill.operators.text import adjacent_words, word_count
+from tallymill.session import tile_size
+from tallymill.sources.scratch import LoopState, materialize
 
-MAX_MATRIX_BYTES = 256 << 20
-
-_REFINEMENTS = 2
-_SCORES_PER_BLOCK = 4 << 20
+_N_PRODUCTS = 3
+_SMALLEST_SHARE_OF_VARIANCE = 1e-12
 
 
 def learn_word_vectors(
-    texts: DataFrame, text: str, vocabulary: DataFrame, window: int = 4, dimensions: int = 48, seed: int = 0
+    texts: DataFrame, text: str, min_count: int, window: int = 4, dimensions: int = 48, seed: int = 0
 ) -> DataFrame:
-    """``word_no`` and a ``vector`` for each word of the vocabulary that is drawn to some other word.
+    """A ``vector`` of length one for each ``word`` that occurs ``min_count`` times and is drawn to another such.
 
     A word is described by its positive mutual information with the words up to ``window`` places away. The
     descriptions are projected on their strongest directions, which subspace iteration finds.
     """
-    size = vocabulary.count()
-    if size * dimensions * np.float32().nbytes > MAX_MATRIX_BYTES:
-        raise JobError(f"Vectors for {size} words are too large to broadcast; ask for a greater least share")
-    associations = _associations(texts, text, vocabulary, window)
-    directions = np.random.default_rng(seed).standard_normal((size, min(dimensions, size)), dtype=np.float32)
-    for _ in range(_REFINEMENTS if size else 0):
-        directions, _ = np.linalg.qr(_as_matrix(_project(associations, directions), directions.shape))
-    return materialize(_project(associations, directions))
-
-
-def nearest_words(vectors: DataFrame, vocabulary: DataFrame, k: int = 10) -> DataFrame:
-    """Each ``word``'s ``k`` nearest by cosine, exactly: ``pos``, ``other_word`` and ``similarity``.
-
-    Tasks multiply blocks of their own words with the matrix of all vectors and emit only the best.
+    cells, loop = _associations(texts, text, min_count, window), LoopState(texts.sparkSession, "word-vectors")
+    hot_words = HotKeys(cells, "other")
+    directions = cells.select("item").distinct().withColumn("vector", random_vector("item", dimensions, seed))
+    for step in range(_N_PRODUCTS):
+        known = hot_words.replicate(directions.toDF("other", "vector")).hint("merge")
+        vectors = loop.save(weighted_sums(hot_words.scatter(cells).join(known, ["other", SALT]), "item", dimensions))
+        if step < _N_PRODUCTS - 1:
+            directions = _orthonormal(vectors, dimensions)
+    return materialize(map_rows(vectors, _to_unit_length).toDF("word", "vector"))
+
+
+def nearest_words(vectors: DataFrame, k: int = 10, n_probes: int = 24) -> DataFrame:
+    """Each ``word``'s ``k`` nearest by cosine, as ``pos``, ``other_word`` and ``similarity``. Pass saved vectors.
+
+    The search is bucketed, so a neighbour can be missed. For n words, k-means finds the square root of n
+    centres. Every word is filed under its two nearest, and looks for neighbours under its ``n_probes`` nearest.
     """
-    size, dimensions = vectors.agg(F.max("word_no") + 1, F.max(F.size("vector"))).first()
-    matrix = _as_matrix(vectors, (size or 0, dimensions or 0))
-    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(np.float32).tiny)
-    shared = vectors.sparkSession.sparkContext.broadcast(matrix)
-    block_rows = max(1, _SCORES_PER_BLOCK // max(1, len(matrix)))
-
-    def best_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        units = shared.value
-        absent = ~units.any(axis=1)
-        n_best = min(k, int((~absent).sum()) - 1)
-        for batch in batches:
-            for start in range(0, len(batch) if n_best > 0 else 0, block_rows):
-                own = batch["word_no"].to_numpy()[start : start + block_rows]
-                scores = units[own] @ units.T
-                scores[:, absent] = scores[np.arange(len(own)), own] = -np.inf
-                best = np.argpartition(-scores, n_best - 1, axis=1)[:, :n_best]
-                similarity = np.take_along_axis(scores, best, axis=1).clip(-1, 1).ravel()
-                yield pd.DataFrame({"item": own.repeat(n_best), "other": best.ravel(), "similarity": similarity})
-
-    pairs = vectors.select("word_no").mapInPandas(best_of, "item int, other int, similarity double")
-    named = with_item_values(pairs, vocabulary.select("word_no", "word"), "word")
-    named = named.select(F.col("word_item").alias("word"), F.col("word_other").alias("other_word"), "similarity")
-    return top_k_per_group(named, "word", [F.desc("similarity"), "other_word"], k)
-
-
-def _associations(texts: DataFrame, text: str, vocabulary: DataFrame, window: int) -> DataFrame:
-    """The symmetric matrix of positive pointwise mutual information, as one sparse row per ``word_no``."""
-    pairs, numbers = adjacent_words(texts, text, window), Dimension.of(vocabulary.select("word", "word_no"))
-    for word, number in (("first_word", "item"), ("second_word", "other")):
-        pairs = join_dimension(pairs, numbers.renamed(word, number), word)
+    chosen = vectors.orderBy(F.xxhash64("word")).limit(math.isqrt(vectors.count()))
+    centres = [row.vector for row in chosen.collect()]
+    if centres:
+        members = vectors.withColumns({"bucket": _nearest_centres(centres, 1)[0], "weight": F.lit(1)})
+        centres = [row.vector for row in sorted(weighted_sums(members, "bucket", len(centres[0])).collect())]
+
+    placed = materialize(vectors.withColumn("buckets", _nearest_centres(centres, n_probes)))
+    visits = placed.select("word", "vector", F.posexplode("buckets").alias("choice", "bucket"))
+    is_member, tile = F.col("choice") < 2, tile_size(vectors.sparkSession)
+    n_tiles = F.ceil(F.count("*") / tile).alias("n_rows"), F.ceil(F.count_if(is_member) / tile).alias("n_columns")
+    visits = join_dimension(visits, visits.groupBy("bucket").agg(*n_tiles).where(F.col("n_columns") > 0), "bucket")
+
+    def in_tiles(side: DataFrame, own: str, every: str):
+        all_others = F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every)
+        columns = [F.col(name).alias(f"{own}_{name}") for name in ("bucket", "word", "vector")]
+        tiled = side.select(*columns, F.pmod(F.xxhash64("word"), f"n_{own}s").alias(own), all_others)
+        return tiled.groupBy(f"{own}_bucket", "row", "column")
+
+    tiles = in_tiles(visits, "row", "column").cogroup(in_tiles(visits.where(is_member), "column", "row"))
+    best = tiles.applyInArrow(partial(_best_in_tile, k + 1), "word string, other_word string, similarity double")
+    best = best.where("word <> other_word").groupBy("word", "other_word").agg(F.max("similarity").alias("similarity"))
+    return top_k_per_group(best, "word", [F.desc("similarity"), "other_word"], k)
+
+
+def _associations(texts: DataFrame, text: str, min_count: int, window: int) -> DataFrame:
+    """The cells (``item``, ``other``, ``weight``) of the symmetric matrix of positive pointwise mutual information."""
+    frequent = Dimension.of(word_count(texts, text).where(F.col("cnt") >= min_count).select("word"))
+    pairs = adjacent_words(texts, text, window).toDF("item", "other")
+    for side in ("item", "other"):
+        pairs = join_dimension(pairs, frequent.renamed(side), side, "left_semi")
     one_way = count_by_key(pairs, ["item", "other"], "cnt")
     counts = materialize(both_ways(one_way).groupBy("item", "other").agg(F.sum("cnt").cast("double").alias("cnt")))
     cells = with_item_values(counts, counts.groupBy("item").agg(F.sum("cnt")), "n")
     expected = F.col("n_item") * F.col("n_other") / counts.agg(F.sum("cnt")).scalar()
     # A pair seen once or twice has a high ratio by chance alone, so its weight is discounted.
     weight = F.log(F.col("cnt") / expected) * F.col("cnt") / (F.col("cnt") + 1)
-    row = F.sort_array(F.collect_list(F.struct("other", "weight")))
-    return materialize(
-        cells.select(F.col("item").alias("word_no"), "other", weight.cast("float").alias("weight"))
-        .where(F.col("weight") > 0)
-        .repartition(shuffle_partitions(texts.sparkSession), "word_no")
-        .groupBy("word_no")
-        .agg(row["other"].alias("contexts"), row["weight"].alias("weights"))
-    )
-
-
-def _project(associations: DataFrame, directions: np.ndarray) -> DataFrame:
-    """The product of the sparse rows with a dense matrix."""
-    shared = associations.sparkSession.sparkContext.broadcast(directions)
-
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sparse_rows = zip(batch["contexts"], batch["weights"])
-            vectors = [weights @ shared.value[contexts] for contexts, weights in sparse_rows]
-            yield pd.DataFrame({"word_no": batch["word_no"], "vector": vectors})
-
-    return associations.mapInPandas(multiply, "word_no int, vector array<float>")
-
-
-def _as_matrix(vectors: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    """Vectors as the rows of a matrix, with zeros for the words that have none."""
-    matrix, table = np.zeros(shape, dtype=np.float32), vectors.toArrow()
-    if table.num_rows:
-        matrix[table["word_no"].to_numpy()] = np.stack(table["vector"].to_numpy())
-    return matrix
+    return materialize(cells.select("item", "other", weight.alias("weight")).where(F.col("weight") > 0))
+
+
+def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
+    """Columns of length one and at right angles that span the same space."""
+    variances, axes = np.linalg.eigh(gram_matrix(vectors, dimensions))
+    kept = variances > _SMALLEST_SHARE_OF_VARIANCE * variances[-1]
+    basis = axes * kept / np.sqrt(np.where(kept, variances, 1.0))
+    return map_rows(vectors, lambda rows: rows @ basis)
+
+
+def _nearest_centres(centres: list[list[float]], n_nearest: int) -> Column:
+    def per_batch(column: pa.Array) -> pa.Array:
+        cosines = as_matrix(column) @ _to_unit_length(np.array(centres)).T
+        return as_lists(np.argsort(-cosines, axis=1)[:, :n_nearest])
+
+    return F.arrow_udf(per_batch, "array<long>")("vector")
+
+
+def _to_unit_length(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def _best_in_tile(n_best: int, askers: pa.Table, members: pa.Table) -> pa.Table:
+    own = best = np.zeros(0, np.int64)
+    scores = np.zeros((0, 0))
+    if askers.num_rows and (n_best := min(n_best, members.num_rows)):
+        scores = (as_matrix(askers["row_vector"]) @ as_matrix(members["column_vector"]).T).clip(-1, 1)
+        own, best = np.arange(len(scores)).repeat(n_best), np.argpartition(-scores, n_best - 1)[:, :n_best].ravel()
+    columns = [askers["row_word"].take(own), members["column_word"].take(best), scores[own, best]]
+    return pa.table(columns, ["word", "other_word", "similarity"])

@@ -13,7 +13,6 @@ from tallymill.models.recommender import Recommender, hits_and_variety
 from tallymill.models.segments import assign_segments, genre_profiles
 from tallymill.models.text_classifier import WordClassifier
 from tallymill.models.topics import learn_topics
-from tallymill.models.vocabulary import frequent_vocabulary
 from tallymill.models.word_vectors import learn_word_vectors, nearest_words
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings
@@ -89,13 +88,9 @@ def text_topics(spark: SparkSession, data_dir: str, n_topics: int = 12, n_words:
     return tagged_union(parts, "kind")
 
 
-def similar_words(
-    spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 10, min_share: float = 1e-5
-) -> DataFrame:
+def similar_words(spark: SparkSession, data_dir: str, k: int = 10, min_count: int = 10) -> DataFrame:
     """The ``k`` words that are used most like each frequent word of the text files."""
-    lines = read_texts(spark, data_dir, "text_lines")
-    vocabulary = frequent_vocabulary(word_count(lines, "line"), min_count, min_share)
-    return nearest_words(learn_word_vectors(lines, "line", vocabulary), vocabulary, k)
+    return nearest_words(learn_word_vectors(read_texts(spark, data_dir, "text_lines"), "line", min_count), k)
 
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

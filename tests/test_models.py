@@ -12,9 +12,13 @@ import numpy as np
 import pytest
 
 from tallymill.models import recommender
+from tallymill.models.topics import learn_topics
+from tallymill.models.word_vectors import learn_word_vectors, nearest_words
+from tallymill.operators.text import word_count
 from tallymill.plans import predictions
 from tallymill.plans.ratings import save_current_ratings
 from tallymill.plans.shared_sql import CURRENT, GENRES
+from tallymill.sources.tables import read_texts
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.made_up import line_rows, write_tables
 
@@ -145,6 +149,16 @@ def test_segments_of_odd_rows(spark, odd_tables, as_if_huge):
     assert {row[2] for row in rows} <= set(range(8))
 
 
+def test_hundreds_of_other_genres_do_not_hide_those_that_tell_users_apart(spark, tmp_path):
+    crowd = "|".join(f"common{number}" for number in range(300))
+    movies = [(f"c{number}", "", crowd) for number in range(9)]
+    movies += [(f"{taste}-{number}", "", f"rare{taste}") for taste in range(7) for number in range(5)]
+    log = [(f"{user}", f"{user % 7}-{number}", 3.0, 1) for user in range(70) for number in range(5)]
+    log += [("omnivore", f"c{number}", 3.0, 1) for number in range(5)]
+    rows = rows_of(predictions.user_taste_clusters(spark, write_tables(tmp_path, movies=movies, ratings=log)))
+    assert sorted(Counter(row[2] for row in rows).values()) == [1] + [10] * 7
+
+
 def test_genres_from_tags_beat_the_commonest_genre(spark, medium_tables):
     sql = f"""
         WITH {GENRES}
@@ -211,6 +225,23 @@ def test_nearest_words_share_their_theme(spark, themed_tables):
         assert similarities == sorted(similarities, reverse=True)
 
 
+def test_the_bucketed_search_finds_nearly_all_true_neighbours(spark, medium_tables):
+    vectors = learn_word_vectors(read_texts(spark, medium_tables, "text_lines"), "line", min_count=3)
+    names, matrix = map(np.array, zip(*rows_of(vectors)))
+    assert len(names) > 1000
+    nearest = np.argsort(9 * np.eye(len(names)) - matrix @ matrix.T, axis=1)[:, :10]
+    found = set(rows_of(nearest_words(vectors).select("word", "other_word")))
+    assert fmean((word, other) in found for word, others in zip(names, names[nearest]) for other in others) >= 0.95
+
+
+def test_a_word_with_a_tiny_share_of_the_text_is_still_learnt(spark):
+    filler = spark.range(1100).selectExpr("'filler' AS key", "repeat('hum ', 1000) AS line")
+    lines = filler.union(spark.range(10).selectExpr("'rare'", "'needle thread'"))
+    assert {"needle", "thread"} <= {row[0] for row in rows_of(learn_word_vectors(lines, "line", 10, window=1))}
+    topics = learn_topics(word_count(lines, "line", by=["key"]), lines.select("key").distinct(), n_topics=2)
+    assert "needle" in {row.word for row in topics.words.collect()}
+
+
 @pytest.mark.parametrize("report", [predictions.text_topics, predictions.similar_words])
 def test_text_models_take_odd_rows(spark, odd_tables, as_if_huge, report):
     assert all(math.isfinite(row[-1]) for row in rows_of(report(spark, odd_tables)))
