@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
+from tallymill.functions.words import lower_case
 
 WHOLE_NUMBER = " *[+-]?[0-9]+ *"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -61,6 +62,13 @@ def join_fields(columns: Sequence[ColumnOrName], sep: str = "\t") -> Column:
     return F.replace(F.replace(line, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
+def quote_if_needed(field: ColumnOrName) -> Column:
+    """A CSV field: in double quotes, with inner ones doubled, exactly if it holds a comma or a double quote."""
+    text = as_column(field).cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"'), quoted).otherwise(text)
+
+
 def is_ambiguous_line(columns: Sequence[ColumnOrName], sep: str = "\t") -> Column:
     """Whether text fields without line ends may come back changed from the line that ``join_fields`` makes.
 
@@ -84,4 +92,4 @@ def iso_date(text: ColumnOrName) -> Column:
 
 def loose_key(key: ColumnOrName) -> Column:
     """A key without the usual slips in writing it: upper case, spaces around it and zeros before a number."""
-    return F.regexp_replace(F.lower(F.trim(key)), r"(?<![0-9])0+(?=[0-9])", "")
+    return F.regexp_replace(lower_case(F.trim(key)), r"(?<![0-9])0+(?=[0-9])", "")

@@ -14,9 +14,15 @@ SEPARATOR = r"[ \t\n\r\f]"
 SPECIAL_CHARACTER = r"\P{Alnum}"
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower-casing by Unicode's own rules. Outside ASCII, Spark's plain ``lower`` follows the JVM's locale."""
+    neutral = F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(neutral)
+
+
 def words(text: ColumnOrName) -> Column:
     """The lower-cased words of a text, in order. Punctuation stays attached, and no word is empty."""
-    return F.array_remove(F.split(F.lower(text), SEPARATOR), "")
+    return F.array_remove(F.split(lower_case(text), SEPARATOR), "")
 
 
 def has_special(word: ColumnOrName) -> Column:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero
 from tallymill.functions.words import has_special, words
 from tallymill.operators.aggregates import count_by_key
+from tallymill.sources.scratch import materialize, save_and_measure
 
 # The names under which jobs report the occurrences of special words and of other words.
 WITH_SPECIAL = "WITH_SPECIAL_CHARACTER"
@@ -60,7 +61,7 @@ def word_count_per_row(rows: DataFrame, text: str, keep: Sequence[str]) -> DataF
 
 def token_class_counts(counts: DataFrame) -> DataFrame:
     """One row with the occurrences ``with_special`` and ``without_special`` characters among word counts."""
-    return counts.agg(*_class_totals())
+    return counts.agg(*[total.alias(name) for name, total in _class_totals().items()])
 
 
 def special_character_counters(counts: DataFrame) -> dict[str, int]:
@@ -69,19 +70,17 @@ def special_character_counters(counts: DataFrame) -> dict[str, int]:
     return {WITH_SPECIAL: totals.with_special, WITHOUT_SPECIAL: totals.without_special}
 
 
-def word_count_with_counters(rows: DataFrame, text: str) -> tuple[DataFrame, Observation]:
-    """Word counts, and an observation that holds their ``token_class_counts`` after the first action on them.
+def word_count_with_counters(rows: DataFrame, text: str) -> tuple[DataFrame, Row]:
+    """Saved word counts and their ``token_class_counts``, both from one pass over the text.
 
-    The totals are taken from the finished counts, so each distinct word is classified once and a retried
-    scan adds nothing. They describe what the action reads: all counts for a write, fewer under a limit.
+    The totals are taken while the counts are saved, so neither a retried task nor any later use changes them.
     """
-    observation = Observation()
-    return word_count(rows, text).observe(observation, *_class_totals()), observation
+    return save_and_measure(word_count(rows, text), materialize, **_class_totals())
 
 
-def _class_totals() -> list[Column]:
+def _class_totals() -> dict[str, Column]:
     special = has_special("word")
-    return [
-        or_zero(F.sum(F.when(special, F.col("cnt")))).alias("with_special"),
-        or_zero(F.sum(F.when(~special, F.col("cnt")))).alias("without_special"),
-    ]
+    return {
+        "with_special": or_zero(F.sum(F.when(special, F.col("cnt")))),
+        "without_special": or_zero(F.sum(F.when(~special, F.col("cnt")))),
+    }

@@ -45,9 +45,9 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classified_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document word counts with each word's class. Query listeners get both class totals as observed metrics."""
-    counts, _ = word_count_with_counters(read_texts(spark, data_dir, "documents"), "text")
-    return flag_special_tokens(counts)
+    """Document word counts with each word's class, and on every row the total occurrences of both classes."""
+    counts, totals = word_count_with_counters(read_texts(spark, data_dir, "documents"), "text")
+    return flag_special_tokens(counts).withColumns({name: F.lit(n).cast("long") for name, n in totals.asDict().items()})
 
 
 def classified_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

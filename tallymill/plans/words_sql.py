@@ -14,7 +14,11 @@ TOKENIZE_TEXT_FILES = f"WITH {TEXT_WORDS} SELECT * FROM text_words"
 
 DOCUMENT_WORD_COUNTS = f"WITH {_TOKENS} SELECT * FROM vocabulary"
 
-CLASSIFIED_WORD_COUNTS = f"WITH {_TOKENS} SELECT *, {SPECIAL} AS has_special FROM vocabulary"
+CLASSIFIED_WORD_COUNTS = f"""
+WITH {_TOKENS}, classified AS (SELECT *, {SPECIAL} AS has_special FROM vocabulary)
+SELECT *, sum(cnt * has_special::INT) OVER ()::BIGINT AS with_special,
+       sum(cnt * (NOT has_special)::INT) OVER ()::BIGINT AS without_special
+FROM classified"""
 
 CLASSIFIED_VOCABULARY = f"WITH {TEXT_COUNTS} SELECT word, {SPECIAL} AS has_special FROM text_counts"
 

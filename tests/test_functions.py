@@ -98,3 +98,13 @@ def test_ratio_of_nothing_is_zero(spark):
 def test_a_total_beyond_64_bits_fails(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="64 bits"):
         spark.range(1, 2).select(numbers.narrow(numbers.widen("id") + (2**63 - 1))).collect()
+
+
+def test_words_are_the_same_under_a_turkish_locale(spark):
+    locales = getattr(spark._jvm, "java.util.Locale")
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(spark, words.words, {"TITLE": ["title"], "TITLE É İ ΟΔΟΣ": ["title", "é", "i\u0307", "οδος"]})
+    finally:
+        locales.setDefault(usual)
