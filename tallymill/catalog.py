@@ -1,6 +1,6 @@
 """Everything that can be run by name from the command line."""
 
-from tallymill.jobs import employee_joins, loads, movie_rankings, upserts, word_counts
+from tallymill.jobs import datasets, employee_joins, loads, movie_rankings, upserts, word_counts
 from tallymill.plans import (
     audits,
     charts,
@@ -30,11 +30,15 @@ JOBS = (
     loads.check_files,
     loads.tabulate_lines,
     loads.ingest_files,
+    loads.load_exported_text,
     loads.load_movies,
     loads.load_ratings,
     loads.load_employees,
     loads.list_files,
+    loads.take_inventory,
     loads.export_table,
+    datasets.publish_rating_dataset,
+    datasets.sync_rating_folder,
     upserts.merge_count_files,
     upserts.merge_text_files,
     upserts.start_current_ratings,

@@ -1,18 +1,23 @@
 """Applying delivered files to a stored table so that each file counts exactly once.
 
-The names of a delivery's files are recorded in the same log entry as its rows. A file is known by its name
-within its dataset, so one that is sent again, from any folder, is skipped.
+A file is known by its name within its dataset. Names and digests of content are recorded in the same log entry
+as the rows, so a file that is sent again, from any folder, is skipped, and another file under a known name is
+refused. ``<table>/delivered`` points from each name to its entry, so a delivery never reads the whole log.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
+from functools import cache
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.errors import BadInput, OutputExists
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
+from tallymill.sources.positions import content_digests
 from tallymill.sources.storage import Entry, literal_path
 from tallymill.sources.stored import Change, StoredTable
 from tallymill.sources.text import scan_lines
@@ -43,23 +48,40 @@ def apply_delivery(
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
         delivered = stored.storage.input_files(paths)
-        new = _new_files(stored, dataset, delivered)
+        for file, following in pairwise(delivered):
+            if file.name == following.name:
+                raise BadInput(f"{file.path} and {following.path} have one name; give each file its own")
+        digests = content_digests(spark, delivered)
+        new = _new_files(stored, change.version, dataset, delivered, digests)
         if new or change.stored is None:
-            change.notes["files"] = {dataset: {file.name: file.size for file in new}}
+            change.notes["files"] = {dataset: {file.name: digests[file.path] for file in new}}
             merge(scan_lines(spark, [literal_path(file.path) for file in new], with_position=True), change)
+            for file in new:
+                stored.storage.make_folder(f"{_pointers(stored, dataset, file.name)}/{change.version}")
     counters = {"files_applied": len(new), "files_skipped": len(delivered) - len(new)}
     return JobResult(stored.read(), counters | change.quarantine.counters)
 
 
-def _new_files(table: StoredTable, dataset: str, delivered: list[Entry]) -> list[Entry]:
-    sizes: dict[str, int] = {}
-    for entry in table.history():
-        sizes |= entry.notes.get("files", {}).get(dataset, {})
+def _pointers(table: StoredTable, dataset: str, name: str) -> str:
+    """The folder whose entries are named after the versions that set out to apply a file."""
+    return f"{table.path}/delivered/{dataset}/{hashlib.sha256(name.encode()).hexdigest()}"
+
+
+def _new_files(
+    table: StoredTable, next_version: int, dataset: str, delivered: list[Entry], digests: dict[str, str]
+) -> list[Entry]:
+    """A stopped run may have left a pointer too, so only the log entry itself tells what was applied."""
+
+    @cache
+    def applied_by(version: int) -> dict[str, str]:
+        return table.entry(version).notes.get("files", {}).get(dataset, {}) if version < next_version else {}
+
     new = []
     for file in delivered:
-        if file.name not in sizes:
-            sizes[file.name] = file.size
+        pointers = table.storage.children(_pointers(table, dataset, file.name))
+        known = {applied_by(int(pointer.name)).get(file.name) for pointer in pointers} - {None}
+        if not known:
             new.append(file)
-        elif sizes[file.name] != file.size:
+        elif digests[file.path] not in known:
             raise BadInput(f"{file.path} differs from an earlier file of that name; deliver it under a new name")
     return new

@@ -13,18 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import Names
-from tallymill.functions.fields import is_ambiguous_line
 from tallymill.jobs.result import JobResult
 from tallymill.operators.joins import broadcast_lookup_join, repartition_join, repeated_keys, sort_merge_join
 from tallymill.operators.records import project_fields
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, REJECT
 from tallymill.sources.publish import publishing
 from tallymill.sources.quarantine import Quarantine, quarantining
-from tallymill.sources.scratch import save_and_measure
+from tallymill.sources.sinks import write_lines
+from tallymill.sources.storage import Storage, literal_path
 from tallymill.sources.text import scan_lines
 
 _EMPLOYEE = ["emp_no", "first_name", "gender", "dept_no", REJECT]
 _OUTPUT = ["emp_no", "first_name", "gender", "dept_name"]
+_AMBIGUOUS_RECORDS = "_records/ambiguous"
 
 
 def look_up_departments(
@@ -36,7 +37,7 @@ def look_up_departments(
     """
 
     def join(quarantine: Quarantine) -> DataFrame:
-        staff = EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE)
+        staff = quarantine.parse(scan_lines(spark, employees), EMPLOYEES).select(*_EMPLOYEE)
         listings = read_departments(spark, departments, quarantine)
         return broadcast_lookup_join(staff, listings, "dept_no", dimension_order=["position"])
 
@@ -52,8 +53,9 @@ def join_unique_employees(
     """
 
     def join(quarantine: Quarantine) -> DataFrame:
+        staff = quarantine.parse(scan_lines(spark, employees, with_position=True), EMPLOYEES)
         return repartition_join(
-            EMPLOYEES.parse(scan_lines(spark, employees, with_position=True)).select("position", *_EMPLOYEE),
+            staff.select("position", *_EMPLOYEE),
             read_departments(spark, departments, quarantine),
             "dept_no",
             fact_id=["emp_no", REJECT],
@@ -76,7 +78,7 @@ def join_listed_departments(
     def join(quarantine: Quarantine) -> DataFrame:
         listings = read_departments(spark, departments, quarantine).drop("position")
         quarantine.set_aside(repeated_keys(listings, "dept_no"), "repeated_departments")
-        staff = EMPLOYEES.parse(scan_lines(spark, employees)).select(*_EMPLOYEE)
+        staff = quarantine.parse(scan_lines(spark, employees), EMPLOYEES).select(*_EMPLOYEE)
         joined = sort_merge_join(staff, listings, "dept_no", how="left", broadcast_if_small=True)
         return joined.where(F.col("dept_name").isNotNull() | F.col(REJECT).isNotNull())
 
@@ -92,18 +94,17 @@ def _publish(spark: SparkSession, join: Callable[[Quarantine], DataFrame], outpu
     """Write what ``join`` gives, and hand back the written rows.
 
     The lines have no quoting, so one with a tab inside a field cannot be taken apart again. Such lines are
-    counted as ``ambiguous_lines``, and if there are any the result's rows come from the input instead.
+    counted as ``ambiguous_lines``, and their records are kept beside the output, where text readers do not look.
     """
     with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
-        joined = join(quarantine)
-        _, written = save_and_measure(
-            joined,
-            lambda rows: quarantine.sift_lines(rows, EMPLOYEES.name, folder, _OUTPUT),
-            n_ambiguous=F.count_if(is_ambiguous_line(_OUTPUT)),
-        )
-    if written.n_ambiguous:
-        counters = quarantine.counters | {"ambiguous_lines": written.n_ambiguous}
-        return JobResult(joined.where(F.isnull(REJECT)).select(*_OUTPUT), counters)
+        ambiguous = quarantine.sift_lines(join(quarantine), EMPLOYEES.name, folder, _OUTPUT)
+        plain_files = [literal_path(f"{output}/{file.name}") for file in Storage(spark).children(folder)]
+        if ambiguous is not None:
+            ambiguous.write.parquet(f"{folder}/{_AMBIGUOUS_RECORDS}")
+            write_lines(ambiguous, folder, _OUTPUT)
     places = {name: place for place, name in enumerate(_OUTPUT)}
-    rows = project_fields(scan_lines(spark, output).select("line"), "line", places, sep="\t")
-    return JobResult(rows, quarantine.counters)
+    rows = project_fields(scan_lines(spark, plain_files).select("line"), "line", places, sep="\t")
+    if ambiguous is None:
+        return JobResult(rows, quarantine.counters)
+    records = spark.read.parquet(f"{output}/{_AMBIGUOUS_RECORDS}")
+    return JobResult(rows.union(records), quarantine.counters | {"ambiguous_lines": records.count()})

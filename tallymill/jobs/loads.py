@@ -13,8 +13,9 @@ from tallymill.operators.aggregates import count_by_key, sum_by_key
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, REJECT, WORD_COUNTS, RecordFormat
 from tallymill.sources.publish import publish_table
 from tallymill.sources.sinks import sink_key_value
+from tallymill.sources.storage import literal_path
 from tallymill.sources.stored import StoredTable
-from tallymill.sources.text import file_manifest, scan_lines, scan_lines_with_offsets
+from tallymill.sources.text import file_manifest, folder_inventory, scan_lines, scan_lines_with_offsets
 
 _FORMATS = {layout.name: layout for layout in (WORD_COUNTS, EMPLOYEES, DEPARTMENTS, MOVIES, RATINGS)}
 
@@ -48,6 +49,19 @@ def ingest_files(spark: SparkSession, source: Names, table: str) -> JobResult:
     return JobResult(stored.read())
 
 
+def load_exported_text(spark: SparkSession, folder: str, table: str) -> JobResult:
+    """Load text as other systems export it into a stored table, each line with its path, number and byte offset.
+
+    Files may lie in subfolders, be compressed or empty, open with a byte-order mark and have any line end.
+    The table's earlier rows are replaced.
+    """
+    stored = StoredTable(spark, table)
+    with stored.changing() as change:
+        lines = scan_lines_with_offsets(spark, literal_path(folder), root=folder)
+        change.replace(lines.withColumnRenamed("file_name", "path"))
+    return JobResult(stored.read())
+
+
 def load_movies(spark: SparkSession, source: Names, table: str, strict: bool = False) -> JobResult:
     """Load quoted movie CSV files into a stored table, in place of its earlier rows."""
     return load_records(spark, source, table, MOVIES, strict)
@@ -69,7 +83,7 @@ def load_records(
     """Load files of any declared format. Readers see the earlier load until this one is complete."""
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
-        parsed = record_format.parse(scan_lines(spark, source))
+        parsed = change.quarantine.parse(scan_lines(spark, source), record_format)
         change.load(parsed.select(*record_format.columns, REJECT), record_format.name)
     return JobResult(stored.read(), change.quarantine.counters)
 
@@ -79,6 +93,11 @@ def list_files(spark: SparkSession, folders: Sequence[str], output: str) -> JobR
     return JobResult(publish_table(file_manifest(spark, folders), output))
 
 
+def take_inventory(spark: SparkSession, root: str, output: str) -> JobResult:
+    """Write a Parquet list of all files and folders under a root, so that empty or failed deliveries can be seen."""
+    return JobResult(publish_table(folder_inventory(spark, root), output))
+
+
 def export_table(
     spark: SparkSession, table: str, output: str, sep: str = "\t", many_files: bool = False
 ) -> JobResult:

@@ -62,7 +62,7 @@ def _averages_stage(spark: SparkSession, movies: Names, ratings: Names, output:
     def write(folder: str) -> dict[str, int]:
         with quarantining(spark, folder, strict) as quarantine:
             listed = quarantine.screen(scan_lines(spark, movies, with_position=True), MOVIES)
-            votes = VOTES.parse(scan_lines(spark, ratings))
+            votes = quarantine.parse(scan_lines(spark, ratings), VOTES)
             means = quarantine.sift(average_by_key(votes, ["movie_id", REJECT], "rating", "mean"), VOTES.name)
             titles = listed.select("movie_id", "position", "title")
             averages = join_average(titles, means, "movie_id", "mean", "avg_rating", dimension_order=["position"])

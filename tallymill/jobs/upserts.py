@@ -30,7 +30,7 @@ def merge_count_files(spark: SparkSession, counts: Names, table: str, strict: bo
     """Add earlier word-count files to a table of totals, under ``old_cnt`` and ``cnt``."""
 
     def merge(lines: DataFrame, change: Change) -> None:
-        totals = sum_by_key(WORD_COUNTS.parse(lines), ["word", REJECT], "cnt", "cnt")
+        totals = sum_by_key(change.quarantine.parse(lines, WORD_COUNTS), ["word", REJECT], "cnt", "cnt")
         _add_word_counts(change.quarantine.sift(totals, WORD_COUNTS.name), change, origin="old_cnt")
 
     return apply_delivery(spark, counts, table, WORD_COUNTS.name, merge, strict)
@@ -58,7 +58,7 @@ def merge_current_ratings(spark: SparkSession, ratings: Names, table: str, stric
     """
 
     def merge(lines: DataFrame, change: Change) -> None:
-        latest = current_ratings(RATINGS.parse(lines), REJECT).drop("n_versions")
+        latest = current_ratings(change.quarantine.parse(lines, RATINGS), REJECT).drop("n_versions")
         delivered = change.quarantine.sift(latest, RATINGS.name).withColumn("outcome", F.lit("inserted"))
         winners = newer_than_stored(delivered, touched_rows(change, delivered), USER_AND_MOVIE, ["rated_at", "rating"])
         outcome = F.when(F.col("stored.outcome") != "inserted", "updated").otherwise("inserted")
@@ -131,8 +131,8 @@ def merge_movie_totals(spark: SparkSession, ratings: Names, table: str, strict:
     """Add rating files to the movie totals and their means, without reading any earlier rating again."""
 
     def merge(lines: DataFrame, change: Change) -> None:
-        added = change.quarantine.sift(rating_totals(RATINGS.parse(lines), "movie_id", REJECT), RATINGS.name)
-        added = added.withColumn("n_added", F.col("n_ratings"))
+        totals = rating_totals(change.quarantine.parse(lines, RATINGS), "movie_id", REJECT)
+        added = change.quarantine.sift(totals, RATINGS.name).withColumn("n_added", F.col("n_ratings"))
         change.upsert(with_mean(added_to_stored(added, touched_rows(change, added), "movie_id")), ["movie_id"])
 
     return apply_delivery(spark, ratings, table, RATINGS.name, merge, strict)
@@ -146,7 +146,7 @@ def _add_word_counts(counts: DataFrame, change: Change, origin: str) -> None:
 
 def _last_records(lines: DataFrame, change: Change, record_format: RecordFormat, columns: list[str]) -> DataFrame:
     """The last record per value of the first column, with the name of its file as ``last_file``."""
-    parsed = record_format.parse(lines).select("position", *columns, REJECT)
+    parsed = change.quarantine.parse(lines, record_format).select("position", *columns, REJECT)
     last = last_by_key(parsed, [columns[0], REJECT], ["position"])
     last = last.select(*columns, F.col("position.file_name").alias("last_file"), REJECT)
     return change.quarantine.sift(last, record_format.name)

@@ -44,7 +44,7 @@ def sort_word_counts(
     equal counts are ordered by word, so the same lines always give the same file.
     """
     with publishing(spark, output) as folder, quarantining(spark, folder, strict) as quarantine:
-        parsed = WORD_COUNTS.parse(scan_lines(spark, counts)).select(*WORD_COUNTS.columns, REJECT)
+        parsed = quarantine.parse(scan_lines(spark, counts), WORD_COUNTS).select(*WORD_COUNTS.columns, REJECT)
         _write_ordered(quarantine.sift(parsed, WORD_COUNTS.name), folder, many_files)
     return JobResult(_read_ordered(spark, output), quarantine.counters)
 

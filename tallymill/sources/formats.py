@@ -26,6 +26,8 @@ from tallymill.functions.fields import (
 from tallymill.functions.movies import WRITTEN_RATING
 
 REJECT = "reject"
+# How the error begins with which a strict scan stops.
+BAD_LINE = "Bad line among the"
 
 
 class Extra(Enum):
@@ -84,25 +86,31 @@ class RecordFormat:
         """
         is_good = self._holds_data & self._is_valid
         if strict:
-            refusal = F.raise_error(F.format_string("Bad line among the %s: '%s'", F.lit(self.name), "line"))
-            is_good = F.when(is_good, True).when(self._holds_data, refusal).otherwise(False)
+            is_good = F.when(is_good, True).when(self._holds_data, self._refusal(lines)).otherwise(False)
         return self._with_fields(lines.where(is_good))
 
     def rejects(self, lines: DataFrame) -> DataFrame:
         """The bad lines, each with its ``status``."""
         return lines.where(self._holds_data & ~self._is_valid).withColumn("status", self._fault)
 
-    def parse(self, lines: DataFrame) -> DataFrame:
+    def parse(self, lines: DataFrame, strict: bool = False) -> DataFrame:
         """Records and rejects together, so that one pass over the lines yields both.
 
         A bad line has null fields, and its row of ``rejects`` in the struct ``reject``, which is null for
         records. No two of those are equal, so a grouping with ``reject`` among its keys lets them all through.
+        With ``strict``, the first bad line fails the scan instead.
         """
         serial = F.monotonically_increasing_id().alias("serial")
         reject = F.struct(*lines.drop("position").columns, self._fault.alias("status"), serial)
+        if strict:
+            reject = F.coalesce(self._refusal(lines), reject)
         checked = lines.where(self._holds_data).withColumn(REJECT, F.when(~self._is_valid, reject))
         return self._with_fields(checked.withColumn("line", F.when(F.isnull(REJECT), F.col("line"))))
 
+    def _refusal(self, lines: DataFrame) -> Column:
+        origin = [F.lit(" in "), "file_name"] if "file_name" in lines.columns else []
+        return F.raise_error(F.concat(F.lit(f"{BAD_LINE} {self.name}: '"), "line", F.lit("'"), *origin))
+
     def _with_fields(self, lines: DataFrame) -> DataFrame:
         return lines.select("*", *self._typed_fields).drop("line")
 

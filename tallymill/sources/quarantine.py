@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.errors import BadInput
-from tallymill.functions.fields import join_fields
-from tallymill.sources.formats import REJECT, RecordFormat, unpack_rejects
+from tallymill.functions.fields import is_ambiguous_line, join_fields
+from tallymill.session import default_settings
+from tallymill.sources.formats import BAD_LINE, REJECT, RecordFormat, unpack_rejects
 from tallymill.sources.scratch import save_and_measure
 from tallymill.sources.storage import SUCCESS_MARKER, OwnFolder, Storage
 
@@ -20,6 +24,10 @@ logger = logging.getLogger(__name__)
 # Readers skip names that start with an underscore, so rejects never mix with the output around them.
 REJECTED = "_rejected"
 
+_GOOD, _BAD, _AMBIGUOUS = range(3)
+# With a file open for each of these, a task need not sort its rows before it writes them.
+_ALL_FILES_OPEN = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @contextmanager
 def quarantining(spark: SparkSession, folder: str, strict: bool = False) -> Iterator[Quarantine]:
@@ -27,7 +35,12 @@ def quarantining(spark: SparkSession, folder: str, strict: bool = False) -> Iter
     storage = Storage(spark)
     with OwnFolder(storage, storage.parent(folder), "_quarantine") as work:
         quarantine = Quarantine(spark, work.path, strict)
-        yield quarantine
+        try:
+            yield quarantine
+        except (PySparkException, Py4JJavaError) as error:
+            if refusal := re.search(f"({BAD_LINE} .*?)(?: SQLSTATE|$)", str(error), re.MULTILINE):
+                raise BadInput(refusal[1]) from error
+            raise
         for kind in quarantine.counts:
             storage.make_folder(f"{folder}/{REJECTED}")
             storage.rename(f"{work.path}/{REJECTED}/{kind}", f"{folder}/{REJECTED}/{kind}")
@@ -43,7 +56,7 @@ class Quarantine:
     """Keeps the bad input of one run as Parquet, and counts it.
 
     A large input is read once: its rejects travel through the job beside its records (see
-    ``RecordFormat.parse``), and ``sift`` parts the two when they are first written.
+    ``parse``), and ``sift`` parts the two when they are first written.
     """
 
     def __init__(self, spark: SparkSession, work_folder: str, strict: bool):
@@ -58,6 +71,10 @@ class Quarantine:
         """The counts under the names by which jobs report them."""
         return {f"rejected_{kind}": count for kind, count in self.counts.items()}
 
+    def parse(self, lines: DataFrame, record_format: RecordFormat) -> DataFrame:
+        """``RecordFormat.parse``, which in strict mode stops the job at the first bad line that a task reads."""
+        return record_format.parse(lines, self._strict)
+
     def screen(self, lines: DataFrame, record_format: RecordFormat) -> DataFrame:
         """The records on ``lines``, after a pass of its own for the bad ones. This suits small lookup files."""
         self.set_aside(record_format.rejects(lines).drop("position"), record_format.name)
@@ -70,16 +87,26 @@ class Quarantine:
         """
         into = into or f"{self._folder}/good-{kind}"
         reader = self._spark.read.schema(parsed.schema)
-        if bad_folder := self._write_apart(parsed, F.col("*"), "parquet", kind, into):
+        lane = F.when(F.isnull(REJECT), _GOOD).otherwise(_BAD)
+        if bad_folder := self._write_apart(parsed.select("*", lane.alias("lane")), "parquet", kind, into).get(_BAD):
             self.set_aside(unpack_rejects(reader.parquet(bad_folder)), kind)
         return reader.parquet(into).drop(REJECT)
 
-    def sift_lines(self, parsed: DataFrame, kind: str, into: str, columns: Sequence[str]) -> None:
-        """``sift`` for a job's last step: the good rows' ``columns`` become tab-separated lines in a new folder."""
-        line = F.coalesce(F.to_json(REJECT), join_fields(columns))
-        if bad_folder := self._write_apart(parsed, line.alias("value"), "text", kind, into):
-            reject = F.from_json("value", parsed.schema[REJECT].dataType)
-            self.set_aside(unpack_rejects(self._spark.read.text(bad_folder).select(reject.alias(REJECT))), kind)
+    def sift_lines(self, parsed: DataFrame, kind: str, into: str, columns: Sequence[str]) -> DataFrame | None:
+        """``sift`` for a job's last step: the good rows' ``columns`` become tab-separated lines in a new folder.
+
+        Rows that could not be read back from their line are held back and returned, if there are any.
+        """
+        lane = F.when(F.isnotnull(REJECT), _BAD).when(is_ambiguous_line(columns), _AMBIGUOUS).otherwise(_GOOD)
+        rows = parsed.select(*columns, REJECT, lane.alias("lane"))
+        line = F.when(F.col("lane") == _GOOD, join_fields(columns)).otherwise(F.to_json(F.struct(*columns, REJECT)))
+        others = {
+            lane: self._spark.read.text(folder).select(F.from_json("value", rows.schema).alias("row")).select("row.*")
+            for lane, folder in self._write_apart(rows.select(line, "lane"), "text", kind, into).items()
+        }
+        if _BAD in others:
+            self.set_aside(unpack_rejects(others[_BAD]), kind)
+        return others[_AMBIGUOUS].select(*columns) if _AMBIGUOUS in others else None
 
     def set_aside(self, rows: DataFrame, kind: str) -> None:
         """Keep ``rows`` for inspection, or in strict mode fail on the first of them."""
@@ -93,11 +120,12 @@ class Quarantine:
             self.counts[kind] = written.n_rows
             logger.warning("Set aside %d bad rows among the %s", written.n_rows, kind)
 
-    def _write_apart(self, parsed: DataFrame, content: Column, file_format: str, kind: str, into: str) -> str | None:
-        """Write the good rows' ``content`` to ``into``, and return the folder with the rejects' if there are any."""
-        both = f"{self._folder}/sifted-{kind}"
-        parsed.select(content, F.isnull(REJECT).alias("good")).write.partitionBy("good").save(both, file_format)
-        good_folder, bad_folder = f"{both}/good=true", f"{both}/good=false"
-        self._storage.make_empty_file(f"{good_folder}/{SUCCESS_MARKER}")
-        self._storage.rename(good_folder, into)
-        return bad_folder if self._storage.exists(bad_folder) else None
+    def _write_apart(self, rows: DataFrame, file_format: str, kind: str, into: str) -> dict[int, str]:
+        """Write the rows of the good ``lane`` to ``into``, and return the folders of the other lanes that have any."""
+        every_lane = f"{self._folder}/sifted-{kind}"
+        with default_settings(rows.sparkSession, _ALL_FILES_OPEN):
+            rows.write.partitionBy("lane").save(every_lane, file_format)
+        folders = {lane: f"{every_lane}/lane={lane}" for lane in (_GOOD, _BAD, _AMBIGUOUS)}
+        self._storage.make_empty_file(f"{folders[_GOOD]}/{SUCCESS_MARKER}")
+        self._storage.rename(folders.pop(_GOOD), into)
+        return {lane: folder for lane, folder in folders.items() if self._storage.exists(folder)}

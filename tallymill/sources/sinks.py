@@ -1,24 +1,25 @@
-"""Writing rows as separator-joined lines without header or quoting."""
+"""Writing rows as separator-joined lines without header or quoting, into many files or one."""
 
 from __future__ import annotations
 
 import os
 import re
 import shutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallymill.errors import JobError
 from tallymill.functions.columns import ColumnOrName, parting_ties
 from tallymill.functions.fields import join_fields
-from tallymill.session import split_bytes
 from tallymill.sources.publish import publishing
 from tallymill.sources.storage import SUCCESS_MARKER, Entry, OwnFolder, Storage
 
 SINGLE_FILE = "part-00000.txt"
 
+_MOUNTED = "file:"
+
 
 def sink_key_value(
     rows: DataFrame,
@@ -37,61 +38,71 @@ def sink_key_value(
 def write_lines(
     rows: DataFrame, folder: str, columns: Sequence[str], sep: str = "\t", single_file: bool = False
 ) -> None:
-    """Write lines into a folder that is being published, keeping the order that ``rows`` has.
-
-    A single file is still sorted, formatted and written by many tasks; only finished parts are joined.
-    """
-    writer = rows.select(join_fields(columns, sep)).write.mode("append").option("compression", "none")
-    if not single_file:
-        writer.text(folder)
-        return
-    storage = Storage(rows.sparkSession)
-    with OwnFolder(storage, folder, "parts") as parts:
-        writer.text(parts.path)
-        join_parts(storage, storage.children(parts.path), f"{folder}/{SINGLE_FILE}")
-    storage.make_empty_file(f"{folder}/{SUCCESS_MARKER}")
+    """Write lines into a folder that is being published, keeping the order that ``rows`` has."""
+    lines = rows.select(join_fields(columns, sep).alias("line"))
+    if single_file:
+        write_one_file(lines, folder, SINGLE_FILE)
+        Storage(rows.sparkSession).make_empty_file(f"{folder}/{SUCCESS_MARKER}")
+    else:
+        _write_parts(lines, folder)
 
 
-def join_parts(storage: Storage, parts: Sequence[Entry], target: str) -> None:
-    """Make one file of the parts that a sorted write left, in the cheapest way that their file system offers.
+def write_one_file(lines: DataFrame, folder: str, name: str) -> None:
+    """Write the only column of ``lines``, in their order, as one file of any size.
 
-    Parts of less than one split in all are simply streamed. An object store offers nothing else.
+    Many tasks sort and format the lines. Where the file system can join parts they also write them; elsewhere,
+    as on an object store, one last task takes their finished lines in and writes the file.
     """
-    parts = sorted((part for part in parts if part.size), key=_part_order)
-    paths = [part.path for part in parts]
-    if len(parts) == 1:
-        storage.rename(paths[0], target)
-    elif sum(part.size for part in parts) <= split_bytes(storage.spark):
-        storage.copy_in_order(paths, target)
-    elif storage.can_link_blocks(target):
-        storage.link_blocks(paths[0], paths[1:])
-        storage.rename(paths[0], target)
-    elif paths[0].startswith("file:"):
-        _copy_side_by_side(storage.spark, parts, storage.qualify(target).removeprefix("file:"))
-    else:
-        raise JobError("This file system cannot build so large a file in parallel; ask for many ordered files instead")
+    storage = Storage(lines.sparkSession)
+    if not can_join_parts(storage, folder):
+        numbered = lines.withColumn("_place", F.monotonically_increasing_id())
+        lines = numbered.repartition(1).sortWithinPartitions("_place").drop("_place")
+    with OwnFolder(storage, folder, "parts") as parts:
+        _write_parts(lines, parts.path, maxRecordsPerFile=0)
+        join_parts(storage, {f"{folder}/{name}": storage.children(parts.path)})
 
 
-def _part_order(part: Entry) -> tuple[int, int]:
-    """The task number and file number in a name such as 'part-00012-<job id>-c003.txt'."""
-    task_no, file_no = re.fullmatch(r"part-(\d+)-.*[-.]c(\d+)\.txt", part.name).groups()
-    return int(task_no), int(file_no)
+def can_join_parts(storage: Storage, folder: str) -> bool:
+    """Whether ``join_parts`` can make one file of several there."""
+    return storage.can_link_blocks(folder) or storage.qualify(folder).startswith(_MOUNTED)
 
 
-def _copy_side_by_side(spark: SparkSession, parts: list[Entry], target: str) -> None:
-    """On a mounted file system, let one task per part fill that part's own byte range of the target.
+def join_parts(storage: Storage, parts_by_target: Mapping[str, Sequence[Entry]]) -> None:
+    """Make each target file of the parts that an ordered write left.
 
-    A task that runs twice writes the same bytes to the same place, so retries do no harm.
+    HDFS hands their blocks over. On a mounted file system one task per part fills that part's byte range.
     """
-    offsets = list(accumulate((part.size for part in parts), initial=0))
-    with open(target, "xb") as output:
-        output.truncate(offsets[-1])
-
-    def copy_part(placement: tuple[str, int]) -> None:
-        path, offset = placement
-        with open(path, "rb") as source, open(os.open(target, os.O_WRONLY | os.O_SYNC), "wb") as sink:
-            sink.seek(offset)
-            shutil.copyfileobj(source, sink, 16 << 20)
-
-    placements = [(part.path.removeprefix("file:"), offset) for part, offset in zip(parts, offsets)]
-    spark.sparkContext.parallelize(placements, len(placements)).foreach(copy_part)
+    placements = []
+    for target, parts in parts_by_target.items():
+        parts = sorted((part for part in parts if part.size), key=_part_order)
+        if not parts:
+            storage.make_empty_file(target)
+        elif len(parts) == 1:
+            storage.rename(parts[0].path, target)
+        elif storage.can_link_blocks(target):
+            storage.link_blocks(parts[0].path, [part.path for part in parts[1:]])
+            storage.rename(parts[0].path, target)
+        else:
+            offsets = accumulate((part.size for part in parts), initial=0)
+            placements += [(part.path, storage.qualify(target), offset) for part, offset in zip(parts, offsets)]
+    if placements:
+        storage.spark.sparkContext.parallelize(placements, len(placements)).foreach(_copy_part)
+
+
+def _write_parts(lines: DataFrame, folder: str, **options) -> None:
+    lines.write.mode("append").options(compression="none", **options).text(folder)
+
+
+def _part_order(part: Entry) -> tuple[str, int, int]:
+    """The folder, task number and file number in a path such as 'out/part-00012-<job id>-c003.txt'."""
+    folder, task_no, file_no = re.fullmatch(r"(.*)/part-(\d+)-[^/]*[-.]c(\d+)\.txt", part.path).groups()
+    return folder, int(task_no), int(file_no)
+
+
+def _copy_part(placement: tuple[str, str, int]) -> None:
+    """A task that runs twice writes the same bytes to the same place, so retries do no harm."""
+    part, target, offset = placement
+    descriptor = os.open(target.removeprefix(_MOUNTED), os.O_WRONLY | os.O_CREAT, 0o666)
+    with open(descriptor, "wb") as sink, open(part.removeprefix(_MOUNTED), "rb") as source:
+        sink.seek(offset)
+        shutil.copyfileobj(source, sink, 16 << 20)

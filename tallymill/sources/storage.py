@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -55,21 +57,39 @@ class Storage:
 
     def children(self, folder: str) -> list[Entry]:
         """The visible entries of a folder by name; none if the folder is missing."""
-        if not self.exists(folder):
-            return []
-        return _visible(map(_entry, self._system(folder).listStatus(self._path(folder))))
+        return _visible(self._listing(folder)) if self.exists(folder) else []
+
+    def walk(self, folder: str, hidden_too: bool = False) -> Iterator[Entry]:
+        """The files and folders beneath a folder, at any depth. The file system's own checksums are never among them."""
+        for entry in self._listing(folder) if hidden_too else _visible(self._listing(folder)):
+            yield entry
+            if entry.is_folder:
+                yield from self.walk(entry.path, hidden_too)
 
     def input_files(self, paths: Names) -> list[Entry]:
-        """The visible files, by name, that the given files, folders and glob patterns stand for."""
+        """The files, by name, that a scan of the given files, folders and glob patterns reads.
+
+        A folder stands for the files beneath it at any depth, but for those with or under a hidden name.
+        """
         files = set()
         for path in as_list(paths):
             matches = self._system(path).globStatus(self._path(path))
             if not matches:
                 raise BadInput(f"Nothing to read at {path}")
             for match in map(_entry, matches):
-                files.update(self.children(match.path) if match.is_folder else [match])
+                files.update(self.walk(match.path) if match.is_folder else [match])
         return _visible(entry for entry in files if not entry.is_folder)
 
+    def head(self, path: str, n_bytes: int) -> bytes:
+        """The first bytes of a file, after undoing the compression that its name tells of."""
+        stream = self._system(path).open(self._path(path))
+        try:
+            if codec := self._codecs.getCodec(self._path(path)):
+                stream = codec.createInputStream(stream)
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its missing parents."""
         self._system(path).mkdirs(self._path(path))
@@ -112,19 +132,12 @@ class Storage:
             sources[place] = self._path(path)
         self._system(first).concat(self._path(first), sources)
 
-    def copy_in_order(self, sources: list[str], target: str) -> None:
-        """Write the bytes of ``sources`` into a new file as one stream."""
-        system = self._system(target)
-        output = system.create(self._path(target), False)
-        try:
-            for source in sources:
-                stream = system.open(self._path(source))
-                try:
-                    stream.transferTo(output)
-                finally:
-                    stream.close()
-        finally:
-            output.close()
+    @cached_property
+    def _codecs(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+
+    def _listing(self, folder: str) -> list[Entry]:
+        return [_entry(status) for status in self._system(folder).listStatus(self._path(folder))]
 
     def _system(self, path: str):
         scheme_and_host = urlsplit(path)[:2]
@@ -164,9 +177,15 @@ def literal_path(path: str) -> str:
 def _entry(status) -> Entry:
     path = status.getPath().toString()
     name = path.rpartition("/")[2]
-    return Entry(name, path, status.getLen(), status.getModificationTime(), status.isDirectory())
+    is_folder = status.isDirectory()
+    return Entry(name, path, 0 if is_folder else status.getLen(), status.getModificationTime(), is_folder)
 
 
 def _visible(entries) -> list[Entry]:
-    shown = [entry for entry in entries if not entry.name.startswith(("_", "."))]
+    shown = [entry for entry in entries if not _is_hidden(entry.name)]
     return sorted(shown, key=lambda entry: (entry.name, entry.path))
+
+
+def _is_hidden(name: str) -> bool:
+    """The rule of Spark's readers: dot files, markers other than partition folders, and copies in progress."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name) or name.endswith("._COPYING_")

@@ -11,13 +11,13 @@ are bucketed alike, so neither reading the table nor joining a delivery with it
 from __future__ import annotations
 
 from bisect import bisect
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,12 +95,12 @@ class StoredTable:
         while self.storage.exists(self.log_path(beyond)):
             beyond *= 2
         version = bisect(range(1, beyond), False, key=lambda number: not self.storage.exists(self.log_path(number)))
-        return self._entry(version) if version else None
+        return self.entry(version) if version else None
 
     def history(self) -> list[LogEntry]:
         """All log entries, oldest first."""
         newest = self.latest()
-        return [*map(self._entry, range(1, newest.version)), newest] if newest else []
+        return [*map(self.entry, range(1, newest.version)), newest] if newest else []
 
     def rejected(self, kind: str) -> DataFrame | None:
         """The bad input of one kind that all changes so far set aside, or None if there was none."""
@@ -141,7 +141,8 @@ class StoredTable:
         """The file of one log entry."""
         return f"{self.path}/log/{version:012d}.json"
 
-    def _entry(self, version: int) -> LogEntry:
+    def entry(self, version: int) -> LogEntry:
+        """One log entry."""
         fields = self.storage.read_note(self.log_path(version))
         return LogEntry(**fields | {"layout": Layout(**fields["layout"])})
 
@@ -152,7 +153,7 @@ class StoredTable:
 
 
 class Change:
-    """One step of a table: the rows of one ``replace``, ``load``, ``append`` or ``upsert``, with rejects and notes."""
+    """One step of a table: the rows of one write, such as ``replace`` or ``upsert``, with rejects and notes."""
 
     def __init__(self, table: StoredTable, folder: OwnFolder, quarantine: Quarantine):
         self.quarantine = quarantine
@@ -160,7 +161,7 @@ class Change:
         self._table = table
         self._folder = folder
         self._before = table.latest()
-        self._version = self._before.version + 1 if self._before else 1
+        self.version = self._before.version + 1 if self._before else 1
         self._new_rows = f"{folder.name}/rows"
         self._written: tuple[Layout, list[str]] | None = None
 
@@ -198,17 +199,30 @@ class Change:
         layout, kept = self._extend(layout) if append else (layout, [])
         self._written = layout, [*kept, self._new_rows]
 
+    def swap_parts(self, rows: DataFrame, part: Column, kept: Collection[str]) -> None:
+        """Keep the stored parts named in ``kept``, drop the others, and add ``rows`` as one part per ``part`` value.
+
+        A part has a folder of its own, so no kept row is read or written. Part names are letters and digits.
+        """
+        layout, before = self._layout_for(rows, keys=(), by_upsert=False), self._before
+        if before and (_shape(before.layout) != _shape(layout) or not all("=" in name for name in before.folders)):
+            raise BadInput(f"The table at {self._table.path} was not written in parts like these")
+        rows.withColumn("part", part).write.mode("append").partitionBy("part").parquet(self._folder.path)
+        new = [f"{self._folder.name}/{folder.name}" for folder in self._table.storage.children(self._folder.path)]
+        staying = [folder for folder in before.folders if folder.rpartition("=")[2] in kept] if before else []
+        self._written = layout, staying + new
+
     def commit(self) -> None:
         """Give the change its number in the log. A change without rows is dropped."""
         if self._written is None:
             self._folder.discard()
             return
         storage, draft = self._table.storage, f"{self._folder.path}/entry.json"
-        entry = LogEntry(self._version, self._folder.name, *self._written, self.notes, self.quarantine.counts)
+        entry = LogEntry(self.version, self._folder.name, *self._written, self.notes, self.quarantine.counts)
         storage.write_note(draft, asdict(entry))
-        storage.make_folder(storage.parent(self._table.log_path(self._version)))
+        storage.make_folder(storage.parent(self._table.log_path(self.version)))
         try:
-            storage.rename(draft, self._table.log_path(self._version))
+            storage.rename(draft, self._table.log_path(self.version))
         except OutputExists as error:
             self._folder.discard()
             raise ConcurrentWrite(f"Another job changed {self._table.path} first") from error
@@ -217,7 +231,7 @@ class Change:
         return Layout(rows.schema.toNullable().toDDL(), list(keys), shuffle_partitions(self._table.spark), by_upsert)
 
     def _add(self, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
-        self._write(rows, layout, self._new_rows, self._version)
+        self._write(rows, layout, self._new_rows, self.version)
         self._written = layout, [*kept, self._new_rows]
 
     def _extend(self, fresh_layout: Layout) -> tuple[Layout, list[str]]:

@@ -1,27 +1,39 @@
-"""Scans of UTF-8 line files. ``paths`` is one or several files, folders or glob patterns."""
+"""Scans of UTF-8 line files.
+
+``paths`` is one or several files, folders or glob patterns. A folder stands for all visible files beneath it,
+at any depth, here as in ``Storage.input_files``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, Names, as_column, as_list
 from tallymill.functions.fields import split_key_value
+from tallymill.functions.numbers import or_zero
 from tallymill.sources.formats import RecordFormat
+from tallymill.sources.positions import numbered_lines
+from tallymill.sources.storage import Entry, Storage, literal_path
 
-_SPLIT = ["path", "split_start", "split_length"]
+_LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
 
 
-def scan_lines(spark: SparkSession, paths: Names, with_position: bool = False) -> DataFrame:
-    """One row per line, blank ones included: ``file_name`` and ``line``.
+def scan_lines(spark: SparkSession, paths: Names, with_position: bool = False, root: str | None = None) -> DataFrame:
+    """One row per line, blank ones included: ``file_name`` and ``line``. With a ``root``, names are paths below it.
 
-    ``with_position`` adds a ``position`` that orders lines by file name and then by place in the file. It
+    ``with_position`` adds a ``position`` that orders lines by file name, folder and place in the file. It
     costs no shuffle, but is good only for comparing; see ``scan_lines_with_offsets`` for real line numbers.
     """
-    file_name = scanned_file_name()
-    position = F.struct(file_name, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    columns = [file_name, position.alias("position")] if with_position else [file_name]
-    return spark.read.text(as_list(paths)).select(*columns, F.col("value").alias("line"))
+    lines = spark.read.text(as_list(paths), recursiveFileLookup=True)
+    columns = [path_below(spark, root, "_metadata.file_path").alias("file_name") if root else scanned_file_name()]
+    if with_position:
+        names = [uri.rpartition("/")[2] for uri in lines.inputFiles()]
+        folder = ["_metadata.file_path"] if len(set(names)) < len(names) else []
+        row = F.monotonically_increasing_id().alias("row")
+        columns.append(F.struct(*columns, *folder, "_metadata.file_block_start", row).alias("position"))
+    return lines.select(*columns, F.col("value").alias("line"))
 
 
 def scan_key_value(spark: SparkSession, paths: Names, sep: str = "\t") -> DataFrame:
@@ -38,64 +50,63 @@ def scan_delimited(spark: SparkSession, paths: Names, record_format: RecordForma
     return record_format.records(scan_lines(spark, paths), strict).select(*record_format.columns)
 
 
-def scan_lines_with_offsets(spark: SparkSession, paths: Names) -> DataFrame:
-    """Every line with its number in the file (``line_pos``, from 1) and the bytes before it (``byte_offset``).
+def scan_lines_with_offsets(spark: SparkSession, paths: Names, root: str | None = None) -> DataFrame:
+    """``scan_lines`` with each line's number in its file (``line_pos``, from 1) and its ``byte_offset``.
 
-    Lines are counted within the splits that Spark reads, and each split adds the totals of the splits
-    before it. So a file of any size is numbered by many tasks. Lines may end in LF or CR LF.
+    A file of any size is numbered by many tasks, and no line is shuffled; see ``positions.numbered_lines``.
     """
-    lines = spark.read.text(as_list(paths), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        (F.octet_length("value") + 1).alias("n_bytes"),
-        "value",
-    )
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("n_lines"), F.sum("n_bytes").alias("n_bytes"))
-        .select(
-            *_SPLIT,
-            (F.sum("n_lines").over(in_file) - F.col("n_lines")).alias("lines_before"),
-            (F.sum("n_bytes").over(in_file) - F.col("n_bytes")).alias("bytes_before"),
-        )
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    unmatched = F.raise_error("The two passes over a file split it differently; set spark.sql.files.minPartitionNum")
-    return (
-        lines.withColumn("row", F.monotonically_increasing_id())
-        .join(splits, _SPLIT, "left")
-        .select(
-            _decoded(F.substring_index("path", "/", -1)).alias("file_name"),
-            (F.coalesce("lines_before", unmatched) + F.row_number().over(in_split)).alias("line_pos"),
-            (F.col("bytes_before") + F.sum("n_bytes").over(in_split) - F.col("n_bytes")).alias("byte_offset"),
-            F.regexp_replace("value", r"\r\z", "").alias("line"),
-        )
-    )
+    name = path_below(spark, root, "uri") if root else _decoded(F.substring_index("uri", "/", -1))
+    return numbered_lines(spark, paths).select(name.alias("file_name"), "line_pos", "byte_offset", "line")
 
 
 def file_manifest(spark: SparkSession, folders: Names) -> DataFrame:
-    """One row per file that has a line: ``dataset`` (its folder's name), ``file_name``, size and line count."""
-    files = (
-        spark.read.text(as_list(folders), recursiveFileLookup=True)
-        .groupBy(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size_bytes"))
-        .agg(F.count("*").alias("n_lines"))
-    )
-    steps = F.split("path", "/")
-    return files.select(
-        _decoded(F.element_at(steps, -2)).alias("dataset"),
-        _decoded(F.element_at(steps, -1)).alias("file_name"),
-        "size_bytes",
-        "n_lines",
+    """One row per file, empty ones too: ``dataset`` (its folder's name), ``file_name``, size and line count."""
+    files = _with_line_counts(spark, Storage(spark).input_files(folders), folders)
+    dataset, file_name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
+    return files.select(dataset.alias("dataset"), file_name.alias("file_name"), "size_bytes", "n_lines")
+
+
+def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every file and folder beneath ``root``: ``path``, ``kind``, and ``n_files``, size and lines in or under it.
+
+    Empty and hidden ones are listed too. No scan reads a hidden file, so its lines count as none.
+    """
+    storage = Storage(spark)
+    entries = _with_line_counts(spark, list(storage.walk(root, hidden_too=True)), literal_path(root))
+    steps = F.split(F.substr("path", F.lit(len(storage.qualify(root).rstrip("/")) + 2)), "/")
+    upward = F.transform(steps, lambda _, n_up: F.array_join(F.slice(steps, 1, F.size(steps) - n_up), "/"))
+    shares = entries.select(F.posexplode(upward).alias("n_up", "path"), "is_folder", "size_bytes", "n_lines")
+    return shares.groupBy("path").agg(
+        F.when(F.bool_or(F.col("is_folder") | (F.col("n_up") > 0)), "folder").otherwise("file").alias("kind"),
+        F.count_if(~F.col("is_folder")).alias("n_files"),
+        *[F.sum(name).alias(name) for name in ("size_bytes", "n_lines")],
     )
 
 
+def path_below(spark: SparkSession, root: str, uri: ColumnOrName) -> Column:
+    """The path of a scanned file from the folder ``root`` on."""
+    return F.substr(_listed_path(uri), F.lit(len(Storage(spark).qualify(root).rstrip("/")) + 2))
+
+
 def scanned_file_name() -> Column:
     """``file_name``, the name without folder of the file that a scanned row comes from."""
     return _decoded("_metadata.file_name").alias("file_name")
 
 
+def _with_line_counts(spark: SparkSession, entries: list[Entry], paths: Names) -> DataFrame:
+    """``entries`` as a table, with ``n_lines`` from a scan of ``paths``."""
+    rows = [{"path": entry.path, "is_folder": entry.is_folder, "size_bytes": entry.size} for entry in entries]
+    counts = spark.read.text(as_list(paths), recursiveFileLookup=True).groupBy("_metadata.file_path").count()
+    counts = counts.select(_listed_path("file_path").alias("path"), "count")
+    listed = spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING)).join(counts, "path", "left")
+    return listed.withColumn("n_lines", or_zero("count"))
+
+
+def _listed_path(uri: ColumnOrName) -> Column:
+    """The URI by which a scan reports a file, spelled as ``Storage`` lists it."""
+    return _decoded(F.replace(uri, F.lit(":///"), F.lit(":/")))
+
+
 def _decoded(uri_part: ColumnOrName) -> Column:
     """Spark reports file names as parts of a URI, where '%20' is a space but '+' is itself.
 

@@ -36,6 +36,7 @@ def write_files(folder: Path, files: dict[str, list[str]]) -> str:
     """Write text files, each line ended by LF, and return their folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
     return str(folder)
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import gzip
+import random
+import re
 import uuid
 from itertools import accumulate
 from pathlib import Path
@@ -14,11 +16,19 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import BadInput, JobError, OutputExists
 from tallymill.sources.formats import DEPARTMENTS, RATINGS
-from tallymill.sources.publish import publishing
+from tallymill.sources.positions import content_digests
+from tallymill.sources.publish import digest_files, publishing
 from tallymill.sources.scratch import LoopState, shared_folder
 from tallymill.sources.sinks import sink_key_value
 from tallymill.sources.storage import Storage, literal_path
-from tallymill.sources.text import file_manifest, scan_delimited, scan_key_value, scan_lines, scan_lines_with_offsets
+from tallymill.sources.text import (
+    file_manifest,
+    folder_inventory,
+    scan_delimited,
+    scan_key_value,
+    scan_lines,
+    scan_lines_with_offsets,
+)
 from tests.compare import assert_same_rows, rows_of
 from tests.fixtures import settings
 from tests.made_up import read_files, read_lines, write_files
@@ -64,6 +74,69 @@ def test_offsets_count_carriage_returns_and_a_last_line_without_an_end(spark, tm
     )
 
 
+def test_offsets_are_true_for_marks_compression_and_every_mix_of_line_ends(spark, tmp_path):
+    dice, mark = random.Random(0), "\ufeff".encode()
+    returns_only = b"".join(b"x" * (number % 500) + b"\r" for number in range(400))
+    contents = [b"abc\nd", b"a\rb\r", *(returns_only + tail for tail in (b"", b"\n", b"a\n", b"\n\r", b"\na\nb\r\nc"))]
+    contents += [b"".join(dice.choices([b"a", "é".encode(), b"\r", b"\n", b"\r\n"], k=60)) for _ in range(3)]
+    files = {f"{n}/{len(start)}.txt": start + content for n, content in enumerate(contents) for start in (b"", mark)}
+    files |= {"deep/er/a.gz": mark + contents[-1], "deep/b.gz": returns_only + b"\n", "empty": b""}
+
+    expected = []
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+        lines = re.finditer(rb"(?!\Z)([^\r\n]*)(?:\r\n|\r|\n|\Z)", content)
+        expected += [(name, n, line.start(), line[1].removeprefix(mark).decode()) for n, line in enumerate(lines, 1)]
+    in_pieces = {"spark.sql.files.maxPartitionBytes": "30000", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    with settings(spark, TINY_SPLITS | in_pieces):
+        numbered = scan_lines_with_offsets(spark, str(tmp_path), root=str(tmp_path))
+    assert_same_rows(numbered, expected)
+
+
+def test_scan_listing_digest_and_manifest_agree_on_what_a_folder_holds(spark, tmp_path):
+    visible = {"a": ["1"], "sub/b": ["2"], "day=1/c": ["3"], "_day=2/er/d": ["4"]}
+    folder = write_files(tmp_path, visible | {"_rejected/e": ["no"], "sub/.f": ["no"], "g._COPYING_": ["no"]})
+    assert_same_rows(scan_lines(spark, folder), zip("abcd", "1234"))
+    assert [file.name for file in Storage(spark).input_files(folder)] == list("abcd")
+    assert_same_rows(file_manifest(spark, folder).select("file_name", "n_lines"), zip("abcd", [1] * 4))
+    before = digest_files(spark, [folder])
+    write_files(tmp_path, {"day=2/c": ["5"]})
+    assert digest_files(spark, [folder]) != before
+
+
+def test_files_of_one_name_are_ordered_by_their_folders(spark, tmp_path):
+    folder = write_files(tmp_path, {"day=1/a": ["1"], "day=2/a": ["2", "3", "4"], "day=0/b": ["5"]})
+    ordered = scan_lines(spark, folder, with_position=True).orderBy("position")
+    assert rows_of(ordered.select("line")) == list(zip("12345"))
+
+
+def test_a_digest_follows_the_bytes_of_a_file_and_not_its_splits(spark, tmp_path):
+    lines = [f"line {number}" for number in range(40)]
+    files = {"a b+%20é": lines, "copy": lines, "swapped": lines[::-1], "abba": list("abba"), "baab": list("baab")}
+    listed = Storage(spark).input_files(write_files(tmp_path, files | {"empty": []}))
+    digests = content_digests(spark, listed)
+    with settings(spark, TINY_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert content_digests(spark, listed) == digests
+    by_name = {file.name: digests[file.path] for file in listed}
+    assert by_name.pop("copy") == by_name["a b+%20é"]
+    assert len(set(by_name.values())) == len(by_name)
+
+
+def test_an_inventory_shows_empty_files_and_folders(spark, tmp_path):
+    root = write_files(tmp_path / "ro [o]t", {"a/x y": ["1", ""], "a/b=1/x y": ["22"], "a/_SUCCESS": []})
+    (tmp_path / "ro [o]t" / "none").mkdir()
+    expected = [
+        ("a", "folder", 3, 6, 3),
+        ("a/_SUCCESS", "file", 1, 0, 0),
+        ("a/x y", "file", 1, 3, 2),
+        ("a/b=1", "folder", 1, 3, 1),
+        ("a/b=1/x y", "file", 1, 3, 1),
+        ("none", "folder", 0, 0, 0),
+    ]
+    assert_same_rows(folder_inventory(spark, root), expected)
+
+
 def test_compressed_files_are_read_too(spark, tmp_path):
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(b"d1,Sales,more\nshort\n"))
     assert rows_of(scan_delimited(spark, str(tmp_path), DEPARTMENTS)) == [("d1", "Sales")]
@@ -86,9 +159,9 @@ def test_key_value_files_with_another_separator(spark, tmp_path):
 def test_manifest_lists_visible_files(spark, tmp_path):
     folders = [
         write_files(tmp_path / "my set", {"x": ["é", ""], "_SUCCESS": ["no"]}),
-        write_files(tmp_path / "b", {"x": [""]}),
+        write_files(tmp_path / "b", {"x": [""], "empty": []}),
     ]
-    assert_same_rows(file_manifest(spark, folders), [("my set", "x", 4, 2), ("b", "x", 1, 1)])
+    assert_same_rows(file_manifest(spark, folders), [("my set", "x", 4, 2), ("b", "x", 1, 1), ("b", "empty", 0, 0)])
 
 
 def test_input_files_follow_folders_globs_and_escaped_names(spark, tmp_path):
@@ -119,10 +192,14 @@ def test_no_rows_give_one_empty_file(spark, tmp_path):
     assert read_files(tmp_path / "out") == [[]]
 
 
-def test_parts_can_be_joined_as_one_stream(spark, tmp_path):
-    folder = write_files(tmp_path / "parts", {"1": ["a"], "2": ["b", "c"]})
-    Storage(spark).copy_in_order([f"{folder}/2", f"{folder}/1"], str(tmp_path / "out" / "joined"))
-    assert read_files(tmp_path / "out") == [["b", "c", "a"]]
+@pytest.mark.parametrize("n_rows", [0, 500])
+def test_one_file_is_written_where_parts_cannot_be_joined(spark, tmp_path, n_rows):
+    table = f"mount{n_rows}"
+    mounted = {f"fs.viewfs.mounttable.{table}.link./data": tmp_path.as_uri()}
+    rows = spark.range(n_rows).select(F.lit("\ufeff").alias("mark"), (F.col("id") * 37 % 500).alias("n"))
+    with settings(spark, MANY_PARTS | TINY_SPLITS | mounted | {"spark.sql.files.maxRecordsPerFile": "50"}):
+        sink_key_value(rows, f"viewfs://{table}/data/out", rows.columns, single_file=True, order_by=["n"])
+    assert read_files(tmp_path / "out") == [[f"\ufeff\t{number}" for number in range(n_rows)]]
 
 
 def test_a_failed_write_leaves_nothing(spark, tmp_path):

@@ -147,6 +147,15 @@ def test_lines_with_a_tab_inside_a_field_are_counted(spark, files, output):
     result = employee_joins.look_up_departments(spark, employees, files("departments", DEPARTMENTS), output)
     assert_same_rows(result.rows, [("1", "Ada", "F", "Workshop"), ("5", "Di\tEl", "F", "Accounts")])
     assert result.counters == {"ambiguous_lines": 1}
+    assert sorted(read_lines(output)) == ["1\tAda\tF\tWorkshop", "5\tDi\tEl\tF\tAccounts"]
+
+
+def test_counts_of_a_folder_that_has_since_gained_a_subfolder_are_not_reused(spark, tmp_path, output):
+    text, counts = write_files(tmp_path / "text", {"day=1/a": ["cat"]}), str(tmp_path / "counts")
+    word_counts.count_then_sort_words(spark, text, counts, str(tmp_path / "first"))
+    write_files(tmp_path / "text", {"day=2/a": ["owl"]})
+    with pytest.raises(OutputExists, match="other input"):
+        word_counts.count_then_sort_words(spark, text, counts, output)
 
 
 def test_repeated_departments_are_reported_or_refused(spark, files, output):

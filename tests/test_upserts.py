@@ -100,6 +100,28 @@ def test_a_known_name_with_other_content_is_refused(spark, tmp_path, table, deli
         upserts.merge_movie_totals(spark, deliver(["a,1,4,1", "b,1,4,1"]), table)
 
 
+def test_a_known_name_with_other_content_of_the_same_size_is_refused(spark, table, deliver):
+    upserts.merge_movie_totals(spark, deliver(["a,1,4,1"]), table)
+    with pytest.raises(BadInput, match="differs"):
+        upserts.merge_movie_totals(spark, deliver(["a,1,5,1"]), table)
+
+
+def test_two_files_of_one_name_in_a_delivery_are_refused(spark, tmp_path, table):
+    folder = write_files(tmp_path / "in", {"jan/ratings.csv": ["a,1,4,1"], "feb/ratings.csv": ["a,2,5,1"]})
+    with pytest.raises(BadInput, match="one name"):
+        upserts.merge_movie_totals(spark, folder, table)
+
+
+def test_a_partitioned_delivery_is_applied_without_reading_the_whole_log(spark, tmp_path, table, monkeypatch):
+    for month in (1, 2, 3):
+        upserts.merge_movie_totals(spark, write_files(tmp_path / "in", {f"month={month}/{month}.csv": ["a,1,4,1"]}), table)
+    read, entry = set(), StoredTable.entry
+    monkeypatch.setattr(StoredTable, "entry", lambda self, version: read.add(version) or entry(self, version))
+    result = upserts.merge_movie_totals(spark, write_files(tmp_path / "next", {"sub/4.csv": ["a,1,4,1"]}), table)
+    assert_same_rows(result.rows.select("movie_id", "n_ratings"), [("1", 4)])
+    assert read == {3, 4}
+
+
 def test_a_table_is_never_started_over(spark, table, rating_log):
     upserts.start_movie_totals(spark, rating_log, table)
     with pytest.raises(OutputExists):
