@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.joins import Dimension, join_dimension
+from tallymill.operators.joins import Dimension
 from tallymill.operators.skew import SALT, HotKeys
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import LoopState, save_and_measure
@@ -108,27 +108,3 @@ def solve_for_items(
         )
         previous_progress, previous_stride = progress, stride
     raise JobError(f"The scores were not within {tolerance} of their solution after {max_steps} steps")
-
-
-def dense_core(graph: Bipartite, min_edges: int) -> DataFrame:
-    """The largest set of edges in which every node that appears has at least ``min_edges``.
-
-    Nodes with too few surviving neighbours are dropped, groups and items in turn, until none is left to
-    drop. Only the surviving items are saved between steps.
-    """
-
-    def well_connected(nodes: DataFrame, far_end: str) -> DataFrame:
-        degrees = count_by_key(graph.along_edges(nodes), far_end, "degree")
-        return degrees.where(F.col("degree") >= min_edges).select(far_end)
-
-    loop = LoopState(graph.edges.sparkSession, "core")
-    items = graph.items.where(F.col("n_edges") >= min_edges).select(graph.item)
-    n_items = None
-    while True:
-        survivors = well_connected(well_connected(items, graph.group), graph.item)
-        items, step = save_and_measure(survivors, loop.save, n_items=F.count("*"))
-        if step.n_items == n_items:
-            break
-        n_items = step.n_items
-    edges = join_dimension(graph.edges, well_connected(items, graph.group), graph.group, "left_semi")
-    return join_dimension(edges, items, graph.item, "left_semi")

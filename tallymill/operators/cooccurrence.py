@@ -1,33 +1,34 @@
 """Pairs of items that many groups have in common, such as movies that the same users rated. Counts are exact.
 
-This is the product of a sparse matrix with its transpose, computed by stripes (Lin and Dyer, Data-Intensive
-Text Processing, 2010) so that a group's pairs never become rows. An item's stripe in a group is one packed
-array of its partners there. All stripes of an item meet in a task, which adds them up and hands on only the
-frequent pairs. Items are numbered from the rarest, and a pair is counted at its rarer item, so an item
-that nearly every group has gets no stripes at all.
+This is the product of a sparse matrix with its transpose. Items are numbered from the rarest and dealt into
+blocks, and a pair is counted in the block of its rarer item. A group sends each block one copy of its items,
+however many pairs they make there; the pairs are spelled out, added up and sifted inside the task. Pairs of two
+hot items would crowd their block, so they are added up where their groups lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import replace
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.columns import ColumnOrName, as_column
 from tallymill.functions.numbers import or_zero
+from tallymill.operators import stripes
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k
-from tallymill.operators.skew import SALT, HotKeys, repeat_rows
+from tallymill.operators.skew import repeat_rows
 from tallymill.operators.windows import ordered_blocks
-from tallymill.session import shuffle_partitions, tile_size
+from tallymill.session import min_hot_rows, shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
 
 # Each group that is set apart takes one place in the arrays of a lookup table.
 _MAX_SET_APART = 16
+# Packed items are far cheaper than rows, so a tile here holds this many times the session's tile size.
+_TILE_FACTOR = 4
 _TILE = ["group", "block_no"]
 
 
@@ -39,7 +40,7 @@ def frequent_pairs(
     ``n_common`` counts those groups and ``dot`` sums the products of the two weights in them. ``members``
     has one row per group and item, and is read more than once.
 
-    Large groups are cut into tiles that go to different tasks. The very largest get no stripes: fewer than
+    Large groups are cut into tiles that go to different tasks. The very largest are not paired up: fewer than
     ``min_groups`` of them cannot make a pair frequent, so they are only looked up for the pairs of the others.
     """
     members = members.select(
@@ -47,19 +48,27 @@ def frequent_pairs(
         as_column(item).alias("name"),
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     )
+    spark, tile = members.sparkSession, _TILE_FACTOR * tile_size(members.sparkSession)
     common = count_by_key(members, "name", "n").where(F.col("n") >= min_groups).orderBy("n", "name")
-    numbers = Dimension.of(common.select(F.monotonically_increasing_id().alias("item"), "name"))
+    counted = Dimension.of(common.select(F.monotonically_increasing_id().alias("item"), "name", "n"))
+    numbers = replace(counted, rows=counted.rows.drop("n"))
     members = join_dimension(members, numbers, "name").drop("name")
-    tiles = materialize(ordered_blocks(members, "group", ["item", "weight"], tile_size(members.sparkSession)))
+    tiles = materialize(ordered_blocks(members, "group", ["item", "weight"], tile))
+
+    task_share = counted.rows.agg(F.sum("n") / shuffle_partitions(spark)).scalar()
+    hot = counted.rows.where((F.col("n") >= min_hot_rows(spark)) & (F.col("n") > task_share / 2))
+    first_hot = hot.agg(F.min("item")).first()[0]
 
     large = count_by_key(tiles.where(F.col("block_no") > 1), "group", "size")
     apart = Dimension.of(top_k(large, "size", "group", min(min_groups - 1, _MAX_SET_APART)).drop("size"))
-    if n_apart := apart.n_rows:
-        tiles = tiles.join(F.broadcast(apart.rows), "group", "left")
-        pairs = _sum_stripes(tiles.where(F.isnull("pos")).drop("pos"), min_groups - n_apart)
-        pairs = _add_groups(pairs, tiles.where(F.isnotnull("pos")), n_apart).where(F.col("n_common") >= min_groups)
-    else:
-        pairs = _sum_stripes(tiles, min_groups)
+    others = tiles.join(F.broadcast(apart.rows), "group", "left_anti") if apart.n_rows else tiles
+    pairs = _count_pairs(others, min_groups - apart.n_rows, first_hot)
+    if not numbers.is_small():
+        # Looking the items up will first search the pairs for hot ones.
+        pairs = materialize(pairs)
+    if apart.n_rows:
+        pairs = _add_groups(pairs, tiles.join(F.broadcast(apart.rows), "group"), apart.n_rows)
+        pairs = pairs.where(F.col("n_common") >= min_groups)
 
     names = ["name_item", "name_other"]
     named = with_item_values(pairs, numbers, "name")
@@ -80,65 +89,44 @@ def with_item_values(pairs: DataFrame, values: DataFrame | Dimension, prefix: st
     return pairs
 
 
-def _stripes(tiles: DataFrame) -> DataFrame:
-    """Each ``lead`` (item, weight) with the rest of its tile as ``partners``, and again with each later tile."""
-    rest = F.slice("items", F.col("place") + 2, F.size("items"))
-    within = tiles.select("items", F.posexplode("items").alias("place", "lead")).select("lead", rest.alias("partners"))
-    within, later = within.where(F.size("partners") > 0), tiles.where(F.col("block_no") > 1)
-    if later.isEmpty():
-        return within
-    copies = repeat_rows(later, F.col("block_no") - 1, "earlier_no").select("group", "earlier_no", "items")
-    meetings = tiles.join(copies.toDF(*_TILE, "partners").hint("merge"), _TILE)
-    return within.union(meetings.select(F.explode("items").alias("lead"), "partners"))
-
-
-def _sum_stripes(tiles: DataFrame, min_groups: int) -> DataFrame:
-    """The saved pairs of item numbers that at least ``min_groups`` of the tiled groups hold.
-
-    The stripes of a hot item are shared by many tasks, whose partial sums are all kept and added up after.
-    """
-    stripes = _stripes(tiles).select(
-        "lead.item", "lead.weight", F.col("partners.item").alias("others"), F.col("partners.weight").alias("weights")
-    )
-    hot_items = HotKeys(stripes, "item")
-    sums = (
-        hot_items.scatter(stripes)
-        .withColumn("least", F.when(hot_items.is_hot, 1).otherwise(min_groups))
-        .repartition(shuffle_partitions(tiles.sparkSession), "item", SALT)
-        .sortWithinPartitions("item")
-        .mapInArrow(_stripe_adder(), "item bigint, other bigint, n_common bigint, dot double")
+def _count_pairs(tiles: DataFrame, min_groups: int, first_hot: int | None) -> DataFrame:
+    """The pairs of item numbers that ``min_groups`` of the tiled groups hold. Items from ``first_hot`` on are hot."""
+    n_blocks, is_tiled = _measure_blocks(tiles)
+    meetings = tiles.select("items", F.col("items").alias("partners"), F.lit(True).alias("is_own_tile"))
+    if is_tiled:
+        later = repeat_rows(tiles.where(F.col("block_no") > 1), F.col("block_no") - 1, "earlier_no")
+        later = later.select("group", "earlier_no", "items").toDF(*_TILE, "partners")
+        meetings = meetings.union(tiles.join(later.hint("merge"), _TILE).select("items", "partners", F.lit(False)))
+
+    def unpacked(leads: Column, others: Column) -> DataFrame:
+        columns = leads["item"], leads["weight"], others["item"], others["weight"], "is_own_tile"
+        return meetings.select(*columns).toDF("leads", "lead_weights", "others", "weights", "is_own_tile")
+
+    leads = F.col("items") if first_hot is None else F.filter("items", lambda entry: entry["item"] < first_hot)
+    pairs = (
+        unpacked(leads, F.col("partners"))
+        .mapInArrow(partial(stripes.pack_stripes, n_blocks), stripes.STRIPES)
+        .repartition(shuffle_partitions(tiles.sparkSession), "block")
+        .sortWithinPartitions("block")
+        .mapInArrow(partial(stripes.add_up_blocks, min_groups), stripes.SUMS)
     )
-    if hot_items:
-        sums = sums.groupBy("item", "other").agg(F.sum("n_common").alias("n_common"), F.sum("dot").alias("dot"))
-    return materialize(sums.where(F.col("n_common") >= min_groups))
-
-
-def _stripe_adder():
-    """The task's part: add up stripes that are sorted by item, holding only the last item's sums between batches."""
-
-    def frequent(sums: pa.Table) -> list[pa.RecordBatch]:
-        return sums.filter(pc.greater_equal(sums["n_common"], sums["least"])).drop_columns("least").to_batches()
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for stripes in batches:
-            leads = stripes.select(["item", "weight", "least"]).take(pc.list_parent_indices(stripes["others"]))
-            terms = {
-                "item": leads["item"],
-                "other": stripes["others"].flatten(),
-                "least": leads["least"],
-                "n_common": pa.repeat(1, len(leads)),
-                "dot": pc.multiply(leads["weight"], stripes["weights"].flatten()),
-            }
-            cells = pa.concat_tables([*unfinished, pa.table(terms)]).group_by(["item", "other", "least"], False)
-            sums = cells.aggregate([("n_common", "sum"), ("dot", "sum")]).rename_columns(list(terms))
-            is_last = pc.equal(sums["item"], stripes["item"][-1])
-            unfinished = [sums.filter(is_last)]
-            yield from frequent(sums.filter(pc.invert(is_last)))
-        for sums in unfinished:
-            yield from frequent(sums)
-
-    return add_up
+    if first_hot is None:
+        return pairs
+    hot = unpacked(*[F.filter(side, lambda entry: entry["item"] >= first_hot) for side in ("items", "partners")])
+    sums = [F.sum(name).alias(name) for name in ("n_common", "dot")]
+    hot_pairs = hot.mapInArrow(stripes.add_up_in_place, stripes.SUMS).groupBy("item", "other").agg(*sums)
+    return pairs.union(hot_pairs.where(F.col("n_common") >= min_groups))
+
+
+def _measure_blocks(tiles: DataFrame) -> tuple[int, bool]:
+    """The fewest blocks, from two per task, that fit in memory; and whether any group has a second tile."""
+    size, n_meetings = F.size("items").cast("double"), F.col("block_no")
+    n_leads = F.when(n_meetings == 1, size).otherwise(_TILE_FACTOR * tile_size(tiles.sparkSession))
+    choices = [shuffle_partitions(tiles.sparkSession) << power for power in range(1, 21)]
+    entries = [or_zero(F.sum(size * n_meetings * F.least(n_leads / n, F.lit(1)))) for n in choices]
+    is_tiled, *per_block = tiles.agg(F.bool_or(n_meetings > 1), *entries).first()
+    fitting = [n for n, n_entries in zip(choices, per_block) if n_entries <= stripes.ENTRIES_AT_ONCE / 2]
+    return min(fitting, default=choices[-1]), bool(is_tiled)
 
 
 def _add_groups(pairs: DataFrame, tiles: DataFrame, n_groups: int) -> DataFrame:

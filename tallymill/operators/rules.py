@@ -7,9 +7,14 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.cooccurrence import frequent_pairs, with_item_values
-from tallymill.operators.joins import Dimension, join_dimension, salted_join
+from tallymill.operators.joins import Dimension, join_dimension
+from tallymill.operators.windows import ordered_blocks
+from tallymill.session import shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
 
+# Lists of items are cut into pages of this many times the session's tile size.
+_PAGE_FACTOR = 2
+
 
 def association_rules(members: DataFrame, group: str, item: str, min_groups: int, min_confidence: float) -> DataFrame:
     """Rules from the one or two items ``if_items`` to ``then_item``, with ``n_common``, confidence and lift.
@@ -43,10 +48,25 @@ def frequent_triples(members: DataFrame, group: str, item: str, pairs: DataFrame
         F.array(*[F.struct(F.col(f"n_{side}").alias("n"), F.col(side).alias("id")) for side in ("item", "other")])
     )["id"]
     led = pairs.select(by_rarity[0].alias("lead"), by_rarity[1].alias("partner"))
-    members = members.select(F.col(group).alias("group"), F.col(item).alias("partner"))
-    held = salted_join(members.withColumnRenamed("partner", "lead"), led, "lead").join(
-        members, ["group", "partner"], "left_semi"
-    )
+    held = _pairs_held(members.select(F.col(group).alias("group"), F.col(item).alias("partner")), led)
     together = frequent_pairs(materialize(held), F.struct("group", "lead"), F.struct("lead", "partner"), min_groups)
     items = F.sort_array(F.array("item.lead", "item.partner", "other.partner"))
     return together.select(items.alias("items"), "n_common")
+
+
+def _pairs_held(members: DataFrame, led: DataFrame) -> DataFrame:
+    """(``group``, ``lead``, ``partner``) for each frequent pair that a group holds.
+
+    A lead's list of partners is intersected with the group's list of items, so no other pair becomes a row.
+    """
+    page = _PAGE_FACTOR * tile_size(members.sparkSession)
+    paired = led.select(F.explode(F.array("lead", "partner")).alias("partner")).distinct()
+    owned = ordered_blocks(join_dimension(members, paired, "partner", "left_semi"), "group", ["partner"], page)
+    owned = materialize(owned.select("group", F.col("items.partner").alias("owned")))
+    partners = ordered_blocks(led, "lead", ["partner"], page).select("lead", F.col("items.partner").alias("partners"))
+
+    pages = owned.join(owned.toDF("group", "leads").hint("merge"), "group")
+    pages = pages.repartition(shuffle_partitions(members.sparkSession), "group", F.get("leads", 0), F.get("owned", 0))
+    leads = pages.select("group", "owned", F.explode("leads").alias("lead"))
+    offered = join_dimension(leads, partners, "lead", sampled=members.toDF("group", "lead"))
+    return offered.select("group", "lead", F.explode(F.array_intersect("partners", "owned")).alias("partner"))

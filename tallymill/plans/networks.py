@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallymill.functions.numbers import or_zero, ratio
 from tallymill.models.biases import BiasModel
 from tallymill.models.centrality import item_pagerank
-from tallymill.operators.bipartite import Bipartite, dense_core
 from tallymill.operators.components import group_by_shared_ids
+from tallymill.operators.cores import dense_core
 from tallymill.operators.joins import join_dimension
 from tallymill.operators.ratings import likes, rating_totals
 from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
@@ -41,8 +41,7 @@ def dense_rating_core(spark: SparkSession, data_dir: str, min_ratings: int = 10)
 
     That leaves out one-off accounts and barely rated movies, whose averages say little.
     """
-    with Bipartite(save_current_ratings(spark, data_dir), "user_id", "movie_id") as graph:
-        core = dense_core(graph, min_ratings)
+    core = dense_core(save_current_ratings(spark, data_dir), "user_id", "movie_id", min_ratings)
     return core.groupBy("movie_id").agg(F.count("*").alias("n_users"), F.avg("rating").alias("avg_rating"))
 
 

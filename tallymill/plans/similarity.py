@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.cooccurrence import both_ways, frequent_pairs, with_item_values
-from tallymill.operators.joins import join_dimension
+from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE, likes
 from tallymill.operators.rules import association_rules
@@ -18,8 +18,9 @@ from tallymill.sources.scratch import materialize
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the cosine of their ratings, among those with ``min_common`` shared raters."""
     ratings = save_current_ratings(spark, data_dir)
-    pairs = materialize(frequent_pairs(ratings, "user_id", "movie_id", min_common, weight="rating"))
-    lengths = ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))))
+    pairs = frequent_pairs(ratings, "user_id", "movie_id", min_common, weight="rating")
+    lengths = Dimension.of(ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating")))))
+    pairs = pairs if lengths.is_small() else materialize(pairs)
     similarity = (F.col("dot") / (F.col("length_item") * F.col("length_other"))).alias("similarity")
     scored = with_item_values(pairs, lengths, "length").select("item", "other", "n_common", similarity)
     neighbours = both_ways(scored).withColumnsRenamed({"item": "movie_id", "other": "other_id"})

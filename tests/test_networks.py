@@ -7,9 +7,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tallymill.operators import cores
 from tallymill.plans import networks
 from tallymill.plans.shared_sql import CURRENT
+from tallymill.sources.scratch import save_and_measure
 from tests.compare import assert_same_rows, sql_rows
+from tests.fixtures import settings
 from tests.made_up import write_tables
 
 
@@ -66,3 +69,21 @@ def test_a_tail_unravels_all_the_way_to_the_core(spark, tmp_path):
     tail = [(f"u{step}", f"m{step + side}") for step in range(7) for side in (0, 1)]
     tables = write_tables(tmp_path, ratings=[(*edge, 4.0, 1) for edge in square + tail])
     assert_same_rows(networks.dense_rating_core(spark, tables, min_ratings=2), [("m0", 2, 4.0), ("n", 2, 4.0)])
+
+
+@pytest.mark.parametrize(("length", "in_one_task"), [(200, "true"), (4, "false")])
+def test_peeling_a_tail_takes_few_steps_that_leave_the_core_alone(spark, monkeypatch, length, in_one_task):
+    n_saved = []
+
+    def measured(rows, save, **measures):
+        saved, found = save_and_measure(rows, save, **measures)
+        n_saved.append(saved.count())
+        return saved, found
+
+    monkeypatch.setattr(cores, "save_and_measure", measured)
+    core = [(f"c{user}", f"m{-movie}") for user in range(30) for movie in range(30)]
+    tail = [(f"u{step}", f"m{step + side}") for step in range(length) for side in (0, 1)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": in_one_task}):
+        kept = cores.dense_core(spark.createDataFrame(core + tail, "user string, movie string"), "user", "movie", 2)
+    assert_same_rows(kept, core)
+    assert len(n_saved) <= 10 and max(n_saved[1:-1]) <= len(tail)

@@ -10,20 +10,23 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallymill.operators import aggregates, joins, ordering, records, temporal, text, windows
+from tallymill.operators import aggregates, joins, ordering, records, stripes, temporal, text, windows
 from tallymill.operators.components import smallest_reachable
 from tallymill.operators.cooccurrence import frequent_pairs
 from tallymill.operators.ratings import top_rated
 from tallymill.operators.similar_sets import similar_sets
+from tallymill.sources.sinks import sink_key_value
 from tests.compare import assert_same_rows, rows_of
 from tests.fixtures import settings
 
 
-def test_word_counts_and_their_counters(spark):
+def test_word_counts_and_their_counters(spark, tmp_path):
     lines = spark.createDataFrame([("dog dog cat cat owl cat",), ("'hello' 'world plain",)], "line string")
-    counts, observation = text.word_count_with_counters(lines, "line")
+    counts, totals = text.word_count_with_counters(lines, "line")
+    sink_key_value(counts, str(tmp_path / "sorted"), counts.columns, order_by=["cnt"])
+    assert ordering.sort_by_count(counts, "cnt", "word").collect()[-1] == (3, "cat")
     assert dict(counts.collect()) == {"cat": 3, "dog": 2, "owl": 1, "'hello'": 1, "'world": 1, "plain": 1}
-    assert observation.get == {"with_special": 2, "without_special": 7}
+    assert totals.asDict() == {"with_special": 2, "without_special": 7}
 
 
 def test_words_are_counted_within_each_row(spark):
@@ -241,10 +244,18 @@ def test_frequent_pairs_are_exact_with_large_groups(spark, baskets, as_if_huge,
             counts[pair] += 1
             dots[pair] += items[pair[0]] * items[pair[1]]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        pairs = frequent_pairs(basket_frame(spark, baskets), "basket", "product", min_groups, "weight")
+        pairs = rows_of(frequent_pairs(basket_frame(spark, baskets), "basket", "product", min_groups, "weight"))
     assert_same_rows(pairs, [(*pair, count, dots[pair]) for pair, count in counts.items() if count >= min_groups])
 
 
+def test_a_block_that_outgrows_memory_is_added_up_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(stripes, "ENTRIES_AT_ONCE", 16)
+    baskets = {group: dict.fromkeys(range(5), 2.0) for group in range(30)}
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        pairs = rows_of(frequent_pairs(basket_frame(spark, baskets), "basket", "product", 30, "weight"))
+    assert_same_rows(pairs, [(*pair, 30, 120.0) for pair in combinations(range(5), 2)])
+
+
 def test_the_partial_sums_of_hot_items_are_added_up(spark, as_if_huge):
     baskets = {group: {0: 1.0, 1: 2.0, 2 + group: 1.0, 3 + group: 0.5} for group in range(40)}
     pairs = frequent_pairs(basket_frame(spark, baskets), "basket", "product", 40, "weight")
