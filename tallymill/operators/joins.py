@@ -17,7 +17,7 @@ from tallymill.functions.fields import loose_key
 from tallymill.operators.aggregates import average_by_key, count_by_key, last_by_key
 from tallymill.operators.records import tagged_union
 from tallymill.operators.skew import BYTES_PER_FIELD, SALT, HotKeys, total_bytes
-from tallymill.session import broadcast_limit, shuffle_partitions, tile_size
+from tallymill.session import broadcast_limit, shuffle_partitions, splits_skewed_joins, tile_size
 from tallymill.sources.scratch import materialize, save_and_measure
 
 # What a lookup gives for a key that the dimension lacks.
@@ -144,8 +144,9 @@ def broadcast_lookup_join(
 
     The facts are not shuffled unless the dimension turns out too large to broadcast.
     """
-    lookup = _one_per_key(dimension, on, dimension_order)
-    return join_dimension(facts, lookup, on, "left").fillna(default, _values(lookup, on))
+    lookup = Dimension.of(_one_per_key(dimension, on, dimension_order))
+    strategy = "broadcast" if lookup.is_small() else "merge"
+    return _join_in_one_pass(facts, lookup.rows, on, "left", strategy).fillna(default, _values(lookup.rows, on))
 
 
 def repartition_join(
@@ -158,11 +159,14 @@ def repartition_join(
     dimension_order: Sequence[str] = (),
     broadcast_if_small: bool = False,
 ) -> DataFrame:
-    """The last fact for each ``fact_id`` within a key, looked up in a dimension of any size by a hash join."""
+    """The last fact for each ``fact_id`` within a key, looked up in a dimension of any size.
+
+    A dimension that measures small is hashed. A hash table cannot spill, so a larger one is merged.
+    """
     unique_facts = last_by_key(facts, [*as_list(fact_id), *as_list(on)], fact_order)
-    lookup = _one_per_key(dimension, on, dimension_order)
-    join = join_dimension if broadcast_if_small else salted_join
-    return join(unique_facts, lookup, on, "left", "shuffle_hash", sampled=facts).fillna(default, _values(lookup, on))
+    lookup = Dimension.of(_one_per_key(dimension, on, dimension_order))
+    strategy = "merge" if not lookup.is_small() else "broadcast" if broadcast_if_small else "shuffle_hash"
+    return _join_in_one_pass(unique_facts, lookup.rows, on, "left", strategy).fillna(default, _values(lookup.rows, on))
 
 
 def sort_merge_join(
@@ -175,8 +179,9 @@ def sort_merge_join(
     """
     only_row = [F.any_value(name).alias(name) for name in _values(dimension, on)]
     listed = dimension.groupBy(*as_list(on)).agg(F.count("*").alias("_n_rows"), *only_row)
-    join = join_dimension if broadcast_if_small else salted_join
-    return join(facts, listed.where(F.col("_n_rows") == 1).drop("_n_rows"), on, how, "merge")
+    lookup = Dimension.of(listed.where(F.col("_n_rows") == 1).drop("_n_rows"))
+    strategy = "broadcast" if broadcast_if_small and lookup.is_small() else "merge"
+    return _join_in_one_pass(facts, lookup.rows, on, how, strategy)
 
 
 def repeated_keys(dimension: DataFrame, on: Names) -> DataFrame:
@@ -218,6 +223,13 @@ def join_average(
     return joined.withColumn(name, F.coalesce(name, F.lit(default)))
 
 
+def _join_in_one_pass(facts: DataFrame, dimension: DataFrame, on: Names, how: str, strategy: str) -> DataFrame:
+    """Leave hot keys to Spark, which sees them in the shuffle. Only where it will not are they sampled and salted."""
+    if strategy == "broadcast" or splits_skewed_joins(facts.sparkSession):
+        return facts.join(dimension.hint(strategy), as_list(on), how)
+    return salted_join(facts, dimension, on, how, strategy)
+
+
 def _one_per_key(dimension: DataFrame, on: Names, order: Sequence[str]) -> DataFrame:
     return last_by_key(dimension, on, order).drop(*order)
 

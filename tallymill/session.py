@@ -73,6 +73,11 @@ def split_bytes(spark: SparkSession) -> int:
     return _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
 
 
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether Spark shares out the oversized partitions of a join by itself, from the sizes that it shuffled."""
+    return all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in ("enabled", "skewJoin.enabled"))
+
+
 def min_hot_rows(spark: SparkSession) -> int:
     """Groups with fewer rows than this are never worth splitting, whatever their share of the data."""
     return int(spark.conf.get(MIN_HOT_ROWS, "10000"))

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.joins import join_dimension, many_to_many_join, salted_join
+from tallymill.operators import stripes
+from tallymill.operators.cooccurrence import frequent_pairs
+from tallymill.operators.joins import join_dimension, many_to_many_join, repartition_join, salted_join
 from tallymill.operators.merging import not_yet_stored, touched_rows, with_stored
 from tallymill.operators.ordering import secondary_sort, sort_by_count
 from tallymill.operators.skew import HotKeys, repeat_rows
@@ -18,8 +20,10 @@ from tallymill.operators.windows import number_rows
 from tallymill.plans import charts, ratings, staff, words
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import StoredTable
+from tallymill.sources.text import scan_lines_with_offsets
 from tests.compare import assert_same_rows
 from tests.fixtures import settings
+from tests.made_up import write_files
 
 EIGHT_FULL_TASKS = {
     "spark.sql.shuffle.partitions": "8",
@@ -159,3 +163,38 @@ def test_no_task_makes_all_repeats_of_a_row(spark):
         repeats = repeat_rows(spark.range(1), F.lit(100_000), "number")
         assert share_of_fullest_task(repeats) < 1 / 4
         assert tuple(repeats.agg(F.count_distinct("number"), F.count("*"), F.max("number")).first()) == (100_000,) * 3
+
+
+def test_a_large_dimension_is_merged_and_the_hot_key_is_shared_out(spark, skewed):
+    names = spark.range(90_000).selectExpr("id AS key", "'x' AS name")
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with settings(spark, EIGHT_FULL_TASKS | small_partitions):
+        joined = repartition_join(skewed, names, "key", "id")
+        assert re.findall(r"\w+Join\b", plan_of(joined)) == ["SortMergeJoin"]
+        # Spark goes by shuffled bytes, so the rows keep their ids until they are counted.
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n_rows"), F.max("id")).collect()
+    assert max(task.n_rows for task in per_task) < 90_000 / 5
+
+
+def test_numbering_shuffles_no_line(spark, tmp_path):
+    plan = plan_of(scan_lines_with_offsets(spark, write_files(tmp_path, {"a": ["x"]})), "formatted")
+    shuffled = re.findall(r"\) \w*Exchange\nInput.*", plan)
+    assert shuffled and not any("line#" in columns for columns in shuffled)
+
+
+def test_heavy_groups_send_their_items_and_not_their_pairs(spark, monkeypatch):
+    n_sent, pack = spark.sparkContext.accumulator(0), stripes.pack_stripes
+
+    def counted(*arguments):
+        for batch in pack(*arguments):
+            n_sent.add(len(batch["others"].flatten()))
+            yield batch
+
+    monkeypatch.setattr(stripes, "pack_stripes", counted)
+    n_pairs, members = 1500 * 1499 // 2, spark.range(4 * 1500).selectExpr("id % 4 AS user", "id div 4 AS movie")
+    assert frequent_pairs(members, "user", "movie", 2).where("n_common = 4").count() == n_pairs
+    assert n_sent.value < 4 * n_pairs / 50

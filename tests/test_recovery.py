@@ -12,15 +12,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.errors import BadInput
 from tallymill.jobs import employee_joins, loads, movie_rankings, word_counts
 from tallymill.operators.joins import salted_join
 from tallymill.operators.windows import number_rows
+from tallymill.sources.quarantine import Quarantine
 from tallymill.sources.scratch import materialize, save_and_measure
 from tallymill.sources.text import scan_lines
 from tests.compare import assert_same_rows
 from tests.made_up import read_lines, write_files
 
 RATINGS = ["userId,movieId,rating,timestamp", "1,1,4.0,5", "7,1,4.5,5", "bad", "bad"]
+STAFF = {"large": ["1,,Ada,,F,,d1", "2,,Di\tEl,,F,,d1", "3,,Cy,,M,,d1", ""], "lookup": ["d1,Studio"]}
 
 
 def failing_once(rows: DataFrame) -> DataFrame:
@@ -83,11 +86,13 @@ def test_salts_and_slices_come_out_the_same_when_computed_again(spark, as_if_hug
         (loads, loads.load_ratings, {"large": RATINGS}),
         (word_counts, word_counts.sort_word_counts, {"large": ["cat\t2", "owl\t1", "bad"]}),
         (movie_rankings, movie_rankings.average_movies, {"lookup": ["1,Kite,Saga"], "large": RATINGS}),
-        (employee_joins, employee_joins.look_up_departments, {"large": ["1,,Ada,,F,,d1", ""], "lookup": ["d1,Studio"]}),
+        (employee_joins, employee_joins.look_up_departments, STAFF),
+        (employee_joins, employee_joins.join_unique_employees, STAFF),
+        (employee_joins, employee_joins.join_listed_departments, STAFF),
     ],
-    ids=["load", "sort", "averages", "lookup"],
+    ids=["load", "sort", "averages", "lookup", "unique", "listed"],
 )
-def test_the_large_input_is_read_once(spark, tmp_path, monkeypatch, module, job, inputs):
+def test_the_large_input_is_read_once(spark, tmp_path, monkeypatch, either_scale, module, job, inputs):
     n_read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -100,5 +105,12 @@ def test_the_large_input_is_read_once(spark, tmp_path, monkeypatch, module, job,
         return lines.mapInArrow(count, lines.schema)
 
     monkeypatch.setattr(module, "scan_lines", counted_scan)
-    job(spark, *[write_files(tmp_path / name, {name: lines}) for name, lines in inputs.items()], str(tmp_path / "out"))
+    folders = [write_files(tmp_path / name, {name: lines}) for name, lines in inputs.items()]
+    job(spark, *folders, str(tmp_path / "out")).rows.collect()
     assert n_read.value == len(inputs["large"])
+
+
+def test_strict_mode_fails_in_the_scan_and_not_after_the_write(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(Quarantine, "set_aside")
+    with pytest.raises(BadInput, match="ratings: 'bad' in a$"):
+        loads.load_ratings(spark, write_files(tmp_path / "in", {"a": RATINGS}), str(tmp_path / "table"), strict=True)
