@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymill.operators.aggregates import count_by_key
+from tallymill.operators.joins import narrow_to_keys
 from tallymill.operators.merging import touched_rows
 from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings, with_mean
 from tallymill.operators.records import tagged_union
@@ -48,7 +49,8 @@ def keep_tag_rating_pairs(
     """Append to 'pairs' every tag and rating that one user gave one movie within ``within_seconds``.
 
     A pair is written by the batch that brings its later half. Either half may be late without limit, so
-    both streams are remembered in the table 'seen', where copies are one row with a count.
+    both streams are remembered in the table 'seen', where copies are one row with a count. Of that history,
+    a batch joins only the rows with its own users, movies and hours.
     """
     sides = {"tag": movie_tags.dropna(subset=[*USER_AND_MOVIE, "tagged_at"]), "rating": valid_ratings(ratings)}
     keys, is_tag = [SPAN, *USER_AND_MOVIE], F.col("side") == "tag"
@@ -62,7 +64,9 @@ def keep_tag_rating_pairs(
 
     def append_pairs(_: DataFrame, change: Change) -> None:
         seen, is_new = read_output(ratings.sparkSession, output, "seen"), F.col(BATCH) == change.notes[BATCH]
-        nearby = near_in_time(seen, seen.where(is_new), "time", within_seconds)
+        new = seen.where(is_new)
+        nearby = near_in_time(seen, new, "time", within_seconds)
+        nearby = narrow_to_keys(nearby, new.select(*keys).distinct(), bucketed=True)
         tags = nearby.where(is_tag).select(
             *keys, "tag_text", "tagged_at", F.col("n_copies").alias("n_tags"), is_new.alias("new_tag")
         )

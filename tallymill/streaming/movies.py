@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallymill.functions.dates import week_start
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.aggregates import last_by_key
+from tallymill.operators.joins import Dimension, narrow_to_keys
 from tallymill.operators.merging import added_to_stored, newer_than_stored, touched_rows
 from tallymill.operators.ordering import top_k, top_k_per_group
 from tallymill.operators.ratings import (
@@ -21,20 +22,32 @@ from tallymill.operators.ratings import (
 )
 from tallymill.sources.scratch import materialize
 from tallymill.sources.stored import Change, StoredTable
-from tallymill.streaming.runner import keep_tables
+from tallymill.streaming.runner import keep_tables, read_output
 
 
 def keep_top_rated(
     ratings: DataFrame, movies: DataFrame, output: str, k: int = 30, interval: str | None = None
 ) -> StreamingQuery:
-    """Replace the table 'top_rated' after each batch with the ``k`` best movies of a fixed catalog."""
+    """Replace the table 'top_rated' after each batch with the ``k`` best movies of a fixed catalog.
 
-    def publish(all_totals: DataFrame, change: Change) -> None:
-        averages = movies.join(all_totals, "movie_id", "left").select("movie_id", "title", *count_and_mean())
-        change.replace(top_k(averages, "avg_rating", "movie_id", k))
+    A batch writes to 'totals' only the movies that it rated. The best are picked in one scan of that table,
+    and only they are looked up in the catalog.
+    """
+
+    def store_totals(changed: DataFrame, change: Change) -> None:
+        listed = narrow_to_keys(movies.select("movie_id"), changed.select("movie_id"))
+        change.upsert(changed.join(listed, "movie_id", "left_semi"), ["movie_id"])
+
+    def publish(_: DataFrame, change: Change) -> None:
+        averages = read_output(ratings.sparkSession, output, "totals").select("movie_id", *count_and_mean())
+        best = Dimension.of(top_k(averages, "avg_rating", "movie_id", k).drop("pos"))
+        # Unrated movies get a place only while fewer than k are rated.
+        entrants = movies.join(F.broadcast(best.rows), "movie_id", "inner" if best.n_rows == k else "left")
+        entrants = entrants.select("movie_id", "title", "n_ratings", "avg_rating").fillna(0)
+        change.replace(top_k(entrants, "avg_rating", "movie_id", k))
 
     totals = rating_totals(valid_ratings(ratings), "movie_id")
-    return keep_tables(totals, output, {"top_rated": publish}, interval, mode="complete")
+    return keep_tables(totals, output, {"totals": store_totals, "top_rated": publish}, interval, mode="update")
 
 
 def keep_weekly_charts(ratings: DataFrame, output: str, k: int = 30, interval: str | None = None) -> StreamingQuery:

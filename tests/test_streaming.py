@@ -123,6 +123,37 @@ def test_the_top_list_is_replaced_as_a_whole(feed):
     assert_same_rows(feed.table("top_rated"), [(1, "2", None, 1, 4.0), (2, "3", "C", 2, 3.0)])
 
 
+def test_one_rating_rewrites_one_total_and_can_bring_back_an_untouched_movie(feed):
+    def start():
+        catalog = feed.fixed("movies", [(str(number), None, None) for number in range(9)])
+        return movies.keep_top_rated(feed.stream("ratings"), catalog, feed.output, k=1)
+
+    feed.arrive(ratings=[("u", str(number), (number + 1) / 2, 1) for number in range(9)])
+    start().awaitTermination()
+    feed.arrive(ratings=[("u", "8", 0.5, 1)])
+    start().awaitTermination()
+    assert_same_rows(StoredTable(feed.spark, f"{feed.output}/totals").last_update(), [("8", 2, 5.0)])
+    assert_same_rows(feed.table("top_rated"), [(1, "7", None, 1, 4.0)])
+
+
+def test_one_rating_is_joined_with_its_own_history_only(feed, monkeypatch):
+    def start():
+        return activity.keep_tag_rating_pairs(feed.stream("movie_tags"), feed.stream("ratings"), feed.output)
+
+    users = [str(number) for number in range(50)]
+    feed.arrive(movie_tags=[(user, "1", "x", 9) for user in users], ratings=[(user, "1", 4.0, 9) for user in users])
+    start().awaitTermination()
+
+    n_joined, join = [], activity.interval_join
+    monkeypatch.setattr(
+        activity, "interval_join", lambda *sides: n_joined.extend(side.count() for side in sides[:2]) or join(*sides)
+    )
+    feed.arrive(ratings=[("7", "1", 1.0, 10)])
+    start().awaitTermination()
+    assert n_joined == [2, 1]
+    assert feed.table("pairs").count() == 51
+
+
 def test_a_new_vote_replaces_the_old_and_a_late_one_nothing(feed):
     def start():
         return movies.keep_current_averages(feed.stream("ratings"), feed.output)
