@@ -22,7 +22,7 @@ from tallymill.functions.columns import Names
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.storage import Entry, Storage, literal_path
 
-_BYTE_ORDER_MARK = "﻿".encode()
+_BYTE_ORDER_MARK = "\ufeff".encode()
 _FIRST_LOOK_BYTES, _SECOND_LOOK_BYTES = 1 << 10, 1 << 16
 _FILES_AT_ONCE = 8
 _DIGEST_BASE, _DIGEST_MODULUS = 0x9E3779B97F4A7C15, 1 << 64

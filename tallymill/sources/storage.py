@@ -60,7 +60,7 @@ class Storage:
         return _visible(self._listing(folder)) if self.exists(folder) else []
 
     def walk(self, folder: str, hidden_too: bool = False) -> Iterator[Entry]:
-        """The files and folders beneath a folder, at any depth. The file system's own checksums are never among them."""
+        """The files and folders beneath a folder, at any depth. The file system's own checksums are left out."""
         for entry in self._listing(folder) if hidden_too else _visible(self._listing(folder)):
             yield entry
             if entry.is_folder:

@@ -21,7 +21,7 @@ def test_the_published_files_agree_and_appear_all_at_once(spark, tmp_path, monke
         tmp_path / "tables",
         ratings=[*log, ("few", "1", 2.0, 1), ("few", "unlisted", 2.0, 1)],
         movies=[("1", 'Harbor, The "Cut"', None), ("2", " Two\r\nlines", "Saga"), ("3", "C", ""), ("4", "D", "")],
-        movie_tags=[("9", "3", "a", 10), ("9", "3", "a", 9), ("9", "3", "a", 9), ("few", "4", "b", 1), ("9", "4", None, 1)],
+        movie_tags=[("9", "3", "a", 10), *[("9", "3", "a", 9)] * 2, ("few", "4", "b", 1), ("9", "4", None, 1)],
         movie_links=[("3", "007", None), ("4", "008", 8)],
     )
     output = str(tmp_path / "dataset")

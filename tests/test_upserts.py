@@ -114,7 +114,8 @@ def test_two_files_of_one_name_in_a_delivery_are_refused(spark, tmp_path, table)
 
 def test_a_partitioned_delivery_is_applied_without_reading_the_whole_log(spark, tmp_path, table, monkeypatch):
     for month in (1, 2, 3):
-        upserts.merge_movie_totals(spark, write_files(tmp_path / "in", {f"month={month}/{month}.csv": ["a,1,4,1"]}), table)
+        folder = write_files(tmp_path / "in", {f"month={month}/{month}.csv": ["a,1,4,1"]})
+        upserts.merge_movie_totals(spark, folder, table)
     read, entry = set(), StoredTable.entry
     monkeypatch.setattr(StoredTable, "entry", lambda self, version: read.add(version) or entry(self, version))
     result = upserts.merge_movie_totals(spark, write_files(tmp_path / "next", {"sub/4.csv": ["a,1,4,1"]}), table)
