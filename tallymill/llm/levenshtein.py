@@ -91,9 +91,12 @@ class TermMatcher:
 
     def _after(self, state: State, symbol: int) -> State:
         """The symbol is inserted, or matches or replaces a letter of the trie, or lengthens a stem's ending."""
-        moves = [(node, edits + 1) for node, edits in state]
-        moves += [(child, edits + (own != symbol)) for node, edits in state for own, child in self._children[node].items()]
-        moves += [(self._open_ends[node], edits) for node, edits in state if node in self._open_ends]
+        moves = []
+        for node, edits in state:
+            moves.append((node, edits + 1))
+            moves += [(child, edits + (own != symbol)) for own, child in self._children[node].items()]
+            if node in self._open_ends:
+                moves.append((self._open_ends[node], edits))
         return self._with_deletions(moves)
 
     def _with_deletions(self, moves: Iterable[tuple[int, int]]) -> State:

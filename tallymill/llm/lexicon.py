@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +13,15 @@ from pyspark.sql import functions as F
 from tallymill.functions.arrays import equal_runs, owners, to_lists
 from tallymill.llm.frames import Workspace, annotate, text_of
 from tallymill.llm.levenshtein import ANY_ENDING, TermMatcher
-from tallymill.llm.toxicity import Lexicon, split_words
-from tallymill.llm.words import shingles
+from tallymill.llm.toxicity import Lexicon, Scorer, logistic, split_words
+from tallymill.llm.words import ALPHANUMERIC, Words, shingles
 
 _STEM_LENGTHS = (4, 5, 6)
 _WORDS_PER_STEM = 3
 _LEAST_CHANCE = 0.6
 _LEAST_SUPPORT = 2
 _FAMILY_SHINGLE_WORDS = 5
+_RIDGE, _NEWTON_STEPS = 0.3, 25
 
 
 def learn_lexicon(
@@ -42,16 +44,16 @@ def learn_lexicon(
     known = labels.select(F.col(id_col).alias("id"), (F.col(label_col).cast("int") == 1).alias("toxic")).dropna()
     chosen = known.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_examples)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
-    split = annotate(texts, text_of("text"), "family long, words array<string>", _family_and_words)
+    texts = annotate(texts.withColumn("text", text_of("text")), F.col("text"), "family long", _families)
     with Workspace(docs.sparkSession, "lexicon") as work:
-        examples = work.save(split.groupBy("family", "toxic").agg(F.min_by("words", "id").alias("words")))
+        examples = work.save(texts.groupBy("family", "toxic").agg(F.min("text").alias("text")))
         n_toxic, n_examples = examples.agg(F.count_if("toxic"), F.count("*")).first()
         counts = [F.count_if("toxic").alias("n_toxic"), F.count_if(~F.col("toxic")).alias("n_clean")]
-        words = work.save(examples.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(*counts))
+        words = work.save(_by_word(examples).groupBy("word").agg(*counts))
 
         candidates = _candidates(words, prior=(n_toxic + 1) / (n_examples + 2)).limit(max_terms)
-        uses = examples.where("toxic").select("family", F.explode("words").alias("word"))
-        uses = uses.select("family", F.explode(_terms_of("word")).alias("term")).join(F.broadcast(candidates), "term")
+        uses = _by_word(examples.where("toxic")).select("family", F.explode(_terms_of("word")).alias("term"))
+        uses = uses.join(F.broadcast(candidates), "term")
         weighed = uses.groupBy(*candidates.columns).agg(F.collect_set("family").alias("examples")).collect()
         terms, n_explained = _choose_terms(weighed, beyond_chance=math.log(words.count() + 1) + 2)
 
@@ -59,24 +61,37 @@ def learn_lexicon(
         clean = words.where(F.col("n_clean") >= F.greatest("n_toxic", F.lit(1)))
         clean = annotate(clean, F.col("word"), "n_edits long", lambda batch: [matcher.match(batch)[1]])
         harmless = frozenset(row.word for row in clean.where(F.col("n_edits") > 0).select("word").collect())
-    return Lexicon(terms, harmless, base_rate=(n_toxic - n_explained + 0.1) / (n_examples - n_explained + 10))
+        lexicon = Lexicon(terms, harmless, base_rate=(n_toxic - n_explained + 0.1) / (n_examples - n_explained + 10))
 
+        scorer, outputs = Scorer(lexicon), "abuse double, constant double, evidence double, density double"
+        measured = annotate(examples, F.col("text"), outputs, lambda batch: _as_columns(*scorer.measure(batch)[:2]))
+        with_hits = measured.where(F.col("abuse") > 0).drop("family", "text").collect()
+    return replace(lexicon, calibration=_calibrate(np.array(with_hits, float))) if with_hits else lexicon
 
-def _family_and_words(texts: pa.Array) -> list:
-    """Each text's smallest shingle, which near copies mostly share, and its distinct words."""
-    words, codes, vocabulary = split_words(texts)
+
+def _families(texts: pa.Array) -> list[np.ndarray]:
+    """Each text's smallest shingle, which near copies mostly share."""
+    words = Words(texts, ALPHANUMERIC)
     hashes = words.hashes()
     family = np.zeros(len(texts), np.uint64)
     np.add.at(family, owners(words.bounds), hashes)
     runs, bounds = shingles(hashes, words.bounds, _FAMILY_SHINGLE_WORDS)
     has_runs = np.diff(bounds) > 0
     family[has_runs] = np.minimum.reduceat(runs, bounds[:-1][has_runs])
+    return [family.view(np.int64)]
+
 
+def _distinct_words(texts: pa.Array) -> list[pa.Array]:
+    words, codes, vocabulary = split_words(texts)
     folded = vocabulary.dictionary_encode()
     pairs = np.sort(owners(words.bounds) << 32 | folded.indices.to_numpy()[codes])
     owner, code = np.divmod(pairs[equal_runs(pairs)[:-1]], 1 << 32)
-    distinct = to_lists(folded.dictionary.take(code), np.searchsorted(owner, np.arange(len(texts) + 1)))
-    return [family.view(np.int64), distinct]
+    return [to_lists(folded.dictionary.take(code), np.searchsorted(owner, np.arange(len(texts) + 1)))]
+
+
+def _by_word(examples: DataFrame) -> DataFrame:
+    split = annotate(examples, F.col("text"), "words array<string>", _distinct_words)
+    return split.select("family", "toxic", F.explode("words").alias("word"))
 
 
 def _terms_of(word: str) -> Column:
@@ -95,7 +110,7 @@ def _candidates(words: DataFrame, prior: float) -> DataFrame:
     return (
         terms.where((n_toxic >= _LEAST_SUPPORT) & (chance >= _LEAST_CHANCE))
         .where(~F.col("term").endswith(ANY_ENDING) | (F.col("n") >= _WORDS_PER_STEM))
-        .select("term", "n_clean", chance.alias("chance"), evidence.alias("evidence"))
+        .select("term", "n_toxic", "n_clean", chance.alias("chance"), evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
     )
 
@@ -104,15 +119,39 @@ def _choose_terms(candidates: list[Row], beyond_chance: float) -> tuple[dict[str
     """The terms with their chances, and the number of toxic examples that hold one.
 
     From the most precise down, a candidate is taken if its evidence is more than the luckiest word of the
-    vocabulary would have, or if it explains several examples that no earlier term does. Its clean examples are
-    held against those new ones alone, so a loose stem gains nothing from the exact terms inside it.
+    vocabulary would have, or if it explains several examples that no earlier term does. A stem's chance is that
+    of the words which it adds, so a loose stem gains nothing from the exact terms inside it.
     """
-    terms, explained = {}, set()
+    terms, explained, taken = {}, set(), []
     for candidate in sorted(candidates, key=lambda row: (-row.chance, -len(row.term), row.term)):
-        n_new = len(set(candidate.examples) - explained)
-        chance = min(candidate.chance, (n_new + 1) / (n_new + 1 + candidate.n_clean))
         is_proven = candidate.evidence >= beyond_chance and len(candidate.examples) >= _LEAST_SUPPORT
-        if chance >= _LEAST_CHANCE and (is_proven or n_new > _LEAST_SUPPORT):
+        if not is_proven and len(set(candidate.examples) - explained) <= _LEAST_SUPPORT:
+            continue
+        inside = [other for other in taken if _covers(candidate.term, other.term)]
+        n_toxic = candidate.n_toxic - sum(other.n_toxic for other in inside)
+        n_clean = candidate.n_clean - sum(other.n_clean for other in inside)
+        if (chance := min(candidate.chance, (n_toxic + 1) / (n_toxic + n_clean + 1))) >= _LEAST_CHANCE:
             terms[candidate.term] = chance
             explained.update(candidate.examples)
+            if not any(_covers(other.term, candidate.term) for other in taken):
+                taken = [other for other in taken if not _covers(candidate.term, other.term)] + [candidate]
     return terms, len(explained)
+
+
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith(ANY_ENDING) and term.startswith(stem.removesuffix(ANY_ENDING))
+
+
+def _as_columns(abuse: np.ndarray, amounts: np.ndarray) -> list[np.ndarray]:
+    return [abuse, *amounts.T.copy()]
+
+
+def _calibrate(examples: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression on rows of label, weight and amounts, by Newton's method."""
+    is_toxic, weight, amounts = examples[:, 0], examples[:, 1], examples[:, 2:]
+    fitted = np.zeros(amounts.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = logistic(amounts @ fitted)
+        curvature = amounts.T * weight * chance * (1 - chance) @ amounts + _RIDGE * np.eye(len(fitted))
+        fitted += np.linalg.solve(curvature, weight * (is_toxic - chance) @ amounts - _RIDGE * fitted)
+    return tuple(fitted.tolist())

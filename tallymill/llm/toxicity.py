@@ -2,7 +2,8 @@
 
 Every word is matched against a lexicon. A hit has a strength, the chance that it really is an abusive term, and
 a context score from the window around it, the chance that the term is used and not merely quoted or reported.
-A text's score is the expected context score of its most abusive real hit. Nothing is shuffled.
+A text's score is the expected context score of its most abusive real hit, lowered where its hits are fewer or
+sparser than those of toxic texts. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tallymill.llm.levenshtein import TermMatcher
 from tallymill.llm.words import ALPHANUMERIC, Words
 
 TOXIC_FROM = 0.7
+WINDOW = 8
 
 # Words that address the reader, and words that report speech, in English, German, French and Spanish.
 ADDRESSING = "you your yours yourself dich dein deine toi vous votre tú eres usted".split()
@@ -38,21 +40,23 @@ class Lexicon:
     """Lower-case ``terms``, each with the chance that a text which uses it is toxic. ``idiot*`` is a stem.
 
     ``harmless`` words look like misspelled terms but are not; the more a term has, the less its other variants
-    count. ``base_rate`` is the chance that a text without any hit is toxic.
+    count. ``base_rate`` is the chance that a text without any hit is toxic. ``calibration`` weighs a text's
+    ``amounts`` in the log-odds that it has enough hits; by default, one is enough.
     """
 
     terms: Mapping[str, float]
     harmless: frozenset[str] = frozenset()
     base_rate: float = 0.01
+    calibration: tuple[float, float, float] = (5.0, 0.0, 0.0)
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, window: int = 8, text_col: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, window: int = WINDOW, text_col: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` from 0 to 1 and ``n_hits``. A hit's context is ``window`` words to either side.
 
     Only the text enters the score. A null or empty text gets the lexicon's base rate, and no text is too long.
     Repeated rows stay, columns with the names of the outputs are replaced, and an empty table stays empty.
     """
-    return annotate(docs, text_of(text_col), "toxicity double, n_hits long", _Scorer(lexicon, window).score)
+    return annotate(docs, text_of(text_col), "toxicity double, n_hits long", Scorer(lexicon, window).score)
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = TOXIC_FROM, text_col: str = "text") -> DataFrame:
@@ -69,17 +73,33 @@ def split_words(texts: pa.Array) -> tuple[Words, np.ndarray, pa.Array]:
     return words, encoded.indices.to_numpy(), pc.utf8_lower(encoded.dictionary)
 
 
-class _Scorer:
-    def __init__(self, lexicon: Lexicon, window: int):
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Log-odds as chances."""
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+class Scorer:
+    """Applies a lexicon to batches of texts."""
+
+    def __init__(self, lexicon: Lexicon, window: int = WINDOW):
         terms = sorted(lexicon.terms, key=lambda term: (-lexicon.terms[term], term))
         self._matcher = TermMatcher(terms)
         self._chances = np.array([lexicon.terms[term] for term in terms], float).clip(0, 1 - 1e-6)
         self._harmless = pa.array(sorted(lexicon.harmless), pa.string())
         resembled, _ = self._matcher.match(self._harmless)
         self._trust = 1 / (1 + np.bincount(resembled[resembled >= 0], minlength=len(terms)))
-        self._base_rate, self._window = lexicon.base_rate, window
+        self._base_rate, self._calibration, self._window = lexicon.base_rate, lexicon.calibration, window
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's toxicity and number of hits."""
+        abuse, amounts, n_hits = self.measure(texts)
+        return [self._base_rate + (1 - self._base_rate) * abuse * logistic(amounts @ self._calibration), n_hits]
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each text, the expected context score of its most abusive real hit, its ``amounts`` and its hits.
+
+        The amounts are 1 and the logarithms of the hits' summed evidence, in all and per hundred words.
+        """
         words, codes, vocabulary = split_words(texts)
         strength_of = self._strengths(vocabulary)
         hits = np.flatnonzero((strength_of > 0)[codes])
@@ -87,11 +107,15 @@ class _Scorer:
         context = self._context_scores(words, codes, vocabulary, hits, owner)
 
         expected, none_real = [0.0] * len(texts), [1.0] * len(texts)
-        order = np.argsort(-context, kind="stable")
-        for text, abuse, real in zip(*(part[order].tolist() for part in (owner, context, strength_of[codes[hits]]))):
+        order, strengths = np.argsort(-context, kind="stable"), strength_of[codes[hits]]
+        for text, abuse, real in zip(*(part[order].tolist() for part in (owner, context, strengths))):
             expected[text] += none_real[text] * real * abuse
             none_real[text] *= 1 - real
-        return [self._base_rate + (1 - self._base_rate) * np.array(expected), np.bincount(owner, minlength=len(texts))]
+
+        evidence = np.bincount(owner, -np.log1p(-strengths), len(texts))
+        density = 100 * evidence / np.maximum(np.diff(words.bounds), 1)
+        amounts = np.column_stack([np.ones(len(texts)), np.log1p(evidence), np.log1p(density)])
+        return np.array(expected), amounts, np.bincount(owner, minlength=len(texts))
 
     def _strengths(self, vocabulary: pa.Array) -> np.ndarray:
         terms, edits = self._matcher.match(vocabulary)
@@ -121,5 +145,4 @@ class _Scorer:
         is_open = (before - np.searchsorted(quotes, words.text_starts[owner])) % 2 == 1
         quoted = is_open & (np.searchsorted(quotes, left) < before) & (before < np.searchsorted(quotes, right))
 
-        log_odds = _PLAIN + _ADDRESSED * near(ADDRESSING) + _REPORTED * near(REPORTING) + _QUOTED * quoted
-        return 1 / (1 + np.exp(-log_odds))
+        return logistic(_PLAIN + _ADDRESSED * near(ADDRESSING) + _REPORTED * near(REPORTING) + _QUOTED * quoted)

@@ -15,7 +15,8 @@ from tallymill.llm.toxicity import TOXIC_FROM, Lexicon, drop_toxic, score_toxici
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, edited, odd_documents, prose
 
-LEXICON = Lexicon({"idiot": 0.99, "dolt": 0.99, "nincompoop": 0.99, "loser": 0.99, "blöd*": 0.99}, frozenset({"closer"}))
+LEXICON = Lexicon(dict.fromkeys(["idiot", "dolt", "nincompoop", "loser", "blöd*"], 0.99), frozenset({"closer"}))
+TERMS = st.builds(str.__add__, st.text("abé", min_size=1, max_size=11), st.sampled_from(["", "", "*"]))
 LABELS = "doc_id long, toxic int"
 
 
@@ -43,7 +44,7 @@ def scores_of(spark, texts: list[str], lexicon: Lexicon = LEXICON) -> list[float
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.lists(st.builds(str.__add__, st.text("abé", min_size=1, max_size=11), st.sampled_from(["", "", "*"])), unique=True),
+    st.lists(TERMS, unique=True),
     st.lists(st.text("abéz", min_size=1, max_size=12), max_size=30),
 )
 def test_the_automaton_finds_what_edit_distances_do(terms, words):
@@ -100,8 +101,8 @@ def test_terms_and_stems_are_learned_but_not_the_rare_words_of_a_copied_text(spa
     lexicon = learn_lexicon(documents(spark, enumerate(toxic + clean)), spark.createDataFrame(labels, LABELS))
     assert {"grobnik", "zhlub", "kvarz*"} <= lexicon.terms.keys()
     assert "grobnis" in lexicon.harmless
-    flagged = [score >= TOXIC_FROM for score in scores_of(spark, ["kvarzissimo", "rarity", "grobnis", clean[9]], lexicon)]
-    assert flagged == [True, False, False, False]
+    scores = scores_of(spark, ["kvarzissimo", "rarity", "grobnis", clean[9]], lexicon)
+    assert [score >= TOXIC_FROM for score in scores] == [True, False, False, False]
 
 
 @pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1), (1, 1)]], ids=["none", "clean", "toxic"])
@@ -109,3 +110,12 @@ def test_too_few_labels_give_no_terms(spark, labels):
     lexicon = learn_lexicon(documents(spark, odd_documents()), spark.createDataFrame(labels, LABELS))
     assert not lexicon.terms
     assert 0 < scores_of(spark, ["one"], lexicon)[0] < TOXIC_FROM
+
+
+def test_a_term_that_clean_texts_use_now_and_then_must_come_thick_and_fast(spark):
+    toxic = [f"{prose(n, 40, 300)} swine swine swine" for n in range(60)]
+    clean = [prose(1000 + n, 400, 300) + " swine" * (n < 15) for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(360)], LABELS)
+    lexicon = learn_lexicon(documents(spark, enumerate(toxic + clean)), labels)
+    dense, sparse = scores_of(spark, [f"{prose(7, 30, 300)} swine swine swine", f"{prose(8, 500, 300)} swine"], lexicon)
+    assert dense >= TOXIC_FROM > sparse
