@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -120,25 +120,26 @@ def _at_root(points: DataFrame, groups: DataFrame) -> DataFrame:
     columns = {
         "point": F.when(~F.col("is_heavy"), F.col("corner")).otherwise(F.col("point")),
         "tie": F.when(F.col("is_heavy"), F.col("own")).otherwise(F.col("group")),
-        "shard": F.lit(0).cast("long"),
+        # A literal 0 would turn the hash join with the root's cut into a nested loop.
+        "shard": F.col("size") * 0,
     }
     return points.join(groups, "group", "left").withColumns(columns).drop(*groups.columns)
 
 
-def _boxes(points: DataFrame, shards_under: dict[int, int], n_dimensions: int) -> list:
+def _boxes(points: DataFrame, shards_under: dict[int, int], n_dimensions: int) -> list[Row]:
     """The ``size``, ``origins`` and ``extents`` of every node that has bytes and more than one shard."""
+    if max(shards_under.values()) == 1:
+        return []
     axes = [F.col("point")[n] for n in range(n_dimensions)]
     boxes = points.groupBy("shard").agg(
         F.sum("size").alias("size"),
         F.array(*map(F.min, axes)).alias("origins"),
         F.array(*[F.max(axis) - F.min(axis) for axis in axes]).alias("extents"),
     )
-    if max(shards_under.values()) == 1:
-        return []
     return [box for box in boxes.collect() if box.size > 0 and shards_under[box.shard] > 1]
 
 
-def _plan_cut(box, n_shards: int, scale: list[float]) -> _Cut:
+def _plan_cut(box: Row, n_shards: int, scale: list[float]) -> _Cut:
     """Along the widest dimension, measured against the whole table's extent in it; of equal ones, the first."""
     widest = max(range(len(scale)), key=lambda n: box.extents[n] / scale[n])
     wanted = box.size * (n_shards // 2) // n_shards

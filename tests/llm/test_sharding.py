@@ -23,7 +23,8 @@ def assert_gapless(rows):
 
 def test_a_hot_source_and_a_hot_group_are_divided_and_small_groups_are_not(spark):
     rng = random.Random(0)
-    rows = [(n, rng.randint(10, 300), rng.choice(["hot", "hot", f"s{n % 9}", None]), n % 7.0, f"t{n}") for n in range(3000)]
+    sources = ["hot"] * 9 + [None, *"abcdefgh"]
+    rows = [(n, rng.randint(10, 300), rng.choice(sources), n % 7.0, f"t{n}") for n in range(3000)]
     rows += [(3000 + n, size, "elsewhere", None, digest) for n, (_, size, _, _, digest) in enumerate(rows[:500])]
     rows += [(4000 + n, 150, "hot", 1.0, "copied") for n in range(1800)]
     table = spark.createDataFrame(rows, ROWS)
@@ -48,6 +49,7 @@ def test_cuts_fall_at_weighted_medians_of_the_widest_dimension(spark):
     table = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "doc_id long, x int, y int, w int")
     sharded = assign_shards(table, "w", ["x", "y"], "doc_id", target_bytes=30)
     assert_same_rows(sharded.select("doc_id", "shard"), enumerate([0, 1, 1, 2, 2, 3]))
+    assert "NestedLoop" not in sharded._jdf.queryExecution().executedPlan().toString()
 
 
 def test_odd_rows_are_all_placed_and_written_in_slot_order(spark, tmp_path):
