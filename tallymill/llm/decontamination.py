@@ -85,7 +85,8 @@ def drop_contaminated(
     """The rows of ``docs``, unchanged, in which no window of the benchmark occurs."""
     report = find_contamination(docs, benchmark, window_words, id_col=id_col, text_col=text_col)
     hit = saved(report.where(F.col("n_hit") > 0).select("doc_id", "text_hash"), "contaminated")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("hash"))
+    keys = F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("hash")
+    rows = docs.select(F.struct("*").alias("row"), *keys)
     is_hit = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
     return rows.join(hit, is_hit, "left_anti").select("row.*")
 

@@ -130,9 +130,9 @@ agpl-3.0        affero general public licen[sc]e ~9 (version |v ?)3( 0)?
 lgpl-3.0        lesser general public licen[sc]e ~9 (version |v ?)3( 0)?
 lgpl-2.1        lesser general public licen[sc]e ~9 (version |v ?)2 1
 lgpl-2.0        library general public licen[sc]e ~9 (version |v ?)2( 0)?
-gpl-3.0         general public licen[sc]e( as published by the free software foundation)?( either)? (version |v ?)?3( 0)?
-gpl-2.0         general public licen[sc]e( as published by the free software foundation)?( either)? (version |v ?)?2( 0)?
-gpl-1.0         general public licen[sc]e( as published by the free software foundation)?( either)? (version |v ?)1( 0)?
+gpl-3.0         general public licen[sc]e( as published ~4 foundation)?( either)? (version |v ?)?3( 0)?
+gpl-2.0         general public licen[sc]e( as published ~4 foundation)?( either)? (version |v ?)?2( 0)?
+gpl-1.0         general public licen[sc]e( as published ~4 foundation)?( either)? (version |v ?)1( 0)?
 gfdl-1.3        free documentation licen[sc]e (version |v ?)?1 3
 gfdl-1.2        free documentation licen[sc]e (version |v ?)?1 2
 gfdl-1.1        free documentation licen[sc]e (version |v ?)?1 1

@@ -29,18 +29,20 @@ FROM split LEFT JOIN places USING (doc_id) GROUP BY ALL"""
 
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, sign(len(words)))), lambda n: array_to_string(words[n + 1:n + 5], ' ')
-    )) AS shingles FROM split),
-members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
+tokens AS (SELECT doc_id, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER next_five AS shingle FROM tokens
+    WINDOW next_five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 4, 1)),
+sets AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+members AS (FROM shingles JOIN sets USING (doc_id)),
+links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS partner FROM members one JOIN members other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
     HAVING 100 * count(*) >= 85 * (one.size + other.size - count(*))),
 reached(doc_id, origin) AS (
     SELECT doc_id, doc_id FROM sets UNION SELECT partner, origin FROM reached JOIN links USING (doc_id))
-SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+SELECT doc_id, size AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
 FROM sets JOIN reached USING (doc_id) GROUP BY 1, 2"""
 
 GENERAL_SECRET_COUNTS = r"""

@@ -56,7 +56,7 @@ def test_outputs_replace_columns_and_broken_bytes_are_mended(spark):
     rows = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"), F.lit("old").alias("n"))
     measured = annotate(rows, text_of("text"), "n int", lambda texts: [pc.binary_length(texts)])
     assert measured.columns == ["text", "n"]
-    assert rows_of(measured.select("n")) == [(len("a�".encode()),)]
+    assert rows_of(measured.select("n")) == [(len("a\ufffd".encode()),)]
 
 
 @pytest.mark.parametrize("rows_per_batch", ["1", "4", "1000"])

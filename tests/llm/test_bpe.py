@@ -21,7 +21,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-TRICKY = [" ", " ", "\n", "\t", "'", "s", "re", "ll", "S", "é", "1", "٣", "½", " ", "\xa0", "\x1c", "\x85", "!", "😀"]
+TRICKY = [*"  \n\t'sSé1٣½!😀\u2003\xa0\x1c\x85", "re", "ll"]
 
 
 def library_encoder(ranks: dict[bytes, int] | None = None):
@@ -73,11 +73,12 @@ def test_a_vocabulary_needs_all_bytes_but_no_merge():
 def test_odd_rows_make_the_round_trip(spark, both):
     tokenizer, expected_ids = both
     decoded = decode_ids(encode_texts(documents(spark, odd_documents(), clashing=True), tokenizer), tokenizer)
-    expected = [(key, ids := expected_ids(text or ""), len(ids), (text or "").encode()) for key, text in odd_documents()]
+    texts = [(key, text or "") for key, text in odd_documents()]
+    expected = [(key, ids := expected_ids(text), len(ids), text.encode()) for key, text in texts]
     assert_same_rows(decoded.select("doc_id", "token_ids", "n_tokens", "decoded"), expected)
 
 
 def test_null_and_unknown_ids_are_marked(spark):
     rows = spark.createDataFrame([(None,), ([],), ([97, None, 256, -1],)], "token_ids array<int>")
-    expected = [(b"",), (b"",), ("a���".encode(),)]
+    expected = [(b"",), (b"",), ("a\ufffd\ufffd\ufffd".encode(),)]
     assert_same_rows(decode_ids(rows, ByteBpe(BYTES)).select("decoded"), expected)

@@ -86,4 +86,4 @@ def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
     flagged = scan_licenses(spark.range(3).selectExpr("string(id) AS text")).where("confidence > 0")
     plan = flagged._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
-    assert plan.count("regexp_extract_all(static_invoke") + plan.count("regexp_extract_all(invoke") == 1
+    assert len(re.findall(r"regexp_extract_all\((?!if|regexp_extract)", plan)) == 1

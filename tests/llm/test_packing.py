@@ -12,7 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallymill.llm.bpe import ByteBpe
-from tallymill.llm.packing import Layout, best_fit_decreasing, pack_documents, read_packed, unpack_segments, write_packed
+from tallymill.llm.packing import (
+    Layout,
+    best_fit_decreasing,
+    pack_documents,
+    read_packed,
+    unpack_segments,
+    write_packed,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_documents, prose
 

@@ -91,7 +91,8 @@ def test_every_rule_finds_through_the_index_what_it_finds_alone(spark):
 
 
 def test_spans_count_code_points_and_a_short_match_uses_up_its_text(spark):
-    texts = [f'😀 token = "{"ab" * 12}"', "token=token: abcdefg", "passwd:12345", f"{'f' * 23} AKIA{'X' * 15}", "ſecret=abcdefg"]
+    texts = [f'😀 token = "{"ab" * 12}"', "token=token: abcdefg", "passwd:12345", "ſecret=abcdefg"]
+    texts.append(f"{'f' * 23} AKIA{'X' * 15}")
     found = find_secrets(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(secrets)")
     assert_same_rows(found, [(0, "assign", 11, 35), (0, "hex", 11, 35)])
 
