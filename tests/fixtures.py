@@ -48,6 +48,8 @@ def spark() -> SparkSession:
         master="local[4, 2]",
         settings={
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain less from the JVM's optimizing compiler than it costs.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Pacific/Auckland",
         },
