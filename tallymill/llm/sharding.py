@@ -121,7 +121,7 @@ def _at_root(points: DataFrame, groups: DataFrame) -> DataFrame:
         "point": F.when(~F.col("is_heavy"), F.col("corner")).otherwise(F.col("point")),
         "tie": F.when(F.col("is_heavy"), F.col("own")).otherwise(F.col("group")),
         # A literal 0 would turn the hash join with the root's cut into a nested loop.
-        "shard": F.col("size") * 0,
+        "shard": F.pmod("own", F.lit(1)),
     }
     return points.join(groups, "group", "left").withColumns(columns).drop(*groups.columns)
 
