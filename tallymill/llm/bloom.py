@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 MAX_FILTER_BYTES = 32 << 20
 
-# A key sets four bits of one 64-bit cell. Its lowest 24 bits choose the bits, and those above them the cell.
-_BIT_SHIFTS = (0, 6, 12, 18)
-_CELL_SHIFT = 24
+# A key sets one bit in each quarter of a 64-bit cell. Its lowest 16 bits choose the bits, and those above the cell.
+_QUARTERS = range(4)
+_CELL_SHIFT = 16
 _KEYS_PER_CELL = 5
 _FEWEST_CELLS = 1 << 16
 
@@ -30,9 +30,9 @@ class KeyFilter:
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """For each hash, false if it is certainly none of the filter's."""
-        keys = keys.view(np.int64)
-        cells = self.cells[keys >> _CELL_SHIFT & len(self.cells) - 1]
-        return (reduce(np.bitwise_and, (cells >> (keys >> shift & 63) for shift in _BIT_SHIFTS)) & 1).astype(bool)
+        keys, choices = keys.view(np.int64), np.arange(1 << _CELL_SHIFT)
+        masks = sum(1 << 16 * n + (choices >> 4 * n & 15) for n in _QUARTERS).take(keys & choices[-1])
+        return self.cells.take(keys >> _CELL_SHIFT & len(self.cells) - 1) & masks == masks
 
 
 def key_filter(rows: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES) -> KeyFilter:
@@ -40,7 +40,8 @@ def key_filter(rows: DataFrame, column: str, max_bytes: int = MAX_FILTER_BYTES)
     n_wanted = max(_FEWEST_CELLS, 1 << (rows.count() // _KEYS_PER_CELL).bit_length())
     cells = np.zeros(min(n_wanted, 1 << (max_bytes // 16).bit_length()), np.int64)
     key, one = F.col(column), F.lit(1).cast("long")
-    bits = [F.call_function("shiftleft", one, F.shiftright(key, n).bitwiseAND(63).cast("int")) for n in _BIT_SHIFTS]
+    places = [F.shiftright(key, 4 * n).bitwiseAND(15).cast("int") + 16 * n for n in _QUARTERS]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
     cell = F.shiftright(key, _CELL_SHIFT).bitwiseAND(len(cells) - 1).cast("int")
     filled = rows.groupBy(cell).agg(F.bit_or(reduce(lambda left, right: left.bitwiseOR(right), bits))).toArrow()
     cells[filled[0].to_numpy()] = filled[1].to_numpy()

@@ -139,12 +139,18 @@ class BlockScorer:
         return pa.table([block["doc_id"], n_tokens, *sums[:-1], sums[-1] / n_tokens], names)
 
     def _wanted(self, tokens: _Tokens) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each depth, the places whose n-gram the tree may know; and the keys at all of them, end to end."""
-        levels = tokens.keys(self.max_depth)
-        places = [np.arange(len(tokens.symbols))]
+        """For each depth, the places whose n-gram the tree may know; and the keys at all of them, end to end.
+
+        With an n-gram the tree holds its context and its suffix, so each depth looks only where both passed.
+        """
+        places, keys = [np.arange(len(tokens.symbols))], tokens.keys(0)
         for depth in range(1, self.max_depth + 1):
-            places.append(np.flatnonzero((tokens.history >= depth) & self.in_tree.may_hold(levels[depth])))
-        return places, np.concatenate([keys[chosen] for keys, chosen in zip(levels, places)])
+            before = np.flatnonzero((np.diff(places[-1]) == 1) & (tokens.history[places[-1][1:]] >= depth))
+            longer = _key_of(keys[-1][before], keys[-1][before + 1])
+            passed = np.flatnonzero(self.in_tree.may_hold(longer))
+            places.append(places[-1][before[passed] + 1])
+            keys.append(longer[passed])
+        return places, np.concatenate(keys)
 
 
 def answer(questions: pa.Table, tree: pa.Table) -> pa.Table:

@@ -32,8 +32,8 @@ _BYTES_PER_ROW = 8
 class SuffixTree:
     """A fitted model. ``n_tokens`` and ``n_symbols`` count all and distinct training tokens.
 
-    A row of ``nodes`` has the ``key`` and ``length`` of an n-gram and one of: the ``count`` of a single token,
-    the ``log_prob`` with which a state lists the n-gram's last token, or the ``log_backoff`` of a state.
+    A row of ``nodes`` has the ``key`` and ``length`` of an n-gram and at most one of: the ``count`` of a single
+    token, the ``log_prob`` with which a state lists the n-gram's last token, or the ``log_backoff`` of a state.
     """
 
     nodes: DataFrame
@@ -76,7 +76,7 @@ def fit_suffix_tree(
             listed = (F.col("count") - discount) / F.col("total")
             outcome = F.coalesce(listed, "predicted").alias("prob"), listed.isNotNull().alias("is_listed")
             shorter = work.save(grams.join(states, "context", "left").select("key", "count", *outcome))
-            log_probs = shorter.where("is_listed").select("key", F.log10("prob").cast("float").alias("log_prob"))
+            log_probs = shorter.select("key", F.when(F.col("is_listed"), F.log10("prob")).cast("float").alias("log_prob"))
             backoffs = states.select(F.col("context").alias("key"), "log_backoff")
             nodes += [log_probs.withColumn("length", F.lit(depth + 1)), backoffs.withColumn("length", F.lit(depth))]
 
