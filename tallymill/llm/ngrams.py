@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +22,13 @@ from tallymill.llm.words import BETWEEN_SPACES, Words
 PACKED_COUNTS = "shard long, contexts binary, suffixes binary, counts binary"
 COUNTS = "key long, context long, suffix long, count long"
 QUESTIONS = "shard long, keys binary, block long"
-ANSWERS = "block long, shard long, count binary, log_prob binary, log_backoff binary"
+ANSWERS = "block long, shard long, n_keys long, facts binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
 
 _END = np.uint64(1)
 # What the tree says about an n-gram, with the type and the value that stand for nothing.
 _FACTS = {"count": np.int64(0), "log_prob": np.float32("nan"), "log_backoff": np.float32("nan")}
+_RECORD = np.dtype([(name, nothing.dtype) for name, nothing in _FACTS.items()])
 
 
 class _Tokens:
@@ -116,8 +118,8 @@ class BlockScorer:
         tokens = _Tokens(block["text"])
         places, keys = self._wanted(tokens)
         entries = np.split(np.unique(keys, return_inverse=True)[1], np.cumsum([len(part) for part in places]))
-        answers = answers.sort_by("shard")
-        facts = {name: from_binary(answers[name], nothing.dtype)[0] for name, nothing in _FACTS.items()}
+        told = answers.sort_by("shard").to_pylist()
+        facts = np.concatenate([_unpacked(row["facts"], row["n_keys"]) for row in told])
 
         def known(name: str, depth: int) -> np.ndarray:
             values = np.full(len(tokens.symbols), _FACTS[name])
@@ -159,12 +161,23 @@ def answer(questions: pa.Table, tree: pa.Table) -> pa.Table:
     keys, entry = np.unique(tree["key"].to_numpy().view(np.uint64), return_inverse=True)
     found = np.searchsorted(keys, asked)
     found[np.append(keys, np.uint64(0))[found] != asked] = len(keys)
-    answers = questions.select(["block", "shard"])
+    facts = np.empty(len(keys) + 1, _RECORD)
     for name, nothing in _FACTS.items():
-        values = np.full(len(keys) + 1, nothing)
-        values[entry[tree[name].is_valid().to_numpy()]] = tree[name].drop_null().to_numpy()
-        answers = answers.append_column(name, to_binary(values[found], bounds))
-    return answers
+        facts[name] = nothing
+        facts[name][entry[tree[name].is_valid().to_numpy()]] = tree[name].drop_null().to_numpy()
+    packed = pa.array([_packed(facts.take(found[start:end])) for start, end in pairwise(bounds)], pa.binary())
+    addressed = questions.select(["block", "shard"])
+    return addressed.append_column("n_keys", pa.array(np.diff(bounds))).append_column("facts", packed)
+
+
+def _packed(facts: np.ndarray) -> bytes:
+    """Most facts are missing or small, so records shrink well once their first bytes lie together, and so on."""
+    return pa.compress(facts.view(np.uint8).reshape(-1, _RECORD.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, n_keys: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, n_keys * _RECORD.itemsize, "zstd"), np.uint8)
+    return planes.reshape(_RECORD.itemsize, n_keys).T.ravel().view(_RECORD)
 
 
 def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:

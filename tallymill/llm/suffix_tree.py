@@ -76,7 +76,8 @@ def fit_suffix_tree(
             listed = (F.col("count") - discount) / F.col("total")
             outcome = F.coalesce(listed, "predicted").alias("prob"), listed.isNotNull().alias("is_listed")
             shorter = work.save(grams.join(states, "context", "left").select("key", "count", *outcome))
-            log_probs = shorter.select("key", F.when(F.col("is_listed"), F.log10("prob")).cast("float").alias("log_prob"))
+            log_prob = F.when(F.col("is_listed"), F.log10("prob")).cast("float")
+            log_probs = shorter.select("key", log_prob.alias("log_prob"))
             backoffs = states.select(F.col("context").alias("key"), "log_backoff")
             nodes += [log_probs.withColumn("length", F.lit(depth + 1)), backoffs.withColumn("length", F.lit(depth))]
 
@@ -109,7 +110,8 @@ def score_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_
     shards = tree.nodes.drop("length").withColumn("shard", shard).groupBy("shard")
     questions = blocks().applyInArrow(lambda block: scorer.ask(block), ngrams.QUESTIONS)
     answers = questions.groupBy("shard").cogroup(shards).applyInArrow(ngrams.answer, ngrams.ANSWERS)
-    return blocks().cogroup(answers.groupBy("block")).applyInArrow(lambda own, told: scorer.score(own, told), ngrams.SCORES)
+    answered = blocks().cogroup(answers.groupBy("block"))
+    return answered.applyInArrow(lambda block, told: scorer.score(block, told), ngrams.SCORES)
 
 
 def _count(texts: DataFrame, counter: ngrams.GramCounter) -> DataFrame:
