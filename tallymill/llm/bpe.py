@@ -22,7 +22,9 @@ from tallymill.functions.arrays import GOLDEN_RATIO, bounds_of, from_binary, fro
 from tallymill.llm.frames import annotate, text_of
 from tallymill.llm.pieces import PieceCutter
 
-_NONE = np.iinfo(np.int32).max
+# Three ids fit one 64-bit table entry, and an id with a column number fits 32 bits.
+_ID_BITS, _COLUMN_BITS = 21, 10
+_NONE = (1 << _ID_BITS) - 1
 _BUCKET_WIDTHS = (1, 4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 512)
 _CELLS_PER_MATRIX = 1 << 17
 
@@ -55,6 +57,8 @@ class ByteBpe:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes")
         self.n_ids = max(ranks.values()) + 1
+        if self.n_ids > _NONE:
+            raise ValueError(f"A vocabulary may have at most {_NONE} ids")
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_id.get(rank) for rank in range(self.n_ids + 1)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -95,11 +99,9 @@ class ByteBpe:
             bucket = np.flatnonzero((lengths > narrower) & (lengths <= width))
             for first in range(0, len(bucket), n_rows := _CELLS_PER_MATRIX // width):
                 rows = bucket[first : first + n_rows]
-                matrix = byte_ids.take(starts[rows, None] + np.arange(width), mode="clip")
-                matrix[np.arange(width) >= lengths[rows, None]] = _NONE
-                merged = self._merge_rows(matrix)
-                row, column = np.nonzero(merged != _NONE)
-                ids[starts[rows[row]] + column] = merged[row, column]
+                places = starts[rows] + np.arange(width)[:, None]
+                used = places < bounds[rows + 1]
+                ids[places[used]] = self._merge_rows(np.where(used, byte_ids.take(places, mode="clip"), _NONE))[used]
         for piece in np.flatnonzero(lengths > _BUCKET_WIDTHS[-1]):
             merged = self._merge_long_piece(byte_ids[bounds[piece] : bounds[piece + 1]])
             ids[starts[piece] : starts[piece] + len(merged)] = merged
@@ -107,29 +109,32 @@ class ByteBpe:
         filled = ids != _NONE
         return to_lists(ids[filled], bounds_of(filled)[bounds])
 
-    def _merge_rows(self, matrix: np.ndarray) -> np.ndarray:
-        """Merge every padded row to the end. Each step narrows the matrix by a column and drops finished rows."""
-        merged = np.full_like(matrix, _NONE)
-        origin = np.arange(len(matrix))
+    def _merge_rows(self, columns: np.ndarray) -> np.ndarray:
+        """Merge every padded row to the end. Each step narrows the matrix by a column and drops finished rows.
+
+        The matrix is held by ``columns``, since NumPy is quick along its long side and slow along the short one.
+        """
+        merged, origin = np.full_like(columns, _NONE), np.arange(columns.shape[1])
         # A padding column on each side gives every merge two neighbours.
-        ranks = np.pad(self._pairs.ranks(matrix[:, :-1], matrix[:, 1:]), ((0, 0), (1, 1)), constant_values=_NONE)
-        ids = np.pad(matrix, ((0, 0), (1, 1)), constant_values=_NONE)
+        ranks = np.pad(self._pairs.ranks(columns[:-1], columns[1:]), ((1, 1), (0, 0)), constant_values=_NONE)
+        ids = np.pad(columns, ((1, 1), (0, 0)), constant_values=_NONE)
         while True:
-            place = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(ids)), place]
-            if (finished := best == _NONE).any():
-                merged[origin[finished], : ids.shape[1] - 2] = ids[finished, 1:-1]
+            numbers = np.arange(len(ranks), dtype=np.int32)[:, None]
+            lowest = (ranks << _COLUMN_BITS | numbers).min(axis=0)
+            if (finished := lowest >> _COLUMN_BITS == _NONE).any():
+                merged[: len(ids) - 2, origin[finished]] = ids[1:-1].compress(finished, axis=1)
                 if finished.all():
                     return merged
-                going = np.flatnonzero(~finished)
-                origin, ids, ranks, place, best = (part.take(going, 0) for part in (origin, ids, ranks, place, best))
-            row = np.arange(len(ids))
-            before = np.arange(ranks.shape[1]) < place[:, None]
-            ids = np.where(before, ids[:, :-1], ids[:, 1:])
-            ranks = np.where(before[:, :-1], ranks[:, :-1], ranks[:, 1:])
-            ids[row, place] = best
-            ranks[row, place - 1] = self._pairs.ranks(ids[row, place - 1], best)
-            ranks[row, place] = self._pairs.ranks(best, ids[row, place + 1])
+                origin, ids, ranks, lowest = (part.compress(~finished, -1) for part in (origin, ids, ranks, lowest))
+            best, place = lowest >> _COLUMN_BITS, lowest & (1 << _COLUMN_BITS) - 1
+            moves_up = numbers >= place
+            ids, ranks = ids[:-1] + moves_up * np.diff(ids, axis=0), ranks[:-1] + moves_up[:-1] * np.diff(ranks, axis=0)
+
+            n_rows = len(origin)
+            cell = place * n_rows + np.arange(n_rows)
+            ids.put(cell, best)
+            ranks.put(cell - n_rows, self._pairs.ranks(ids.take(cell - n_rows), best))
+            ranks.put(cell, self._pairs.ranks(best, ids.take(cell + n_rows)))
 
     def _merge_long_piece(self, byte_ids: np.ndarray) -> list[int]:
         """The same merges, taken from a heap: a matrix would cost the square of the piece's length."""
@@ -151,42 +156,44 @@ class ByteBpe:
 
 
 class _PairTable:
-    """A hash table with linear probing from two token ids to the id of the token that they spell together."""
+    """A hash table with linear probing from two token ids to the id of the token that they spell together.
+
+    An entry holds all three ids. A free slot is -1, whose last bits read as no token.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]):
         merges = [
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            (ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]) << _ID_BITS | rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        keys, values = np.array(merges, np.int64).reshape(-1, 2).T.copy()
-        self._bits = (4 * len(keys) + 1).bit_length()
-        order = np.argsort(self._home(keys))
-        # In the order of their home slots, each key takes its home or the slot after its predecessor.
-        slots = np.maximum.accumulate(self._home(keys)[order] - np.arange(len(keys))) + np.arange(len(keys))
-        n_slots = max(1 << self._bits, slots.max(initial=0) + 2)
-        self._keys, self._values = np.full(n_slots, -1, np.int64), np.full(n_slots, _NONE, np.int32)
-        self._keys[slots], self._values[slots] = keys[order], values[order]
+        entries, steps = np.array(merges, np.int64), np.arange(len(merges))
+        self._bits = (4 * len(entries) + 1).bit_length()
+        entries = entries[np.argsort(self._home(entries >> _ID_BITS))]
+        # In the order of their home slots, each entry takes its home or the slot after its predecessor.
+        slots = np.maximum.accumulate(self._home(entries >> _ID_BITS) - steps) + steps
+        self._entries = np.full(max(1 << self._bits, slots.max(initial=0) + 2), -1, np.int64)
+        self._entries[slots] = entries
         self._dict: dict[tuple[int, int], int] | None = None
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair, or the greatest integer where it spells no token."""
-        keys = (left.astype(np.int64) << 32 | right).ravel()
+        """The rank of each pair, or one beyond all ranks where it spells no token."""
+        keys = (left.astype(np.int64) << _ID_BITS | right).ravel()
         slots = self._home(keys)
-        held = self._keys[slots]
-        probing = np.flatnonzero((held != keys) & (held >= 0))
+        found = self._entries.take(slots)
+        probing = np.flatnonzero((found >> _ID_BITS != keys) & (found >= 0))
         while len(probing):
             slots[probing] += 1
-            held = self._keys[slots[probing]]
-            probing = probing[(held != keys[probing]) & (held >= 0)]
-        return self._values[slots].reshape(left.shape)
+            found[probing] = held = self._entries.take(slots[probing])
+            probing = probing[(held >> _ID_BITS != keys[probing]) & (held >= 0)]
+        return (found.astype(np.int32) & _NONE).reshape(left.shape)
 
     def as_dict(self) -> dict[tuple[int, int], int]:
         """The same table for looking up one pair at a time."""
         if self._dict is None:
-            keys, values = self._keys[self._keys >= 0].tolist(), self._values[self._keys >= 0].tolist()
-            self._dict = {divmod(key, 1 << 32): value for key, value in zip(keys, values)}
+            entries = self._entries[self._entries >= 0].tolist()
+            self._dict = {divmod(entry >> _ID_BITS, 1 << _ID_BITS): entry & _NONE for entry in entries}
         return self._dict
 
     def _home(self, keys: np.ndarray) -> np.ndarray:
