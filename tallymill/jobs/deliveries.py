@@ -10,7 +10,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Sequence
 from functools import cache
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +17,7 @@ from tallymill.errors import BadInput, OutputExists
 from tallymill.functions.columns import Names
 from tallymill.jobs.result import JobResult
 from tallymill.sources.positions import content_digests
-from tallymill.sources.storage import Entry, literal_path
+from tallymill.sources.storage import Entry, literal_path, refuse_shared_names
 from tallymill.sources.stored import Change, StoredTable
 from tallymill.sources.text import scan_lines
 
@@ -48,9 +47,7 @@ def apply_delivery(
     stored = StoredTable(spark, table)
     with stored.changing(strict) as change:
         delivered = stored.storage.input_files(paths)
-        for file, following in pairwise(delivered):
-            if file.name == following.name:
-                raise BadInput(f"{file.path} and {following.path} have one name; give each file its own")
+        refuse_shared_names(delivered)
         digests = content_digests(spark, delivered)
         new = _new_files(stored, change.version, dataset, delivered, digests)
         if new or change.stored is None:

@@ -13,9 +13,15 @@ from tallymill.operators.aggregates import count_by_key, sum_by_key
 from tallymill.sources.formats import DEPARTMENTS, EMPLOYEES, MOVIES, RATINGS, REJECT, WORD_COUNTS, RecordFormat
 from tallymill.sources.publish import publish_table
 from tallymill.sources.sinks import sink_key_value
-from tallymill.sources.storage import literal_path
+from tallymill.sources.storage import Storage, literal_path, refuse_shared_names
 from tallymill.sources.stored import StoredTable
-from tallymill.sources.text import file_manifest, folder_inventory, scan_lines, scan_lines_with_offsets
+from tallymill.sources.text import (
+    file_manifest,
+    folder_inventory,
+    scan_lines,
+    scan_lines_with_offsets,
+    scan_numbered_lines,
+)
 
 _FORMATS = {layout.name: layout for layout in (WORD_COUNTS, EMPLOYEES, DEPARTMENTS, MOVIES, RATINGS)}
 
@@ -37,8 +43,8 @@ def check_files(
 
 def tabulate_lines(spark: SparkSession, source: Names, output: str) -> JobResult:
     """Write raw files as a Parquet table of numbered lines, which is the form in which reports read them."""
-    lines = scan_lines_with_offsets(spark, source).withColumnRenamed("line_pos", "line_no")
-    return JobResult(publish_table(lines.drop("byte_offset"), output))
+    refuse_shared_names(Storage(spark).input_files(source))
+    return JobResult(publish_table(scan_numbered_lines(spark, source).withColumnRenamed("line_pos", "line_no"), output))
 
 
 def ingest_files(spark: SparkSession, source: Names, table: str) -> JobResult:

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.sinks import sink_key_value
 from tallymill.sources.tables import read_table
-from tallymill.sources.text import scan_lines, scan_lines_with_offsets
+from tallymill.sources.text import scan_lines, scan_numbered_lines
 
 
 def export_catalog_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the catalog as one file ordered by movie id, and return that file's numbered lines."""
     movies, output = read_table(spark, data_dir, "movies"), output or scratch_path(spark, "catalog-lines")
     sink_key_value(movies, output, movies.columns, single_file=True, order_by=["movie_id"])
-    return scan_lines_with_offsets(spark, output).select(F.col("line_pos").alias("pos"), "line")
+    return scan_numbered_lines(spark, output).select(F.col("line_pos").alias("pos"), "line")
 
 
 def export_tag_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

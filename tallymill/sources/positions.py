@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.arrays import equal_runs, owners
-from tallymill.functions.columns import Names
+from tallymill.functions.columns import Names, as_list
 from tallymill.sources.scratch import scratch_path
 from tallymill.sources.storage import Entry, Storage, literal_path
 
@@ -37,6 +37,16 @@ class _Form:
 
 
 def numbered_lines(spark: SparkSession, paths: Names) -> DataFrame:
+    """``located_lines`` without ``byte_offset``, which is quicker: row ids already count the lines of a split."""
+    columns = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id(), "value"
+    scanned = spark.read.text(as_list(paths), recursiveFileLookup=True).select(*columns)
+    lines = _saved(scanned.toDF("uri", "split", "row", "line"))
+    up_to_last = F.sum(F.count("*")).over(Window.partitionBy("uri").orderBy("split"))
+    shifts = lines.groupBy("uri", "split").agg((up_to_last - F.max("row")).alias("shift"))
+    return _with_splits(lines, shifts).select("uri", (F.col("row") + F.col("shift")).alias("line_pos"), "line")
+
+
+def located_lines(spark: SparkSession, paths: Names) -> DataFrame:
     """(``uri``, ``line_pos``, ``byte_offset``, ``line``) for every line of plain and compressed files.
 
     Lines end in LF, CR LF or CR and count from 1. The offset is 0 for a first line, and else the uncompressed
@@ -49,9 +59,7 @@ def numbered_lines(spark: SparkSession, paths: Names) -> DataFrame:
         for path, form in zip(files, pool.map(partial(_form_of, storage), files)):
             by_form[form].append(literal_path(path))
     scans = [_scan(spark, form, chosen) for form, chosen in (by_form or {_Form(): []}).items()]
-    lines, folder = reduce(lambda some, more: some.union(more), scans), scratch_path(spark, "lines")
-    lines.write.parquet(folder)
-    lines = spark.read.schema(lines.schema).parquet(folder)
+    lines = _saved(reduce(lambda some, more: some.union(more), scans))
 
     in_file = Window.partitionBy("uri").orderBy("split")
     splits = lines.groupBy("uri", "split").agg(F.max("number").alias("n_lines"), F.max("end").alias("n_bytes"))
@@ -64,9 +72,8 @@ def numbered_lines(spark: SparkSession, paths: Names) -> DataFrame:
     )
     line_pos = F.col("lines_before") + F.col("number")
     offset = F.when(line_pos > 1, F.col("bytes_before") + F.col("start")).otherwise(0)
-    # There is one row per split, and Spark holds the list of all splits in one place to plan a scan anyway.
     return (
-        lines.join(F.broadcast(splits), ["uri", "split"])
+        _with_splits(lines, splits)
         .where(~F.col("void_if_last") | (line_pos < F.col("n_in_file")) | (offset + 1 == F.col("file_size")))
         .select("uri", line_pos.alias("line_pos"), offset.alias("byte_offset"), "line")
     )
@@ -88,6 +95,17 @@ def content_digests(spark: SparkSession, files: Sequence[Entry]) -> dict[str, st
     return {file.path: f"{file.size}-{by_path.get(file.path, 0):016x}" for file in files}
 
 
+def _saved(lines: DataFrame) -> DataFrame:
+    folder = scratch_path(lines.sparkSession, "lines")
+    lines.write.parquet(folder)
+    return lines.sparkSession.read.schema(lines.schema).parquet(folder)
+
+
+def _with_splits(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """There is one row per split, and Spark holds the list of all splits in one place to plan a scan anyway."""
+    return lines.join(F.broadcast(splits), ["uri", "split"])
+
+
 def _form_of(storage: Storage, path: str) -> _Form:
     """Spark's reader hides both, so they are taken from the file's first bytes."""
     head = storage.head(path, _FIRST_LOOK_BYTES)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -17,6 +19,11 @@ from tallymill.functions.columns import Names, as_list
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# How Hadoop describes a file or folder.
+_DESCRIPTION = re.compile(
+    r"\w*\{path=([\w+.-]+:/.*); isDirectory=(?:true|false; length=(\d+);[^/]*); modification_time=(\d+);", re.DOTALL
+)
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -76,7 +83,7 @@ class Storage:
             matches = self._system(path).globStatus(self._path(path))
             if not matches:
                 raise BadInput(f"Nothing to read at {path}")
-            for match in map(_entry, matches):
+            for match in self._entries(matches):
                 files.update(self.walk(match.path) if match.is_folder else [match])
         return _visible(entry for entry in files if not entry.is_folder)
 
@@ -137,7 +144,16 @@ class Storage:
         return getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
 
     def _listing(self, folder: str) -> list[Entry]:
-        return [_entry(status) for status in self._system(folder).listStatus(self._path(folder))]
+        return self._entries(self._system(folder).listStatus(self._path(folder)))
+
+    def _entries(self, statuses) -> list[Entry]:
+        """One call fetches all descriptions. Only an entry that is described in another way is asked field by field."""
+        descriptions = filter(None, self._as_sequence(statuses).mkString("\0").split("\0"))
+        return [_described(text) or _entry(statuses[place]) for place, text in enumerate(descriptions)]
+
+    @cached_property
+    def _as_sequence(self):
+        return getattr(self.spark._jvm, "scala.Predef").genericWrapArray
 
     def _system(self, path: str):
         scheme_and_host = urlsplit(path)[:2]
@@ -174,6 +190,20 @@ def literal_path(path: str) -> str:
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
 
 
+def refuse_shared_names(files: list[Entry]) -> None:
+    """Fail if two of the ``input_files`` have one name, for jobs that know a file by its name alone."""
+    for file, following in pairwise(files):
+        if file.name == following.name:
+            raise BadInput(f"{file.path} and {following.path} have one name; give each file its own")
+
+
+def _described(text: str) -> Entry | None:
+    if not (match := _DESCRIPTION.match(text)):
+        return None
+    path, size, modified_at = match.groups()
+    return Entry(path.rpartition("/")[2], path, int(size or 0), int(modified_at), is_folder=size is None)
+
+
 def _entry(status) -> Entry:
     path = status.getPath().toString()
     name = path.rpartition("/")[2]

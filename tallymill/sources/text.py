@@ -14,7 +14,7 @@ from tallymill.functions.columns import ColumnOrName, Names, as_column, as_list
 from tallymill.functions.fields import split_key_value
 from tallymill.functions.numbers import or_zero
 from tallymill.sources.formats import RecordFormat
-from tallymill.sources.positions import numbered_lines
+from tallymill.sources.positions import located_lines, numbered_lines
 from tallymill.sources.storage import Entry, Storage, literal_path
 
 _LISTING = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64()})
@@ -24,7 +24,7 @@ def scan_lines(spark: SparkSession, paths: Names, with_position: bool = False, r
     """One row per line, blank ones included: ``file_name`` and ``line``. With a ``root``, names are paths below it.
 
     ``with_position`` adds a ``position`` that orders lines by file name, folder and place in the file. It
-    costs no shuffle, but is good only for comparing; see ``scan_lines_with_offsets`` for real line numbers.
+    costs no shuffle, but is good only for comparing; see ``scan_numbered_lines`` for real line numbers.
     """
     lines = spark.read.text(as_list(paths), recursiveFileLookup=True)
     columns = [path_below(spark, root, "_metadata.file_path").alias("file_name") if root else scanned_file_name()]
@@ -50,13 +50,19 @@ def scan_delimited(spark: SparkSession, paths: Names, record_format: RecordForma
     return record_format.records(scan_lines(spark, paths), strict).select(*record_format.columns)
 
 
+def scan_numbered_lines(spark: SparkSession, paths: Names) -> DataFrame:
+    """``scan_lines`` with each line's number in its file, ``line_pos``, from 1. No line is shuffled."""
+    file_name = _decoded(F.substring_index("uri", "/", -1)).alias("file_name")
+    return numbered_lines(spark, paths).select(file_name, "line_pos", "line")
+
+
 def scan_lines_with_offsets(spark: SparkSession, paths: Names, root: str | None = None) -> DataFrame:
     """``scan_lines`` with each line's number in its file (``line_pos``, from 1) and its ``byte_offset``.
 
-    A file of any size is numbered by many tasks, and no line is shuffled; see ``positions.numbered_lines``.
+    A file of any size is numbered by many tasks, and no line is shuffled; see ``positions.located_lines``.
     """
     name = path_below(spark, root, "uri") if root else _decoded(F.substring_index("uri", "/", -1))
-    return numbered_lines(spark, paths).select(name.alias("file_name"), "line_pos", "byte_offset", "line")
+    return located_lines(spark, paths).select(name.alias("file_name"), "line_pos", "byte_offset", "line")
 
 
 def file_manifest(spark: SparkSession, folders: Names) -> DataFrame:

@@ -28,6 +28,7 @@ from tallymill.sources.text import (
     scan_key_value,
     scan_lines,
     scan_lines_with_offsets,
+    scan_numbered_lines,
 )
 from tests.compare import assert_same_rows, rows_of
 from tests.fixtures import settings
@@ -65,6 +66,7 @@ def test_offsets_do_not_depend_on_how_files_are_split(spark, tmp_path, splitting
     ]
     with settings(spark, splitting):
         assert_same_rows(scan_lines_with_offsets(spark, write_files(tmp_path, FILES)), expected)
+        assert_same_rows(scan_numbered_lines(spark, str(tmp_path)), [(*row[:2], row[3]) for row in expected])
 
 
 def test_offsets_count_carriage_returns_and_a_last_line_without_an_end(spark, tmp_path):
@@ -164,6 +166,14 @@ def test_manifest_lists_visible_files(spark, tmp_path):
     assert_same_rows(file_manifest(spark, folders), [("my set", "x", 4, 2), ("b", "x", 1, 1), ("b", "empty", 0, 0)])
 
 
+def test_a_listing_takes_no_call_per_file(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("tallymill.sources.storage._entry")
+    odd_name = "a; isDirectory=true; modification_time=1; b"
+    entries = Storage(spark).children(write_files(tmp_path, {odd_name: ["xy"], "sub/c": []}))
+    assert [(entry.name, entry.size, entry.is_folder) for entry in entries] == [(odd_name, 3, False), ("sub", 0, True)]
+    assert entries[0].modified_at == (tmp_path / odd_name).stat().st_mtime_ns // 10**6
+
+
 def test_input_files_follow_folders_globs_and_escaped_names(spark, tmp_path):
     folder, storage = write_files(tmp_path, FILES | {"_SUCCESS": []}), Storage(spark)
     files = storage.input_files([folder, f"{folder}/a*"])
