@@ -21,7 +21,7 @@ from tallymill.llm.words import BETWEEN_SPACES, Words
 
 PACKED_COUNTS = "shard long, contexts binary, suffixes binary, counts binary"
 COUNTS = "key long, context long, suffix long, count long"
-QUESTIONS = "shard long, keys binary, block long"
+QUESTIONS = "block long, shard long, n_keys long, gaps binary"
 ANSWERS = "block long, shard long, n_keys long, facts binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
 
@@ -73,8 +73,10 @@ class GramCounter:
                 order = np.argsort(keys)
                 runs = equal_runs(keys[order])
                 one = order[runs[:-1]]
-                counts = np.diff(runs).astype(np.uint32)
-                yield _by_shard(keys[one], self.n_shards, contexts=contexts[one], suffixes=suffixes[one], counts=counts)
+                parts = {"contexts": contexts[one], "suffixes": suffixes[one], "counts": np.uint32(np.diff(runs))}
+                shards, bounds = _shard_runs(keys[one], self.n_shards)
+                packed = {name: to_binary(values, bounds) for name, values in parts.items()}
+                yield pa.record_batch({"shard": shards, **packed})
 
     def add_up(self, shard: pa.Table) -> pa.Table:
         """``COUNTS`` for the n-grams of one shard that reach ``min_count``."""
@@ -107,19 +109,20 @@ class BlockScorer:
     root_total: float
 
     def ask(self, block: pa.Table) -> pa.Table:
-        """``QUESTIONS`` for one block."""
+        """``QUESTIONS`` for one block. Sorted keys travel as the gaps between them, which are shorter."""
         keys = np.sort(self._wanted(_Tokens(block["text"]))[1])
         keys = keys[equal_runs(keys)[:-1]]
-        questions = _by_shard(keys, self.n_shards, keys=keys)
-        return pa.table(questions).append_column("block", pa.repeat(block["block"][0], questions.num_rows))
+        shards, bounds = _shard_runs(keys, self.n_shards)
+        gaps = [_packed(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in pairwise(bounds)]
+        asker = pa.repeat(block["block"][0], len(shards))
+        return pa.table({"block": asker, "shard": shards, "n_keys": np.diff(bounds), "gaps": gaps})
 
     def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         """``SCORES`` for one block. By shard, the answers follow its sorted keys, however its rows are ordered."""
         tokens = _Tokens(block["text"])
         places, keys = self._wanted(tokens)
         entries = np.split(np.unique(keys, return_inverse=True)[1], np.cumsum([len(part) for part in places]))
-        told = answers.sort_by("shard").to_pylist()
-        facts = np.concatenate([_unpacked(row["facts"], row["n_keys"]) for row in told])
+        facts = _unpacked(answers.sort_by("shard"), "facts", _RECORD)
 
         def known(name: str, depth: int) -> np.ndarray:
             values = np.full(len(tokens.symbols), _FACTS[name])
@@ -157,7 +160,9 @@ class BlockScorer:
 
 def answer(questions: pa.Table, tree: pa.Table) -> pa.Table:
     """``ANSWERS`` to all blocks' questions about one shard of the tree."""
-    asked, bounds = from_binary(questions["keys"], np.uint64)
+    asked, bounds = _unpacked(questions, "gaps", np.dtype(np.uint64)), bounds_of(questions["n_keys"].to_numpy())
+    for start, end in pairwise(bounds):
+        np.cumsum(asked[start:end], out=asked[start:end])
     keys, entry = np.unique(tree["key"].to_numpy().view(np.uint64), return_inverse=True)
     found = np.searchsorted(keys, asked)
     found[np.append(keys, np.uint64(0))[found] != asked] = len(keys)
@@ -166,18 +171,21 @@ def answer(questions: pa.Table, tree: pa.Table) -> pa.Table:
         facts[name] = nothing
         facts[name][entry[tree[name].is_valid().to_numpy()]] = tree[name].drop_null().to_numpy()
     packed = pa.array([_packed(facts.take(found[start:end])) for start, end in pairwise(bounds)], pa.binary())
-    addressed = questions.select(["block", "shard"])
-    return addressed.append_column("n_keys", pa.array(np.diff(bounds))).append_column("facts", packed)
+    return questions.select(["block", "shard", "n_keys"]).append_column("facts", packed)
 
 
-def _packed(facts: np.ndarray) -> bytes:
-    """Most facts are missing or small, so records shrink well once their first bytes lie together, and so on."""
-    return pa.compress(facts.view(np.uint8).reshape(-1, _RECORD.itemsize).T.tobytes(), "zstd", asbytes=True)
+def _packed(values: np.ndarray) -> bytes:
+    """Small or missing values shrink well once all their first bytes lie together, then the second, and so on."""
+    return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(packed: bytes, n_keys: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(packed, n_keys * _RECORD.itemsize, "zstd"), np.uint8)
-    return planes.reshape(_RECORD.itemsize, n_keys).T.ravel().view(_RECORD)
+def _unpacked(rows: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
+    """The ``n_keys`` packed values of each row, end to end."""
+    parts = [np.zeros(0, np.uint8)]
+    for packed, n_keys in zip(rows[column].to_pylist(), rows["n_keys"].to_pylist()):
+        planes = np.frombuffer(pa.decompress(packed, n_keys * dtype.itemsize, "zstd"), np.uint8)
+        parts.append(planes.reshape(dtype.itemsize, n_keys).T.ravel())
+    return np.concatenate(parts).view(dtype)
 
 
 def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -185,8 +193,8 @@ def _key_of(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mix(contexts * GOLDEN_RATIO + suffixes)
 
 
-def _by_shard(sorted_keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+def _shard_runs(sorted_keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that hold any of the keys, and the bounds of each one's keys."""
     shards = (sorted_keys >> np.uint64(32)).view(np.int64) * n_shards >> 32
     bounds = equal_runs(shards)
-    packed = {name: to_binary(values, bounds) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[bounds[:-1]], **packed})
+    return shards[bounds[:-1]], bounds
