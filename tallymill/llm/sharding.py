@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallymill.llm.frames import Workspace, saved
-from tallymill.session import shuffle_partitions
+from tallymill.operators.skew import repeat_rows
+from tallymill.session import min_hot_rows, shuffle_partitions
 
 # A position along a cut holds the coordinate in its upper bits and a hash that breaks ties in the lower ones.
 _COORDINATE_BITS, _TIE_BITS = 20, 42
@@ -60,11 +61,12 @@ def assign_shards(
     There are ``n_shards`` or, by default, enough for ``target_bytes`` each. Numeric ``dimensions`` are measured
     on a logarithmic scale and all others are categories. A value that many rows have is divided like any range.
     Rows equal in ``group_col`` stay together unless they weigh more than ``max_group_share`` of a shard. The
-    result does not depend on how the input is partitioned. ``rows`` are read twice.
+    result does not depend on how the input is partitioned. ``rows`` are read more than once.
 
-    A null size or number counts as 0, and a null category, group or id is one more value. Repeated rows get
-    consecutive slots. A row is never cut, so a huge one or too few rows leave other shards small or empty.
-    Columns named ``shard`` or ``slot`` are replaced, and an empty table stays empty.
+    A null size or number counts as 0, and a null category, group or id is one more value. Repeated rows each get
+    a slot, and are divided like any group if they weigh too much. A row is never cut, so a huge one or too few
+    rows leave other shards small or empty. Columns named ``shard`` or ``slot`` are replaced, and an empty table
+    stays empty.
     """
     spark = rows.sparkSession
     described = rows.select(
@@ -78,7 +80,11 @@ def assign_shards(
         points = work.save(described.drop("row"))
         total = points.agg(F.sum("size")).first()[0] or 0
         n_shards = n_shards or max(1, math.ceil(total / target_bytes))
-        groups = saved(_groups(points, len(dimensions), max_group_share * total / n_shards), "shard-groups")
+        max_bytes = max_group_share * total / n_shards
+        if not (crowded := saved(_much_repeated(points, max_bytes), "shard-repeats")).isEmpty():
+            described = _tell_apart(described, crowded)
+            points = work.save(described.drop("row"))
+        groups = saved(_groups(points, len(dimensions), max_bytes), "shard-groups")
         points, placed = work.save(_at_root(points, groups)), _at_root(described, groups)
 
         shards_under, scale = {0: n_shards}, None
@@ -109,6 +115,22 @@ def _coordinate(rows: DataFrame, name: str) -> Column:
     return F.when(F.abs(number) < math.inf, F.signum(number) * F.log1p(F.abs(number))).otherwise(0.0)
 
 
+def _much_repeated(points: DataFrame, max_bytes: float) -> DataFrame:
+    """The ``own`` hashes that rows share which are too heavy for one shard or too many for one task."""
+    n_rows = F.col("n_rows")
+    totals = points.groupBy("own").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
+    too_much = (F.col("size") > max_bytes) | (n_rows >= min_hot_rows(points.sparkSession))
+    return totals.where((n_rows > 1) & too_much).select("own")
+
+
+def _tell_apart(described: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Give each row with a ``crowded`` hash its own. Exact copies are counted, and made again with a number each."""
+    counted = described.join(crowded, "own", "left_semi").groupBy(*described.columns).count()
+    own = F.xxhash64("own", F.col("row").cast("string"), "copy")
+    numbered = repeat_rows(counted, F.col("count"), "copy").withColumn("own", own).drop("count", "copy")
+    return described.join(crowded, "own", "left_anti").unionByName(numbered)
+
+
 def _groups(points: DataFrame, n_dimensions: int, max_bytes: float) -> DataFrame:
     """The groups of several rows, with the one point at which a group lies unless it ``is_heavy``."""
     corner = F.array(*[F.min(F.col("point")[n]) for n in range(n_dimensions)]).alias("corner")

@@ -44,6 +44,16 @@ def test_a_hot_source_and_a_hot_group_are_divided_and_small_groups_are_not(spark
     assert_same_rows(again, map(tuple, sharded))
 
 
+def test_one_row_repeated_for_a_third_of_the_table_is_spread_evenly(spark):
+    rows = [(n, 100, "web", n % 5.0, f"t{n}") for n in range(400)] + [(None, 100, "web", 1.0, "copied")] * 200
+    table = spark.createDataFrame(rows, ROWS).selectExpr("*", "map('a', 1) AS count")
+    sharded = assign_shards(table, "size", ["source", "year"], "digest", n_shards=4).drop("count").collect()
+
+    assert_same_rows([tuple(row)[:-2] for row in sharded], rows)
+    assert_gapless(sharded)
+    assert Counter(row.shard for row in sharded) == dict.fromkeys(range(4), 150)
+
+
 def test_cuts_fall_at_weighted_medians_of_the_widest_dimension(spark):
     points = [(1, 1, 30), (1, 900, 10), (2, 950, 20), (800, 2, 15), (850, 3, 15), (900, 1000, 30)]
     table = spark.createDataFrame([(n, *point) for n, point in enumerate(points)], "doc_id long, x int, y int, w int")
