@@ -9,26 +9,39 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-
-from tallymill.functions.arrays import GOLDEN_RATIO, bounds_of, equal_runs, from_binary, mix, ranges, to_binary
+from pyspark import TaskContext
+
+from tallymill.functions.arrays import (
+    GOLDEN_RATIO,
+    bounds_of,
+    equal_runs,
+    from_binary,
+    from_matrix,
+    mix,
+    owners,
+    ranges,
+    to_binary,
+    to_matrix,
+)
 from tallymill.llm.bloom import KeyFilter
 from tallymill.llm.frames import in_portions
 from tallymill.llm.words import BETWEEN_SPACES, Words
 
 PACKED_COUNTS = "shard long, contexts binary, suffixes binary, counts binary"
 COUNTS = "key long, context long, suffix long, count long"
-QUESTIONS = "block long, shard long, n_keys long, gaps binary"
+TEXTS = "doc_id long, n_tokens long, sums binary, entries binary"
+QUESTIONS = "shard long, n_keys long, gaps binary"
 ANSWERS = "block long, shard long, n_keys long, facts binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
 
+# What the tree says about an n-gram; all zeros for one that it lacks. Only single tokens give their count.
+FACTS = np.dtype([("token_count", "<i8"), ("log_step", "<f4"), ("depth_step", "<i2")])
+
 _END = np.uint64(1)
-# What the tree says about an n-gram, with the type and the value that stand for nothing.
-_FACTS = {"count": np.int64(0), "log_prob": np.float32("nan"), "log_backoff": np.float32("nan")}
-_RECORD = np.dtype([(name, nothing.dtype) for name, nothing in _FACTS.items()])
 
 
 class _Tokens:
@@ -99,52 +112,70 @@ class GramCounter:
         return shorter[places - 1], shorter[places]
 
 
+@dataclass(frozen=True)
+class NodeCache:
+    """Some nodes of the tree, each in the slot that the lowest bits of its key name. The slots are a power of two."""
+
+    keys: np.ndarray
+    facts: np.ndarray
+
+    @classmethod
+    def of(cls, nodes: pa.Table, n_slots: int) -> NodeCache:
+        """The cache of ``nodes``, no two of which have the same slot."""
+        keys = nodes["key"].to_numpy()
+        cache = cls(np.zeros(n_slots, np.int64), np.zeros(n_slots, FACTS))
+        cache.keys[keys & n_slots - 1], cache.facts[keys & n_slots - 1] = keys, _facts_of(nodes)
+        return cache
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys the cache holds, and the facts of those."""
+        slots = keys.view(np.int64) & len(self.keys) - 1
+        is_held = self.keys.take(slots) == keys.view(np.int64)
+        return is_held, self.facts.take(slots[is_held])
+
+
 @dataclass(frozen=True)
 class BlockScorer:
-    """Scores a block of texts in two steps: it asks the shards about its n-grams, and then reads the answers."""
+    """Scores a block of texts in two steps: from the cache first, and then from the shards' answers about the rest."""
 
     max_depth: int
     n_shards: int
     in_tree: KeyFilter
-    root_total: float
-
-    def ask(self, block: pa.Table) -> pa.Table:
-        """``QUESTIONS`` for one block. Sorted keys travel as the gaps between them, which are shorter."""
-        keys = np.sort(self._wanted(_Tokens(block["text"]))[1])
-        keys = keys[equal_runs(keys)[:-1]]
-        shards, bounds = _shard_runs(keys, self.n_shards)
-        gaps = [_packed(np.diff(keys[start:end], prepend=np.uint64(0))) for start, end in pairwise(bounds)]
-        asker = pa.repeat(block["block"][0], len(shards))
-        return pa.table({"block": asker, "shard": shards, "n_keys": np.diff(bounds), "gaps": gaps})
-
-    def score(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """``SCORES`` for one block. By shard, the answers follow its sorted keys, however its rows are ordered."""
-        tokens = _Tokens(block["text"])
-        places, keys = self._wanted(tokens)
-        entries = np.split(np.unique(keys, return_inverse=True)[1], np.cumsum([len(part) for part in places]))
-        facts = _unpacked(answers.sort_by("shard"), "facts", _RECORD)
-
-        def known(name: str, depth: int) -> np.ndarray:
-            values = np.full(len(tokens.symbols), _FACTS[name])
-            values[places[depth]] = facts[name][entries[depth]]
-            return values
-
-        counts = known("count", 0)
-        base = np.log10((counts + 0.5) / self.root_total)
-        log_probs, longest = base.copy(), np.zeros(len(base), np.int64)
-        for depth in range(1, self.max_depth + 1):
-            backoff, listed = np.roll(known("log_backoff", depth - 1), 1), known("log_prob", depth)
-            state = np.flatnonzero(~np.isnan(backoff) & (tokens.history >= depth))
-            log_probs[state] = np.where(np.isnan(listed[state]), log_probs[state] + backoff[state], listed[state])
-            longest[state] = depth
+    cache: NodeCache
 
-        n_tokens = np.diff(tokens.bounds)
-        sums = [np.add.reduceat(part[1:], tokens.bounds[:-1]) for part in (np.sign(counts), base, log_probs, longest)]
-        names = ["doc_id", "n_tokens", "n_known", "base_score", "score", "mean_context"]
-        return pa.table([block["doc_id"], n_tokens, *sums[:-1], sums[-1] / n_tokens], names)
+    def begin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For batches of ``doc_id`` and ``text``, rows with a ``block`` and either ``TEXTS`` or ``QUESTIONS``.
 
-    def _wanted(self, tokens: _Tokens) -> tuple[list[np.ndarray], np.ndarray]:
-        """For each depth, the places whose n-gram the tree may know; and the keys at all of them, end to end.
+        A text's ``entries`` point into the sorted keys that its block asks about.
+        """
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for texts in in_portions(batch["text"]):
+                rows = self._begin_block(doc_ids[: len(texts)], _Tokens(texts))
+                yield from rows.add_column(0, "block", pa.repeat(block, rows.num_rows)).to_batches()
+                doc_ids, block = doc_ids[len(texts) :], block + 1
+
+    def _begin_block(self, doc_ids: pa.Array, tokens: _Tokens) -> pa.Table:
+        places, keys = self._descend(tokens)
+        owner = owners(tokens.bounds)[places - 1]
+        is_cached, facts = self.cache.look_up(keys)
+        missing, askers = keys[~is_cached], owner[~is_cached]
+        asked, entries = np.unique(missing[np.argsort(askers, kind="stable")], return_inverse=True)
+        texts = {
+            "doc_id": doc_ids,
+            "n_tokens": np.diff(tokens.bounds),
+            "sums": from_matrix(_sums(facts, owner[is_cached], len(doc_ids))),
+            "entries": to_binary(entries.astype(np.uint32), bounds_of(np.bincount(askers, minlength=len(doc_ids)))),
+        }
+        # Sorted keys travel as the gaps between them, which are shorter.
+        shards, bounds = _shard_runs(asked, self.n_shards)
+        gaps = [_packed(np.diff(asked[start:end], prepend=np.uint64(0))) for start, end in pairwise(bounds)]
+        questions = {"shard": shards, "n_keys": np.diff(bounds), "gaps": pa.array(gaps, pa.binary())}
+        return pa.concat_tables([pa.table(texts), pa.table(questions)], promote_options="default")
+
+    def _descend(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """The places and keys of all nodes that may lie on the way from the root to each token's longest n-gram.
 
         With an n-gram the tree holds its context and its suffix, so each depth looks only where both passed.
         """
@@ -155,23 +186,68 @@ class BlockScorer:
             passed = np.flatnonzero(self.in_tree.may_hold(longer))
             places.append(places[-1][before[passed] + 1])
             keys.append(longer[passed])
-        return places, np.concatenate(keys)
+        # A text's end token is the same node as its start mark and stands in for it, so the first mark is left out.
+        return np.concatenate(places)[1:], np.concatenate(keys)[1:]
+
+
+def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``ANSWERS`` for rows ordered by ``shard``, its nodes before its questions. Only the nodes are held in memory."""
+    runs = (batch[start:end] for batch in batches for start, end in pairwise(equal_runs(batch["shard"].to_numpy())))
+    for _, parts in groupby(runs, lambda run: run["shard"][0].as_py()):
+        nodes, shard = [], None
+        for part in parts:
+            n_nodes = part["block"].null_count
+            if shard is None:
+                nodes.append(part[:n_nodes])
+            if n_nodes < part.num_rows:
+                shard = shard or _Shard(pa.Table.from_batches(nodes))
+                yield shard.answer(part[n_nodes:])
+
+
+def finish(root_total: float, texts: pa.Table, answers: pa.Table) -> pa.Table:
+    """``SCORES`` for one block's ``TEXTS``. Ordered by shard, the answers follow the block's sorted keys."""
+    entries, bounds = from_binary(texts["entries"], np.uint32)
+    facts = _unpacked(answers.sort_by("shard"), "facts", FACTS).take(entries)
+    sums = to_matrix(texts["sums"], np.float64) + _sums(facts, owners(bounds), texts.num_rows)
+    n_tokens, (n_known, log_counts, log_steps, depths) = texts["n_tokens"].to_numpy(), sums.T
+    base = n_tokens * np.log10(0.5 / root_total) + log_counts
+    columns = [texts["doc_id"], n_tokens, n_known.astype(np.int64), base, base + log_steps, depths / n_tokens]
+    return pa.table(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score", "mean_context"])
+
+
+class _Shard:
+    """The nodes of one range of keys in ascending order, followed by one with no facts for all other keys."""
+
+    def __init__(self, nodes: pa.Table):
+        keys = nodes["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self._keys = np.append(keys[order], ~np.uint64(0))
+        self._facts = np.append(_facts_of(nodes)[order], np.zeros(1, FACTS))
+
+    def answer(self, questions: pa.RecordBatch) -> pa.RecordBatch:
+        asked, bounds = _unpacked(questions, "gaps", np.dtype(np.uint64)), bounds_of(questions["n_keys"].to_numpy())
+        for start, end in pairwise(bounds):
+            np.cumsum(asked[start:end], out=asked[start:end])
+        found = np.searchsorted(self._keys, asked)
+        facts = self._facts.take(np.where(self._keys[found] == asked, found, -1))
+        packed = pa.array([_packed(facts[start:end]) for start, end in pairwise(bounds)], pa.binary())
+        return questions.select(["block", "shard", "n_keys"]).append_column("facts", packed)
+
+
+def _facts_of(nodes: pa.Table) -> np.ndarray:
+    facts = np.empty(nodes.num_rows, FACTS)
+    for name in FACTS.names:
+        facts[name] = nodes[name].to_numpy()
+    return facts
 
 
-def answer(questions: pa.Table, tree: pa.Table) -> pa.Table:
-    """``ANSWERS`` to all blocks' questions about one shard of the tree."""
-    asked, bounds = _unpacked(questions, "gaps", np.dtype(np.uint64)), bounds_of(questions["n_keys"].to_numpy())
-    for start, end in pairwise(bounds):
-        np.cumsum(asked[start:end], out=asked[start:end])
-    keys, entry = np.unique(tree["key"].to_numpy().view(np.uint64), return_inverse=True)
-    found = np.searchsorted(keys, asked)
-    found[np.append(keys, np.uint64(0))[found] != asked] = len(keys)
-    facts = np.empty(len(keys) + 1, _RECORD)
-    for name, nothing in _FACTS.items():
-        facts[name] = nothing
-        facts[name][entry[tree[name].is_valid().to_numpy()]] = tree[name].drop_null().to_numpy()
-    packed = pa.array([_packed(facts.take(found[start:end])) for start, end in pairwise(bounds)], pa.binary())
-    return questions.select(["block", "shard", "n_keys"]).append_column("facts", packed)
+def _sums(facts: np.ndarray, owner: np.ndarray, n_texts: int) -> np.ndarray:
+    """For each text: its known tokens, their log10 odds against unknown ones at the root, and both kinds of steps."""
+    known = np.flatnonzero(facts["token_count"])
+    log_counts = np.log10(2 * facts["token_count"][known] + 1)
+    at_root = [np.bincount(owner[known], values, n_texts) for values in (None, log_counts)]
+    steps = [np.bincount(owner, facts[name], n_texts) for name in ("log_step", "depth_step")]
+    return np.column_stack(at_root + steps).astype(np.float64)
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -179,7 +255,7 @@ def _packed(values: np.ndarray) -> bytes:
     return pa.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), "zstd", asbytes=True)
 
 
-def _unpacked(rows: pa.Table, column: str, dtype: np.dtype) -> np.ndarray:
+def _unpacked(rows: pa.Table | pa.RecordBatch, column: str, dtype: np.dtype) -> np.ndarray:
     """The ``n_keys`` packed values of each row, end to end."""
     parts = [np.zeros(0, np.uint8)]
     for packed, n_keys in zip(rows[column].to_pylist(), rows["n_keys"].to_pylist()):

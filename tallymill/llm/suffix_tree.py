@@ -5,35 +5,40 @@ a state if the tokens after it diverge enough from what its own suffix predicts.
 next tokens with discounted shares and leaves the remaining probability to its suffix, scaled so that all adds
 up to one. A token is scored by the longest state that its history ends in.
 
-The tree is a table that grows with the corpus and is never collected or broadcast. To be scored, blocks of
-texts send their distinct n-grams to its shards.
+Each node stores what it changes against its own suffix, so the steps on the way down from the root add up to the
+prediction of the longest state, and can be looked up in any order. The tree is a table that grows with the corpus.
+Tasks hold its most frequent nodes in a cache of bounded size and ask its shards about the others. Texts are never
+shuffled, so it does not matter how often one of them is repeated.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.numbers import or_zero
 from tallymill.llm import ngrams
 from tallymill.llm.bloom import key_filter
 from tallymill.llm.frames import BATCH_BYTES, Workspace, bound_batches, saved, text_of
 from tallymill.session import shuffle_partitions
 
 _TEXT_BYTES_PER_SHARD = 2 * BATCH_BYTES
-_TEXT_BYTES_PER_BLOCK = BATCH_BYTES * 3 // 4
+_NODES_PER_SHARD = 1 << 19
 _BYTES_PER_ROW = 8
+_STEP_TYPES = {"log_lift": "double", "log_backoff": "double", "depth_step": "int"}
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A fitted model. ``n_tokens`` and ``n_symbols`` count all and distinct training tokens.
 
-    A row of ``nodes`` has the ``key`` and ``length`` of an n-gram and at most one of: the ``count`` of a single
-    token, the ``log_prob`` with which a state lists the n-gram's last token, or the ``log_backoff`` of a state.
+    ``nodes`` has one row per n-gram, with its ``key``, ``length`` and ``count``. If a state lists its last token,
+    ``log_lift`` tells how much likelier that token is than by backing off. If it is a state itself, it has a
+    ``log_backoff``, and a ``depth_step`` over the longest state among its suffixes. Logarithms are to base 10.
     """
 
     nodes: DataFrame
@@ -63,55 +68,80 @@ def fit_suffix_tree(
     with Workspace(docs.sparkSession, "suffix-tree") as work:
         symbols = work.save(_count(texts, ngrams.GramCounter(0, 1, n_shards)).select("key", "count"))
         n_tokens, n_symbols = symbols.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        nodes = [symbols.withColumn("length", F.lit(1))]
+        lacking = {name: F.lit(None).cast(kind) for name, kind in _STEP_TYPES.items()}
+        nodes = [symbols.withColumns({"length": F.lit(1), **lacking})]
 
         at_root = (F.col("count") + 0.5) / _root_total(n_tokens, n_symbols)
-        shorter = symbols.where(F.col("count") >= min_count).withColumn("prob", at_root)
+        shorter = symbols.where(F.col("count") >= min_count).withColumns({"prob": at_root, "suffix_depth": F.lit(0)})
         for depth in range(1, max_depth + 1):
             counter = ngrams.GramCounter(depth, min_count, n_shards, key_filter(shorter, "key"))
-            predicted = shorter.select(F.col("key").alias("suffix"), F.col("prob").alias("predicted"))
-            grams = work.save(_count(texts, counter).join(predicted, "suffix").drop("suffix"))
+            suffixes = shorter.select(F.col("key").alias("suffix"), F.col("prob").alias("predicted"), "suffix_depth")
+            grams = work.save(_count(texts, counter).join(suffixes, "suffix"))
             states = work.save(_diverging_contexts(grams, shorter, min_gain, discount))
+            shorter = work.save(_predictions(grams, states, depth, discount))
 
-            listed = (F.col("count") - discount) / F.col("total")
-            outcome = F.coalesce(listed, "predicted").alias("prob"), listed.isNotNull().alias("is_listed")
-            shorter = work.save(grams.join(states, "context", "left").select("key", "count", *outcome))
-            log_prob = F.when(F.col("is_listed"), F.log10("prob")).cast("float")
-            log_probs = shorter.select("key", log_prob.alias("log_prob"))
-            backoffs = states.select(F.col("context").alias("key"), "log_backoff")
-            nodes += [log_probs.withColumn("length", F.lit(depth + 1)), backoffs.withColumn("length", F.lit(depth))]
+            depth_step = (depth - F.col("suffix_depth")).alias("depth_step")
+            nodes += [
+                shorter.select("key", "count", "log_lift").withColumn("length", F.lit(depth + 1)),
+                states.select(F.col("context").alias("key"), "log_backoff", depth_step),
+            ]
 
-        every_node = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), nodes)
-        return SuffixTree(saved(every_node, "suffix-tree"), max_depth, n_tokens, n_symbols)
+        parts = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), nodes)
+        merged = parts.groupBy("key").agg(*[F.max(name).alias(name) for name in parts.drop("key").columns])
+        return SuffixTree(saved(merged, "suffix-tree"), max_depth, n_tokens, n_symbols)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text", cached_nodes: int = 1 << 20
+) -> DataFrame:
     """One row for every row of ``docs``, whose ids are integers:
 
     - ``doc_id``, ``n_tokens`` and ``n_known``, the tokens that were seen in training;
     - ``base_score`` and ``score``, the text's log10 probability under the root alone and under the tree;
     - ``mean_context``, the mean length of the states that predicted its tokens.
 
+    At most ``cached_nodes`` nodes, of 22 bytes each, are sent to all tasks. The scores do not depend on it.
+
     A null or empty text is one end token, and no text is too long. Repeated rows each get their row, a null id
     stays null, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
-    n_bytes = _text_bytes(texts)
-    n_blocks = _n_parts(texts, n_bytes, _TEXT_BYTES_PER_BLOCK)
-    n_shards = _n_parts(texts, n_bytes + tree.nodes.count() * _BYTES_PER_ROW, _TEXT_BYTES_PER_SHARD)
+    nodes = tree.nodes.select(
+        "key",
+        "count",
+        F.when(F.col("length") == 1, F.col("count")).otherwise(0).alias("token_count"),
+        (or_zero(F.col("log_lift")) + or_zero(F.col("log_backoff"))).cast("float").alias("log_step"),
+        or_zero(F.col("depth_step")).cast("short").alias("depth_step"),
+    )
+    n_nodes = nodes.count()
+    n_shards = _n_parts(nodes, n_nodes, _NODES_PER_SHARD)
     in_tree = key_filter(tree.nodes.where(F.col("length") > 1), "key")
-    scorer = ngrams.BlockScorer(tree.max_depth, n_shards, in_tree, _root_total(tree.n_tokens, tree.n_symbols))
+    scorer = ngrams.BlockScorer(tree.max_depth, n_shards, in_tree, _most_frequent(nodes, min(cached_nodes, n_nodes)))
+
+    bound_batches(docs.sparkSession)
+    with Workspace(docs.sparkSession, "text-scores") as work:
+        # Blocks depend on the order in which rows arrive, so they are saved before anything refers to them.
+        begun = work.save(texts.mapInArrow(scorer.begin, f"block long, {ngrams.TEXTS}, {ngrams.QUESTIONS}"))
+        questions = begun.where(F.col("shard").isNotNull()).select("block", "shard", "n_keys", "gaps")
+        waiting = begun.where(F.col("shard").isNull()).drop("shard", "n_keys", "gaps")
+        answered = waiting.groupBy("block").cogroup(_answers(questions, nodes, n_shards).groupBy("block"))
+        finish = partial(ngrams.finish, _root_total(tree.n_tokens, tree.n_symbols))
+        return saved(answered.applyInArrow(finish, ngrams.SCORES), "text-scores")
+
 
-    def blocks():
-        # Both uses have the same plan, so Spark shuffles the texts once.
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).groupBy("block")
+def _most_frequent(nodes: DataFrame, at_most: int) -> ngrams.NodeCache:
+    """A cache in which each slot holds the most frequent of the nodes that belong there."""
+    n_slots = 1 << (at_most // 2).bit_length()
+    winner = F.max_by("key", "count").alias("key")
+    winners = nodes.groupBy(F.col("key").bitwiseAND(n_slots - 1)).agg(winner).select("key")
+    return ngrams.NodeCache.of(nodes.drop("count").join(winners, "key", "left_semi").toArrow(), n_slots)
 
-    shard = F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32)
-    shards = tree.nodes.drop("length").withColumn("shard", shard).groupBy("shard")
-    questions = blocks().applyInArrow(lambda block: scorer.ask(block), ngrams.QUESTIONS)
-    answers = questions.groupBy("shard").cogroup(shards).applyInArrow(ngrams.answer, ngrams.ANSWERS)
-    answered = blocks().cogroup(answers.groupBy("block"))
-    return answered.applyInArrow(lambda block, told: scorer.score(block, told), ngrams.SCORES)
+
+def _answers(questions: DataFrame, nodes: DataFrame, n_shards: int) -> DataFrame:
+    shards = nodes.drop("count").withColumn("shard", F.shiftright(F.shiftrightunsigned("key", 32) * n_shards, 32))
+    together = shards.unionByName(questions, allowMissingColumns=True)
+    together = together.repartitionById(n_shards, F.col("shard").cast("int"))
+    return together.sortWithinPartitions("shard", F.asc_nulls_first("block")).mapInArrow(ngrams.answer, ngrams.ANSWERS)
 
 
 def _count(texts: DataFrame, counter: ngrams.GramCounter) -> DataFrame:
@@ -121,7 +151,7 @@ def _count(texts: DataFrame, counter: ngrams.GramCounter) -> DataFrame:
 
 
 def _diverging_contexts(grams: DataFrame, shorter: DataFrame, min_gain: float, discount: float) -> DataFrame:
-    """(``context``, ``total``, ``log_backoff``) of the new states. The test takes unlisted tokens as one."""
+    """The new states: (``context``, ``total``, ``suffix_depth``, ``log_backoff``). Unlisted tokens count as one."""
     contexts = grams.groupBy("context").agg(
         F.count("*").alias("n_listed"),
         F.sum("count").alias("listed"),
@@ -133,9 +163,23 @@ def _diverging_contexts(grams: DataFrame, shorter: DataFrame, min_gain: float, d
     gain = F.col("surprise") + rest_surprise - total * F.log(total)
     backoff = (rest + discount * F.col("n_listed")) / total / F.col("rest_predicted")
     return (
-        contexts.join(shorter.select(F.col("key").alias("context"), F.col("count").alias("total")), "context")
+        contexts.join(shorter.withColumnsRenamed({"key": "context", "count": "total"}), "context")
         .where(gain >= min_gain * F.col("n_listed"))
-        .select("context", "total", F.log10(backoff).cast("float").alias("log_backoff"))
+        .select("context", "total", "suffix_depth", F.log10(backoff).alias("log_backoff"))
+    )
+
+
+def _predictions(grams: DataFrame, states: DataFrame, depth: int, discount: float) -> DataFrame:
+    """Each n-gram's ``prob`` and ``log_lift``, and ``suffix_depth``: the length of its longest suffix state."""
+    listed = (F.col("count") - discount) / F.col("total")
+    as_suffixes = states.select(F.col("context").alias("suffix"), F.lit(depth).alias("depth"))
+    joined = grams.join(states.drop("suffix_depth"), "context", "left").join(as_suffixes, "suffix", "left")
+    return joined.select(
+        "key",
+        "count",
+        F.coalesce(listed, "predicted").alias("prob"),
+        (F.log10(listed / F.col("predicted")) - F.col("log_backoff")).alias("log_lift"),
+        F.coalesce("depth", "suffix_depth").alias("suffix_depth"),
     )
 
 
@@ -147,5 +191,5 @@ def _text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
 
 
-def _n_parts(rows: DataFrame, n_bytes: int, bytes_per_part: int) -> int:
-    return max(shuffle_partitions(rows.sparkSession), math.ceil(n_bytes / bytes_per_part))
+def _n_parts(rows: DataFrame, amount: int, per_part: int) -> int:
+    return max(shuffle_partitions(rows.sparkSession), math.ceil(amount / per_part))

@@ -10,6 +10,7 @@ import pytest
 
 from tallymill.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.compare import assert_same_rows, rows_of
+from tests.fixtures import settings
 from tests.llm.corpus import documents, odd_documents, spaced_words
 
 END = " "
@@ -42,6 +43,9 @@ class PlainTree:
         shares, backoff = self.states.get(history, ({}, 1))
         return shares.get(token) or backoff * self.chance(history[1:], token)
 
+    def longest_state(self, history):
+        return len(history) if not history or history in self.states else self.longest_state(history[1:])
+
     def scores(self, text):
         steps = self.steps(text)
         return (
@@ -49,6 +53,7 @@ class PlainTree:
             sum(token in self.after[()] for _, token in steps),
             sum(math.log10(self.chance((), token)) for _, token in steps),
             sum(math.log10(self.chance(*step)) for step in steps),
+            sum(self.longest_state(history) for history, _ in steps) / len(steps),
         )
 
 
@@ -66,10 +71,13 @@ def trees(spark):
     return tree, PlainTree([text for _, text in training], max_depth=3, min_count=4, min_gain=3.0)
 
 
-def test_seen_unseen_and_odd_texts_get_the_scores_of_the_plain_tree(spark, trees):
+@pytest.mark.parametrize("cached_nodes", [1, 1 << 20])
+def test_seen_unseen_and_odd_texts_get_the_scores_of_the_plain_tree(spark, trees, cached_nodes):
     tree, plain = trees
     rows = [*odd_documents(), *((n, patterned(n)) for n in range(280, 340)), (11, "red fox flies far")]
-    scored = score_texts(documents(spark, rows, clashing=True), tree).drop("mean_context")
+    rows += [(None, "old fox runs far")] * 40
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        scored = score_texts(documents(spark, rows, clashing=True), tree, cached_nodes=cached_nodes)
     assert_same_rows(scored, [(key, *plain.scores(text)) for key, text in rows], tolerance=1e-6)
 
 
