@@ -11,20 +11,27 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The secret is ``group`` of a match of ``pattern``, if it is long and varied enough (in bits per character)."""
+    """The secret is ``group`` of a match of ``pattern``, if it is long and varied enough (in bits per character).
+
+    A rule with ``whole_match`` reports the match and not just the secret in it, such as a name with its value.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
     min_entropy: float = 0.0
+    whole_match: bool = False
+
+    def spans(self, text: str, secret_only: bool = False) -> Iterator[tuple[int, int]]:
+        """What the rule reports, or with ``secret_only`` what must be masked.
 
-    def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        """Where the secrets are. Matches are leftmost and do not overlap; one that fails a test is dropped."""
+        Matches are leftmost and do not overlap; one that fails a test is dropped.
+        """
         for match in re.finditer(self.pattern, text, re.ASCII):
             secret = match[self.group] or ""
             if len(secret) >= self.min_length and (not self.min_entropy or _entropy(secret) >= self.min_entropy):
-                yield match.span(self.group)
+                yield match.span(0 if self.whole_match and not secret_only else self.group)
 
 
 def _entropy(text: str) -> float:
@@ -38,6 +45,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
+        whole_match=True,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),

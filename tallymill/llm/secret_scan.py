@@ -27,7 +27,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = SECRET_RULES, te
 
     Spans are ordered by start and then as the rules are; those of different rules may overlap. A null or empty
     text has none, and no text is too long. Repeated rows stay, a column named ``secrets`` is replaced, and an
-    empty table stays empty.
+    empty table stays empty. The span of an assignment runs from its name to the end of its value.
     """
     scanner = _Scanner(rules)
     outputs = "secrets array<struct<kind: string, start: long, end: long>>"
@@ -40,8 +40,9 @@ def redact_secrets(
     """``docs`` with ``marker`` in place of every secret, and ``n_secrets``, the number of spans that were found.
 
     Spans that overlap or touch share one marker. A text without a secret, also a null one, stays as it is.
+    Of an assignment only the value is masked.
     """
-    scanner = _Scanner(rules)
+    scanner = _Scanner(rules, secret_only=True)
 
     def redact(texts: pa.Array) -> list[pa.Array]:
         found = scanner.scan(texts)
@@ -55,7 +56,8 @@ def redact_secrets(
 
 
 class _Scanner:
-    def __init__(self, rules: Sequence[SecretRule]):
+    def __init__(self, rules: Sequence[SecretRule], secret_only: bool = False):
+        self._secret_only = secret_only
         self._rules = [(rule, query_for(rule.pattern)) for rule in rules]
         self._trigrams = set().union(*(query.trigrams() for _, query in self._rules))
 
@@ -64,7 +66,7 @@ class _Scanner:
         found: list[list[Span]] = [[] for _ in strings]
         for rule, query in self._rules:
             for number in index.candidates(query).tolist():
-                found[number].extend((rule.kind, *span) for span in rule.spans(strings[number]))
+                found[number].extend((rule.kind, *span) for span in rule.spans(strings[number], self._secret_only))
         return [sorted(spans, key=lambda span: span[1]) for spans in found]
 
 

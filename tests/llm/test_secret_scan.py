@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 import string
+from hashlib import sha256
 
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallymill.llm.queries import document_secrets
 from tallymill.llm.secret_rules import SECRET_RULES
 from tallymill.llm.secret_scan import find_secrets, redact_secrets
 from tallymill.llm.trigrams import EVERY_TEXT, TrigramIndex, query_for
@@ -94,7 +96,15 @@ def test_spans_count_code_points_and_a_short_match_uses_up_its_text(spark):
     texts = [f'😀 token = "{"ab" * 12}"', "token=token: abcdefg", "passwd:12345", "ſecret=abcdefg"]
     texts.append(f"{'f' * 23} AKIA{'X' * 15}")
     found = find_secrets(documents(spark, enumerate(texts))).selectExpr("doc_id", "inline(secrets)")
-    assert_same_rows(found, [(0, "assign", 11, 35), (0, "hex", 11, 35)])
+    assert_same_rows(found, [(0, "assign", 2, 35), (0, "hex", 11, 35)])
+
+
+def test_the_report_digests_whole_assignments(spark, tmp_path):
+    texts = [f"é PassWd: '{'0a' * 12}' AKIA{'X' * 16}", "my_apikey=abcdef token=short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = [(0, 1, 1, 1, "assign:2:35,hex:11:35,access:37:57"), (1, 1, 0, 0, "assign:3:16"), (2, 0, 0, 0, "")]
+    expected = [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in found]
+    assert_same_rows(document_secrets(spark, str(tmp_path)), expected)
 
 
 def test_redaction_covers_overlapping_spans_and_leaves_other_texts_alone(spark):
