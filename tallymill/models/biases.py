@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.movies import RATING_SCALE
 from tallymill.functions.numbers import or_zero
-from tallymill.operators.bipartite import Bipartite, solve_for_items
+from tallymill.operators.bipartite import solve_for_items
 from tallymill.operators.joins import join_dimension
+from tallymill.operators.packed_graph import ADDRESS, PackedGraph
 
 _MIDDLE_OF_SCALE = sum(RATING_SCALE) / len(RATING_SCALE)
 
@@ -36,18 +37,18 @@ class BiasModel:
         """
         ratings = ratings.select("user_id", "movie_id", "rating")
         mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(_MIDDLE_OF_SCALE))).first()[0]
-        shrunk_count = F.count("*") + penalty
-        leniency = F.sum(F.col("rating") - mean) / shrunk_count
-        with Bipartite(ratings, "user_id", "movie_id") as graph:
-            equations = (
-                graph.along_edges(graph.per_group(leniency.alias("leniency"), (penalty / shrunk_count).alias("doubt")))
-                .groupBy("movie_id")
-                .agg(
-                    F.count("*").alias("n_users"),
-                    shrunk_count.alias("diagonal"),
-                    F.sum(F.col("rating") - mean - F.col("leniency")).alias("target"),
-                    (F.sum("doubt") + penalty).alias("slack"),
-                )
+        left_over, shrunk_count = F.col("total") - mean * F.col("n_edges"), F.col("n_edges") + penalty
+        with PackedGraph(ratings, "user_id", "movie_id", "rating") as graph:
+            of_raters = graph.from_groups(
+                ["leniency", "doubt"], lambda n, total: [(total - mean * n) / (n + penalty), penalty / (n + penalty)]
+            )
+            equations = of_raters.select(
+                "movie_id",
+                *ADDRESS,
+                F.col("n_edges").alias("n_users"),
+                shrunk_count.alias("diagonal"),
+                (left_over - F.col("leniency")).alias("target"),
+                (F.col("doubt") + penalty).alias("slack"),
             )
             solved = solve_for_items(graph, equations, lambda n_rated: 1 / (n_rated + penalty), tolerance)
         return cls(ratings, penalty, mean, solved.select("movie_id", "n_users", F.col("x").alias("movie_offset")))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallymill.operators.bipartite import Bipartite, solve_for_items
+from tallymill.operators.bipartite import solve_for_items
+from tallymill.operators.packed_graph import ADDRESS, PackedGraph
 from tallymill.sources.scratch import materialize
 
 
@@ -20,15 +21,13 @@ def item_pagerank(
     """
     restart = 1 - damping
     edges = materialize(edges.select(group, item))
-    with Bipartite(edges, group, item) as graph:
-        equations = (
-            graph.along_edges(graph.per_group(F.count("*").alias("group_size")))
-            .groupBy(item)
-            .agg(
-                F.count("*").alias("diagonal"),
-                (restart + damping * F.sum(restart / F.col("group_size"))).alias("target"),
-                (F.count("*") * (1 - damping**2)).alias("slack"),
-            )
+    with PackedGraph(edges, group, item) as graph:
+        equations = graph.from_groups(["restarts"], lambda group_size, _: [restart / group_size]).select(
+            item,
+            *ADDRESS,
+            F.col("n_edges").alias("diagonal"),
+            (restart + damping * F.col("restarts")).alias("target"),
+            (F.col("n_edges") * (1 - damping**2)).alias("slack"),
         )
         solved = solve_for_items(graph, equations, lambda group_size: damping**2 / group_size, tolerance)
     return solved.select(item, F.col("diagonal").alias("n_edges"), (F.col("x") * F.col("diagonal")).alias("score"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.errors import JobError
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension
+from tallymill.operators.packed_graph import PackedGraph
 from tallymill.operators.skew import SALT, HotKeys
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import LoopState, save_and_measure
@@ -40,10 +42,6 @@ class Bipartite:
         for edges in self._by_node.values():
             edges.unpersist()
 
-    def per_group(self, *aggregates: Column) -> DataFrame:
-        """Aggregates over the edges of each group."""
-        return self._by_node[self.group].groupBy(self.group).agg(*aggregates)
-
     def along_edges(self, values: DataFrame) -> DataFrame:
         """The edges of the nodes in ``values``, whose first column names the node, each with its node's values."""
         node = values.columns[0]
@@ -60,9 +58,9 @@ class Bipartite:
 
 
 def solve_for_items(
-    graph: Bipartite,
+    graph: PackedGraph,
     equations: DataFrame,
-    group_weight: Callable[[Column], Column],
+    group_weight: Callable[[np.ndarray], np.ndarray],
     tolerance: float,
     max_steps: int = 500,
 ) -> DataFrame:
@@ -70,7 +68,7 @@ def solve_for_items(
 
         diagonal * x - sum over the item's groups of group_weight(size) * (sum of the group's x) = target.
 
-    ``equations`` has one row per item with ``diagonal``, ``target`` and ``slack``, a positive lower bound on
+    ``equations`` has the graph's items with ``diagonal``, ``target`` and ``slack``, a positive lower bound on
     the left side when every x is 1. No x is then further from the solution than the greatest residual per
     slack, so the stop is certain and not a guess. The method is conjugate gradients in the form of
     Chronopoulos and Gear, which takes one trip over the edges and one saved table of items per step.
@@ -84,12 +82,11 @@ def solve_for_items(
     }
     zero = F.lit(0.0)
     state = equations.withColumns({"x": zero, "residual": F.col("target"), "heading": zero, "heading_effect": zero})
+    state = loop.save(state)
     previous_progress = previous_stride = None
     for _ in range(max_steps):
-        at_groups = graph.along_edges(state.select(graph.item, correction.alias("value"))).groupBy(graph.group)
-        weighted = at_groups.agg((group_weight(F.count("*")) * F.sum("value")).alias("value"))
-        returned = graph.along_edges(weighted).groupBy(graph.item).agg(F.sum("value").alias("effect"))
-        state = state.join(returned, graph.item).withColumn("effect", F.col("residual") - F.col("effect"))
+        state = graph.through_groups(state.withColumn("effect", correction), ["effect"], group_weight)
+        state = state.withColumn("effect", F.col("residual") - F.col("effect"))
         state, step = save_and_measure(state, loop.save, **measures)
         if step.error is None or step.error <= tolerance:
             return state.select(*equations.columns, "x")

@@ -45,17 +45,17 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
 class HotKeys:
     """The values of ``keys`` that each hold over half of an average task's share of ``rows``.
 
-    They are found in one pass over a sample. By their definition there are at most two per shuffle
-    partition, however large the input. The object is false if there are none.
+    They are found in one pass over a sample. By their definition there are at most two per task, however large
+    the input. There are ``n_tasks``, by default as many as a shuffle feeds. The object is false without hot keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: Names):
+    def __init__(self, rows: DataFrame, keys: Names, n_tasks: int | None = None):
         spark = rows.sparkSession
         # The cast lets the other side of a join hold its keys in another type.
         self._fingerprint = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in as_list(keys)])
         fraction = min(1.0, _HITS_OF_SMALLEST_HOT_KEY / min_hot_rows(spark))
         hits = rows.select(self._fingerprint.alias("key")).sample(fraction, seed=1).groupBy("key").count()
-        task_shares = F.col("count") * shuffle_partitions(spark) / hits.agg(F.sum("count")).scalar()
+        task_shares = F.col("count") * (n_tasks or shuffle_partitions(spark)) / hits.agg(F.sum("count")).scalar()
         hot = hits.where((F.col("count") >= fraction * min_hot_rows(spark)) & (task_shares > 0.5))
 
         self._by_pieces: dict[int, list[int]] = defaultdict(list)
