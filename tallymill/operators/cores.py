@@ -18,7 +18,9 @@ from tallymill.sources.scratch import LoopState, save_and_measure
 
 _DEGREES = ("_group_degree", "_item_degree")
 _PEELED = "_peeled"
-_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(1 << 20)}
+# Peeling takes a few hundred bytes per edge, so this bounds a worker's memory however many edges its task has.
+_EDGES_AT_ONCE = 1 << 17
+_LARGE_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": str(_EDGES_AT_ONCE)}
 
 
 def dense_core(edges: DataFrame, group: str, item: str, min_edges: int) -> DataFrame:
@@ -61,7 +63,8 @@ def _peel(edges: DataFrame, ends: tuple[str, str], min_edges: int, loop: LoopSta
 
 def _peel_batches(ends: tuple[str, str], min_edges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges outside a batch are taken to stand, so whatever is peeled here is certainly not in the core."""
-    for batch in batches:
+    pieces = (whole.slice(start, _EDGES_AT_ONCE) for whole in batches for start in range(0, len(whole), _EDGES_AT_ONCE))
+    for batch in pieces:
         groups, items = (batch[name].dictionary_encode() for name in ends)
         nodes = np.stack([groups.indices.to_numpy(), items.indices.to_numpy() + len(groups.dictionary)])
         degrees = np.zeros(nodes.max() + 1, np.int64)

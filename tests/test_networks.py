@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallymill.operators import cores
@@ -87,3 +89,19 @@ def test_peeling_a_tail_takes_few_steps_that_leave_the_core_alone(spark, monkeyp
         kept = cores.dense_core(spark.createDataFrame(core + tail, "user string, movie string"), "user", "movie", 2)
     assert_same_rows(kept, core)
     assert len(n_saved) <= 10 and max(n_saved[1:-1]) <= len(tail)
+
+
+def test_peeling_more_edges_takes_no_more_memory():
+    def peak_bytes(n_edges: int) -> int:
+        numbers = np.arange(n_edges)
+        columns = [numbers, numbers // 2, 1 + numbers % 2, np.full(n_edges, 3)]
+        batch = pa.record_batch(columns, ["user", "movie", *cores._DEGREES])
+        tracemalloc.start()
+        try:
+            pieces = cores._peel_batches(("user", "movie"), 2, iter([batch]))
+            assert sum(piece[cores._PEELED].true_count for piece in pieces) == n_edges // 2
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(1_000_000) < 2 * peak_bytes(200_000)
