@@ -9,25 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import ratio
-from tallymill.operators.bipartite import Bipartite
+from tallymill.operators.packed_graph import PackedGraph
 from tallymill.sources.scratch import LoopState
 
 _SMALLEST_VARIANCE = 1e-12
 
 
-def embed_items(graph: Bipartite, axes: Sequence[str], n_steps: int = 3, seed: int = 0) -> DataFrame:
-    """Each item with a vector of length one (or zero, if nothing sets it apart) in the columns ``axes``.
+def embed_items(graph: PackedGraph, axes: Sequence[str], n_steps: int = 3, seed: int = 0) -> DataFrame:
+    """The graph's items, each with a vector of length one (or zero, if nothing sets it apart) in the columns ``axes``.
 
     Vectors start at random. In each step a group takes the mean of its items and an item the mean of its
-    groups, which is subspace iteration on the random walk between items. Means combine before any shuffle,
-    so a node with a third of all edges costs no more than those edges would elsewhere.
+    groups, which is subspace iteration on the random walk between items.
     """
-    loop, means = LoopState(graph.edges.sparkSession, "embedding"), [F.avg(axis).alias(axis) for axis in axes]
+    loop = LoopState(graph.items.sparkSession, "embedding")
+    means = {axis: F.col(axis) / F.col("n_edges") for axis in axes}
     signs = [F.signum(F.xxhash64(F.lit(seed), F.lit(axis), graph.item)).alias(axis) for axis in axes]
-    vectors = graph.items.select(graph.item, *signs)
+    vectors = graph.items.select("*", *signs)
     for _ in range(n_steps):
-        at_groups = graph.along_edges(vectors).groupBy(graph.group).agg(*means)
-        vectors = loop.save(graph.along_edges(at_groups).groupBy(graph.item).agg(*means))
+        vectors = loop.save(graph.through_groups(vectors, axes, np.reciprocal).withColumns(means))
         vectors = to_unit_length(_whiten(vectors, axes), axes)
     return vectors
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero
 from tallymill.models.embedding import embed_items, to_unit_length
-from tallymill.operators.bipartite import Bipartite
 from tallymill.operators.joins import join_dimension, salted_join
 from tallymill.operators.ordering import top_k_per_group
+from tallymill.operators.packed_graph import PackedGraph
 from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE
 from tallymill.operators.skew import repeat_rows
 from tallymill.operators.windows import number_rows
@@ -45,10 +45,9 @@ class Recommender:
     def fit(cls, ratings: DataFrame, rank: int = 12, seed: int = 0) -> Recommender:
         """Learn from saved ratings, one per user and movie. A taste is the direction of the rated movies' traits."""
         axes = [f"axis_{number}" for number in range(rank)]
-        with Bipartite(ratings.select(*USER_AND_MOVIE), "user_id", "movie_id", n_values=rank) as graph:
+        with PackedGraph(ratings, "user_id", "movie_id") as graph:
             traits = embed_items(graph, axes, seed=seed)
-            sums = [F.count("*").alias("n_rated"), *[F.sum(axis).alias(axis) for axis in axes]]
-            tastes = to_unit_length(graph.along_edges(traits).groupBy("user_id").agg(*sums), axes)
+            tastes = to_unit_length(graph.at_groups(traits, axes), axes).withColumnRenamed("n_edges", "n_rated")
             users = materialize(tastes.select("user_id", "n_rated", F.array(*axes).alias("taste")))
 
         likes = ratings.groupBy("movie_id").agg(F.count_if(F.col("rating") >= LIKED_FROM).alias("n_likes"))

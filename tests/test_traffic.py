@@ -5,9 +5,9 @@ from __future__ import annotations
 import numpy as np
 
 from tallymill.operators import packed_graph
-from tallymill.plans import networks
+from tallymill.plans import networks, predictions
 from tests.compare import assert_same_rows, rows_of
-from tests.traffic import N_MOVIES, N_RATINGS, liked_movies, measured_traffic
+from tests.traffic import N_MOVIES, N_RATINGS, N_USERS, liked_movies, measured_traffic
 
 
 def test_solving_for_offsets_shuffles_the_ratings_only_to_lay_them_out(spark, tmp_path):
@@ -30,3 +30,10 @@ def test_packed_sums_are_exact_across_blocks_shards_and_a_hot_group(spark, as_if
         assert_same_rows(graph.at_groups(items, ["x"]), at_groups)
         returned = graph.through_groups(items, ["x"], np.reciprocal).select("product", "x")
         assert_same_rows(returned, enumerate(((weights > 0).T @ (sums / sizes)).tolist()))
+
+
+def test_judging_recommendations_shuffles_no_vector_per_rating(spark, tmp_path):
+    with measured_traffic(spark, tmp_path, broadcast_limit=3000) as traffic:
+        rows = rows_of(predictions.recommendation_quality(spark, liked_movies(tmp_path), k=1, min_ratings=1))
+    assert [row[1] for row in rows] == [N_USERS, N_USERS]
+    assert traffic.n_rows < 4 * N_RATINGS
