@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,19 @@ def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     return pages.withColumn(number, F.explode(F.sequence(number, F.least(times, F.col(number) + page_size - 1))))
 
 
+def within_keys(
+    rows: DataFrame, key: str, n_tasks: int, work: Callable[[DataFrame], DataFrame], sampled: DataFrame | None = None
+) -> DataFrame:
+    """``work(rows)``, for work that treats each value of ``key`` by itself, with one shuffle for all of its steps.
+
+    The rows of hot keys are not brought together, so that ``work`` can combine them before each of its shuffles.
+    Hot keys are looked for in ``rows``, or in ``sampled`` if that holds the same keys and is cheaper to compute.
+    """
+    if not (hot_keys := HotKeys(rows if sampled is None else sampled, key, n_tasks)):
+        return work(rows.repartition(n_tasks, key))
+    return work(rows.where(~hot_keys.is_hot).repartition(n_tasks, key)).unionByName(work(rows.where(hot_keys.is_hot)))
+
+
 class HotKeys:
     """The values of ``keys`` that each hold over half of an average task's share of ``rows``.
 

@@ -11,7 +11,9 @@ from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE, likes
 from tallymill.operators.rules import association_rules
 from tallymill.operators.similar_sets import similar_sets
+from tallymill.operators.skew import within_keys
 from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
+from tallymill.session import shuffles_sized_for, tasks_for
 from tallymill.sources.scratch import materialize
 
 
@@ -37,15 +39,29 @@ def co_liked_recommendations(
     """
     ratings = save_current_ratings(spark, data_dir)
     liked = ratings.where(F.col("rating") >= LIKED_FROM)
-    pairs = both_ways(frequent_pairs(liked, "user_id", "movie_id", min_common).drop("dot"))
-    neighbours = top_k_per_group(pairs, "item", [F.desc("n_common"), "other"], n_neighbours).drop("pos")
-    candidates = (
-        join_dimension(liked.select("user_id", F.col("movie_id").alias("item")), neighbours, "item")
-        .groupBy("user_id", F.col("other").alias("movie_id"))
-        .agg(F.sum("n_common").alias("score"))
-        .join(ratings, USER_AND_MOVIE, "left_anti")
-    )
-    return top_k_per_group(candidates, "user_id", [F.desc("score"), "movie_id"], k)
+    n_ratings, n_likes = ratings.agg(F.count("*"), F.count_if(F.col("rating") >= LIKED_FROM)).first()
+
+    def best_unrated(offers: DataFrame) -> DataFrame:
+        entries = offers.select("user_id", "weights", F.posexplode("movie_ids").alias("place", "movie_id"))
+        score, is_rated = F.sum(F.get("weights", "place")), F.bool_or(F.col("weights").isNull())
+        candidates = entries.groupBy(*USER_AND_MOVIE).agg(score.alias("score"), is_rated.alias("is_rated"))
+        unrated = candidates.where(~F.col("is_rated")).drop("is_rated")
+        return top_k_per_group(unrated, "user_id", [F.desc("score"), "movie_id"], k)
+
+    with shuffles_sized_for(spark, n_ratings):
+        pairs = both_ways(frequent_pairs(liked, "user_id", "movie_id", min_common).drop("dot"))
+        neighbours = (
+            top_k_per_group(pairs, "item", [F.desc("n_common"), "other"], n_neighbours)
+            .groupBy("item")
+            .agg(F.collect_list(F.struct("other", "n_common")).alias("closest"))
+            .select("item", F.col("closest.other").alias("movie_ids"), F.col("closest.n_common").alias("weights"))
+        )
+        # A like takes its neighbours to the user's task as one row. A rated movie goes there without weights.
+        proposed = join_dimension(liked.select("user_id", F.col("movie_id").alias("item")), neighbours, "item")
+        rated = ratings.select("user_id", F.array("movie_id").alias("movie_ids"))
+        offers = proposed.drop("item").unionByName(rated, allowMissingColumns=True)
+        n_tasks = tasks_for(spark, n_ratings + n_likes * n_neighbours)
+        return materialize(within_keys(offers, "user_id", n_tasks, best_unrated, sampled=ratings))
 
 
 def co_liked_movie_rules(

@@ -6,6 +6,7 @@ time zone or ANSI mode.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 MIN_HOT_ROWS = "spark.tallymill.minHotRows"
+ROWS_PER_TASK = "spark.tallymill.rowsPerTask"
 TILE_SIZE = "spark.tallymill.tileSize"
 
 _STARTUP_SETTINGS = {
@@ -63,6 +65,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, n_rows: float) -> int:
+    """The number of tasks that can sort or aggregate ``n_rows`` short rows in memory; at least one per core."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK, "1000000"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+
+
+@contextmanager
+def shuffles_sized_for(spark: SparkSession, n_rows: float) -> Iterator[None]:
+    """Shuffles that run within the block feed enough tasks for ``n_rows``.
+
+    Spark sizes tasks by the compressed bytes that they read, which says little where they go on to multiply rows.
+    """
+    key, n_tasks = "spark.sql.shuffle.partitions", tasks_for(spark, n_rows)
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(max(n_tasks, shuffle_partitions(spark))))
+    # Spark never merges partitions down to fewer than there are cores, so only a greater number needs saying.
+    at_least = {"spark.sql.adaptive.coalescePartitions.minPartitionNum": str(n_tasks)}
+    try:
+        with default_settings(spark, at_least if n_tasks > spark.sparkContext.defaultParallelism else {}):
+            yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that may be broadcast; negative where broadcast joins are switched off."""
     return _bytes(spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))

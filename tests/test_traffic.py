@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from tallymill.operators import packed_graph
-from tallymill.plans import networks, predictions
-from tests.compare import assert_same_rows, rows_of
+from tallymill.plans import networks, predictions, similarity, similarity_sql
+from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.traffic import N_MOVIES, N_RATINGS, N_USERS, liked_movies, measured_traffic
 
 
@@ -37,3 +37,11 @@ def test_judging_recommendations_shuffles_no_vector_per_rating(spark, tmp_path):
         rows = rows_of(predictions.recommendation_quality(spark, liked_movies(tmp_path), k=1, min_ratings=1))
     assert [row[1] for row in rows] == [N_USERS, N_USERS]
     assert traffic.n_rows < 4 * N_RATINGS
+
+
+def test_co_liked_candidates_are_summed_and_ranked_where_they_are_spelled_out(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(similarity.co_liked_recommendations(spark, tables))
+    assert_same_rows(rows, sql_rows(tables, similarity_sql.CO_LIKED_RECOMMENDATIONS))
+    assert traffic.n_rows < 9 * N_RATINGS
