@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero
 from tallymill.models.embedding import embed_items, to_unit_length
-from tallymill.operators.joins import join_dimension, salted_join
+from tallymill.operators.joins import join_dimension, narrow_to_keys, salted_join
 from tallymill.operators.ordering import top_k_per_group
 from tallymill.operators.packed_graph import PackedGraph
 from tallymill.operators.ratings import LIKED_FROM, USER_AND_MOVIE
@@ -88,7 +88,8 @@ class Recommender:
         pairs = salted_join(places.withColumn("place", F.col("place") + N_LEADING_MOVIES), self.movies, "place")
         cosine = sum(F.col("taste")[axis] * F.col("traits")[axis] for axis in range(self.rank))
         score = F.pow(reach, F.greatest(cosine, F.lit(0.0))) / F.col("place")
-        return pairs.select(*USER_AND_MOVIE, score.alias("score")).join(self.ratings, USER_AND_MOVIE, "left_anti")
+        rated = narrow_to_keys(self.ratings, users.select("user_id"))
+        return pairs.select(*USER_AND_MOVIE, score.alias("score")).join(rated, USER_AND_MOVIE, "left_anti")
 
 
 def hits_and_variety(lists: DataFrame, held_out: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from tallymill.models.recommender import Recommender
 from tallymill.operators import packed_graph
 from tallymill.plans import networks, predictions, similarity, similarity_sql
+from tallymill.plans.ratings import save_current_ratings
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.traffic import N_MOVIES, N_RATINGS, N_USERS, liked_movies, measured_traffic
 
@@ -45,3 +47,14 @@ def test_co_liked_candidates_are_summed_and_ranked_where_they_are_spelled_out(sp
         rows = rows_of(similarity.co_liked_recommendations(spark, tables))
     assert_same_rows(rows, sql_rows(tables, similarity_sql.CO_LIKED_RECOMMENDATIONS))
     assert traffic.n_rows < 9 * N_RATINGS
+
+
+def test_looking_further_down_for_one_user_leaves_the_ratings_of_others_in_place(spark, tmp_path):
+    ratings = save_current_ratings(spark, liked_movies(tmp_path))
+    movies = spark.range(1, 51).selectExpr("concat('m', id) AS movie_id", "array(1d) AS traits", "id + 4096 AS place")
+    user = spark.createDataFrame([("u0", [1.0], 50)], "user_id string, taste array<double>, n_further long")
+    with measured_traffic(spark, tmp_path, broadcast_limit=100) as traffic:
+        rows = rows_of(Recommender(ratings, user, movies, rank=1)._further_down(user, reach=2.0))
+    rated = {row[1] for row in rows_of(ratings.where("user_id = 'u0'"))}
+    assert sorted(row[1] for row in rows) == sorted({f"m{number}" for number in range(1, 51)} - rated)
+    assert traffic.n_rows < N_RATINGS / 10
