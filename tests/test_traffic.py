@@ -58,3 +58,9 @@ def test_looking_further_down_for_one_user_leaves_the_ratings_of_others_in_place
     rated = {row[1] for row in rows_of(ratings.where("user_id = 'u0'"))}
     assert sorted(row[1] for row in rows) == sorted({f"m{number}" for number in range(1, 51)} - rated)
     assert traffic.n_rows < N_RATINGS / 10
+
+
+def test_pagerank_shuffles_the_likes_only_to_lay_them_out(spark, tmp_path):
+    with measured_traffic(spark, tmp_path) as traffic:
+        assert len(rows_of(networks.movie_pagerank(spark, liked_movies(tmp_path)))) == N_MOVIES
+    assert traffic.n_rows < 2.5 * N_RATINGS
