@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallymill.functions.numbers import or_zero
+from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ratings import with_genres
 from tallymill.operators.windows import with_preceding
+from tallymill.session import shuffles_sized_for
 from tallymill.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,12 +24,15 @@ logger = logging.getLogger(__name__)
 def genre_profiles(rated: DataFrame, movies: DataFrame, min_movies: int) -> DataFrame:
     """``n_movies`` with a genre and ``profile``, the shares per genre, of the users with at least ``min_movies``.
 
-    ``rated`` has one row per user and movie. Every genre that anyone rated has a dimension. Profiles are
-    sparse vectors, so each is only as large as its user's own genres make it.
+    ``rated`` is saved and has one row per user and movie. Every genre that anyone rated has a dimension. Profiles
+    are sparse vectors, so each is only as large as its user's own genres make it.
     """
-    mentions = with_genres(rated, movies).select("user_id", F.posexplode("genres").alias("place", "genre"))
-    tallies = F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_movies")
-    counts = materialize(mentions.groupBy("user_id", "genre").agg(*tallies))
+    of_movies = with_genres(materialize(count_by_key(rated, "movie_id", "n_users")), movies)
+    n_mentions = of_movies.agg(or_zero(F.sum(F.col("n_users") * F.size("genres")))).first()[0]
+    with shuffles_sized_for(rated.sparkSession, n_mentions):
+        mentions = with_genres(rated, movies).select("user_id", F.posexplode("genres").alias("place", "genre"))
+        tallies = F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("n_movies")
+        counts = materialize(mentions.groupBy("user_id", "genre").agg(*tallies))
     genres = Dimension.of(with_preceding(counts.select("genre").distinct(), [], ["genre"], sums={"axis": F.lit(1)}))
 
     cells = F.sort_array(F.collect_list(F.struct("axis", "n"))).alias("cells")

@@ -19,6 +19,7 @@ from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings
 from tallymill.operators.records import tagged_union
 from tallymill.operators.text import word_count
 from tallymill.plans.ratings import read_valid_ratings
+from tallymill.session import shuffles_sized_for
 from tallymill.sources.scratch import materialize
 from tallymill.sources.tables import read_table, read_texts
 
@@ -56,9 +57,10 @@ def recommendation_quality(spark: SparkSession, data_dir: str, k: int = 10, min_
 
 def user_taste_clusters(spark: SparkSession, data_dir: str, n_segments: int = 8, min_movies: int = 5) -> DataFrame:
     """Users divided into segments by the mix of genres among the movies they rated."""
-    pairs = read_valid_ratings(spark, data_dir).select(*USER_AND_MOVIE).distinct()
-    profiles = genre_profiles(pairs, read_table(spark, data_dir, "movies"), min_movies)
-    return assign_segments(profiles, n_segments)
+    pairs = read_valid_ratings(spark, data_dir).select(*USER_AND_MOVIE)
+    with shuffles_sized_for(spark, pairs.count()):
+        profiles = genre_profiles(materialize(pairs.distinct()), read_table(spark, data_dir, "movies"), min_movies)
+        return assign_segments(profiles, n_segments)
 
 
 def predict_genre_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from tallymill.models.recommender import Recommender
+from tallymill.models.segments import genre_profiles
 from tallymill.operators import packed_graph
 from tallymill.plans import networks, predictions, similarity, similarity_sql
 from tallymill.plans.ratings import save_current_ratings
 from tests.compare import assert_same_rows, rows_of, sql_rows
+from tests.fixtures import settings
 from tests.traffic import N_MOVIES, N_RATINGS, N_USERS, liked_movies, measured_traffic
 
 
@@ -64,3 +68,14 @@ def test_pagerank_shuffles_the_likes_only_to_lay_them_out(spark, tmp_path):
     with measured_traffic(spark, tmp_path) as traffic:
         assert len(rows_of(networks.movie_pagerank(spark, liked_movies(tmp_path)))) == N_MOVIES
     assert traffic.n_rows < 2.5 * N_RATINGS
+
+
+def test_genres_are_counted_by_as_many_tasks_as_their_mentions_need(spark, tmp_path):
+    rated = save_current_ratings(spark, liked_movies(tmp_path)).drop("rating")
+    catalog = [(f"m{movie}", "|".join(f"g{movie}-{number}" for number in range(4))) for movie in range(N_MOVIES)]
+    movies = spark.createDataFrame(catalog, "movie_id string, genres string")
+    small_tasks = {"spark.tallymill.rowsPerTask": "3000", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with settings(spark, small_tasks), measured_traffic(spark, tmp_path) as traffic:
+        assert Counter(rows_of(genre_profiles(rated, movies, 5).select("n_movies"))) == {(12,): N_USERS}
+    assert traffic.most_passed_on < 15_000
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
