@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 
 from tallymill.models.matrices import as_lists, as_matrix, gram_matrix, map_rows, random_vector, weighted_sums
 from tallymill.operators.aggregates import count_by_key
-from tallymill.operators.cooccurrence import both_ways, with_item_values
+from tallymill.operators.cooccurrence import with_item_values
 from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k_per_group
-from tallymill.operators.skew import SALT, HotKeys
+from tallymill.operators.packed_graph import ADDRESS, PackedGraph
 from tallymill.operators.text import adjacent_words, word_count
-from tallymill.session import tile_size
+from tallymill.session import shuffles_sized_for, tasks_for, tile_size
 from tallymill.sources.scratch import LoopState, materialize
 
 _N_PRODUCTS = 3
 _SMALLEST_SHARE_OF_VARIANCE = 1e-12
+# A vector is shuffled once for each tile that it meets, so tiles hold this many times the session's tile size.
+_TILE_FACTOR = 16
+_ASKERS_AT_ONCE = 128
 
 
 def learn_word_vectors(
@@ -36,13 +39,14 @@ def learn_word_vectors(
     descriptions are projected on their strongest directions, which subspace iteration finds.
     """
     cells, loop = _associations(texts, text, min_count, window), LoopState(texts.sparkSession, "word-vectors")
-    hot_words = HotKeys(cells, "other")
-    directions = cells.select("item").distinct().withColumn("vector", random_vector("item", dimensions, seed))
-    for step in range(_N_PRODUCTS):
-        known = hot_words.replicate(directions.toDF("other", "vector")).hint("merge")
-        vectors = loop.save(weighted_sums(hot_words.scatter(cells).join(known, ["other", SALT]), "item", dimensions))
-        if step < _N_PRODUCTS - 1:
-            directions = _orthonormal(vectors, dimensions)
+    axes = [f"axis_{number}" for number in range(dimensions)]
+    with PackedGraph(cells, "other", "item", "weight", weighted=True) as graph:
+        directions = graph.items.withColumn("vector", random_vector("item", dimensions, seed))
+        for step in range(_N_PRODUCTS):
+            known = directions.selectExpr(*ADDRESS, *[f"vector[{place}] AS {axis}" for place, axis in enumerate(axes)])
+            vectors = loop.save(graph.at_groups(known, axes).select("other", F.array(*axes)).toDF("item", "vector"))
+            if step < _N_PRODUCTS - 1:
+                directions = _orthonormal(vectors, dimensions).join(graph.items, "item")
     return materialize(map_rows(vectors, _to_unit_length).toDF("word", "vector"))
 
 
@@ -52,7 +56,8 @@ def nearest_words(vectors: DataFrame, k: int = 10, n_probes: int = 24) -> DataFr
     The search is bucketed, so a neighbour can be missed. For n words, k-means finds the square root of n
     centres. Every word is filed under its two nearest, and looks for neighbours under its ``n_probes`` nearest.
     """
-    chosen = vectors.orderBy(F.xxhash64("word")).limit(math.isqrt(vectors.count()))
+    spark, n_words = vectors.sparkSession, vectors.count()
+    chosen = vectors.orderBy(F.xxhash64("word")).limit(math.isqrt(n_words))
     centres = [row.vector for row in chosen.collect()]
     if centres:
         members = vectors.withColumns({"bucket": _nearest_centres(centres, 1)[0], "weight": F.lit(1)})
@@ -60,7 +65,7 @@ def nearest_words(vectors: DataFrame, k: int = 10, n_probes: int = 24) -> DataFr
 
     placed = materialize(vectors.withColumn("buckets", _nearest_centres(centres, n_probes)))
     visits = placed.select("word", "vector", F.posexplode("buckets").alias("choice", "bucket"))
-    is_member, tile = F.col("choice") < 2, tile_size(vectors.sparkSession)
+    is_member, tile = F.col("choice") < 2, _TILE_FACTOR * tile_size(spark)
     n_tiles = F.ceil(F.count("*") / tile).alias("n_rows"), F.ceil(F.count_if(is_member) / tile).alias("n_columns")
     visits = join_dimension(visits, visits.groupBy("bucket").agg(*n_tiles).where(F.col("n_columns") > 0), "bucket")
 
@@ -72,23 +77,41 @@ def nearest_words(vectors: DataFrame, k: int = 10, n_probes: int = 24) -> DataFr
 
     tiles = in_tiles(visits, "row", "column").cogroup(in_tiles(visits.where(is_member), "column", "row"))
     best = tiles.applyInArrow(partial(_best_in_tile, k + 1), "word string, other_word string, similarity double")
-    best = best.where("word <> other_word").groupBy("word", "other_word").agg(F.max("similarity").alias("similarity"))
+    best = best.where("word <> other_word").repartition(tasks_for(spark, n_words * n_probes * k), "word")
+    best = best.groupBy("word", "other_word").agg(F.max("similarity").alias("similarity"))
     return top_k_per_group(best, "word", [F.desc("similarity"), "other_word"], k)
 
 
 def _associations(texts: DataFrame, text: str, min_count: int, window: int) -> DataFrame:
-    """The cells (``item``, ``other``, ``weight``) of the symmetric matrix of positive pointwise mutual information."""
-    frequent = Dimension.of(word_count(texts, text).where(F.col("cnt") >= min_count).select("word"))
-    pairs = adjacent_words(texts, text, window).toDF("item", "other")
-    for side in ("item", "other"):
-        pairs = join_dimension(pairs, frequent.renamed(side), side, "left_semi")
-    one_way = count_by_key(pairs, ["item", "other"], "cnt")
-    counts = materialize(both_ways(one_way).groupBy("item", "other").agg(F.sum("cnt").cast("double").alias("cnt")))
-    cells = with_item_values(counts, counts.groupBy("item").agg(F.sum("cnt")), "n")
-    expected = F.col("n_item") * F.col("n_other") / counts.agg(F.sum("cnt")).scalar()
-    # A pair seen once or twice has a high ratio by chance alone, so its weight is discounted.
-    weight = F.log(F.col("cnt") / expected) * F.col("cnt") / (F.col("cnt") + 1)
-    return materialize(cells.select("item", "other", weight.alias("weight")).where(F.col("weight") > 0))
+    """The cells (``item``, ``other``, ``weight``) of the symmetric matrix of positive pointwise mutual information.
+
+    Only one half of the matrix is counted, weighed and saved. The other is its mirror image.
+    """
+    words = materialize(word_count(texts, text).where(F.col("cnt") >= min_count))
+    frequent = Dimension.of(words.select("word"))
+    with shuffles_sized_for(texts.sparkSession, window * (words.agg(F.sum("cnt")).first()[0] or 0)):
+        ends = "first_word", "second_word"
+        pairs = adjacent_words(texts, text, window).select(F.least(*ends), F.greatest(*ends)).toDF("item", "other")
+        # Counted pairs are fewer to shuffle. If the words are few enough to broadcast, Spark sifts before it counts.
+        counts = count_by_key(pairs, ["item", "other"], "cnt")
+        counts = counts if frequent.is_small() else materialize(counts)
+        sifted = counts
+        for side in ("item", "other"):
+            sifted = join_dimension(sifted, frequent.renamed(side), side, "left_semi", sampled=counts)
+        # A word beside itself is its own neighbour in both directions.
+        n_directions = F.when(F.col("item") == F.col("other"), 2.0).otherwise(1.0)
+        counts = materialize(sifted.select("item", "other", (F.col("cnt") * n_directions).alias("cnt")))
+        totals = Dimension.of(_mirrored(counts).groupBy("item").agg(F.sum("cnt").alias("n")))
+        cells = with_item_values(counts, totals, "n")
+        expected = F.col("n_item") * F.col("n_other") / totals.rows.agg(F.sum("n")).scalar()
+        # A pair seen once or twice has a high ratio by chance alone, so its weight is discounted.
+        weight = F.log(F.col("cnt") / expected) * F.col("cnt") / (F.col("cnt") + 1)
+        return _mirrored(materialize(cells.select("item", "other", weight.alias("weight")).where(F.col("weight") > 0)))
+
+
+def _mirrored(half: DataFrame) -> DataFrame:
+    mirror = F.col("other").alias("item"), F.col("item").alias("other"), *half.drop("item", "other").columns
+    return half.unionByName(half.where(F.col("item") != F.col("other")).select(*mirror))
 
 
 def _orthonormal(vectors: DataFrame, dimensions: int) -> DataFrame:
@@ -113,9 +136,14 @@ def _to_unit_length(rows: np.ndarray) -> np.ndarray:
 
 def _best_in_tile(n_best: int, askers: pa.Table, members: pa.Table) -> pa.Table:
     own = best = np.zeros(0, np.int64)
-    scores = np.zeros((0, 0))
+    similarities = np.zeros(0)
     if askers.num_rows and (n_best := min(n_best, members.num_rows)):
-        scores = (as_matrix(askers["row_vector"]) @ as_matrix(members["column_vector"]).T).clip(-1, 1)
-        own, best = np.arange(len(scores)).repeat(n_best), np.argpartition(-scores, n_best - 1)[:, :n_best].ravel()
-    columns = [askers["row_word"].take(own), members["column_word"].take(best), scores[own, best]]
-    return pa.table(columns, ["word", "other_word", "similarity"])
+        rows, columns = as_matrix(askers["row_vector"]), as_matrix(members["column_vector"]).T
+        found = []
+        for start in range(0, len(rows), _ASKERS_AT_ONCE):
+            scores = (rows[start : start + _ASKERS_AT_ONCE] @ columns).clip(-1, 1)
+            places = np.argpartition(-scores, n_best - 1)[:, :n_best]
+            found.append((places.flatten(), np.take_along_axis(scores, places, 1).ravel()))
+        own, (best, similarities) = np.arange(len(rows)).repeat(n_best), map(np.concatenate, zip(*found))
+    pairs = [askers["row_word"].take(own), members["column_word"].take(best), similarities]
+    return pa.table(pairs, ["word", "other_word", "similarity"])

@@ -8,6 +8,7 @@ import numpy as np
 
 from tallymill.models.recommender import Recommender
 from tallymill.models.segments import genre_profiles
+from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.operators import packed_graph
 from tallymill.plans import networks, predictions, similarity, similarity_sql
 from tallymill.plans.ratings import save_current_ratings
@@ -79,3 +80,11 @@ def test_genres_are_counted_by_as_many_tasks_as_their_mentions_need(spark, tmp_p
         assert Counter(rows_of(genre_profiles(rated, movies, 5).select("n_movies"))) == {(12,): N_USERS}
     assert traffic.most_passed_on < 15_000
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_word_pairs_are_counted_before_they_are_shuffled(spark, tmp_path):
+    lines = spark.range(500).selectExpr("repeat(if(id % 2 = 0, 'salt pepper ', 'needle thread '), 20) AS line")
+    with measured_traffic(spark, tmp_path) as traffic:
+        vectors = rows_of(learn_word_vectors(lines, "line", min_count=10, dimensions=4))
+    assert {row[0] for row in vectors} == {"salt", "pepper", "needle", "thread"}
+    assert traffic.n_rows < 2000
