@@ -27,6 +27,7 @@ class BiasModel:
     penalty: float
     mean: float
     movies: DataFrame
+    _users: DataFrame
 
     @classmethod
     def fit(cls, ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> BiasModel:
@@ -51,13 +52,14 @@ class BiasModel:
                 (F.col("doubt") + penalty).alias("slack"),
             )
             solved = solve_for_items(graph, equations, lambda n_rated: 1 / (n_rated + penalty), tolerance)
-        return cls(ratings, penalty, mean, solved.select("movie_id", "n_users", F.col("x").alias("movie_offset")))
+        user_offset = ((left_over - F.col("x")) / shrunk_count).alias("user_offset")
+        users = graph.at_groups(solved, ["x"]).select("user_id", user_offset)
+        movies = solved.select("movie_id", "n_users", F.col("x").alias("movie_offset"))
+        return cls(ratings, penalty, mean, movies, users)
 
     def users(self) -> DataFrame:
-        """``user_id`` and ``user_offset``."""
-        left_over = F.col("rating") - self.mean - F.col("movie_offset")
-        rated = join_dimension(self.ratings, self.movies.drop("n_users"), "movie_id")
-        return rated.groupBy("user_id").agg((F.sum(left_over) / (F.count("*") + self.penalty)).alias("user_offset"))
+        """``user_id`` and ``user_offset``. They are summed over the packed ratings when they are read."""
+        return self._users
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted``, within the rating scale. An unknown user or movie has an offset of zero."""

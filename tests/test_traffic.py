@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 
+from tallymill.models.biases import BiasModel
 from tallymill.models.recommender import Recommender
 from tallymill.models.segments import genre_profiles
 from tallymill.models.word_vectors import learn_word_vectors
@@ -88,3 +89,15 @@ def test_word_pairs_are_counted_before_they_are_shuffled(spark, tmp_path):
         vectors = rows_of(learn_word_vectors(lines, "line", min_count=10, dimensions=4))
     assert {row[0] for row in vectors} == {"salt", "pepper", "needle", "thread"}
     assert traffic.n_rows < 2000
+
+
+def test_user_offsets_come_from_the_packed_ratings(spark, tmp_path):
+    ratings = save_current_ratings(spark, liked_movies(tmp_path))
+    model = BiasModel.fit(ratings, tolerance=0.01)
+    with measured_traffic(spark, tmp_path) as traffic:
+        offsets = rows_of(model.users())
+    of_movies, expected = {row[0]: row[2] for row in rows_of(model.movies)}, Counter()
+    for user_id, movie_id, stars in rows_of(ratings):
+        expected[user_id] += (stars - model.mean - of_movies[movie_id]) / (12 + model.penalty)
+    assert_same_rows(offsets, expected.items())
+    assert traffic.n_rows < N_RATINGS / 10
