@@ -101,3 +101,11 @@ def test_user_offsets_come_from_the_packed_ratings(spark, tmp_path):
         expected[user_id] += (stars - model.mean - of_movies[movie_id]) / (12 + model.penalty)
     assert_same_rows(offsets, expected.items())
     assert traffic.n_rows < N_RATINGS / 10
+
+
+def test_the_prediction_error_takes_few_shuffles_of_the_ratings(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with measured_traffic(spark, tmp_path) as traffic:
+        [(n_held_out, *_)] = rows_of(predictions.rating_prediction_error(spark, tables))
+    assert [(n_held_out,)] == sql_rows(tables, "SELECT count(*) FROM ratings WHERE rated_at % 5 = 0")
+    assert traffic.n_rows < 3 * N_RATINGS
