@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension, join_dimension, many_to_many_join
-from tallymill.operators.windows import with_preceding
+from tallymill.operators.skew import within_keys
+from tallymill.operators.windows import number_rows
+from tallymill.session import shuffles_sized_for, tasks_for
 from tallymill.sources.scratch import materialize
 
 _SIGNATURE = [f"bits_{word}" for word in range(4)]
@@ -31,29 +33,34 @@ def similar_sets(members: DataFrame, owner: str, element: str, min_jaccard: floa
     elements take no part.
     """
     threshold = Fraction(min_jaccard).limit_denominator(10_000)
-    members = materialize(members.select(F.col(owner).alias("owner"), F.col(element).alias("element")).distinct())
-    owners = members.groupBy("owner").agg(F.count("*").alias("size"), *_signature(), _digest())
-    owners = materialize(owners.where(F.col("size") >= min_size))
-    sets = Dimension.of(
-        owners.groupBy("digest", *_SUMMARY).agg(F.min("owner").alias("owner"), F.count("*").alias("n_copies"))
-    )
-
-    candidates = materialize(_candidates(_prefixes(members, sets, threshold), threshold))
-    copies = sets.rows.where(F.col("n_copies") > 1).select("digest", "digest", "size", F.lit(1.0))
-    return _among_owners(materialize(_verified(candidates, members, threshold).union(copies)), owners)
-
-
-def _prefixes(members: DataFrame, sets: Dimension, threshold: Fraction) -> DataFrame:
-    """The rarest elements of each distinct set: so many that a similar set must have one of them.
-
-    With a set ordered from its rarest element on, ``n_left`` counts an element and those after it.
+    members = members.select(F.col(owner).alias("owner"), F.col(element).alias("element"))
+    spark, n_members = members.sparkSession, members.count()
+    with shuffles_sized_for(spark, n_members):
+        # With an owner's elements in one task, its summary is complete before it is shuffled.
+        members = materialize(within_keys(members, "owner", tasks_for(spark, n_members), lambda rows: rows.distinct()))
+        owners = members.groupBy("owner").agg(F.count("*").alias("size"), *_signature(), _digest())
+        owners = materialize(owners.where(F.col("size") >= min_size))
+        sets = Dimension.of(
+            owners.groupBy("digest", *_SUMMARY).agg(F.min("owner").alias("owner"), F.count("*").alias("n_copies"))
+        )
+
+        ranked = _ranked(members, sets)
+        # The rarest elements of each set: so many that a similar set must have one of them.
+        prefixes = ranked.where(_at_least(F.col("n_left"), threshold, F.col("size")))
+        candidates = materialize(_candidates(prefixes, threshold))
+        copies = sets.rows.where(F.col("n_copies") > 1).select("digest", "digest", "size", F.lit(1.0))
+        pairs = materialize(_verified(candidates, ranked.select("owner", "element"), threshold).union(copies))
+    return _among_owners(pairs, owners)
+
+
+def _ranked(members: DataFrame, sets: Dimension) -> DataFrame:
+    """The elements of each distinct set. From the rarest element on, ``n_left`` counts one and those after it.
+
+    A set's digest and signature are longer than its rows, so they are added only after those are shuffled.
     """
-    members = join_dimension(
-        join_dimension(members, sets, "owner"), count_by_key(members, "element", "n_owners"), "element", sampled=members
-    )
-    ordered = with_preceding(materialize(members), "owner", ["n_owners", "element"], sums={"n_rarer": F.lit(1)})
-    ordered = ordered.withColumn("n_left", F.col("size") - F.col("n_rarer"))
-    return materialize(ordered.where(_at_least(F.col("n_left"), threshold, F.col("size"))))
+    counted = join_dimension(members, count_by_key(members, "element", "n_owners"), "element")
+    ordered = number_rows(materialize(counted), "owner", [-F.col("n_owners"), "element"], "n_left")
+    return materialize(join_dimension(ordered.drop("n_owners"), sets, "owner", sampled=members))
 
 
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
@@ -83,6 +90,8 @@ def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """The digests of the candidates that are similar enough, with their exact ``n_common`` and ``jaccard``."""
+    proposed = candidates.select(F.explode(F.array("small.owner", "large.owner")).alias("owner")).distinct()
+    members = materialize(join_dimension(members, proposed, "owner", "left_semi"))
     of_small = many_to_many_join(candidates.withColumn("owner", F.col("small.owner")), members, "owner")
     shared = of_small.withColumn("owner", F.col("large.owner")).join(members, ["owner", "element"], "left_semi")
     n_common = F.col("n_common")

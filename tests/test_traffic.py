@@ -109,3 +109,11 @@ def test_the_prediction_error_takes_few_shuffles_of_the_ratings(spark, tmp_path)
         [(n_held_out, *_)] = rows_of(predictions.rating_prediction_error(spark, tables))
     assert [(n_held_out,)] == sql_rows(tables, "SELECT count(*) FROM ratings WHERE rated_at % 5 = 0")
     assert traffic.n_rows < 3 * N_RATINGS
+
+
+def test_only_the_movies_of_candidate_users_are_shuffled_to_be_compared(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(similarity.similar_users(spark, tables))
+    assert_same_rows(rows, sql_rows(tables, similarity_sql.SIMILAR_USERS))
+    assert traffic.n_rows < 6.5 * N_RATINGS
