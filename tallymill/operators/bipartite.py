@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallymill.errors import JobError
 from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension
-from tallymill.operators.packed_graph import PackedGraph
+from tallymill.operators.packed_graph import ADDRESS, PackedGraph
 from tallymill.operators.skew import SALT, HotKeys
 from tallymill.session import shuffle_partitions
 from tallymill.sources.scratch import LoopState, save_and_measure
@@ -71,7 +71,8 @@ def solve_for_items(
     ``equations`` has the graph's items with ``diagonal``, ``target`` and ``slack``, a positive lower bound on
     the left side when every x is 1. No x is then further from the solution than the greatest residual per
     slack, so the stop is certain and not a guess. The method is conjugate gradients in the form of
-    Chronopoulos and Gear, which takes one trip over the edges and one saved table of items per step.
+    Chronopoulos and Gear, which takes one trip over the edges and one saved table of items per step. That
+    table holds only what a step needs; the ids and other columns of ``equations`` are saved once.
     """
     loop = LoopState(equations.sparkSession, "solver")
     correction = F.col("residual") / F.col("diagonal")
@@ -81,15 +82,17 @@ def solve_for_items(
         "curvature": F.sum(correction * F.col("effect")),
     }
     zero = F.lit(0.0)
-    state = equations.withColumns({"x": zero, "residual": F.col("target"), "heading": zero, "heading_effect": zero})
-    state = loop.save(state)
+    equations = LoopState(equations.sparkSession, "equations").save(equations)
+    constants = [*ADDRESS, "diagonal", "slack"]
+    state = equations.select(*constants, F.col("target").alias("residual"))
+    state = state.withColumns({"x": zero, "heading": zero, "heading_effect": zero})
     previous_progress = previous_stride = None
     for _ in range(max_steps):
         state = graph.through_groups(state.withColumn("effect", correction), ["effect"], group_weight)
         state = state.withColumn("effect", F.col("residual") - F.col("effect"))
         state, step = save_and_measure(state, loop.save, **measures)
         if step.error is None or step.error <= tolerance:
-            return state.select(*equations.columns, "x")
+            return equations.join(state.select(*ADDRESS, "x").hint("merge"), ADDRESS).select(*equations.columns, "x")
 
         progress, curvature = step.progress, step.curvature
         momentum = progress / previous_progress if previous_progress else 0.0
@@ -97,7 +100,7 @@ def solve_for_items(
         heading = correction + momentum * F.col("heading")
         heading_effect = F.col("effect") + momentum * F.col("heading_effect")
         state = state.select(
-            *equations.columns,
+            *constants,
             (F.col("x") + stride * heading).alias("x"),
             (F.col("residual") - stride * heading_effect).alias("residual"),
             heading.alias("heading"),

@@ -1,7 +1,8 @@
 """What one task does for a packed graph: numbering nodes, and adding up values along the edges of tiles.
 
-A tile holds the edges between one block of groups and one shard of items, as two arrays of node numbers. Values
-travel as bare matrices with one column per item of a tile. Each block has one more row that describes its groups.
+A tile holds the edges between one block of groups and one shard of items, in the order of the items: an array with
+each edge's group number, and one with each item's number of edges. Values travel as bare matrices with one column per
+item of a tile. Each block has one more row that describes its groups.
 """
 
 from __future__ import annotations
@@ -35,14 +36,15 @@ def pack_block(hot_groups: list[tuple], weighted: bool, edges: Iterator[pa.Recor
         groups = np.array([numbers.setdefault(name, len(numbers)) for name in names], np.int32)
         encoded = one_chunk(tile["item"]).dictionary_encode()
         items = encoded.indices.to_numpy()
+        by_item = np.argsort(items, kind="stable")
         tallies = _widened(tallies, len(numbers))
         tallies += _tallies(groups, values, len(numbers))
         yield _tile_row(
             tile,
             shard=shard,
-            groups=groups.tobytes(),
-            items=items.tobytes(),
-            weights=values.tobytes() if weighted else None,
+            groups=groups[by_item].tobytes(),
+            item_runs=np.bincount(items).astype(np.int32).tobytes(),
+            weights=values[by_item].tobytes() if weighted else None,
             item_tallies=_tallies(items, values, len(encoded.dictionary)).tobytes(),
             item_names=encoded.dictionary,
         )
@@ -113,7 +115,8 @@ def _sum_at_groups(block: Iterator[pa.RecordBatch], n_values: int) -> tuple[pa.S
         if (shard := row["shard"].as_py()) == OF_GROUPS:
             about_groups, sums = row, _widened(sums, _matrix(row["group_tallies"], 2).shape[1])
             continue
-        groups, items = _numbers(row["groups"]), _numbers(row["items"])
+        groups, item_runs = _numbers(row["groups"]), _numbers(row["item_runs"])
+        items = np.repeat(np.arange(len(item_runs), dtype=np.int32), item_runs)
         tiles.append((shard, groups, items))
         if n_values:
             sums = _widened(sums, groups.max() + 1)
@@ -125,7 +128,7 @@ def _sum_at_groups(block: Iterator[pa.RecordBatch], n_values: int) -> tuple[pa.S
 
 def _tile_row(tile: pa.Table, shard: int, **fields) -> pa.RecordBatch:
     columns = {"block": one_chunk(tile["block"][:1]), "shard": pa.array([shard], pa.int32())}
-    for name in ("groups", "items", "weights", "group_tallies", "item_tallies"):
+    for name in ("groups", "item_runs", "weights", "group_tallies", "item_tallies"):
         columns[name] = pa.array([fields.get(name)], pa.binary())
     for node in ("group", "item"):
         names = fields.get(f"{node}_names", pa.array([], tile[node].type))

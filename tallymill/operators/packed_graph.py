@@ -1,8 +1,8 @@
 """Sums along the edges between groups and items, for methods that go over the same edges many times.
 
-Groups are dealt into blocks and items into shards. The edges are shuffled once and stay with their group's block.
-After that an item's values go once to each block that needs them, however many of its edges lie there, and one sum
-comes back. Both ends know the order of those values, so no id travels with them.
+Groups are dealt into blocks and items into shards. The edges are shuffled at most once and stay with their group's
+block. After that an item's values go once to each block that needs them, however many of its edges lie there, and one
+sum comes back. Both ends know the order of those values, so no id travels with them.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import or_zero
 from tallymill.operators import graph_tiles
 from tallymill.operators.graph_tiles import MESSAGES, OF_GROUPS, Answer
 from tallymill.operators.skew import HotKeys
-from tallymill.session import default_settings, min_hot_rows
+from tallymill.session import default_settings, min_hot_rows, tasks_for
 from tallymill.sources.scratch import LoopState, materialize
 
 # The columns that say where an item is kept.
@@ -33,6 +33,19 @@ _EDGES_PER_SHARD = 1 << 19
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
+def gather_groups(rows: DataFrame, group: str) -> DataFrame:
+    """The same rows with each ``group`` in one task, and in tasks small enough to aggregate without spilling.
+
+    Edges that are aggregated from them by group and item, and then saved, are packed without another shuffle.
+    If a group would crowd its block, the rows are left where they are.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    n_blocks = _blocks_for(spark, n_rows)
+    if n_blocks == 1 or HotKeys(rows, group, n_blocks):
+        return rows
+    return rows.repartition(n_blocks * math.ceil(tasks_for(spark, n_rows) / n_blocks), group)
+
+
 class PackedGraph:
     """Saved ``edges`` between ``group`` and ``item`` nodes, laid out once. Use it in a ``with`` block.
 
@@ -45,9 +58,10 @@ class PackedGraph:
         spark, self.group, self.item = edges.sparkSession, group, item
         edges = edges.select(group, item, or_zero(value or F.lit(0)).cast("double")).toDF("group", "item", "value")
         edges = edges.dropna(subset=["group", "item"])
-        n_edges = edges.count()
-        n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / min_hot_rows(spark)))
-        self._n_blocks = max(1, n_busy_cores, math.ceil(n_edges / _EDGES_PER_BLOCK))
+        n_parts = edges.rdd.getNumPartitions()
+        is_stray = F.pmod(F.hash("group"), F.lit(max(1, n_parts))) != F.spark_partition_id()
+        n_edges, n_strays = edges.select(is_stray.alias("stray")).agg(F.count("*"), F.count_if("stray")).first()
+        self._n_blocks = _blocks_for(spark, n_edges)
         self._group_type, item_type = (edges.schema[node].dataType.simpleString() for node in ("group", "item"))
         self._weight = F.col("_value") if weighted else F.lit(1.0)
         n_shards = self._n_blocks * max(1, math.ceil(n_edges / self._n_blocks / _EDGES_PER_SHARD))
@@ -55,16 +69,21 @@ class PackedGraph:
         block, self._hot_groups = F.xxhash64("group"), []
         if self._n_blocks > 1 and (hot_keys := HotKeys(edges, "group", self._n_blocks)):
             block = F.when(hot_keys.is_hot, F.xxhash64("group", "item")).otherwise(block)
-            self._hot_edges = materialize(edges.where(hot_keys.is_hot).toDF("_group", item, "_value"))
-            tallies = self._hot_edges.groupBy("_group").agg(F.count("*"), F.sum("_value"))
+            hot_edges = edges.where(hot_keys.is_hot).toDF("_group", item, "_value")
+            tallies = hot_edges.groupBy("_group").agg(F.count("*"), F.sum("_value"))
             self._hot_groups = list(map(tuple, tallies.collect()))
 
-        block = F.pmod(block, F.lit(self._n_blocks)).cast("int")
+        if n_strays or self._hot_groups or n_parts < self._n_blocks:
+            block = F.pmod(block, F.lit(self._n_blocks)).cast("int")
+            edges = edges.repartitionById(self._n_blocks, block)
+        else:
+            # Every group lies whole in one partition, so any set of partitions will do as a block.
+            edges, block = edges.coalesce(self._n_blocks), F.spark_partition_id()
         places = {"block": block, "shard": F.pmod(F.hash("item"), F.lit(n_shards))}
-        edges = edges.repartitionById(self._n_blocks, block).withColumns(places).sortWithinPartitions("shard")
+        edges = edges.withColumns(places).sortWithinPartitions("shard")
         tiles = edges.mapInArrow(
             partial(graph_tiles.pack_block, self._hot_groups, weighted),
-            "block int, shard int, groups binary, items binary, weights binary, group_tallies binary, "
+            "block int, shard int, groups binary, item_runs binary, weights binary, group_tallies binary, "
             f"item_tallies binary, group_names array<{self._group_type}>, item_names array<{item_type}>",
         )
         tiles = LoopState(spark, "tiles").save(tiles)
@@ -75,6 +94,9 @@ class PackedGraph:
 
         items = numbered.where(F.col("block").isNull()).select("item", "shard", "place", "n_edges", "total")
         self.items = items.toDF(item, *ADDRESS, "n_edges", "total")
+        if self._hot_groups:
+            addresses = self.items.select(item, *ADDRESS)
+            self._hot_edges = materialize(hot_edges.join(addresses.hint("merge"), item).drop(item))
         routes = numbered.where(F.col("block").isNotNull()).select("shard", "block", "places")
         self._routes = self._laid_out(routes, "shard", "block")
         self._tiles = self._laid_out(tiles.drop("item_names", "item_tallies"), "block", "shard")
@@ -138,7 +160,7 @@ class PackedGraph:
         return shards.applyInArrow(partial(graph_tiles.receive, names), ", ".join(columns))
 
     def _at_hot_groups(self, items: DataFrame, names: Sequence[str]) -> DataFrame:
-        edges = self._hot_edges.join(items.select(self.item, *names).hint("merge"), self.item)
+        edges = self._hot_edges.join(items.select(*ADDRESS, *names).hint("merge"), ADDRESS)
         sums = [F.sum(F.col(name) * self._weight).alias(name) for name in names]
         tallies = F.count("*").alias("n_edges"), F.sum("_value").alias("total")
         return edges.groupBy(F.col("_group").alias("group")).agg(*tallies, *sums)
@@ -148,6 +170,11 @@ class PackedGraph:
         return rows.repartitionById(self._n_blocks, keys[0]).sortWithinPartitions(*keys)
 
 
+def _blocks_for(spark: SparkSession, n_edges: int) -> int:
+    n_busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_edges / min_hot_rows(spark)))
+    return max(1, n_busy_cores, math.ceil(n_edges / _EDGES_PER_BLOCK))
+
+
 def _per_block(
     tiles: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
 ) -> DataFrame:

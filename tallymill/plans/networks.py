@@ -11,6 +11,7 @@ from tallymill.models.centrality import item_pagerank
 from tallymill.operators.components import group_by_shared_ids
 from tallymill.operators.cores import dense_core
 from tallymill.operators.joins import join_dimension
+from tallymill.operators.packed_graph import gather_groups
 from tallymill.operators.ratings import likes, rating_totals
 from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize
@@ -32,7 +33,8 @@ def movie_pagerank(spark: SparkSession, data_dir: str, damping: float = 0.85) ->
 
     Unlike a plain count, it gives more weight to the like of a user who likes few other movies.
     """
-    scores = item_pagerank(likes(read_valid_ratings(spark, data_dir)), "user_id", "movie_id", damping)
+    ratings = gather_groups(read_valid_ratings(spark, data_dir), "user_id")
+    scores = item_pagerank(likes(ratings), "user_id", "movie_id", damping)
     return scores.withColumnRenamed("n_edges", "n_likes")
 
 

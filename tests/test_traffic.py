@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tallymill.models.biases import BiasModel
 from tallymill.models.recommender import Recommender
 from tallymill.models.segments import genre_profiles
 from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.operators import packed_graph
+from tallymill.operators.bipartite import solve_for_items
 from tallymill.plans import networks, predictions, similarity, similarity_sql
 from tallymill.plans.ratings import save_current_ratings
+from tallymill.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.fixtures import settings
 from tests.traffic import N_MOVIES, N_RATINGS, N_USERS, liked_movies, measured_traffic
@@ -72,6 +75,48 @@ def test_pagerank_shuffles_the_likes_only_to_lay_them_out(spark, tmp_path):
     assert traffic.n_rows < 2.5 * N_RATINGS
 
 
+def test_pagerank_finds_and_packs_the_likes_with_one_shuffle(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with settings(spark, {"spark.tallymill.rowsPerTask": "3000"}), measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(networks.movie_pagerank(spark, tables))
+    liked = np.zeros((N_USERS, N_MOVIES))
+    for user_id, movie_id in sql_rows(tables, "SELECT user_id, movie_id FROM ratings"):
+        liked[int(user_id[1:]), int(movie_id[1:])] = 1
+    n_likes, scores = liked.sum(axis=0), np.ones(N_MOVIES)
+    for _ in range(200):
+        scores = 0.15 + 0.85 * liked.T @ ((0.15 + 0.85 * liked @ (scores / n_likes)) / liked.sum(axis=1))
+    expected = [(f"m{movie}", int(n_likes[movie]), float(scores[movie])) for movie in range(N_MOVIES)]
+    assert_same_rows(rows, expected, tolerance=1e-6)
+    assert traffic.n_rows < 1.25 * N_RATINGS
+
+
+@pytest.mark.parametrize("spread_by", ["basket", "product"])
+def test_saved_edges_are_shuffled_only_if_their_groups_lie_apart(spark, tmp_path, spread_by):
+    edges = spark.range(30_000).selectExpr("id div 3 AS basket", "id % 7 AS product")
+    edges = materialize(edges.repartition(7, spread_by))
+    with measured_traffic(spark, tmp_path) as traffic, packed_graph.PackedGraph(edges, "basket", "product") as graph:
+        rows = rows_of(graph.at_groups(graph.items.selectExpr("*", "double(product) AS x"), ["x"]))
+    sums = (np.arange(30_000.0) % 7).reshape(-1, 3).sum(axis=1).tolist()
+    assert_same_rows(rows, [(basket, 3, 0.0, total) for basket, total in enumerate(sums)])
+    assert (traffic.n_rows < 3000) == (spread_by == "basket")
+
+
+def test_a_crowding_group_is_not_gathered_in_one_task(spark):
+    rows = spark.range(0, 60_000, numPartitions=4).selectExpr("if(id % 4 = 0, id, -1) AS basket")
+    tasks = packed_graph.gather_groups(rows, "basket").selectExpr("spark_partition_id()")
+    assert list(Counter(rows_of(tasks)).values()) == [15_000] * 4
+
+
+def test_solver_steps_leave_the_item_ids_behind(spark, tmp_path):
+    long_id = "array_join(transform(sequence(1, 64), n -> sha2(concat(n, '-', id % 200), 256)), '')"
+    edges = materialize(spark.range(600).selectExpr("pmod(hash(id), 150) AS basket", f"{long_id} AS product"))
+    with packed_graph.PackedGraph(edges, "basket", "product") as graph:
+        equations = graph.items.selectExpr("*", "n_edges + 9 AS diagonal", "double(_place) AS target", "9d AS slack")
+        with measured_traffic(spark, tmp_path) as traffic:
+            assert len(rows_of(solve_for_items(graph, equations, np.reciprocal, 0.01))) == 200
+    assert traffic.n_bytes < 1.5 * 200 * 4096
+
+
 def test_genres_are_counted_by_as_many_tasks_as_their_mentions_need(spark, tmp_path):
     rated = save_current_ratings(spark, liked_movies(tmp_path)).drop("rating")
     catalog = [(f"m{movie}", "|".join(f"g{movie}-{number}" for number in range(4))) for movie in range(N_MOVIES)]
