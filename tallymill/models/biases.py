@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymill.functions.movies import RATING_SCALE
 from tallymill.functions.numbers import or_zero
 from tallymill.operators.bipartite import solve_for_items
-from tallymill.operators.joins import join_dimension
+from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.packed_graph import ADDRESS, PackedGraph
 
 _MIDDLE_OF_SCALE = sum(RATING_SCALE) / len(RATING_SCALE)
@@ -20,21 +20,24 @@ _MIDDLE_OF_SCALE = sum(RATING_SCALE) / len(RATING_SCALE)
 class BiasModel:
     """The offsets that minimize the squared errors plus ``penalty`` times the squared offsets.
 
-    ``movies`` holds ``movie_id``, ``n_users`` and ``movie_offset``.
+    ``movies`` holds ``movie_id``, ``n_users``, ``movie_offset`` and ``movie_mean``, the plain mean rating.
     """
 
     ratings: DataFrame
     penalty: float
     mean: float
     movies: DataFrame
-    _users: DataFrame
+    _users: DataFrame | Dimension
 
     @classmethod
-    def fit(cls, ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7) -> BiasModel:
+    def fit(
+        cls, ratings: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7, save_users: bool = False
+    ) -> BiasModel:
         """Learn from saved ratings, one per user and movie. Every offset is within ``tolerance`` of the optimum.
 
         The best user offsets follow directly from the movie offsets, so they are substituted out and only
-        a system of one equation per movie is solved.
+        a system of one equation per movie is solved. With ``save_users`` they are worked out at once, which
+        spares a model that will predict a second shuffle of the packed ratings.
         """
         ratings = ratings.select("user_id", "movie_id", "rating")
         mean = ratings.agg(F.coalesce(F.avg("rating"), F.lit(_MIDDLE_OF_SCALE))).first()[0]
@@ -47,38 +50,47 @@ class BiasModel:
                 "movie_id",
                 *ADDRESS,
                 F.col("n_edges").alias("n_users"),
+                (F.col("total") / F.col("n_edges")).alias("movie_mean"),
                 shrunk_count.alias("diagonal"),
                 (left_over - F.col("leniency")).alias("target"),
                 (F.col("doubt") + penalty).alias("slack"),
             )
             solved = solve_for_items(graph, equations, lambda n_rated: 1 / (n_rated + penalty), tolerance)
-        user_offset = ((left_over - F.col("x")) / shrunk_count).alias("user_offset")
-        users = graph.at_groups(solved, ["x"]).select("user_id", user_offset)
-        movies = solved.select("movie_id", "n_users", F.col("x").alias("movie_offset"))
+            user_offset = ((left_over - F.col("x")) / shrunk_count).alias("user_offset")
+            users = graph.at_groups(solved, ["x"]).select("user_id", user_offset)
+            if save_users:
+                users = Dimension.of(users)
+        movies = solved.select("movie_id", "n_users", F.col("x").alias("movie_offset"), "movie_mean")
         return cls(ratings, penalty, mean, movies, users)
 
     def users(self) -> DataFrame:
-        """``user_id`` and ``user_offset``. They are summed over the packed ratings when they are read."""
-        return self._users
+        """``user_id`` and ``user_offset``. Unless saved, they are summed over the packed ratings when read."""
+        return self._users.rows if isinstance(self._users, Dimension) else self._users
 
-    def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted``, within the rating scale. An unknown user or movie has an offset of zero."""
-        known = join_dimension(pairs, self.movies.drop("n_users"), "movie_id", "left")
-        known = join_dimension(known, self.users(), "user_id", "left")
+    def predict(self, pairs: DataFrame, with_movie_mean: bool = False) -> DataFrame:
+        """Add ``predicted``, within the rating scale. An unknown user or movie has an offset of zero.
+
+        ``with_movie_mean`` adds ``movie_mean`` in the same lookup. It is null for an unknown movie.
+        """
+        more = ["movie_mean"] if with_movie_mean else []
+        movies = self.movies.select("movie_id", "movie_offset", *more)
+        known = join_dimension(pairs, self._users, "user_id", "left")
+        known = join_dimension(known, movies, "movie_id", "left", sampled=pairs)
         estimate = self.mean + or_zero("movie_offset") + or_zero("user_offset")
         clipped = F.least(F.greatest(estimate, F.lit(min(RATING_SCALE))), F.lit(max(RATING_SCALE)))
-        return known.select(*pairs.columns, clipped.alias("predicted"))
+        return known.select(*pairs.columns, clipped.alias("predicted"), *more)
 
 
 def prediction_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
     """One row: ``n_ratings``, the ``rmse`` of the predictions, and the ``baseline_rmse``.
 
-    The baseline predicts each movie's mean in training, or the overall mean for a movie not seen there.
+    The baseline predicts each movie's mean in training, or the overall mean for a movie not seen there. The means
+    are looked up unless the predictions bring them along as ``movie_mean``.
     """
-    movie_means = training.groupBy("movie_id").agg(F.avg("rating").alias("baseline"))
-    compared = join_dimension(predictions, movie_means, "movie_id", "left").withColumn(
-        "baseline", F.coalesce("baseline", training.agg(F.avg("rating")).scalar())
-    )
+    if "movie_mean" not in predictions.columns:
+        movie_means = training.groupBy("movie_id").agg(F.avg("rating").alias("movie_mean"))
+        predictions = join_dimension(predictions, movie_means, "movie_id", "left")
+    compared = predictions.withColumn("baseline", F.coalesce("movie_mean", training.agg(F.avg("rating")).scalar()))
     return compared.agg(
         F.count("*").alias("n_ratings"),
         F.sqrt(F.avg((F.col("predicted") - F.col("rating")) ** 2)).alias("rmse"),

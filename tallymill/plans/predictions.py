@@ -15,6 +15,7 @@ from tallymill.models.text_classifier import WordClassifier
 from tallymill.models.topics import learn_topics
 from tallymill.models.word_vectors import learn_word_vectors, nearest_words
 from tallymill.operators.ordering import top_k_per_group
+from tallymill.operators.packed_graph import gather_groups
 from tallymill.operators.ratings import USER_AND_MOVIE, current_ratings
 from tallymill.operators.records import tagged_union
 from tallymill.operators.text import word_count
@@ -31,14 +32,16 @@ _OFFSET_TOLERANCE = 0.01
 
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating beside its prediction. The error, and that of a plain baseline, goes to the log."""
-    predictions, errors = _held_out_predictions(spark, data_dir)
+    predictions, training = _held_out_predictions(spark, data_dir)
+    predictions = materialize(predictions)
+    errors = prediction_errors(predictions, training)
     logger.info("On %s held-out ratings the RMSE is %s; movie means give %s", *errors.first())
-    return predictions
+    return predictions.drop("movie_mean")
 
 
 def rating_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row with the held-out error of the rating predictions and that of predicting each movie's mean."""
-    return _held_out_predictions(spark, data_dir)[1]
+    return prediction_errors(*_held_out_predictions(spark, data_dir))
 
 
 def recommend_movies(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 5) -> DataFrame:
@@ -97,12 +100,14 @@ def similar_words(spark: SparkSession, data_dir: str, k: int = 10, min_count: in
 
 def _split_ratings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Current ratings for training, and the held-out fifth whose time in seconds is divisible by five."""
-    ratings = materialize(current_ratings(read_valid_ratings(spark, data_dir)).drop("n_versions"))
+    ratings = gather_groups(read_valid_ratings(spark, data_dir), "user_id")
+    ratings = materialize(current_ratings(ratings).drop("n_versions"))
     held_out = F.col("rated_at") % 5 == 0
     return ratings.where(~held_out).drop("rated_at"), ratings.where(held_out).drop("rated_at")
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The held-out ratings with ``predicted`` and ``movie_mean``, and the training ratings that those come from."""
     training, held_out = _split_ratings(spark, data_dir)
-    predictions = materialize(BiasModel.fit(training, tolerance=_OFFSET_TOLERANCE).predict(held_out))
-    return predictions, prediction_errors(predictions, training)
+    model = BiasModel.fit(training, tolerance=_OFFSET_TOLERANCE, save_users=True)
+    return model.predict(held_out, with_movie_mean=True), training

@@ -7,14 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallymill.models.biases import BiasModel
+from tallymill.models.biases import BiasModel, prediction_errors
 from tallymill.models.recommender import Recommender
 from tallymill.models.segments import genre_profiles
 from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.operators import packed_graph
 from tallymill.operators.bipartite import solve_for_items
 from tallymill.plans import networks, predictions, similarity, similarity_sql
-from tallymill.plans.ratings import save_current_ratings
+from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of, sql_rows
 from tests.fixtures import settings
@@ -156,6 +156,17 @@ def test_the_prediction_error_takes_few_shuffles_of_the_ratings(spark, tmp_path)
     assert traffic.n_rows < 3 * N_RATINGS
 
 
+def test_the_prediction_error_shuffles_all_ratings_once_and_the_held_out_ones_twice_more(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(predictions.rating_prediction_error(spark, tables))
+    ratings = read_valid_ratings(spark, tables)
+    training, held_out = ratings.where("rated_at % 5 != 0"), ratings.where("rated_at % 5 = 0")
+    predicted = BiasModel.fit(training, tolerance=0.01).predict(held_out)
+    assert_same_rows(rows, rows_of(prediction_errors(predicted, training)))
+    assert traffic.n_rows < 1.7 * N_RATINGS
+
+
 def test_only_the_movies_of_candidate_users_are_shuffled_to_be_compared(spark, tmp_path):
     tables = liked_movies(tmp_path)
     with measured_traffic(spark, tmp_path) as traffic:
