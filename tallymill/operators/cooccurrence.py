Shuffle fewer bytes to count the pairs of similar movies

Symptom: similar_movies shuffled twenty times what it read, 686 MB for 34 MB of ratings (4 million rows).
Evidence: 284 MB were users' item lists, one short row each with 16 bytes an entry; about 85 MB came from joins that ran a second time only to be sampled for hot keys; 81 MB took every rating to its movie's number.
Fix: Lists bound for one block share rows and hold 4-byte item numbers and 1-byte half stars. Hot keys are sampled before the joins. The commonest movies are numbered by a broadcast that never exceeds the session's limit.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1404 -> 1138 s, shuffle 7.95 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6017 -> 4349 s, shuffle 51.67 -> 34.38 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.08 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 780 -> 780 MB; with hot keys, at 1 GB of input CPU 1282 -> 1136 s, shuffle 5.90 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,8 +21,8 @@ from tallymill.operators.aggregates import count_by_key
 from tallymill.operators.joins import Dimension, join_dimension
 from tallymill.operators.ordering import top_k
 from tallymill.operators.skew import repeat_rows
-from tallymill.operators.windows import ordered_blocks
-from tallymill.session import min_hot_rows, shuffle_partitions, tile_size
+from tallymill.operators.windows import number_rows, ordered_blocks
+from tallymill.session import broadcast_limit, min_hot_rows, shuffle_partitions, tile_size
 from tallymill.sources.scratch import materialize
 
 # Each group that is set apart takes one place in the arrays of a lookup table.
@@ -30,6 +30,7 @@ _MAX_SET_APART = 16
 # Packed items are far cheaper than rows, so a tile here holds this many times the session's tile size.
 _TILE_FACTOR = 4
 _TILE = ["group", "block_no"]
+_NARROWER_THAN_DOUBLE = ("tinyint", "smallint", "int", "float")
 
 
 def frequent_pairs(
@@ -38,7 +39,8 @@ def frequent_pairs(
     """The pairs ``item`` < ``other`` that share at least ``min_groups`` groups.
 
     ``n_common`` counts those groups and ``dot`` sums the products of the two weights in them. ``members``
-    has one row per group and item, and is read more than once.
+    has one row per group and item, and is read more than once. Weights are multiplied as doubles, but those
+    of a narrower type are shuffled as they are.
 
     Large groups are cut into tiles that go to different tasks. The very largest are not paired up: fewer than
     ``min_groups`` of them cannot make a pair frequent, so they are only looked up for the pairs of the others.
@@ -46,14 +48,17 @@ def frequent_pairs(
     members = members.select(
         as_column(group).alias("group"),
         as_column(item).alias("name"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        (F.col(weight) if weight else F.lit(1).cast("tinyint")).alias("weight"),
     )
+    if dict(members.dtypes)["weight"] not in _NARROWER_THAN_DOUBLE:
+        members = members.withColumn("weight", F.col("weight").cast("double"))
     spark, tile = members.sparkSession, _TILE_FACTOR * tile_size(members.sparkSession)
-    common = count_by_key(members, "name", "n").where(F.col("n") >= min_groups).orderBy("n", "name")
-    counted = Dimension.of(common.select(F.monotonically_increasing_id().alias("item"), "name", "n"))
-    numbers = replace(counted, rows=counted.rows.drop("n"))
-    members = join_dimension(members, numbers, "name").drop("name")
-    tiles = materialize(ordered_blocks(members, "group", ["item", "weight"], tile))
+    common = count_by_key(members, "name", "n").where(F.col("n") >= min_groups)
+    counted = Dimension.of(number_rows(common, [], ["n", "name"], "item"))
+    number = F.col("item").cast("int" if counted.n_rows < 1 << 31 else "long")
+    numbers = replace(counted, rows=counted.rows.select(number, "name"))
+    numbered = _with_numbers(members, numbers).drop("name")
+    tiles = materialize(ordered_blocks(numbered, "group", ["item", "weight"], tile, sampled=members))
 
     task_share = counted.rows.agg(F.sum("n") / shuffle_partitions(spark)).scalar()
     hot = counted.rows.where((F.col("n") >= min_hot_rows(spark)) & (F.col("n") > task_share / 2))
@@ -83,15 +88,34 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 def with_item_values(pairs: DataFrame, values: DataFrame | Dimension, prefix: str, how: str = "inner") -> DataFrame:
     """Look both items of each pair up in ``values`` (item, value), as ``<prefix>_item`` and ``<prefix>_other``."""
-    lookup = Dimension.of(values)
+    lookup, joined = Dimension.of(values), pairs
     for side in ("item", "other"):
-        pairs = join_dimension(pairs, lookup.renamed(side, f"{prefix}_{side}"), side, how)
-    return pairs
+        joined = join_dimension(joined, lookup.renamed(side, f"{prefix}_{side}"), side, how, sampled=pairs)
+    return joined
+
+
+def _with_numbers(members: DataFrame, numbers: Dimension) -> DataFrame:
+    """Add each member's ``item`` number, which runs from 1 for the rarest item.
+
+    Of numbers that are too many to broadcast, those of the commonest items still are, up to the session's limit.
+    Only the members of the other items are shuffled.
+    """
+    limit, item = broadcast_limit(members.sparkSession), F.col("item")
+    if 0 < limit < numbers.n_bytes:
+        n_fitting = numbers.n_rows * limit // numbers.n_bytes
+        commonest = Dimension.of(numbers.rows.where(item > numbers.n_rows - n_fitting))
+        if commonest.is_small():
+            tried = join_dimension(members, commonest, "name", "left")
+            missed = tried.where(item.isNull()).drop("item")
+            return tried.where(item.isNotNull()).unionByName(join_dimension(missed, numbers, "name"))
+    return join_dimension(members, numbers, "name")
 
 
 def _count_pairs(tiles: DataFrame, min_groups: int, first_hot: int | None) -> DataFrame:
     """The pairs of item numbers that ``min_groups`` of the tiled groups hold. Items from ``first_hot`` on are hot."""
     n_blocks, is_tiled = _measure_blocks(tiles)
+    types = dict(tiles.select(F.inline("items")).dtypes)
+    stripe_schema, sum_schema = stripes.STRIPES.format(**types), stripes.SUMS.format(**types)
     meetings = tiles.select("items", F.col("items").alias("partners"), F.lit(True).alias("is_own_tile"))
     if is_tiled:
         later = repeat_rows(tiles.where(F.col("block_no") > 1), F.col("block_no") - 1, "earlier_no")
@@ -105,16 +129,16 @@ def _count_pairs(tiles: DataFrame, min_groups: int, first_hot: int | None) -> Da
     leads = F.col("items") if first_hot is None else F.filter("items", lambda entry: entry["item"] < first_hot)
     pairs = (
         unpacked(leads, F.col("partners"))
-        .mapInArrow(partial(stripes.pack_stripes, n_blocks), stripes.STRIPES)
+        .mapInArrow(partial(stripes.pack_stripes, n_blocks), stripe_schema)
         .repartition(shuffle_partitions(tiles.sparkSession), "block")
         .sortWithinPartitions("block")
-        .mapInArrow(partial(stripes.add_up_blocks, min_groups), stripes.SUMS)
+        .mapInArrow(partial(stripes.add_up_blocks, min_groups), sum_schema)
     )
     if first_hot is None:
         return pairs
     hot = unpacked(*[F.filter(side, lambda entry: entry["item"] >= first_hot) for side in ("items", "partners")])
     sums = [F.sum(name).alias(name) for name in ("n_common", "dot")]
-    hot_pairs = hot.mapInArrow(stripes.add_up_in_place, stripes.SUMS).groupBy("item", "other").agg(*sums)
+    hot_pairs = hot.mapInArrow(stripes.add_up_in_place, sum_schema).groupBy("item", "other").agg(*sums)
     return pairs.union(hot_pairs.where(F.col("n_common") >= min_groups))
 
 
@@ -131,7 +155,8 @@ def _measure_blocks(tiles: DataFrame) -> tuple[int, bool]:
 
 def _add_groups(pairs: DataFrame, tiles: DataFrame, n_groups: int) -> DataFrame:
     """Add to each pair what the few groups that were set apart, numbered by ``pos``, contribute to it."""
-    by_group = [F.max(F.when(F.col("pos") == place + 1, F.col("weight"))) for place in range(n_groups)]
+    weight = F.col("weight").cast("double")
+    by_group = [F.max(F.when(F.col("pos") == place + 1, weight)) for place in range(n_groups)]
     weights = tiles.select("pos", F.inline("items")).groupBy("item").agg(F.array(*by_group))
     products = [F.col("weights_item")[place] * F.col("weights_other")[place] for place in range(n_groups)]
     return with_item_values(pairs, weights, "weights", "left").select(

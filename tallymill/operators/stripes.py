@@ -1,7 +1,8 @@
 """What one task does in counting pairs of items: packing a group's items for their blocks, and adding them up.
 
 Items are numbers, and a pair is counted in the block of its smaller one, its lead. A stripe brings a block all
-leads that it has in one tile, with one shared copy of their partners.
+leads that it has in one tile, with one shared copy of their partners. Most stripes are smaller than the frame of a
+row, so those that go to the same block share rows.
 """
 
 from __future__ import annotations
@@ -15,26 +16,31 @@ import pyarrow as pa
 from tallymill.functions.arrays import bounds_of, equal_runs, from_lists, owners, portions, ranges, to_lists
 
 STRIPES = (
-    "block long, leads array<long>, lead_weights array<double>, skips array<long>, "
-    "others array<long>, weights array<double>"
+    "block long, n_leads array<int>, leads array<{item}>, lead_weights array<{weight}>, skips array<int>, "
+    "n_others array<int>, others array<{item}>, weights array<{weight}>"
 )
-SUMS = "item long, other long, n_common long, dot double"
+SUMS = "item {item}, other {item}, n_common long, dot double"
 ENTRIES_AT_ONCE = 1 << 21
 
+# At this length, Spark's batches of 10,000 rows hold about ENTRIES_AT_ONCE.
+_ENTRIES_PER_ROW = 200
+
 
 def pack_stripes(n_blocks: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``STRIPES`` for rows of ascending ``leads`` and ``others``, which are the same tile if ``is_own_tile``.
 
-    A lead's partners are the stripe's ``others`` but for the first ``skip``.
+    A row has its stripes end to end, each with ``n_leads`` leads and ``n_others`` others. A lead's partners are its
+    stripe's others but for the first ``skip``. Items and weights keep their types.
     """
     for batch in meetings:
         (leads, lead_bounds), (others, other_bounds) = from_lists(batch["leads"]), from_lists(batch["others"])
-        lead_weights, weights = from_lists(batch["lead_weights"])[0], from_lists(batch["weights"])[0]
+        lead_weights, weights = batch["lead_weights"].flatten(), batch["weights"].flatten()
         row = owners(lead_bounds)
         is_own_tile = batch["is_own_tile"].to_numpy(zero_copy_only=False)[row]
         first_partner = other_bounds[row] + is_own_tile * ranges(1, np.diff(lead_bounds))
 
-        stripe = row * n_blocks + leads % n_blocks
+        block = leads % np.int64(n_blocks)
+        stripe = block * len(batch) + row
         order = np.flatnonzero(first_partner < other_bounds[row + 1])
         order = order[np.argsort(stripe[order], kind="stable")]
         runs = equal_runs(stripe[order])
@@ -43,14 +49,18 @@ def pack_stripes(n_blocks: int, meetings: Iterator[pa.RecordBatch]) -> Iterator[
         for first, end in portions(bounds_of(n_partners), ENTRIES_AT_ONCE):
             chosen, bounds = order[runs[first] : runs[end]], runs[first : end + 1] - runs[first]
             starts, lengths = first_partner[heads[first:end]], n_partners[first:end]
-            partners = ranges(starts, lengths)
+            partners, partner_bounds = ranges(starts, lengths), bounds_of(lengths)
+            blocks, skips = block[heads[first:end]], first_partner[chosen] - starts[owners(bounds)]
+            cuts = np.union1d(equal_runs(blocks), equal_runs(partner_bounds[:-1] // _ENTRIES_PER_ROW))
             columns = {
-                "block": leads[heads[first:end]] % n_blocks,
-                "leads": to_lists(leads[chosen], bounds),
-                "lead_weights": to_lists(lead_weights[chosen], bounds),
-                "skips": to_lists(first_partner[chosen] - starts[owners(bounds)], bounds),
-                "others": to_lists(others[partners], bounds_of(lengths)),
-                "weights": to_lists(weights[partners], bounds_of(lengths)),
+                "block": blocks[cuts[:-1]],
+                "n_leads": to_lists(np.diff(bounds).astype(np.int32), cuts),
+                "leads": to_lists(leads[chosen], bounds[cuts]),
+                "lead_weights": to_lists(lead_weights.take(chosen), bounds[cuts]),
+                "skips": to_lists(skips.astype(np.int32), bounds[cuts]),
+                "n_others": to_lists(lengths.astype(np.int32), cuts),
+                "others": to_lists(others[partners], partner_bounds[cuts]),
+                "weights": to_lists(weights.take(partners), partner_bounds[cuts]),
             }
             yield pa.record_batch(columns)
 
@@ -97,7 +107,8 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _sums_by_leads(stripes: pa.Table) -> Iterator[pa.Table]:
     """The sums of all pairs in the stripes, in tables that share no lead."""
-    (leads, lead_bounds), (others, other_bounds) = from_lists(stripes["leads"]), from_lists(stripes["others"])
+    leads, others = (from_lists(stripes[name])[0] for name in ("leads", "others"))
+    lead_bounds, other_bounds = (bounds_of(from_lists(stripes[name])[0]) for name in ("n_leads", "n_others"))
     lead_weights, skips, weights = (from_lists(stripes[name])[0] for name in ("lead_weights", "skips", "weights"))
     row = owners(lead_bounds)
     starts = other_bounds[row] + skips
@@ -108,7 +119,7 @@ def _sums_by_leads(stripes: pa.Table) -> Iterator[pa.Table]:
     for first, end in portions(bounds_of(lengths[order])[runs], ENTRIES_AT_ONCE // 8):
         chosen = order[runs[first] : runs[end]]
         lead, partner = np.repeat(chosen, lengths[chosen]), ranges(starts[chosen], lengths[chosen])
-        products = lead_weights[lead] * weights[partner]
+        products = np.multiply(lead_weights[lead], weights[partner], dtype=float)
         terms = {"item": leads[lead], "other": others[partner], "n_common": np.ones_like(lead), "dot": products}
         yield _merged(pa.table(terms))
 

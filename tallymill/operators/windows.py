@@ -43,13 +43,16 @@ def number_rows(rows: DataFrame, group_by: Names, order_by: Sequence[ColumnOrNam
     return with_preceding(rows, group_by, order_by, sums={name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
 
-def ordered_blocks(rows: DataFrame, group_by: Names, columns: Sequence[str], size: int) -> DataFrame:
+def ordered_blocks(
+    rows: DataFrame, group_by: Names, columns: Sequence[str], size: int, sampled: DataFrame | None = None
+) -> DataFrame:
     """Each group's rows, ordered by ``columns``, as arrays ``items`` of ``size`` structs with a ``block_no``.
 
-    Blocks are numbered from 1, and only a group's last block may be shorter.
+    Blocks are numbered from 1, and only a group's last block may be shorter. Hot groups are looked for in
+    ``rows``, or in ``sampled`` if that holds the same groups and is cheaper to compute.
     """
     group_by = as_list(group_by)
-    parts = _parts_with_preceding(rows, group_by, columns, sums={"_before": F.lit(1)}, maxima={})
+    parts = _parts_with_preceding(rows, group_by, columns, sums={"_before": F.lit(1)}, maxima={}, sampled=sampled)
     block_no = (F.floor(F.col("_before") / size) + 1).alias("block_no")
     # Packed before the parts are put together, ordinary groups need no second shuffle.
     blocks = [part.groupBy(*group_by, block_no).agg(_sorted_structs(columns).alias("items")) for part in parts]
@@ -111,6 +114,7 @@ def _parts_with_preceding(
     order_by: Sequence[ColumnOrName],
     sums: Mapping[str, ColumnOrName],
     maxima: Mapping[str, ColumnOrName],
+    sampled: DataFrame | None = None,
 ) -> list[DataFrame]:
     """The result of ``with_preceding`` in up to two parts: for the ordinary groups and for the hot ones."""
     aggregates = {name: F.sum(value) for name, value in sums.items()}
@@ -120,7 +124,7 @@ def _parts_with_preceding(
         window = _preceding(keys, order_by)
         return part.withColumns({name: aggregate.over(window) for name, aggregate in aggregates.items()})
 
-    ordinary, sliced = _slice_hot_groups(rows, group_by, order_by)
+    ordinary, sliced = _slice_hot_groups(rows, group_by, order_by, sampled)
     parts = [] if ordinary is None else [over_preceding(ordinary, group_by)]
     if sliced is not None:
         earlier_slices = _preceding(["_group"], ["_slice"])
@@ -138,7 +142,7 @@ def _parts_with_preceding(
 
 
 def _slice_hot_groups(
-    rows: DataFrame, group_by: list[str], order_by: Sequence[ColumnOrName]
+    rows: DataFrame, group_by: list[str], order_by: Sequence[ColumnOrName], sampled: DataFrame | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of ordinary groups, and those of hot groups with a ``_slice`` that rises with their order.
 
@@ -147,7 +151,7 @@ def _slice_hot_groups(
     """
     ordinary = None
     if group_by:
-        hot_keys = HotKeys(rows, group_by)
+        hot_keys = HotKeys(rows if sampled is None else sampled, group_by)
         if not hot_keys:
             return rows, None
         ordinary, rows = rows.where(~hot_keys.is_hot), rows.where(hot_keys.is_hot)

@@ -20,10 +20,12 @@ from tallymill.sources.scratch import materialize
 def similar_movies(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5) -> DataFrame:
     """Each movie's ``k`` nearest by the cosine of their ratings, among those with ``min_common`` shared raters."""
     ratings = save_current_ratings(spark, data_dir)
-    pairs = frequent_pairs(ratings, "user_id", "movie_id", min_common, weight="rating")
+    # Half stars take one byte in a shuffle, and their products are exactly four times those of the ratings.
+    votes = ratings.withColumn("half_stars", (F.col("rating") * 2).cast("tinyint"))
+    pairs = frequent_pairs(votes, "user_id", "movie_id", min_common, weight="half_stars")
     lengths = Dimension.of(ratings.groupBy("movie_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating")))))
     pairs = pairs if lengths.is_small() else materialize(pairs)
-    similarity = (F.col("dot") / (F.col("length_item") * F.col("length_other"))).alias("similarity")
+    similarity = (F.col("dot") / 4 / (F.col("length_item") * F.col("length_other"))).alias("similarity")
     scored = with_item_values(pairs, lengths, "length").select("item", "other", "n_common", similarity)
     neighbours = both_ways(scored).withColumnsRenamed({"item": "movie_id", "other": "other_id"})
     return top_k_per_group(neighbours, "movie_id", [F.round("similarity", 9).desc(), "other_id"], k)

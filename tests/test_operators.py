@@ -248,6 +248,25 @@ def test_frequent_pairs_are_exact_with_large_groups(spark, baskets, as_if_huge,
     assert_same_rows(pairs, [(*pair, count, dots[pair]) for pair, count in counts.items() if count >= min_groups])
 
 
+@pytest.mark.parametrize(("kind", "weight"), [("tinyint", 100), ("int", 1 << 20), ("decimal(3, 1)", 1.5)])
+def test_weights_of_any_type_are_multiplied_as_doubles(spark, baskets, as_if_huge, kind, weight):
+    counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    members = basket_frame(spark, baskets).withColumn("weight", F.lit(weight).cast(kind))
+    expected = [(*pair, count, float(count * weight**2)) for pair, count in counts.items() if count >= 3]
+    assert_same_rows(frequent_pairs(members, "basket", "product", 3, "weight"), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1", "70", "1m"])
+def test_null_items_pair_with_nothing_and_a_null_group_is_a_group(spark, broadcast_limit):
+    rows = [(basket, product, 2) for basket in (None, "") for product in (None, "", "a", "b")]
+    rows += [(None, "c", None), ("", "c", 1), ("alone", "a", 1)]
+    members = spark.createDataFrame(rows, "basket string, product string, weight tinyint")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pairs = rows_of(frequent_pairs(members, "basket", "product", 2, "weight"))
+    expected = [(*pair, 2, float("nan") if "c" in pair else 8.0) for pair in combinations(["", "a", "b", "c"], 2)]
+    assert_same_rows(pairs, expected)
+
+
 def test_a_block_that_outgrows_memory_is_added_up_in_parts(spark, monkeypatch):
     monkeypatch.setattr(stripes, "ENTRIES_AT_ONCE", 16)
     baskets = {group: dict.fromkeys(range(5), 2.0) for group in range(30)}

@@ -13,6 +13,7 @@ from tallymill.models.segments import genre_profiles
 from tallymill.models.word_vectors import learn_word_vectors
 from tallymill.operators import packed_graph
 from tallymill.operators.bipartite import solve_for_items
+from tallymill.operators.cooccurrence import frequent_pairs, with_item_values
 from tallymill.plans import networks, predictions, similarity, similarity_sql
 from tallymill.plans.ratings import read_valid_ratings, save_current_ratings
 from tallymill.sources.scratch import materialize
@@ -50,6 +51,34 @@ def test_judging_recommendations_shuffles_no_vector_per_rating(spark, tmp_path):
     assert traffic.n_rows < 4 * N_RATINGS
 
 
+def test_similar_movies_shuffle_the_ratings_three_times_and_their_pairs_in_few_bytes(spark, tmp_path):
+    tables = liked_movies(tmp_path)
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(similarity.similar_movies(spark, tables))
+    assert_same_rows(rows, sql_rows(tables, similarity_sql.SIMILAR_MOVIES))
+    assert traffic.n_rows < 3.75 * N_RATINGS
+    assert traffic.n_bytes < 85 * N_RATINGS
+
+
+def test_members_of_the_commonest_items_are_numbered_without_a_shuffle(spark, tmp_path):
+    common = spark.range(20_000).selectExpr("id div 10 AS basket", "id % 10 AS product")
+    rare = spark.range(2000).selectExpr("id AS basket", "10 + id div 2 AS product")
+    with measured_traffic(spark, tmp_path, broadcast_limit=1000) as traffic:
+        rows = rows_of(frequent_pairs(common.union(rare), "basket", "product", 2).select("n_common"))
+    assert Counter(rows) == {(2000,): 45, (2,): 10_000}
+    # Members go to their basket's task, and pairs to the names of both items.
+    assert traffic.n_rows < 1.3 * (22_000 + 2 * len(rows))
+
+
+def test_no_lookup_is_repeated_to_find_hot_items(spark, tmp_path):
+    pairs = spark.range(10_000).selectExpr("id div 100 AS item", "id % 100 AS other")
+    values = spark.range(100).selectExpr("id", "-id AS value")
+    with measured_traffic(spark, tmp_path) as traffic:
+        rows = rows_of(with_item_values(pairs, values, "value").select("item", "other", "value_item", "value_other"))
+    assert_same_rows(rows, [(item, other, -item, -other) for item in range(100) for other in range(100)])
+    assert traffic.n_rows < 2.25 * len(rows)
+
+
 def test_co_liked_candidates_are_summed_and_ranked_where_they_are_spelled_out(spark, tmp_path):
     tables = liked_movies(tmp_path)
     with measured_traffic(spark, tmp_path) as traffic:
