@@ -40,28 +40,31 @@ def co_liked_recommendations(
     users who like both.
     """
     ratings = save_current_ratings(spark, data_dir)
-    liked = ratings.where(F.col("rating") >= LIKED_FROM)
-    n_ratings, n_likes = ratings.agg(F.count("*"), F.count_if(F.col("rating") >= LIKED_FROM)).first()
+    is_liked = F.col("rating") >= LIKED_FROM
+    liked, not_liked = (ratings.where(side).select(*USER_AND_MOVIE) for side in (is_liked, ~is_liked))
+    n_ratings, n_likes = ratings.agg(F.count("*"), F.count_if(is_liked)).first()
 
     def best_unrated(offers: DataFrame) -> DataFrame:
-        entries = offers.select("user_id", "weights", F.posexplode("movie_ids").alias("place", "movie_id"))
-        score, is_rated = F.sum(F.get("weights", "place")), F.bool_or(F.col("weights").isNull())
+        # The rated movie follows its neighbours, in a place that has no weight.
+        movie_ids = F.array_append(F.coalesce("others", F.array()), F.col("movie_id"))
+        entries = offers.select("user_id", "weights", F.posexplode(movie_ids).alias("place", "movie_id"))
+        weight = F.get("weights", "place")
+        score, is_rated = F.sum(weight), F.bool_or(weight.isNull())
         candidates = entries.groupBy(*USER_AND_MOVIE).agg(score.alias("score"), is_rated.alias("is_rated"))
         unrated = candidates.where(~F.col("is_rated")).drop("is_rated")
         return top_k_per_group(unrated, "user_id", [F.desc("score"), "movie_id"], k)
 
     with shuffles_sized_for(spark, n_ratings):
         pairs = both_ways(frequent_pairs(liked, "user_id", "movie_id", min_common).drop("dot"))
+        n_common = F.col("n_common").cast("int" if n_likes < 1 << 31 else "long").alias("n_common")
         neighbours = (
             top_k_per_group(pairs, "item", [F.desc("n_common"), "other"], n_neighbours)
-            .groupBy("item")
-            .agg(F.collect_list(F.struct("other", "n_common")).alias("closest"))
-            .select("item", F.col("closest.other").alias("movie_ids"), F.col("closest.n_common").alias("weights"))
+            .groupBy(F.col("item").alias("movie_id"))
+            .agg(F.collect_list(F.struct("other", n_common)).alias("closest"))
+            .select("movie_id", F.col("closest.other").alias("others"), F.col("closest.n_common").alias("weights"))
         )
-        # A like takes its neighbours to the user's task as one row. A rated movie goes there without weights.
-        proposed = join_dimension(liked.select("user_id", F.col("movie_id").alias("item")), neighbours, "item")
-        rated = ratings.select("user_id", F.array("movie_id").alias("movie_ids"))
-        offers = proposed.drop("item").unionByName(rated, allowMissingColumns=True)
+        # Every rating goes to its user's task once, and a like takes its movie's neighbours along in the same row.
+        offers = join_dimension(liked, neighbours, "movie_id", "left").unionByName(not_liked, allowMissingColumns=True)
         n_tasks = tasks_for(spark, n_ratings + n_likes * n_neighbours)
         return materialize(within_keys(offers, "user_id", n_tasks, best_unrated, sampled=ratings))
 

@@ -8,9 +8,10 @@ import importlib.util
 import pytest
 
 from tallymill.catalog import REPORTS
-from tallymill.plans import staff, tags, tags_sql, words, words_sql
-from tests.compare import assert_matches_sql, rows_of, sql_rows
+from tallymill.plans import similarity, staff, tags, tags_sql, words, words_sql
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.fixtures import settings
+from tests.made_up import write_tables
 
 
 def _reference_sql(report) -> str | None:
@@ -48,6 +49,16 @@ def test_sorted_reports_keep_their_order(spark, odd_tables, report, sql):
     assert rows_of(report(spark, odd_tables)) == sql_rows(odd_tables, sql)
 
 
+def test_only_a_valid_rating_keeps_a_movie_from_being_recommended(spark, either_scale, tmp_path):
+    # The ratings are made up for the test.
+    ratings = [(user, movie, 5.0, 1) for user in ("fan", "other fan") for movie in ("", "a", "b")] * 2
+    ratings += [("changed", "a", 4.0, 1), ("changed", "b", 5.0, 1), ("changed", "b", 1.0, 2)]
+    ratings += [("", "a", 4.0, 1), ("", "b", None, 1), ("", "", 1.0, None), ("", None, 5.0, 1), (None, "a", 5.0, 1)]
+    ratings += [("loner", "without neighbours", 5.0, 1), ("critic", "a", 0.5, 1)]
+    recommended = similarity.co_liked_recommendations(spark, write_tables(tmp_path, ratings=ratings))
+    assert_same_rows(recommended, [("changed", 1, "", 2), ("", 1, "", 2), ("", 2, "b", 2)])
+
+
 def test_roster_files_hold_departments_together_and_in_order(spark, odd_tables, as_if_huge, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         staff.department_roster(spark, odd_tables, output=str(tmp_path / "roster"))

@@ -87,6 +87,12 @@ def test_co_liked_candidates_are_summed_and_ranked_where_they_are_spelled_out(sp
     assert traffic.n_rows < 9 * N_RATINGS
 
 
+def test_a_like_reaches_its_users_task_in_one_row_with_its_neighbours(spark, tmp_path):
+    with measured_traffic(spark, tmp_path) as traffic:
+        assert len(rows_of(similarity.co_liked_recommendations(spark, liked_movies(tmp_path)))) == 10 * N_USERS
+    assert traffic.n_rows < 6 * N_RATINGS
+
+
 def test_looking_further_down_for_one_user_leaves_the_ratings_of_others_in_place(spark, tmp_path):
     ratings = save_current_ratings(spark, liked_movies(tmp_path))
     movies = spark.range(1, 51).selectExpr("concat('m', id) AS movie_id", "array(1d) AS traits", "id + 4096 AS place")
