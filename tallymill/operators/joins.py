Read the history about once per batch to pair tags with ratings

Symptom: stream_tag_rating_join read 37.2 million rows for 4.4 million tags and ratings.
Evidence: Each batch was read back twice after it was stored, for its months and for keys that then proved too many to use (9.4 million rows). Both sides of the join read all tags and all ratings, which lay mixed in the same pages (18.8 million).
Fix: The write now notes a batch's months and the size of its keys, and lays tags and ratings apart within each bucket, so that each side skips the other's pages. Existing output folders resume as they are.
Effect: at 1 GB of input CPU 1334 -> 1403 s, shuffle 6.53 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 6.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5958 -> 5035 s, shuffle 30.52 -> 30.52 GB, spill 5.50 -> 5.50 GB, read 40.37 -> 25.34 GB, longest task 35 -> 36 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1485 -> 1449 s, shuffle 6.51 -> 6.52 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 6.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -119,16 +119,17 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Names) -> DataFrame
     return joined.drop("_left", "_right")
 
 
-def narrow_to_keys(rows: DataFrame, keys: DataFrame, bucketed: bool = False) -> DataFrame:
+def narrow_to_keys(rows: DataFrame, keys: DataFrame, bucketed: bool = False, expected_bytes: float = 0) -> DataFrame:
     """Before a join with few keys, drop the rows that cannot match, so that those are never shuffled or sorted.
 
     The keys are saved and measured. Where ``rows`` are ``bucketed`` by them, each task gets only its own
     share; otherwise all are broadcast. If that would pass the session's broadcast limit, ``rows`` comes back
-    as it is and the join that follows does the work.
+    as it is and the join that follows does the work. Keys whose ``expected_bytes`` pass it are not even read.
     """
-    spark, wanted = rows.sparkSession, Dimension.of(keys)
+    spark = rows.sparkSession
     n_shares, strategy = (shuffle_partitions(spark), "shuffle_hash") if bucketed else (1, "broadcast")
-    if wanted.n_bytes / n_shares > broadcast_limit(spark):
+    most_bytes = n_shares * broadcast_limit(spark)
+    if expected_bytes > most_bytes or (wanted := Dimension.of(keys)).n_bytes > most_bytes:
         return rows
     return rows.join(wanted.rows.hint(strategy), keys.columns, "left_semi")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallymill.functions.columns import Names, as_list
-from tallymill.functions.numbers import or_zero
+from tallymill.functions.numbers import or_zero, ratio
 from tallymill.session import min_hot_rows, shuffle_partitions
 
 SALT = "_salt"
@@ -35,6 +35,11 @@ def total_bytes(rows: DataFrame) -> Column:
     return or_zero(F.sum(size))
 
 
+def distinct_bytes(rows: DataFrame) -> Column:
+    """Aggregate: about the bytes that the distinct ``rows`` take in memory, estimated without a shuffle."""
+    return ratio(total_bytes(rows), F.count("*")) * F.approx_count_distinct(F.xxhash64(*rows.columns))
+
+
 def repeat_rows(rows: DataFrame, times: Column, number: str) -> DataFrame:
     """Every row ``times`` (at least 1) times, with a ``number`` from 1. Many tasks share a row's many repeats."""
     page_size = F.greatest(F.ceil(F.sqrt(times)), F.lit(_SMALLEST_PAGE))

@@ -19,10 +19,13 @@ from tallymill.session import default_settings
 _PLAIN_FILES = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 
-def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int) -> None:
-    """Write to a new, absolute ``path``. Each task writes one file, sorted by key, for every bucket it holds."""
+def write_buckets(rows: DataFrame, path: str, keys: Sequence[str], n_buckets: int, kinds: Sequence[str] = ()) -> None:
+    """Write to a new, absolute ``path``.
+
+    Each task writes one file for every bucket it holds, sorted by the columns ``kinds`` and then by key.
+    """
     with _listing(rows.sparkSession) as name:
-        rows.write.bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name, format="parquet", path=path)
+        rows.write.bucketBy(n_buckets, *keys).sortBy(*kinds, *keys).saveAsTable(name, format="parquet", path=path)
 
 
 def read_buckets(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], n_buckets: int) -> DataFrame:

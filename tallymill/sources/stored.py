@@ -13,7 +13,7 @@ from __future__ import annotations
 from bisect import bisect
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
 
@@ -25,6 +25,7 @@ from tallymill.errors import BadInput, ConcurrentWrite, OutputExists
 from tallymill.session import shuffle_partitions
 from tallymill.sources.buckets import read_buckets, write_buckets
 from tallymill.sources.quarantine import REJECTED, Quarantine, quarantining
+from tallymill.sources.scratch import save_and_measure
 from tallymill.sources.storage import OwnFolder, Storage
 
 MAX_UPDATES = 8
@@ -38,12 +39,16 @@ KeyFilter = Callable[[DataFrame, list[str]], DataFrame]
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are stored. With ``by_upsert``, newer folders hide the rows of their keys in older ones."""
+    """How a table's rows are stored. With ``by_upsert``, newer folders hide the rows of their keys in older ones.
+
+    A bucket's files are sorted by the columns ``kinds`` and then by ``keys``.
+    """
 
     schema: str
     keys: list[str]
     n_buckets: int
     by_upsert: bool
+    kinds: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -184,9 +189,13 @@ class Change:
         """Make ``rows`` the whole table. Later upserts must use the ``keys`` given here."""
         self._add(rows, self._layout_for(rows, keys, by_upsert=bool(keys)), kept=[])
 
-    def append(self, rows: DataFrame, keys: Sequence[str] = ()) -> None:
-        """Add ``rows``. ``keys`` are the columns that the table will be joined on, if any."""
-        self._add(rows, *self._extend(self._layout_for(rows, keys, by_upsert=False)))
+    def append(self, rows: DataFrame, keys: Sequence[str] = (), kinds: Sequence[str] = (), **measures: Column) -> None:
+        """Add ``rows``. ``keys`` are the columns that the table will be joined on, if any.
+
+        Within a bucket, rows that agree in the columns ``kinds`` lie together, so a scan for one kind skips the
+        pages of the others. The aggregates ``measures`` are taken as the rows are written, and go into ``notes``.
+        """
+        self._add(rows, *self._extend(self._layout_for(rows, keys, by_upsert=False, kinds=kinds)), **measures)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let ``rows`` replace all stored rows with the same ``keys``, and insert those with new keys."""
@@ -227,11 +236,12 @@ class Change:
             self._folder.discard()
             raise ConcurrentWrite(f"Another job changed {self._table.path} first") from error
 
-    def _layout_for(self, rows: DataFrame, keys: Sequence[str], by_upsert: bool) -> Layout:
-        return Layout(rows.schema.toNullable().toDDL(), list(keys), shuffle_partitions(self._table.spark), by_upsert)
+    def _layout_for(self, rows: DataFrame, keys: Sequence[str], by_upsert: bool, kinds: Sequence[str] = ()) -> Layout:
+        n_buckets = shuffle_partitions(self._table.spark)
+        return Layout(rows.schema.toNullable().toDDL(), list(keys), n_buckets, by_upsert, list(kinds))
 
-    def _add(self, rows: DataFrame, layout: Layout, kept: list[str]) -> None:
-        self._write(rows, layout, self._new_rows, self.version)
+    def _add(self, rows: DataFrame, layout: Layout, kept: list[str], **measures: Column) -> None:
+        self._write(rows, layout, self._new_rows, self.version, **measures)
         self._written = layout, [*kept, self._new_rows]
 
     def _extend(self, fresh_layout: Layout) -> tuple[Layout, list[str]]:
@@ -258,14 +268,21 @@ class Change:
         self._write(table.read_folders(self._before.layout, folders[n_kept:]), layout, folded, self._before.version)
         return layout, [*folders[:n_kept], folded]
 
-    def _write(self, rows: DataFrame, layout: Layout, folder: str, version: int) -> None:
+    def _write(self, rows: DataFrame, layout: Layout, folder: str, version: int, **measures: Column) -> None:
+        def save(written: DataFrame) -> None:
+            if layout.keys:
+                write_buckets(written, self._table.data_path(folder), layout.keys, layout.n_buckets, layout.kinds)
+            else:
+                written.write.parquet(self._table.data_path(folder))
+
         if layout.keys:
             rows = rows.withColumn(_WRITTEN_BY, F.lit(version)).repartition(layout.n_buckets, *layout.keys)
-            write_buckets(rows, self._table.data_path(folder), layout.keys, layout.n_buckets)
+        if measures:
+            self.notes |= save_and_measure(rows, save, **measures)[1].asDict()
         else:
-            rows.write.parquet(self._table.data_path(folder))
+            save(rows)
 
 
 def _shape(layout: Layout) -> tuple[set[str], list[str], bool]:
     """What must stay the same from one change of a table to the next."""
-    return {field.simpleString() for field in StructType.fromDDL(layout.schema)}, layout.keys, layout.by_upsert
+    return {column.simpleString() for column in StructType.fromDDL(layout.schema)}, layout.keys, layout.by_upsert

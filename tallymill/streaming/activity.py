@@ -11,11 +11,11 @@ from tallymill.operators.joins import narrow_to_keys
 from tallymill.operators.merging import touched_rows
 from tallymill.operators.ratings import USER_AND_MOVIE, valid_ratings, with_mean
 from tallymill.operators.records import tagged_union
-from tallymill.operators.skew import repeat_rows
+from tallymill.operators.skew import distinct_bytes, repeat_rows
 from tallymill.operators.temporal import SPAN, interval_join, merge_sessions, with_spans
 from tallymill.sources.stored import Change
-from tallymill.streaming.history import near_in_time, with_month
-from tallymill.streaming.runner import BATCH, keep_tables, read_output
+from tallymill.streaming.history import months_in_reach, near_in_time, with_month
+from tallymill.streaming.runner import BATCH, keep_tables, read_notes, read_output
 
 
 def keep_rating_sessions(
@@ -50,7 +50,8 @@ def keep_tag_rating_pairs(
 
     A pair is written by the batch that brings its later half. Either half may be late without limit, so
     both streams are remembered in the table 'seen', where copies are one row with a count. Of that history,
-    a batch joins only the rows with its own users, movies and hours.
+    a batch joins only the rows with its own users, movies and hours. Tags and ratings lie apart there, so each
+    side of the join reads only its own.
     """
     sides = {"tag": movie_tags.dropna(subset=[*USER_AND_MOVIE, "tagged_at"]), "rating": valid_ratings(ratings)}
     keys, is_tag = [SPAN, *USER_AND_MOVIE], F.col("side") == "tag"
@@ -60,13 +61,15 @@ def keep_tag_rating_pairs(
             {"time": F.coalesce("tagged_at", "rated_at"), BATCH: F.lit(change.notes[BATCH]).cast("long")}
         )
         events = with_spans(events, "time", within_seconds, reach=F.when(is_tag, within_seconds).otherwise(0))
-        change.append(with_month(events, "time"), keys)
+        months, key_bytes = months_in_reach("time", within_seconds), distinct_bytes(events.select(*keys))
+        change.append(with_month(events, "time"), keys, kinds=["side"], months=months, key_bytes=key_bytes)
 
     def append_pairs(_: DataFrame, change: Change) -> None:
         seen, is_new = read_output(ratings.sparkSession, output, "seen"), F.col(BATCH) == change.notes[BATCH]
-        new = seen.where(is_new)
-        nearby = near_in_time(seen, new, "time", within_seconds)
-        nearby = narrow_to_keys(nearby, new.select(*keys).distinct(), bucketed=True)
+        new, notes = seen.where(is_new), read_notes(ratings.sparkSession, output, "seen")
+        nearby = near_in_time(seen, new, "time", within_seconds, notes.get("months"))
+        new_keys = new.select(*keys).distinct()
+        nearby = narrow_to_keys(nearby, new_keys, bucketed=True, expected_bytes=notes.get("key_bytes", 0))
         tags = nearby.where(is_tag).select(
             *keys, "tag_text", "tagged_at", F.col("n_copies").alias("n_tags"), is_new.alias("new_tag")
         )

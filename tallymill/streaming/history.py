@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import month_start
@@ -13,10 +16,22 @@ def with_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn("month", month_start(time))
 
 
-def near_in_time(history: DataFrame, batch: DataFrame, time: str, within: int = 0) -> DataFrame:
-    """The rows of ``history`` in the months that come ``within`` seconds of a ``time`` in ``batch``."""
-    reach = batch.select(month_start(F.col(time) - within), month_start(F.col(time) + within)).toDF("first", "last")
-    month = F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month")
+def months_in_reach(time: str, within: int = 0) -> Column:
+    """Aggregate: the months that come ``within`` seconds of any ``time``, as the ISO dates of their first days."""
+    first, last = month_start(F.col(time) - within), month_start(F.col(time) + within)
+    reaches = F.collect_set(F.when(F.col(time).isNotNull(), F.struct(first.alias("first"), last.alias("last"))))
+    months = F.transform(reaches, lambda reach: F.sequence(reach["first"], reach["last"], F.expr("interval 1 month")))
+    return F.array_distinct(F.flatten(months)).cast("array<string>")
+
+
+def near_in_time(
+    history: DataFrame, batch: DataFrame, time: str, within: int = 0, months: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of ``history`` in the months that come ``within`` seconds of a ``time`` in ``batch``.
+
+    The batch is not read if its ``months_in_reach`` are given as ``months``.
+    """
+    if months is None:
+        months = batch.agg(months_in_reach(time, within)).first()[0]
     # The calendar bounds this list; it has to be literal for the scan to skip anything.
-    months = reach.distinct().select(month).agg(F.collect_set("month")).first()[0]
-    return history.where(F.col("month").isin(months))
+    return history.where(F.col("month").isin([date.fromisoformat(month) for month in months]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,11 @@ def read_output(spark: SparkSession, output: str, name: str) -> DataFrame:
     return StoredTable(spark, f"{output}/{name}").read()
 
 
+def read_notes(spark: SparkSession, output: str, name: str) -> dict[str, Any]:
+    """What the newest batch noted in one of the tables that a stream keeps in ``output``."""
+    return StoredTable(spark, f"{output}/{name}").latest().notes
+
+
 def keep_tables(
     rows: DataFrame, output: str, steps: dict[str, Step], interval: str | None = None, mode: str = "append"
 ) -> StreamingQuery:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -14,7 +15,9 @@ from tallymill.sources.tables import SCHEMAS
 from tallymill.streaming import activity, ingest, movies, text
 from tallymill.streaming.runner import read_output, read_stream
 from tests.compare import assert_same_rows
+from tests.fixtures import settings
 from tests.made_up import NEW_YEAR_2021, write_table_file
+from tests.traffic import measured_traffic
 
 DAY = 86_400
 
@@ -209,6 +212,49 @@ def test_tags_and_ratings_meet_whichever_comes_first(feed):
     assert_same_rows(feed.table("pairs"), expected)
 
 
+def test_a_large_batch_and_its_history_are_each_read_once(spark, feed, tmp_path):
+    users = [str(number) for number in range(4000)]
+    tags, ratings = [(user, "1", "x", 9) for user in users[::2]], [(user, "1", 4.0, 9) for user in users]
+    feed.arrive(movie_tags=tags, ratings=ratings)
+    streams = feed.stream("movie_tags"), feed.stream("ratings")
+    small_pages = settings(spark, {"parquet.page.row.count.limit": "100"})
+    with small_pages, measured_traffic(spark, tmp_path, broadcast_limit=1000) as traffic:
+        activity.keep_tag_rating_pairs(*streams, feed.output).awaitTermination()
+    assert_same_rows(feed.table("pairs"), [(*tag, 4.0, 9) for tag in tags])
+    assert traffic.n_scanned < len(tags) + len(ratings) + 1.2 * feed.table("seen").count()
+
+
+def test_copies_make_their_own_pairs_across_batches_without_a_usable_row(feed, either_scale):
+    def run():
+        streams = feed.stream("movie_tags"), feed.stream("ratings")
+        activity.keep_tag_rating_pairs(*streams, feed.output).awaitTermination()
+
+    tag, rating = ("", "", None, -1), ("", "", 0.5, 3599)
+    unusable_tags = [(None, "", "x", 0), ("", None, "x", 0), ("", "", "x", None)]
+    unusable_ratings = [(None, "", 1.0, 0), ("", None, 1.0, 0), ("", "", None, 0), ("", "", 1.0, None)]
+    for tags, ratings in [(unusable_tags, unusable_ratings), ([tag] * 2, []), ([], []), ([tag], [rating] * 2)]:
+        feed.arrive(movie_tags=tags, ratings=ratings)
+        run()
+    assert_same_rows(feed.table("pairs"), [(*tag, 0.5, 3599)] * 6)
+
+
+def test_pairs_resume_from_a_history_whose_log_has_no_measures(feed):
+    def start():
+        for path in Path(feed.output).glob("seen/log/*.json"):
+            entry = json.loads(path.read_text())
+            entry["notes"] = {"batch": entry["notes"]["batch"]}
+            entry["layout"].pop("kinds", None)
+            path.write_text(json.dumps(entry))
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        return activity.keep_tag_rating_pairs(feed.stream("movie_tags"), feed.stream("ratings"), feed.output)
+
+    feed.arrive(movie_tags=[("a", "1", "x", 9)], ratings=[("a", "1", 4.0, 9)])
+    start().awaitTermination()
+    feed.arrive(ratings=[("a", "1", 1.0, 10)])
+    feed.run_with_a_stop(start)
+    assert_same_rows(feed.table("pairs"), [("a", "1", "x", 9, 4.0, 9), ("a", "1", "x", 9, 1.0, 10)])
+
+
 def test_a_table_that_is_ahead_of_the_checkpoint_is_refused(spark, feed):
     with StoredTable(spark, f"{feed.output}/sessions").changing() as change:
         change.replace(spark.range(1))

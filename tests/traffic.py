@@ -1,4 +1,4 @@
-"""What a piece of work shuffles, read from an event log, and a rating log on which that shows."""
+"""What a piece of work scans and shuffles, read from an event log, and a rating log on which that shows."""
 
 from __future__ import annotations
 
@@ -19,11 +19,15 @@ N_USERS, N_MOVIES, N_RATINGS = 2000, 60, 24_000
 
 @dataclass
 class Traffic:
-    """The rows and bytes of all shuffles, and the most rows that one task wrote of those that read a shuffle."""
+    """The rows and bytes of all shuffles, and the most rows that one task wrote of those that read a shuffle.
+
+    ``n_scanned`` counts the rows that were read from files.
+    """
 
     n_rows: int = 0
     n_bytes: int = 0
     most_passed_on: int = 0
+    n_scanned: int = 0
 
 
 @contextmanager
@@ -50,6 +54,7 @@ def measured_traffic(spark: SparkSession, folder: Path, broadcast_limit: int = -
             written = task["Shuffle Write Metrics"]
             traffic.n_rows += written["Shuffle Records Written"]
             traffic.n_bytes += written["Shuffle Bytes Written"]
+            traffic.n_scanned += task["Input Metrics"]["Records Read"]
             if task["Shuffle Read Metrics"]["Total Records Read"]:
                 traffic.most_passed_on = max(traffic.most_passed_on, written["Shuffle Records Written"])
 
